@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM and turn text that does not fit into null."""
+"""Column expressions. The parsers among them run in the JVM and turn text that does not fit into null."""

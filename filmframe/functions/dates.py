@@ -37,8 +37,8 @@ def release_parts(text: Column) -> tuple[Column, Column]:
 def release_day(text: Column) -> Column:
     """``October 3, 1998``, ``October 1998`` or ``1998`` → the first day that the text covers."""
     pattern = r"\A(?:([A-Za-z]+) (?:([0-9]{1,2}), )?)?((?!0000)[0-9]{4})\z"
-    name, day, year = (non_empty(F.regexp_extract(text, pattern, group)) for group in (1, 2, 3))
+    name, day, year = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
     # An unknown name has position 0, which no date accepts as its month.
-    month = F.array_position(array_literal(_MONTHS, "string"), F.lower(name)).cast("string")
-    first, dash = F.lit("1"), F.lit("-")
-    return F.concat(year, dash, F.coalesce(month, first), dash, F.coalesce(day, first)).try_cast("date")
+    month = F.when(name == "", 1).otherwise(F.array_position(array_literal(_MONTHS, "string"), F.lower(name)))
+    spelled = F.concat_ws("-", year, month.cast("string"), F.when(day == "", "1").otherwise(day))
+    return F.when(text.rlike(pattern), spelled.try_cast("date"))

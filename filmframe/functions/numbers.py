@@ -49,16 +49,24 @@ def short_count(text: Column) -> Column:
 
 def nonzero(count: Column) -> Column:
     """Null for a count of zero."""
-    return F.nullif(count, F.lit(0))
+    return F.when(count != 0, count)
 
 
 def dollars(text: Column) -> Column:
     """``$25,000,000 (estimated)`` → 25000000. Other currencies give null; nothing is converted."""
-    return digits(first_word(F.when(text.startswith("$"), F.translate(text, "$,", ""))))
+    return F.when(text.startswith("$"), digits(first_word(F.replace(F.replace(text, F.lit("$")), F.lit(",")))))
 
 
-def vote_summary(text: Column) -> tuple[Column, Column]:
-    """``1,234 of 2,000 chose this`` → (1234, 2000). The text must contain `` of `` exactly once."""
-    sides = F.split(text, " of ")
-    sides = F.when(F.size(sides) == 2, sides)
-    return whole_number(F.get(sides, 0)), whole_number(first_word(F.get(sides, 1)))
+def _summary_side(text: Column, side: int) -> Column:
+    """One side of a text that contains `` of `` exactly once; otherwise the empty string."""
+    return F.regexp_extract(text, r"(?s)\A(?>(.*?) of )(?!.* of )(.*)", side)
+
+
+def agreeing_votes(summary: Column) -> Column:
+    """``1,234 of 2,000 chose this`` → 1234."""
+    return whole_number(_summary_side(summary, 1))
+
+
+def total_votes(summary: Column) -> Column:
+    """``1,234 of 2,000 chose this`` → 2000."""
+    return whole_number(first_word(_summary_side(summary, 2)))

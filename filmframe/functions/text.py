@@ -15,7 +15,7 @@ _SPACE, _NOT_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
 
 def non_empty(text: Column) -> Column:
     """Null for the empty string."""
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
 
 
 def trimmed(text: Column) -> Column:

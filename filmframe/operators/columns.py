@@ -50,7 +50,8 @@ def as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cells(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """One ``(*ids, column_name, value)`` row per non-null cell, so one aggregate serves all columns."""
-    return df.unpivot(list(ids), list(columns), "column_name", "value").where(F.col("value").isNotNull())
+    values = list(columns) or [F.lit(None).cast("string").alias("no_column")]
+    return df.unpivot(list(ids), values, "column_name", "value").where(F.col("value").isNotNull())
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,12 +8,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmframe.functions.numbers import decimal_number, digits, nonzero, short_count, vote_summary, whole_number
+from filmframe.functions.numbers import (
+    agreeing_votes,
+    decimal_number,
+    digits,
+    nonzero,
+    short_count,
+    total_votes,
+    whole_number,
+)
 from filmframe.functions.text import joined_list
 from filmframe.operators import layout
 from filmframe.operators.markup import Selector, select_texts
@@ -24,23 +32,21 @@ from filmframe.schemas import GUIDE_HEADINGS
 Columns = dict[str, Column]
 
 
-def _as_shown(found: Columns) -> Columns:
-    return {name: joined_list(texts) for name, texts in found.items()}
+def _last_where(structs: Column, key: str, value: str) -> Column:
+    return F.try_element_at(F.filter(structs, lambda item: item[key] == value), F.lit(-1))
 
 
-def _last_where(structs: Column, field: str, value: str) -> Column:
-    return F.try_element_at(F.filter(structs, lambda item: item[field] == value), F.lit(-1))
+def _as_shown(found: Columns) -> Columns:
+    return {name: joined_list(texts) for name, texts in found.items()}
 
 
-def _guide(found: Columns) -> Columns:
+def _guide_sections(found: Columns) -> Columns:
     sections = F.arrays_zip(*(texts.alias(name) for name, texts in found.items()))
     columns = {}
     for prefix, heading in GUIDE_HEADINGS.items():
         section = _last_where(sections, "heading", heading)
-        votes, total = vote_summary(section["summary"])
         columns[f"{prefix}_severity"] = section["severity"]
-        columns[f"{prefix}_votes"] = nonzero(votes)
-        columns[f"{prefix}_total_votes"] = nonzero(total)
+        columns[f"{prefix}_votes"] = columns[f"{prefix}_total_votes"] = section["summary"]
     return columns
 
 
@@ -54,56 +60,58 @@ def _classified(badge: Column) -> Column:
     return F.struct(meaning.alias("meaning"), badge.alias("text"))
 
 
-def _basic(found: Columns) -> Columns:
+def _badges_and_genres(found: Columns) -> Columns:
     badges = F.transform(found["badges"], _classified)
     meanings = ("title_type", "year", "certificate", "duration")
     columns = {meaning: _last_where(badges, "meaning", meaning)["text"] for meaning in meanings}
     return columns | {"genre": joined_list(found["genre"])}
 
 
-def _scores(found: Columns) -> Columns:
-    shown = _as_shown(found)
-    watchlist = shown["watchlist_count"]
-    added = F.when(watchlist.contains(layout.WATCHLIST_MARK), F.get(F.split(watchlist, " "), 2))
-    return {
-        "watchlist_count": short_count(added),
-        "critic_reviews": short_count(shown["critic_reviews"]),
-        "metascore": digits(shown["metascore"]),
-    }
-
-
-def _rating_as_shown(found: Columns) -> Columns:
-    shown = _as_shown(found)
-    return shown | {"votes": nonzero(short_count(shown["votes"]))}
-
-
-def _rating(found: Columns) -> Columns:
-    shown = _rating_as_shown(found)
-    return shown | {
-        "rating": decimal_number(shown["rating"]),
-        "popularity": whole_number(shown["popularity"]),
-        "popularity_delta": whole_number(shown["popularity_delta"]),
-    }
+def _watchlist_count(text: Column) -> Column:
+    return F.when(text.contains(layout.WATCHLIST_MARK), short_count(F.split_part(text, F.lit(" "), F.lit(3))))
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """Some fields of one kind of page. ``to_columns`` gets the texts found by each selector."""
+    """Some fields of one kind of page."""
 
     kind: str
     selectors: Mapping[str, Selector]
-    to_columns: Callable[[Columns], Columns] = _as_shown
+    to_texts: Callable[[Columns], Columns] = _as_shown
+    """From the texts found by each selector to one text per field."""
+    parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    """How to read the fields that are numbers."""
+    zero_is_missing: tuple[str, ...] = ()
+    """Vote counts, which a page shows as zero when nobody has voted."""
+
 
+_GUIDE_COUNTS = {
+    f"{prefix}_{count}": parse
+    for prefix in GUIDE_HEADINGS
+    for count, parse in (("votes", agreeing_votes), ("total_votes", total_votes))
+}
 
 CREW = Extractor("credits", layout.CREW)
 TECHNICAL = Extractor("technical", layout.TECHNICAL)
-GUIDE = Extractor("guide", layout.GUIDE, _guide)
-BASIC = Extractor("main", layout.BASIC, _basic)
+GUIDE = Extractor("guide", layout.GUIDE, _guide_sections, _GUIDE_COUNTS, tuple(_GUIDE_COUNTS))
+BASIC = Extractor("main", layout.BASIC, _badges_and_genres)
 DETAILS = Extractor("main", layout.DETAILS)
 BOX_OFFICE = Extractor("main", layout.BOX_OFFICE)
-SCORES = Extractor("main", layout.SCORES, _scores)
-RATING = Extractor("main", layout.RATING, _rating)
-RATING_AS_SHOWN = Extractor("main", layout.RATING, _rating_as_shown)
+SCORES = Extractor(
+    "main",
+    layout.SCORES,
+    parsers={"watchlist_count": _watchlist_count, "critic_reviews": short_count, "metascore": digits},
+)
+RATING_AS_SHOWN = Extractor("main", layout.RATING, parsers={"votes": short_count}, zero_is_missing=("votes",))
+RATING = replace(
+    RATING_AS_SHOWN,
+    parsers={
+        "rating": decimal_number,
+        "votes": short_count,
+        "popularity": whole_number,
+        "popularity_delta": whole_number,
+    },
+)
 
 
 def extract_fields(pages: DataFrame, *extractors: Extractor) -> DataFrame:
@@ -113,12 +121,15 @@ def extract_fields(pages: DataFrame, *extractors: Extractor) -> DataFrame:
     never reaches Python, and all its fields are null.
     """
     selectors: dict[str, dict[str, Selector]] = defaultdict(dict)
-    columns: Columns = {}
+    texts, numbers, counts = {}, {}, []
     for extractor in extractors:
         selectors[extractor.kind].update(extractor.selectors)
-        columns |= extractor.to_columns({name: F.col(f"_found.{name}") for name in extractor.selectors})
+        texts |= extractor.to_texts({name: F.col(f"_found.{name}") for name in extractor.selectors})
+        numbers |= {name: parse(F.col(name)) for name, parse in extractor.parsers.items()}
+        counts += extractor.zero_is_missing
     found = select_texts(F.col("kind"), F.when(is_good(), F.col("html")), dict(selectors))
-    return pages.withColumn("_found", found).withColumns(columns).drop("html", "_found")
+    parsed = pages.withColumn("_found", found).withColumns(texts).drop("html", "_found").withColumns(numbers)
+    return parsed.withColumns({name: nonzero(F.col(name)) for name in counts})
 
 
 def extract_pages(pages: DataFrame, extractor: Extractor) -> DataFrame:

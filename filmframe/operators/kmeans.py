@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame
 from filmframe.operators.partitions import MatrixPartitions
 from filmframe.runtime import spread
 
+# The distances of this many points to all centres fit in a processor's cache.
+_CHUNK_ROWS = 512
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -89,10 +93,12 @@ def _draw_centres(matrix: MatrixPartitions, chosen: np.ndarray, seed: int) -> np
     return winners[:, 1:] if winners is not None and winners[:, 0].all() else None
 
 
-def _refine(matrix: MatrixPartitions, initial: Sequence[np.ndarray], tolerance: float, max_scans: int) -> list[Clustering]:
+def _refine(
+    matrix: MatrixPartitions, initial: Sequence[np.ndarray], tolerance: float, max_scans: int
+) -> list[Clustering]:
     """Lloyd's iterations for all fits together. A fit's inertia always belongs to its returned centres."""
     moving, fits = dict(enumerate(initial)), {}
-    for _ in range(max_scans):
+    for scan in range(max_scans):
         if not moving:
             break
         current, moving = moving, {}
@@ -100,25 +106,34 @@ def _refine(matrix: MatrixPartitions, initial: Sequence[np.ndarray], tolerance:
             sizes, inertia = sums[:, 0], float(sums[:, 1].sum())
             shifts = sums[:, 2:] / np.maximum(sizes, 1)[:, np.newaxis]
             fits[number] = Clustering(centres, inertia, int(sizes.sum()))
-            if sizes @ _squared_lengths(shifts) > tolerance * inertia:
+            # Seeds are single points, so they move to their clusters' means at least once.
+            if inertia and (scan == 0 or sizes @ _squared_lengths(shifts) > tolerance * inertia):
                 moving[number] = centres + shifts
     return [fits[number] for number in range(len(initial))]
 
 
 def _cluster_sums(matrix: MatrixPartitions, fits: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Per fit and cluster: its number of points, their squared distances, and their offsets from the centre."""
-    ends = np.cumsum([len(centres) for centres in fits])
+    centres, bounds = np.vstack(fits), np.cumsum([0, *map(len, fits)])
 
     def summarize(blocks: Iterator[np.ndarray], partition: int) -> np.ndarray:
-        sums = np.zeros((ends[-1], 2 + fits[0].shape[1]))
-        for block in blocks:
-            # Measured from one of the points, so that large coordinates do not swamp the distances.
-            origin = block[0]
-            local = block - origin
-            for centres, fit_sums in zip(fits, np.split(sums, ends[:-1]), strict=True):
-                nearest = (_squared_lengths(centres - origin) - 2 * (local @ (centres - origin).T)).argmin(axis=1)
-                members, offsets = np.eye(len(centres))[nearest].T, block - centres[nearest]
-                fit_sums += np.column_stack([members.sum(axis=1), members @ _squared_lengths(offsets), members @ offsets])
-        return sums
-
-    return np.split(matrix.aggregate(summarize, np.add), ends[:-1])
+        chunks = (block[at : at + _CHUNK_ROWS] for block in blocks for at in range(0, len(block), _CHUNK_ROWS))
+        # Measured from one of the points, so that large coordinates do not swamp the distances.
+        return sum(_chunk_sums(chunk - chunk[0], centres - chunk[0], bounds) for chunk in chunks)
+
+    return np.split(matrix.aggregate(summarize, np.add), bounds[1:-1])
+
+
+def _chunk_sums(points: np.ndarray, centres: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Two matrix products serve all fits: one finds the nearest centres, the other sums their members."""
+    lengths = _squared_lengths(centres)
+    distances = lengths - 2 * (points @ centres.T)
+    members = np.zeros_like(distances)
+    for first, end in pairwise(bounds):
+        members[np.arange(len(points)), first + distances[:, first:end].argmin(axis=1)] = 1
+    totals = members.T @ np.column_stack([np.ones(len(points)), _squared_lengths(points), points])
+    sizes, squares, coordinates = totals[:, 0], totals[:, 1], totals[:, 2:]
+    spread_out = squares - 2 * np.einsum("ij,ij->i", coordinates, centres) + sizes * lengths
+    # What the subtraction leaves of points that lie on their centre is rounding noise.
+    spread_out[spread_out < 1e-13 * squares] = 0
+    return np.column_stack([sizes, spread_out, coordinates - sizes[:, np.newaxis] * centres])

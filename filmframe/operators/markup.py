@@ -1,16 +1,17 @@
 """Finding texts in HTML: the one step of extraction that runs in Python.
 
-Spark's ``xpath`` functions reject unclosed tags, so pages go through the standard library's
-parser, in Arrow batches. It only locates texts; all typing and assembly stay in the JVM.
+Spark's ``xpath`` functions reject unclosed tags, and a regular expression cannot follow nesting.
+This helper only locates texts, in Arrow batches; all typing and assembly stay in the JVM.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from itertools import islice
-from xml.etree.ElementTree import Element, TreeBuilder
+from html import unescape
+from itertools import islice, repeat
+from xml.etree.ElementTree import Element, SubElement
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,8 +20,23 @@ from pyspark.sql import types as T
 
 FIRST, SECOND, LAST, EACH = 0, 1, -1, None
 
+# The inside of a tag, which runs to the first ">" that is not in a quoted value.
+_INSIDE = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+"""
+# A comment, a whole script or style, or a tag, each possibly cut off by the end of the page.
+_MARKUP = re.compile(
+    rf"""(<(?: !--.*?(?:-->|\Z)
+             | script(?=[\s>]).*?(?:</script\s*>|\Z)
+             | style(?=[\s>]).*?(?:</style\s*>|\Z)
+             | [a-z/!?]{_INSIDE}>? ))""",
+    re.DOTALL | re.IGNORECASE | re.ASCII | re.VERBOSE,
+)
+_TAG = re.compile(rf"<(/?)(?!(?:script|style)[\s>])([a-z][^\s/>]*+)({_INSIDE})>", re.IGNORECASE | re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # HTML elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_OPENS, _CLOSES, _STANDS_ALONE = range(3)
+
+Tag = tuple[int, str, dict[str, str]]
 
 
 @dataclass(frozen=True)
@@ -35,13 +51,23 @@ class Step:
     pick: int | None = FIRST
     sibling: bool = False
 
-    def matches(self, element: Element) -> bool:
-        classes = (element.get("class") or "").split()
+    def take(self, element: Element | None, root: Element) -> list[Element | None]:
+        """The matching elements. A single pick that finds nothing gives None."""
+        found = [] if element is None else list(filter(self._matches, self._candidates(element, root)))
+        return found if self.pick is EACH else found[self.pick :][:1] or [None]
+
+    def _candidates(self, element: Element, root: Element) -> Iterable[Element]:
+        if self.sibling:
+            siblings = list(next(parent for parent in root.iter() if element in parent))
+            return (later for later in siblings[siblings.index(element) + 1 :] if later.tag == self.tag)
+        return islice(element.iter(self.tag), int(element.tag == self.tag), None)
+
+    def _matches(self, element: Element) -> bool:
         return (
-            (not self.any_class or any(name in classes for name in self.any_class))
-            and (self.whole_class is None or self.whole_class == " ".join(classes))
+            (self.test_id is None or self.test_id == element.get("data-testid"))
+            and (self.whole_class is None or self.whole_class == element.get("class"))
             and (self.id is None or self.id == element.get("id"))
-            and (self.test_id is None or self.test_id == element.get("data-testid"))
+            and (not self.any_class or not set(self.any_class).isdisjoint(element.get("class").split()))
         )
 
 
@@ -56,66 +82,53 @@ class Selector:
     keep_spacing: bool = False
     attribute: str | None = None
 
-    def read(self, element: Element) -> str | None:
+    def select(self, root: Element) -> list[str | None]:
+        """One value per branch of the path. A branch that ends early gives None, keeping lists aligned."""
+        reached: list[Element | None] = [root]
+        for step in self.path:
+            reached = [found for element in reached for found in step.take(element, root)]
+        return [None if element is None else self._read(element) for element in reached]
+
+    def _read(self, element: Element) -> str | None:
         if self.attribute:
             return element.get(self.attribute)
         pieces = element.itertext()
         return "".join(pieces if self.keep_spacing else map(str.strip, pieces)).strip() or None
 
 
-class Page(HTMLParser):
-    """A page as an element tree. An end tag also closes whatever was left open inside it."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        self._tree = TreeBuilder()
-        self.handle_data = self._tree.data
-        self._open = [self._tree.start("", {})]
-        self._parents: dict[Element, Element] = {}
-        self.feed(html)
-        self.close()
-        self._root = self._open[0]
-        self._close_from(0)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        element = self._tree.start(tag, dict(attrs))
-        self._parents[element] = self._open[-1]
-        if tag in _VOID_TAGS:
-            self._tree.end(tag)
-        else:
-            self._open.append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == tag:
-                return self._close_from(depth)
-        return self.handle_comment(tag)
-
-    def handle_comment(self, data: str) -> None:
-        """A comment or stray end tag holds no text, but it does separate two pieces of text."""
-        self._tree.start("", {})
-        self._tree.end("")
-
-    def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._tree.end(self._open.pop().tag)
+def _read_tag(markup: str) -> Tag:
+    if not (tag := _TAG.fullmatch(markup)):
+        return _STANDS_ALONE, "", {}
+    slash, name, rest = tag[1], tag[2].lower(), tag[3]
+    attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(rest)}
+    attributes["class"] = " ".join(attributes.get("class", "").split())
+    stands_alone = name in _VOID_TAGS or _ATTRIBUTE.sub("", rest).endswith("/")
+    return _CLOSES if slash else _STANDS_ALONE if stands_alone else _OPENS, name, attributes
 
-    def select(self, selector: Selector) -> list[str | None]:
-        """One value per branch of the path. A branch that ends early gives None, keeping lists aligned."""
-        reached: list[Element | None] = [self._root]
-        for step in selector.path:
-            reached = [found for element in reached for found in self._take(step, element)]
-        return [None if element is None else selector.read(element) for element in reached]
 
-    def _take(self, step: Step, element: Element | None) -> list[Element | None]:
-        found = [] if element is None else list(filter(step.matches, self._candidates(step, element)))
-        return found if step.pick is EACH else found[step.pick :][:1] or [None]
+def element_tree(html: str, known_tags: dict[str, Tag]) -> Element:
+    """The page as a tree. An end tag also closes whatever was left open inside its element.
 
-    def _candidates(self, step: Step, element: Element) -> Iterable[Element]:
-        if step.sibling:
-            siblings = list(self._parents[element])
-            return (later for later in siblings[siblings.index(element) + 1 :] if later.tag == step.tag)
-        return islice(element.iter(step.tag), int(element.tag == step.tag), None)
+    Pages of one site repeat the same tags, so each spelling is read once and kept in ``known_tags``.
+    """
+    tokens = _MARKUP.split(html)
+    open_elements = [Element("")]
+    for markup, text in zip(tokens[1::2], tokens[2::2], strict=True):
+        effect, name, attributes = known_tags.get(markup) or known_tags.setdefault(markup, _read_tag(markup))
+        text = text and unescape(text)
+        if effect == _OPENS:
+            element = SubElement(open_elements[-1], name, attributes)
+            element.text = text
+            open_elements.append(element)
+        elif effect == _STANDS_ALONE:
+            SubElement(open_elements[-1], name, attributes).tail = text
+        elif open_elements[-1].tag == name or any(element.tag == name for element in reversed(open_elements)):
+            while (element := open_elements.pop()).tag != name:
+                pass
+            element.tail = text
+        else:
+            SubElement(open_elements[-1], "").tail = text
+    return open_elements[0]
 
 
 def select_texts(kind: Column, html: Column, selectors: Mapping[str, Mapping[str, Selector]]) -> Column:
@@ -127,14 +140,14 @@ def select_texts(kind: Column, html: Column, selectors: Mapping[str, Mapping[str
     names = [name for of_kind in selectors.values() for name in of_kind]
     arrow_type = pa.struct([(name, pa.list_(pa.string())) for name in names])
 
-    def select_page(page_kind: str, text: str | None) -> dict[str, list[str | None]]:
+    def select_page(page_kind: str, text: str | None, known_tags: dict[str, Tag]) -> dict[str, list[str | None]]:
         if text is None:
             return {}
-        page = Page(text)
-        return {name: page.select(selector) for name, selector in selectors[page_kind].items()}
+        root = element_tree(text, known_tags)
+        return {name: selector.select(root) for name, selector in selectors[page_kind].items()}
 
     @F.arrow_udf(T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in names]))
     def select(kinds: pa.Array, pages: pa.Array) -> pa.Array:
-        return pa.array(list(map(select_page, kinds.to_pylist(), pages.to_pylist())), arrow_type)
+        return pa.array(list(map(select_page, kinds.to_pylist(), pages.to_pylist(), repeat({}))), arrow_type)
 
     return select(kind, html)

@@ -28,9 +28,18 @@ def with_indicator_vector(df: DataFrame, name: str, tokens: Column, vocabulary:
     return encoded.withColumn(name, F.col("_vector")).withMetadata(name, metadata).drop("_tokens", "_vector")
 
 
-def indicator_text(vector: Column) -> Column:
-    """An indicator vector as one ``0`` or ``1`` per feature."""
-    return F.array_join(vector_to_array(vector).cast("array<int>").cast("array<string>"), "")
+def set_positions(vector: Column) -> Column:
+    """The rising positions at which a sparse or dense vector is not zero."""
+    parts = F.unwrap_udt(vector)
+    positions = F.transform(
+        parts["values"], lambda value, place: F.when(value != 0, F.coalesce(F.get(parts["indices"], place), place))
+    )
+    return F.array_compact(positions)
+
+
+def indicator_text(vector: Column, size: int) -> Column:
+    """An indicator vector of ``size`` features as one ``0`` or ``1`` each."""
+    return F.aggregate(set_positions(vector), F.lit("0" * size), lambda text, at: F.overlay(text, F.lit("1"), at + 1))
 
 
 class MultiHotEncoder(FittedTransformer):
@@ -87,12 +96,3 @@ def _set_tokens(vector: Column, vocabulary: Sequence[str], is_list: bool) -> Col
     names = array_literal(vocabulary, "string")
     found = F.transform(set_positions(vector), lambda position: F.get(names, position))
     return F.array_join(found if is_list else F.slice(found, 1, 1), LIST_SEPARATOR)
-
-
-def set_positions(vector: Column) -> Column:
-    """The rising positions at which a sparse or dense vector is not zero."""
-    parts = F.unwrap_udt(vector)
-    positions = F.transform(
-        parts["values"], lambda value, place: F.when(value != 0, F.coalesce(F.get(parts["indices"], place), place))
-    )
-    return F.array_compact(positions)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +16,10 @@ from filmframe.operators.fitted import FittedTransformer
 from filmframe.operators.joins import salted_lookup
 from filmframe.operators.multi_hot import set_positions, with_indicator_vector
 from filmframe.operators.vocabulary import MAX_INLINE_TOKENS
-from filmframe.runtime import concurrently, small_frame
+from filmframe.runtime import concurrently, materialize, small_frame
 
 # The covariance matrix has one row and column per token and must fit in memory.
-MAX_PCA_TOKENS = 2_000
+MAX_PCA_TOKENS = 4_096
 _NO_VARIANCE = 1e-12
 _TIE_TOLERANCE = 1e-9
 
@@ -64,20 +64,15 @@ class TokenComponents(FittedTransformer):
     @classmethod
     def fit(cls, sets: DataFrame, n_components: int = 2) -> TokenComponents:
         """Find the components of the centred, unscaled 0/1 vectors."""
-        counts = sets.select(F.explode("tokens")).groupBy("col").count()
-        found, n_rows = concurrently(sets.sparkSession, lambda: sorted(counts.take(MAX_PCA_TOKENS + 1)), sets.count)
-        if len(found) > MAX_PCA_TOKENS:
-            raise ValueError(f"principal components need a vocabulary of at most {MAX_PCA_TOKENS} tokens")
-        vocabulary, shares = [token for token, _ in found], [n / n_rows for _, n in found]
-        total_variance = sum(share * (1 - share) for share in shares) * n_rows / max(n_rows - 1, 1)
-        components = [None] * n_components
-        if total_variance > 0:
-            vectors = with_indicator_vector(sets.select("tokens"), "vector", F.col("tokens"), vocabulary)
-            model = PCA(k=min(n_components, len(vocabulary)), inputCol="vector").fit(vectors)
-            for place, (loadings, share) in enumerate(zip(model.pc.toArray().T, model.explainedVariance, strict=True)):
-                if share * total_variance > _NO_VARIANCE:
-                    components[place] = {"loadings": _signed(loadings), "variance": float(share * total_variance)}
-        return cls({"tokens": vocabulary, "shares": shares, "components": components})
+        vocabulary, shares, covariance = _token_covariance(sets)
+        variances, directions = np.linalg.eigh(covariance)
+        components = [
+            {"loadings": _signed(directions[:, -place]), "variance": float(variances[-place])}
+            if place <= len(vocabulary) and variances[-place] > _NO_VARIANCE
+            else None
+            for place in range(1, n_components + 1)
+        ]
+        return cls({"tokens": vocabulary, "shares": shares.tolist(), "components": components})
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         """One row per token: its ``share`` of the rows, its loadings, and the components' variances."""
@@ -109,6 +104,33 @@ class TokenComponents(FittedTransformer):
         return F.aggregate("_positions", F.lit(origin), lambda score, position: score + F.get(loadings, position))
 
 
+def _token_covariance(sets: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The sorted vocabulary, each token's share of the rows, and the sample covariance of the 0/1 vectors.
+
+    MLlib's PCA takes no weights and would visit every row. Here equal sets are counted first; the
+    weighted sum of the vectors that have a token is then that token's row of co-occurrences.
+    """
+    weighted = materialize(sets.groupBy("tokens").agg(F.count("*").alias("weight")))
+    found, n_rows = concurrently(
+        sets.sparkSession,
+        lambda: weighted.select(F.explode("tokens")).distinct().take(MAX_PCA_TOKENS + 1),
+        lambda: weighted.agg(F.sum("weight")).first()[0] or 1,
+    )
+    if len(found) > MAX_PCA_TOKENS:
+        raise ValueError(f"principal components need a vocabulary of at most {MAX_PCA_TOKENS} tokens")
+    vocabulary = sorted(token for (token,) in found)
+    vectors = with_indicator_vector(weighted, "vector", F.col("tokens"), vocabulary)
+    sums = dict(
+        vectors.select("vector", "weight", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(Summarizer.sum(F.col("vector"), F.col("weight").cast("double")))
+        .collect()
+    )
+    together = np.rint([sums[token].toArray() for token in vocabulary]).reshape(len(vocabulary), len(vocabulary))
+    shares = np.diag(together) / n_rows
+    return vocabulary, shares, (together - n_rows * np.outer(shares, shares)) / max(n_rows - 1, 1)
+
+
 def _signed(loadings: np.ndarray) -> list[float]:
     magnitudes = np.abs(loadings)
     leading = np.argmax(magnitudes >= magnitudes.max() - _TIE_TOLERANCE)

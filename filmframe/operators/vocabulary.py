@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmframe.functions.sql import array_literal
 from filmframe.functions.text import list_tokens
 from filmframe.operators.columns import tokens
 from filmframe.operators.joins import salted_lookup
@@ -101,10 +102,12 @@ def rows_with_frequent_token(
 ) -> DataFrame:
     """The rows with at least one frequent token, and ``n_frequent``, how many different ones they have."""
     frequent = token_counts(df, [column]).where(F.col("n") >= rule.threshold(df.count())).select("token", "n")
-    own_tokens = F.array_distinct(list_tokens(F.col(column)))
-    inline = [row.token for row in frequent.take(max_inline + 1)]
+    own_tokens = list_tokens(F.col(column))
+    inline = [row.token for row in frequent.orderBy(*_by_frequency()).take(max_inline + 1)]
     if len(inline) <= max_inline:
-        n_frequent = F.size(F.filter(own_tokens, lambda token: token.isin(inline)))
-        return df.withColumn("n_frequent", n_frequent).where(F.col("n_frequent") > 0)
-    matched = salted_lookup(df.select(key, F.explode(own_tokens).alias("token")), frequent, ["token"], key)
+        known = array_literal(inline, "string")
+        matching = df.where(F.arrays_overlap(own_tokens, known))
+        return matching.withColumn("n_frequent", F.size(F.array_intersect(known, own_tokens)))
+    members = df.select(key, F.explode(F.array_distinct(own_tokens)).alias("token"))
+    matched = salted_lookup(members, frequent, ["token"], key)
     return df.join(matched.dropna().groupBy(key).agg(F.count("*").cast("int").alias("n_frequent")), key)

@@ -67,7 +67,8 @@ def multi_hot_encode(
         indicators=encoder.transform(spread(catalog)),
         vocabulary=encoder.vocabulary(spark),
     )
-    return tables["indicators"].select("row_id", *(indicator_text(F.col(name)).alias(name) for name in encoder.learned))
+    texts = (indicator_text(F.col(name), len(column["tokens"])).alias(name) for name, column in encoder.learned.items())
+    return tables["indicators"].select("row_id", *texts)
 
 
 def multi_hot_decode(spark: SparkSession, data_dir: str, k: int = TOP_TOKENS) -> DataFrame:

@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a larger method, so wide stages run faster as several small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -71,9 +73,11 @@ def spread(scan: DataFrame, max_tasks: float = math.inf) -> DataFrame:
     A large table already has enough splits and is returned as it is, without a shuffle.
     """
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, max_tasks)
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= tasks:
-        return scan
-    return scan.repartition(math.ceil(tasks))
+    splits = scan.rdd.getNumPartitions()
+    if splits <= 2 * tasks:
+        # A small Parquet file is often one row group, which only one of its splits gets to read.
+        splits = min(splits, len(scan.inputFiles()) or splits)
+    return scan if splits >= tasks else scan.repartition(math.ceil(tasks))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from filmframe.functions.missing import MISSING_FLAGS, text_or_null
-from filmframe.schemas import RAW_COLUMNS
+from filmframe.functions.missing import MISSING_FLAGS
+from filmframe.schemas import RAW_RECORD
 
 RECORD, HEADER = "record", "header"
 LINE_CLASSES = ("empty", "undecodable", "bad_quotes", "wrong_width", HEADER, "no_id", RECORD)
@@ -34,37 +35,29 @@ def _starts_with_field(text: Column, values: Sequence[str]) -> Column:
     return text.rlike(rf'\A("?)(?:{"|".join(map(re.escape, values))})\1(?:,|\z)')
 
 
-def classify_lines(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def classify_lines(lines: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     """Add each line's decoded ``text`` and its ``line_class``, one of :data:`LINE_CLASSES`."""
     text = F.col("text")
     full_width = (
-        F.when(_starts_with_field(text, columns[:1]), HEADER)
+        F.when(_starts_with_field(text, schema.names[:1]), HEADER)
         .when(_starts_with_field(text, MISSING_FLAGS), "no_id")
         .otherwise(RECORD)
     )
     line_class = (
         F.when(F.length("line_bytes") == 0, "empty")
         .when(text.isNull(), "undecodable")
-        .when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}+\z"), full_width)
+        .when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}+\z"), full_width)
         .when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong_width")
         .otherwise("bad_quotes")
     )
     return lines.withColumn("text", _decoded()).withColumn("line_class", line_class)
 
 
-def _field_value(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def export_records(classified: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def export_records(classified: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     """The record lines, split into the declared columns, with missing values as null."""
-    fields = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    values = F.transform(F.transform(fields, _field_value), lambda value: text_or_null(value))
-    split = classified.where(F.col("line_class") == RECORD).withColumn("fields", values)
-    return split.select(
-        "line_id", "file_name", *(F.get("fields", place).alias(name) for place, name in enumerate(columns))
-    )
+    records = classified.where(F.col("line_class") == RECORD)
+    split = records.select("line_id", "file_name", F.from_csv("text", F.lit(schema.toDDL()), {"escape": '"'}).alias("row"))
+    return split.select("line_id", "file_name", "row.*").replace(list(MISSING_FLAGS), None, subset=schema.names)
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Helpers for building input tables and comparing results."""
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
@@ -10,10 +12,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from filmframe.models.mlp import Mlp
+from filmframe.models.trees import BoostedTrees, Forest
 from filmframe.operators.pages import URL_ENDINGS
 from filmframe.runtime import small_frame
 from filmframe.schemas import INPUT_TABLES
 
+# Models for the tests that check a job's bookkeeping rather than its accuracy.
+SMALL_SEARCH = (Forest((2, 3), (2,)), Mlp(((4,), (4, 3)), max_epochs=4), BoostedTrees((1, 2), (2,)))
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -67,6 +74,12 @@ def by_key(df, *key):
     return keyed
 
 
+def by_row_id(table):
+    """A Spark or pandas table as pandas, indexed and sorted by ``row_id``."""
+    rows = table if isinstance(table, pd.DataFrame) else table.toArrow().to_pandas()
+    return rows.set_index("row_id", verify_integrity=True).sort_index()
+
+
 def _sort_key(row):
     exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
     return repr(exact), repr([f"{value:.6g}" if isinstance(value, float) else value for value in row])
@@ -81,12 +94,31 @@ def assert_same_rows(actual, expected):
             assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if both_doubles else a == b, (a, b, got, wanted)
 
 
-def assert_matches_sql(df, sql, folder):
-    """Compare names, types and rows with what DuckDB returns for ``sql`` over the tables in ``folder``."""
+@contextmanager
+def _database(folder):
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        yield database
+
+
+def sql_pandas(sql, folder):
+    """What DuckDB returns for ``sql`` over the tables in ``folder``."""
+    with _database(folder) as database:
+        return database.sql(sql).df()
+
+
+def assert_matches_sql(df, sql, folder):
+    """Compare names, types and rows with what DuckDB returns for ``sql`` over the tables in ``folder``."""
+    with _database(folder) as database:
         expected = database.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert df.dtypes == list(zip(expected.columns, types, strict=True))
         assert_same_rows([tuple(row) for row in df.collect()], expected.fetchall())
+
+
+def physical_plan(df):
+    """The text of ``explain("formatted")``."""
+    with redirect_stdout(io.StringIO()) as output:
+        df.explain("formatted")
+    return output.getvalue()
