@@ -7,19 +7,18 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from filmframe.operators.imputation import FillValues
-from filmframe.plans.cleaning import write_clean_tables
+from filmframe.plans.cleaning import read_combined, write_clean_tables
 from filmframe.plans.collection import FRONTIER, RAW, collect_titles
 from filmframe.plans.deliveries import load_exports
 from filmframe.plans.end_to_end import run_all_stages, stage_report
 from filmframe.plans.exploration import write_exploration_tables
-from filmframe.plans.features import VIF_THRESHOLD, write_feature_tables
+from filmframe.plans.features import VIF_THRESHOLD, read_selected, write_feature_tables
 from filmframe.plans.genres import write_density_clusters, write_genre_clusters
 from filmframe.plans.training import FULL_SEARCH, QUICK_SEARCH, model_path, train_models
 from filmframe.runtime import build_session
-from filmframe.schemas import INPUT_TABLES, NUMBER_COLUMNS, TEXT_COLUMNS, SchemaError
+from filmframe.schemas import FEATURE_COLUMNS, INPUT_TABLES, SchemaError
 from filmframe.sources.catalog import read_catalog, read_features
 from filmframe.sources.tables import read_input
 from filmframe.streaming.batches import arriving_files
@@ -46,7 +45,8 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
 
 def _exports(spark: SparkSession, args: Namespace) -> None:
     """Load delivered CSV exports and quarantine their broken lines."""
-    load_exports(read_input(spark, args.input, "export_lines"), args.output)["quarantine"].groupBy("reason").count().show()
+    tables = load_exports(read_input(spark, args.input, "export_lines"), args.output)
+    tables["quarantine"].groupBy("reason").count().show()
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -55,27 +55,35 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
         print(f"{name}: {table.count()} rows")
 
 
+def _titles(spark: SparkSession, args: Namespace) -> DataFrame:
+    return (read_combined if args.cleaned else read_catalog)(spark, args.input)
+
+
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Profile the catalogue and write the tables behind its report."""
-    write_exploration_tables(read_catalog(spark, args.input), args.output)["profile"].show(40, truncate=False)
+    write_exploration_tables(_titles(spark, args), args.output)["profile"].show(40, truncate=False)
 
 
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Encode the catalogue, drop collinear features and scale the rest."""
-    tables = write_feature_tables(read_catalog(spark, args.input), args.output, args.vif_threshold, not args.approximate)
+    tables = write_feature_tables(_titles(spark, args), args.output, args.vif_threshold, not args.approximate)
     tables["inflation_factors"].show()
 
 
 def _cluster(spark: SparkSession, args: Namespace) -> None:
     """Cluster the catalogue by genre, with k-means and with DBSCAN."""
-    catalog = read_catalog(spark, args.input)
+    catalog = _titles(spark, args)
     write_density_clusters(catalog, args.output)
     write_genre_clusters(catalog, args.output)["cluster_examples"].show(30, truncate=False)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Tune, compare and save the rating models."""
-    train_models(read_features(spark, args.input), args.output, args.families).metrics.show(truncate=False)
+    if args.selected:
+        table, features = read_selected(spark, args.input)
+    else:
+        table, features = read_features(spark, args.input), FEATURE_COLUMNS
+    train_models(table, args.output, args.families, features).metrics.show(truncate=False)
 
 
 def _all(spark: SparkSession, args: Namespace) -> None:
@@ -96,8 +104,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         case "ratings":
             job = LatestRatingsStream(spark, args.output)
         case "cleaning":
-            fills = FillValues.fit(read_catalog(spark, args.input), NUMBER_COLUMNS, TEXT_COLUMNS)
-            job = CleaningStream(spark, args.output, fills)
+            job = CleaningStream.filling_from(read_catalog(spark, args.input), args.output)
         case _:
             job = ScoringStream(spark, args.output, model_path(args.input, args.model))
     job.start(arriving, args.interval).awaitTermination()
@@ -109,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable[[SparkSession, Namespace], None]) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.add_argument("--input", required=True, help="folder of the input tables")
+        options.add_argument("--input", default=".", help="folder of the input tables (default: the current one)")
         options.add_argument("--output", required=True, help="folder to write to")
         options.set_defaults(run=run)
         return options
@@ -117,14 +124,21 @@ def _parser() -> argparse.ArgumentParser:
     command("collect", _collect).add_argument("--quota", type=int, help="try at most this many titles")
     command("exports", _exports)
     command("clean", _clean)
-    command("explore", _explore)
     features = command("features", _features)
-    features.add_argument("--vif-threshold", type=float, default=VIF_THRESHOLD, help="drop features from this factor on")
+    features.add_argument("--vif-threshold", type=float, default=VIF_THRESHOLD, help="factor at which a feature goes")
     features.add_argument("--approximate", action="store_true", help="scale by sketched quantiles")
-    command("cluster", _cluster)
-    for training in (command("train", _train), command("all", _all)):
+    for analysis in (features, command("explore", _explore), command("cluster", _cluster)):
+        analysis.add_argument("--cleaned", action="store_true", help="read the output of 'clean', not title_catalog")
+    train = command("train", _train)
+    train.add_argument("--selected", action="store_true", help="read the output of 'features', not title_features")
+    for training in (train, command("all", _all)):
         training.add_argument(
-            "--quick", dest="families", action="store_const", const=QUICK_SEARCH, default=FULL_SEARCH, help="small grids"
+            "--quick",
+            dest="families",
+            action="store_const",
+            const=QUICK_SEARCH,
+            default=FULL_SEARCH,
+            help="search small tree models, which takes minutes instead of hours",
         )
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMED_TABLES)

@@ -9,8 +9,8 @@ from filmframe.functions.missing import text_or_null
 
 LIST_SEPARATOR = "|"
 
-# Unicode white space, the no-break space included. Spark's trim() knows only the ASCII space.
-_SPACE, _NOT_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
+# White space is Unicode's, the no-break space included. Spark's trim() knows only the ASCII space.
+_NOT_SPACE = r"\P{IsWhite_Space}"
 
 
 def non_empty(text: Column) -> Column:

@@ -30,6 +30,8 @@ class TitleScorer:
         """Learn codes from the whole typed catalogue, and means and trees from its rated rows."""
         dictionary = fit_dictionary(catalog)
         rated = materialize(encode_titles(catalog.dropna(subset=LABEL), dictionary).select(*FEATURE_COLUMNS, LABEL))
+        if rated.isEmpty():
+            raise ValueError("the catalogue has no rated rows to train on")
         means = {name: mean or 0.0 for name, mean in column_means(rated, FEATURE_COLUMNS).items()}
         return cls(dictionary, fit_with_means(booster.regressor(), rated, FEATURE_COLUMNS, means))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from filmframe.functions.sql import double_literal, quoted
 from filmframe.models.split import SEED, TrainingSet
-from filmframe.models.tuning import Tuning, best_index
+from filmframe.models.tuning import Point, Tuning, best_index
 from filmframe.runtime import map_concurrently, shared_folder
 from filmframe.schemas import LABEL
 
@@ -46,6 +46,11 @@ def fit_with_means(
     return PipelineModel([*stages, regressor.fit(PipelineModel(stages).transform(rows))])
 
 
+def _grid(size_name: str, sizes: Sequence[int], depths: Sequence[int]) -> list[Point]:
+    """Shallow and small models come first, and so win ties."""
+    return [{size_name: size, "max_depth": depth} for depth, size in product(sorted(depths), sorted(sizes))]
+
+
 def _fit(regressor: Estimator, data: TrainingSet, held_out: int | None = None) -> PipelineModel:
     return fit_with_means(regressor, data.fit_rows(held_out), data.features, data.moments[held_out].mean)
 
@@ -61,7 +66,7 @@ class Forest:
 
     def tune(self, data: TrainingSet) -> Tuning:
         """Fit all points and folds side by side, then refit the best point."""
-        grid = [{"n_trees": n, "max_depth": depth} for depth, n in product(sorted(self.max_depth), sorted(self.n_trees))]
+        grid = _grid("n_trees", self.n_trees, self.max_depth)
 
         def fold_error(task: tuple[int, int]) -> float:
             index, fold = task
@@ -127,9 +132,7 @@ class BoostedTrees:
 
     def tune(self, data: TrainingSet) -> Tuning:
         """A shorter model is the start of a longer one, so one fit per depth and fold scores all lengths."""
-        grid = [
-            {"n_rounds": n, "max_depth": depth} for depth, n in product(sorted(self.max_depth), sorted(self.n_rounds))
-        ]
+        grid = _grid("n_rounds", self.n_rounds, self.max_depth)
 
         def error_curve(task: tuple[int, int]) -> list[float]:
             depth, fold = task

@@ -31,7 +31,8 @@ def _pair_moments(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
             *(F.when(F.min(side) < F.max(side), F.var_pop(side)).otherwise(0.0).alias(f"var_{side}") for side in "ab"),
         )
     )
-    named = small_frame(df.sparkSession, numbered, "pair int, name_a string, name_b string").join(moments, "pair", "left")
+    names = small_frame(df.sparkSession, numbered, "pair int, name_a string, name_b string")
+    named = names.join(moments, "pair", "left")
     a, b = (F.struct(*(F.col(f"{part}_{side}").alias(part) for part in ("name", "mean", "var"))) for side in "ab")
     directions = F.array_distinct(F.array(F.struct(a.alias("x"), b.alias("y")), F.struct(b.alias("x"), a.alias("y"))))
     return named.select(F.inline(directions), F.coalesce("n", F.lit(0)).alias("n"), "covariance")
@@ -61,7 +62,7 @@ def regression_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def scaled_gap(df: DataFrame, count: str, score: str, scale: float) -> DataFrame:
-    """One row: ``n``, the ``maximum`` of ``count``, and the ``mean_gap`` to ``score`` once that maximum is ``scale``."""
+    """One row with the ``mean_gap`` between ``score`` and ``count``, scaled so that its ``maximum`` is ``scale``."""
     maximum = F.lit(df.agg(F.max(count)).first()[0]).cast("double")
     gap = F.abs(F.try_divide(F.col(count), maximum) * scale - F.col(score))
     return df.agg(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmframe.functions.missing import MISSING_FLAGS, count_nulls, finite_or_null
+from filmframe.functions.missing import MISSING_FLAGS, count_nulls
 from filmframe.functions.text import list_tokens
 
 
@@ -33,8 +34,7 @@ def null_missing(df: DataFrame, flags: Sequence[str] = MISSING_FLAGS, keep: Sequ
     """
     texts = [name for name in text_columns(df) if name not in keep]
     floats = [name for name in _columns_of(df, T.DoubleType, T.FloatType) if name not in keep]
-    nulled = df.replace(list(flags), None, subset=texts) if texts else df
-    return nulled.withColumns({name: finite_or_null(F.col(name)) for name in floats})
+    return df.replace(list(flags), None, subset=texts).replace([math.nan, math.inf, -math.inf], None, subset=floats)
 
 
 def split_by_null(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +45,8 @@ def split_by_null(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Dat
 
 def as_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Widen the named columns to doubles."""
-    return df.withColumns({name: F.col(name).cast("double") for name in columns})
+    doubles = _columns_of(df, T.DoubleType)
+    return df.withColumns({name: F.col(name).cast("double") for name in columns if name not in doubles})
 
 
 def cells(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:

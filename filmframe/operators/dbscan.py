@@ -37,12 +37,12 @@ def cluster_token_sets(rows: DataFrame, eps_values: Sequence[float], min_samples
     sets = materialize(rows.groupBy("tokens").agg(F.min("row_id").alias("node"), F.count("*").alias("n_rows")))
     links = materialize(_links(sets))
     # ``reach`` is the number of tokens in which neighbours may differ; several eps can share one.
-    reaches = sorted({int(eps >= 1) for eps in eps_values})
+    reach_by_eps = {eps: int(eps >= 1) for eps in eps_values}
     nearby = links.groupBy("node").agg(F.sum("neighbour_rows").alias("nearby_rows"))
     density = F.col("n_rows") + F.col("reach") * F.coalesce("nearby_rows", F.lit(0))
     points = materialize(
         sets.join(nearby, "node", "left")
-        .withColumn("reach", F.explode(array_literal(reaches, "int")))
+        .withColumn("reach", F.explode(array_literal(sorted(set(reach_by_eps.values())), "int")))
         .withColumn("min_samples", F.explode(array_literal(sorted(set(min_samples_values)), "int")))
         .withColumn("is_core", density >= F.col("min_samples"))
     )
@@ -58,7 +58,7 @@ def cluster_token_sets(rows: DataFrame, eps_values: Sequence[float], min_samples
         .withColumn("root", F.coalesce("root", "nearest_root"))
     )
     role = F.when(F.col("is_core"), "core").when(F.col("root").isNotNull(), "border").otherwise("noise")
-    settings = small_frame(rows.sparkSession, [(eps, int(eps >= 1)) for eps in set(eps_values)], "eps double, reach int")
+    settings = small_frame(rows.sparkSession, reach_by_eps.items(), "eps double, reach int")
     return (
         lookup(labelled, clusters, [*problem, "root"], "node")
         .join(F.broadcast(settings), "reach")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from filmframe.operators.columns import cells, value_counts
 from filmframe.operators.joins import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, salted_lookup
 from filmframe.operators.ranking import number_rows
+from filmframe.runtime import materialize
 
 UNSEEN = -1
 
@@ -43,13 +44,17 @@ class LabelDictionary:
         large = [name for name in self.columns if name not in small]
         looked_up = df.join(self._codes_by_shuffle(df, large, key), key, "left") if large else df
         # Keyed by column and value at once, so that all joins reuse a single broadcast.
-        entries = self._entries(small).select(F.concat("column_name", F.lit(":"), "value").alias("_entry"), "code")
+        entries = materialize(self._entries(small).select(F.concat("column_name", F.lit(":"), "value"), "code"))
         for name in small:
             codes = F.broadcast(entries.toDF(f"_entry_{name}", f"_code_{name}"))
             looked_up = looked_up.join(codes, F.concat(F.lit(f"{name}:"), name) == F.col(f"_entry_{name}"), "left")
         coded = {name: F.nvl2(name, F.coalesce(f"_code_{name}", F.lit(UNSEEN)), F.lit(None)) for name in self.columns}
         return looked_up.withColumns(coded).select(*df.columns)
 
+    def values(self, column: str, n: int) -> list[str]:
+        """The values of ``column`` with the ``n`` lowest codes, in that order."""
+        return [row.value for row in self._entries([column]).orderBy("code").take(n)]
+
     def _entries(self, columns: Sequence[str]) -> DataFrame:
         return self.table.where(F.col("column_name").isin(list(columns))).drop("n")
 

@@ -83,7 +83,7 @@ def _draw_centres(matrix: MatrixPartitions, chosen: np.ndarray, seed: int) -> np
         best = np.zeros((len(chosen), 1 + chosen.shape[2]))
         for block in blocks:
             for start, centres in enumerate(chosen):
-                weights = np.min([_squared_lengths(block - centre) for centre in centres], axis=0) if len(centres) else 1
+                weights = np.min([_squared_lengths(block - centre) for centre in centres] or [1.0], axis=0)
                 bids = weights / random.exponential(size=len(block))
                 if bids.max() > best[start, 0]:
                     best[start] = bids.max(), *block[bids.argmax()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,15 +17,20 @@ from filmframe.operators.vocabulary import TOP_TOKENS, top_tokens
 from filmframe.runtime import small_frame
 
 
-def with_indicator_vector(df: DataFrame, name: str, tokens: Column, vocabulary: Sequence[str]) -> DataFrame:
-    """Set column ``name`` to a sparse 0/1 vector whose features are named ``<name>_<token>``."""
-    if not vocabulary:
-        return df.withColumn(name, array_to_vector(F.array().cast("array<double>")))
-    vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), "_tokens", "_vector", binary=True)
-    encoded = vectorizer.transform(df.withColumn("_tokens", F.coalesce(tokens, F.array())))
-    attributes = [{"idx": place, "name": f"{name}_{token}"} for place, token in enumerate(vocabulary)]
-    metadata = {"ml_attr": {"attrs": {"binary": attributes}, "num_attrs": len(vocabulary)}}
-    return encoded.withColumn(name, F.col("_vector")).withMetadata(name, metadata).drop("_tokens", "_vector")
+def as_indicator_vectors(df: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Replace token arrays by sparse 0/1 vectors whose features are named ``<column>_<token>``."""
+    encoded = df.withColumns({name: F.coalesce(name, F.array()) for name in vocabularies})
+    vectors = {}
+    for name, vocabulary in vocabularies.items():
+        if vocabulary:
+            vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), name, f"_vector_{name}", binary=True)
+            encoded, vector = vectorizer.transform(encoded), F.col(f"_vector_{name}")
+        else:
+            vector = array_to_vector(array_literal([], "double"))
+        attributes = [{"idx": place, "name": f"{name}_{token}"} for place, token in enumerate(vocabulary)]
+        metadata = {"ml_attr": {"attrs": {"binary": attributes}, "num_attrs": len(vocabulary)}}
+        vectors[name] = vector.alias(name, metadata=metadata)
+    return encoded.select(*(vectors.get(name, name) for name in df.columns))
 
 
 def set_positions(vector: Column) -> Column:
@@ -66,13 +71,13 @@ class MultiHotEncoder(FittedTransformer):
             for name, column in self.learned.items()
             for position, token in enumerate(column["tokens"])
         ]
-        return small_frame(spark, rows, "column_name string, is_list boolean, position int, token string, feature string")
+        schema = "column_name string, is_list boolean, position int, token string, feature string"
+        return small_frame(spark, rows, schema)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        for name, column in self.learned.items():
-            tokens = cell_tokens(F.col(name), F.lit(column["is_list"]))
-            dataset = with_indicator_vector(dataset, name, tokens, column["tokens"])
-        return dataset
+        tokens = {name: cell_tokens(F.col(name), F.lit(column["is_list"])) for name, column in self.learned.items()}
+        vocabularies = {name: column["tokens"] for name, column in self.learned.items()}
+        return as_indicator_vectors(dataset.withColumns(tokens), vocabularies)
 
     def as_columns(self, encoded: DataFrame) -> DataFrame:
         """Spread the vectors into one ``<column>_<token>`` column per indicator, for tools without vectors."""
@@ -87,12 +92,10 @@ class MultiHotEncoder(FittedTransformer):
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Turn each vector back into its set tokens, joined in vocabulary order; the empty string if none."""
-        return encoded.withColumns(
-            {name: _set_tokens(F.col(name), column["tokens"], column["is_list"]) for name, column in self.learned.items()}
-        )
+        return encoded.withColumns({name: _set_tokens(F.col(name), **column) for name, column in self.learned.items()})
 
 
-def _set_tokens(vector: Column, vocabulary: Sequence[str], is_list: bool) -> Column:
-    names = array_literal(vocabulary, "string")
+def _set_tokens(vector: Column, tokens: Sequence[str], is_list: bool) -> Column:
+    names = array_literal(tokens, "string")
     found = F.transform(set_positions(vector), lambda position: F.get(names, position))
     return F.array_join(found if is_list else F.slice(found, 1, 1), LIST_SEPARATOR)

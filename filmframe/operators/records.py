@@ -39,18 +39,20 @@ def with_dollars(raw: DataFrame) -> DataFrame:
 def with_guide_columns(raw: DataFrame) -> DataFrame:
     """Replace the ``parental_guide`` text by its 15 typed columns."""
     guide = F.col("parental_guide")
-    return raw.withColumn("parental_guide", parsed_guide(guide)).withColumns(guide_columns(guide)).drop("parental_guide")
+    parsed = raw.withColumn("parental_guide", parsed_guide(guide))
+    return parsed.withColumns(guide_columns(guide)).drop("parental_guide")
 
 
-def typed_rows(raw: DataFrame) -> DataFrame:
-    """Parse each raw row into ``row_id`` and the 40 clean columns. Text that does not fit becomes null.
+def typed_rows(raw: DataFrame, *extra: str) -> DataFrame:
+    """Parse each raw row into ``row_id`` and the 40 clean columns, keeping ``extra``. What does not fit is null.
 
     Spark moves a filter on the result ahead of the parsing, where it would parse again for each
     column it tests. Store the result before filtering it.
     """
     columns = {name: parse(F.col(name)) for name, parse in _PARSERS.items()}
     columns["release_date"], columns["place"] = release_parts(F.col("release_date"))
-    return with_guide_columns(with_dollars(null_missing(raw.withColumns(columns)))).select("row_id", *CLEAN_COLUMNS)
+    parsed = with_guide_columns(with_dollars(null_missing(raw.withColumns(columns), keep=extra)))
+    return parsed.select("row_id", *CLEAN_COLUMNS, *extra)
 
 
 def typed_records(raw: DataFrame) -> DataFrame:

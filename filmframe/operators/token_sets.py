@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from filmframe.functions.text import list_tokens
 from filmframe.operators.dictionary import LabelDictionary
 from filmframe.operators.fitted import FittedTransformer
 from filmframe.operators.joins import salted_lookup
-from filmframe.operators.multi_hot import set_positions, with_indicator_vector
+from filmframe.operators.multi_hot import as_indicator_vectors, set_positions
 from filmframe.operators.vocabulary import MAX_INLINE_TOKENS
 from filmframe.runtime import concurrently, materialize, small_frame
 
@@ -29,6 +30,14 @@ def token_set(text: Column) -> Column:
     return F.sort_array(F.array_distinct(list_tokens(text)))
 
 
+def _with_vector(sets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    return as_indicator_vectors(sets.withColumn("vector", F.col("tokens")), {"vector": vocabulary})
+
+
+def _with_positions(sets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    return _with_vector(sets, vocabulary).withColumn("positions", set_positions(F.col("vector"))).drop("vector")
+
+
 @dataclass(frozen=True)
 class Binarized:
     """Token sets as positions in their sorted vocabulary."""
@@ -47,8 +56,7 @@ def binarize(sets: DataFrame, key: str = "row_id", max_inline: int = MAX_INLINE_
     vocabulary = dictionary.table.selectExpr("int(code) AS position", "value AS token", "n AS n_rows")
     inline = sorted(vocabulary.take(max_inline + 1))
     if len(inline) <= max_inline:
-        vectors = with_indicator_vector(sets, "positions", F.col("tokens"), [row.token for row in inline])
-        return Binarized(vectors.withColumn("positions", set_positions(F.col("positions"))), vocabulary, len(inline))
+        return Binarized(_with_positions(sets, [row.token for row in inline]), vocabulary, len(inline))
     found = salted_lookup(members, vocabulary, ["token"], key)
     positions = found.groupBy(key).agg(F.sort_array(F.collect_list("position")).alias("positions"))
     return Binarized(sets.join(positions, key), vocabulary, vocabulary.count())
@@ -91,17 +99,15 @@ class TokenComponents(FittedTransformer):
         return small_frame(spark, rows, ", ".join(["token string", "share double", *measures]))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        vectors = with_indicator_vector(dataset, "_positions", F.col("tokens"), self.learned["tokens"])
-        positioned = vectors.withColumn("_positions", set_positions(F.col("_positions")))
         scores = {f"pc{number}": self._score(part) for number, part in enumerate(self.learned["components"], 1)}
-        return positioned.withColumns(scores).drop("_positions")
+        return _with_positions(dataset, self.learned["tokens"]).withColumns(scores).drop("positions")
 
     def _score(self, component: dict | None) -> Column:
         if component is None:
             return F.lit(0.0)
         loadings = array_literal(component["loadings"], "double")
         origin = -float(np.dot(component["loadings"], self.learned["shares"]))
-        return F.aggregate("_positions", F.lit(origin), lambda score, position: score + F.get(loadings, position))
+        return F.aggregate("positions", F.lit(origin), lambda score, position: score + F.get(loadings, position))
 
 
 def _token_covariance(sets: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -119,9 +125,9 @@ def _token_covariance(sets: DataFrame) -> tuple[list[str], np.ndarray, np.ndarra
     if len(found) > MAX_PCA_TOKENS:
         raise ValueError(f"principal components need a vocabulary of at most {MAX_PCA_TOKENS} tokens")
     vocabulary = sorted(token for (token,) in found)
-    vectors = with_indicator_vector(weighted, "vector", F.col("tokens"), vocabulary)
     sums = dict(
-        vectors.select("vector", "weight", F.explode("tokens").alias("token"))
+        _with_vector(weighted, vocabulary)
+        .select("vector", "weight", F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(Summarizer.sum(F.col("vector"), F.col("weight").cast("double")))
         .collect()

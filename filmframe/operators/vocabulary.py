@@ -34,7 +34,9 @@ def token_counts(df: DataFrame, lists: Sequence[str], single_valued: Sequence[st
     return tokens(df, lists, single_valued).groupBy("column_name", "token").agg(F.count("*").alias("n"))
 
 
-def top_tokens(df: DataFrame, lists: Sequence[str], single_valued: Sequence[str] = (), k: int = TOP_TOKENS) -> DataFrame:
+def top_tokens(
+    df: DataFrame, lists: Sequence[str], single_valued: Sequence[str] = (), k: int = TOP_TOKENS
+) -> DataFrame:
     """The ``k`` most frequent tokens of each column, with ``n`` and ``rank_no``; ties go by code point."""
     return first_rows_per_group(token_counts(df, lists, single_valued), "column_name", _by_frequency(), k, "rank_no")
 

@@ -32,5 +32,8 @@ def write_exploration_tables(catalog: DataFrame, output_dir: str) -> dict[str, D
         "regression_lines": lambda: regression_lines(catalog, MEASURE_COLUMNS),
         "correlations": lambda: code_correlations(catalog),
     }
-    written = map_concurrently(catalog.sparkSession, lambda name: write_table(reports[name](), output_dir, name), reports)
-    return dict(zip(reports, written, strict=True))
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, write_table(reports[name](), output_dir, name)
+
+    return dict(map_concurrently(catalog.sparkSession, write, reports))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +68,8 @@ def split_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Force six raw columns into numbers by discarding everything but digits and points."""
-    return _raw(spark, data_dir).select("row_id", *(coerced_number(F.col(name)).alias(name) for name in COERCED_COLUMNS))
+    numbers = (coerced_number(F.col(name)).alias(name) for name in COERCED_COLUMNS)
+    return _raw(spark, data_dir).select("row_id", *numbers)
 
 
 def flatten_parental_guide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,11 +163,7 @@ def clean_titles(
 ) -> DataFrame:
     """Run the cleaning job and return every written record with its outcome."""
     tables = cleaning.write_clean_tables(_raw(spark, data_dir), output_dir or new_folder(spark, "cleaning"), forest)
-    parts = (
-        tables[name].select("row_id", F.lit(outcome).alias("outcome"), *CLEAN_COLUMNS)
-        for outcome, name in cleaning.OUTCOME_TABLES.items()
-    )
-    return reduce(DataFrame.union, parts)
+    return cleaning.with_outcomes({outcome: tables[name] for outcome, name in cleaning.OUTCOME_TABLES.items()})
 
 
 def clean_genre_counts(spark: SparkSession, data_dir: str, rule: FrequencyRule = FrequencyRule()) -> DataFrame:

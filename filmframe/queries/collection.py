@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmframe.operators import extraction
+from filmframe.operators.assembly import assemble_records
 from filmframe.operators.frontier import linked_titles, progress_counts, remaining_titles
 from filmframe.operators.pages import CURRENT_PAGE_COLUMNS, title_fetch_state
 from filmframe.operators.ranking import first_rows
 from filmframe.plans.collection import FRONTIER, RAW, collect_titles, extend_frontier, open_state_table
-from filmframe.runtime import new_folder
+from filmframe.runtime import materialize, new_folder
 from filmframe.sources.tables import read_input, write_table
 
 
@@ -78,6 +79,16 @@ def quarantine_failed_titles(spark: SparkSession, data_dir: str, output_dir: str
     return write_table(failed, output_dir or new_folder(spark, "collection"), "quarantine")
 
 
+def assemble_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw record of every title whose four pages are answered, collected or not.
+
+    This rebuilds the records from the stored pages, for instance after the page layout was corrected.
+    """
+    pages = read_input(spark, data_dir, "title_pages")
+    ready = title_fetch_state(pages).where(F.isnull("reason")).select("title_id", *CURRENT_PAGE_COLUMNS)
+    return assemble_records(materialize(ready), pages)
+
+
 def remaining_title_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frontier titles that have no raw record yet."""
     return remaining_titles(read_input(spark, data_dir, FRONTIER), read_input(spark, data_dir, RAW))

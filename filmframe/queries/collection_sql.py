@@ -43,7 +43,8 @@ titles AS (
     FROM fetches GROUP BY title_id
 ),
 judged AS (
-    SELECT *, list_filter(['credits', 'guide', 'main', 'technical'], lambda k: NOT list_contains(answered, k)) AS lacking
+    SELECT *,
+        list_filter(['credits', 'guide', 'main', 'technical'], lambda k: NOT list_contains(answered, k)) AS lacking
     FROM titles
 )
 SELECT title_id, if(list_has_any(lacking, requested), 'no_answer', 'not_requested') AS reason,

@@ -1,6 +1,16 @@
 """The results of :mod:`filmframe.queries.features` in DuckDB SQL, where they are exact and need no algebra."""
 
-from filmframe.queries.shared_sql import CATALOG, CODE_OF, CUT_LOCATIONS, ENCODED, FEATURES, each, pieces, stacked, typed
+from filmframe.queries.shared_sql import (
+    CATALOG,
+    CODE_OF,
+    CUT_LOCATIONS,
+    ENCODED,
+    FEATURES,
+    each,
+    pieces,
+    stacked,
+    typed,
+)
 from filmframe.schemas import CODED_COLUMNS, FEATURE_COLUMNS, LIST_COLUMNS, SINGLE_VALUE_COLUMNS
 
 DICTIONARY_SQL = f"WITH {ENCODED} SELECT * FROM codes"
@@ -39,7 +49,9 @@ FROM (SELECT row_id, column_name, {text} AS text FROM cells LEFT JOIN ordered US
 """
 
 
-INDICATORS_SQL = _per_cell("array_to_string(list_transform(known, lambda t: if(list_contains(tokens, t), '1', '0')), '')")
+INDICATORS_SQL = _per_cell(
+    "array_to_string(list_transform(known, lambda t: if(list_contains(tokens, t), '1', '0')), '')"
+)
 
 DECODED_INDICATORS_SQL = _per_cell("array_to_string(list_filter(known, lambda t: list_contains(tokens, t)), '|')")
 

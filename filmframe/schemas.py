@@ -109,7 +109,7 @@ INPUT_TABLES = {
 
 
 class SchemaError(ValueError):
-    """A table does not have the columns that a job needs."""
+    """A table does not have the columns or types that a job needs."""
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
@@ -118,3 +118,17 @@ def require_columns(df: DataFrame, columns: Iterable[str], table: str) -> None:
     absent = [name for name in columns if name not in present]
     if absent:
         raise SchemaError(f"{table} lacks the column(s) {', '.join(absent)}")
+
+
+def conformed(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    """``df`` with exactly the declared columns and types.
+
+    Numbers are converted to the declared width. An absent column, or text in place of a number or
+    the other way round, is a :class:`SchemaError`; a Parquet reader would fill the former with nulls.
+    """
+    require_columns(df, schema.names, table)
+    for field in schema:
+        stored = df.schema[field.name].dataType
+        if isinstance(stored, T.NumericType) != isinstance(field.dataType, T.NumericType):
+            raise SchemaError(f"{table} has {field.name} as {stored.typeName()}, not as {field.dataType.typeName()}")
+    return df.to(schema)

@@ -56,7 +56,7 @@ def classify_lines(lines: DataFrame, schema: StructType = RAW_RECORD) -> DataFra
 def export_records(classified: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     """The record lines, split into the declared columns, with missing values as null."""
     records = classified.where(F.col("line_class") == RECORD)
-    split = records.select("line_id", "file_name", F.from_csv("text", F.lit(schema.toDDL()), {"escape": '"'}).alias("row"))
+    split = records.withColumn("row", F.from_csv("text", F.lit(schema.toDDL()), {"escape": '"'}))
     return split.select("line_id", "file_name", "row.*").replace(list(MISSING_FLAGS), None, subset=schema.names)
 
 

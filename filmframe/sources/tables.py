@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from filmframe.functions.sql import quoted
 from filmframe.runtime import map_concurrently, small_frame
-from filmframe.schemas import INPUT_TABLES, require_columns
+from filmframe.schemas import INPUT_TABLES, conformed
 from filmframe.sources.files import holds_data
 
 
@@ -17,15 +16,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read exactly the declared columns and types.
-
-    Passing the schema to the reader would fill an absent column with nulls; this fails instead.
-    """
-    stored = spark.read.parquet(path)
-    require_columns(stored, schema.names, path)
-    return stored.selectExpr(
-        *(f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-    )
+    """Read a table and check it against its declared schema."""
+    return conformed(spark.read.parquet(path), schema, path)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from filmframe.operators.imputation import FillValues
 from filmframe.operators.joins import broadcast_if_small
 from filmframe.operators.records import distinct_records, typed_rows, with_completeness
+from filmframe.plans.cleaning import COMPLETE, IMPUTED, with_outcomes
 from filmframe.runtime import concurrently, materialize
-from filmframe.schemas import RAW_COLUMNS, TITLES_CLEAN
+from filmframe.schemas import NUMBER_COLUMNS, RAW_COLUMNS, TEXT_COLUMNS, TITLES_CLEAN
 from filmframe.sources.tables import table_path
 from filmframe.streaming.batches import BatchTable, start
 
@@ -25,12 +26,21 @@ class CleaningStream:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, fills: FillValues):
-        """``fills`` is fitted beforehand, usually on the catalogue, so batch boundaries cannot affect it."""
+        """``fills`` is fitted beforehand, so batch boundaries cannot affect it."""
         self._output_dir, self._fills = output_dir, fills
         self._seen = BatchTable(spark, table_path(output_dir, "fingerprints"), StructType.fromDDL("fingerprint binary"))
         self.complete = BatchTable(spark, table_path(output_dir, "complete"), TITLES_CLEAN)
         self.imputed = BatchTable(spark, table_path(output_dir, "imputed"), TITLES_CLEAN)
 
+    @classmethod
+    def filling_from(cls, catalog: DataFrame, output_dir: str) -> CleaningStream:
+        """A job that fills gaps with the means and commonest values of a typed catalogue."""
+        return cls(catalog.sparkSession, output_dir, FillValues.fit(catalog, NUMBER_COLUMNS, TEXT_COLUMNS))
+
+    def records(self) -> DataFrame:
+        """The records of both tables so far, with their ``outcome``."""
+        return with_outcomes({COMPLETE: self.complete.read(), IMPUTED: self.imputed.read()})
+
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw rows."""
         return start(raw.writeStream.foreachBatch(self.write_batch), self._output_dir, "cleaning", interval)
@@ -42,12 +52,11 @@ class CleaningStream:
         records = materialize(distinct_records(raw).withColumn("fingerprint", fingerprint))
         arrived = broadcast_if_small(records.select("fingerprint"))
         repeats = self._seen.read(before=batch_id).join(arrived, "fingerprint", "left_semi")
-        unseen = self._seen.write(records.join(repeats, "fingerprint", "left_anti"), batch_id)
-
-        typed = with_completeness(typed_rows(records.join(unseen, "fingerprint", "left_semi")))
-        cleaned = materialize(self._fills.transform(typed))
+        unseen = records.join(repeats, "fingerprint", "left_anti")
+        cleaned = self._fills.transform(materialize(with_completeness(typed_rows(unseen, "fingerprint"))))
         concurrently(
             raw.sparkSession,
+            lambda: self._seen.write(cleaned, batch_id),
             lambda: self.complete.write(cleaned.where(F.col("is_complete")), batch_id),
             lambda: self.imputed.write(cleaned.where(~F.col("is_complete")), batch_id),
         )

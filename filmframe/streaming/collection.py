@@ -78,5 +78,5 @@ class TitleStream:
         fresh = self._parts.write(record_parts(pages, counted.select("page_id")), batch_id)
 
         merged = merge_parts(earlier.join(fresh, "title_id", "left_semi").unionByName(fresh))
-        finished = merged.where(F.col("n_parts") == len(PAGE_KINDS)).withColumn("completed_page_id", F.col("last_page_id"))
+        finished = merged.where(F.col("n_parts") == len(PAGE_KINDS))
         self.records.write(as_raw_records(finished, "completed_page_id"), batch_id)

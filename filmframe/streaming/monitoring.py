@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 from filmframe.operators.extraction import RATING, extract_fields
 from filmframe.operators.frontier import title_states
 from filmframe.operators.pages import PAGE_KINDS, is_answered, is_good, of_kinds
-from filmframe.runtime import small_frame
+from filmframe.runtime import materialize, small_frame
 from filmframe.sources.keyed_table import KeyedTable
 from filmframe.streaming.batches import start
 
 PROGRESS_STATES = ("done", "ready", "partial", "waiting")
+_RATINGS = "title_id string, page_id bigint, rating double, votes bigint, popularity bigint, popularity_delta bigint"
 
 
 def _upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
@@ -34,8 +35,7 @@ class LatestRatingsStream:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._output_dir = output_dir
-        schema = "title_id string, page_id bigint, rating double, votes bigint, popularity bigint, popularity_delta bigint"
-        self.ratings = KeyedTable(spark, f"{output_dir}/latest_ratings", StructType.fromDDL(schema), "title_id")
+        self.ratings = KeyedTable(spark, f"{output_dir}/latest_ratings", StructType.fromDDL(_RATINGS), "title_id")
 
     def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of title pages. Only good main pages that show a rating count."""
@@ -54,7 +54,8 @@ class ProgressStream:
 
     def __init__(self, spark: SparkSession, output_dir: str, frontier: DataFrame, raw: DataFrame):
         """A title in ``raw`` is done. Any other is ready, partial or waiting by its answered page kinds."""
-        self._output_dir, self._titles = output_dir, title_states(frontier, raw).dropna(subset="first_seq")
+        self._output_dir = output_dir
+        self._titles = materialize(title_states(frontier, raw).dropna(subset="first_seq").drop("first_seq"))
         kinds, counts = map(StructType.fromDDL, ("title_id string, n_kinds int", "state string, n_titles bigint"))
         self._answered = KeyedTable(spark, f"{output_dir}/answered_kinds", kinds, "title_id")
         self.counts = KeyedTable(spark, f"{output_dir}/progress_counts", counts, "state")

@@ -100,7 +100,8 @@ def _credits(root):
     for role in ("director", "writer"):
         heading = root.first(f"h4#{role}.dataHeaderWithBorder")
         later = heading.parent.children[heading.parent.children.index(heading) :] if heading.parent else []
-        tables = [node for node in later if isinstance(node, Node) and node.fits('table"simpleTable simpleCreditsTable"')]
+        credits = 'table"simpleTable simpleCreditsTable"'
+        tables = [node for node in later if isinstance(node, Node) and node.fits(credits)]
         fields[role] = _joined([row.first("td.name") for table in tables[:1] for row in table.each("tr")], spaced=True)
     rows = [row for row in root.first("table.cast_list").each("tr") if row.fits("tr.odd") or row.fits("tr.even")]
     return fields | {"cast_members": _joined(cell.first("a") for row in rows for cell in row.each("td")[1:2])}
@@ -147,7 +148,11 @@ def _main(root):
     fields, details = _badges(root), root.first("section@Details")
     lists = root.each('div"ipc-chip-list--baseAlt ipc-chip-list ipc-chip-list--nowrap sc-3ac15c8d-4 eFIDNe"')
     chips = [chip for chip_list in lists for chip in chip_list.each('a"ipc-chip ipc-chip--on-baseAlt"')]
-    items = {"countries": "origin", "filming_locations": "filminglocations", "gross_worldwide": "cumulativeworldwidegross"}
+    items = {
+        "countries": "origin",
+        "filming_locations": "filminglocations",
+        "gross_worldwide": "cumulativeworldwidegross",
+    }
     for name in ("countries", "languages", "companies", "filming_locations"):
         last = details.each(f"li@title-details-{items.get(name, name)}")[-1:]
         fields[name] = _joined(link for item in last for link in item.each(LINK))
@@ -205,7 +210,8 @@ def assert_record_from(record, fetches):
     for prefix, heading in GUIDE_HEADINGS.items():
         stored = [guide[heading][key] for key in ("Severity", "Number of vote:", "Total votes:")]
         assert stored == [fields.pop(f"{prefix}_{part}") or "N/A" for part in ("severity", "votes", "total_votes")]
-    assert {name: record[name] for name in fields} == {name: "N/A" if x is None else str(x) for name, x in fields.items()}
+    spelled = {name: "N/A" if value is None else str(value) for name, value in fields.items()}
+    assert {name: record[name] for name in fields} == spelled
     assert len(fields) == 25
 
 

@@ -48,6 +48,12 @@ def read_rows(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def title_ids(folder, table):
+    """A table's title ids, in the order of its first column."""
+    rows = read_pandas(folder, table)
+    return rows.sort_values(rows.columns[0]).title_id.tolist()
+
+
 def page(page_id, title_id, kind, html="", status=200, minute=None):
     """A made-up fetch. Unless ``minute`` says otherwise, later ids were fetched later."""
     return {

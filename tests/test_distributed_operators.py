@@ -72,7 +72,8 @@ def test_exact_quantiles_match_numpy(skewed, rows, points):
 def test_lookup_keeps_every_row_and_broadcasts_only_below_the_bound(spark, skewed, rows, max_bytes):
     table = small_frame(spark, [("hot", 1), ("a", 2), ("unused", 3)], "key string, code int")
     joined = lookup(skewed, table, ["key"], "row_id", max_bytes)
-    assert sorted(joined.select("row_id", "code").collect()) == sorted((i, {"hot": 1, "a": 2}.get(k)) for i, k, _ in rows)
+    expected = [(row_id, {"hot": 1, "a": 2}.get(key)) for row_id, key, _ in rows]
+    assert sorted(joined.select("row_id", "code").collect()) == sorted(expected)
     assert ("Broadcast" in physical_plan(joined)) == bool(max_bytes)
     assert ("Broadcast" in physical_plan(skewed.join(broadcast_if_small(table, max_bytes), "key"))) == bool(max_bytes)
 

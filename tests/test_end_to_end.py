@@ -27,7 +27,8 @@ def test_a_restart_skips_finished_stages_and_redoes_the_interrupted_one(spark, t
     assert n_rows["raw"] == len(raw) > len(read_pandas(tiny_dir, "titles_raw"))
     assert report["raw"]["n_titles"] == raw.title_id.nunique()
     assert n_rows["complete"] + n_rows["imputed"] + n_rows["outliers"] == len(raw.drop_duplicates(list(RAW_COLUMNS)))
-    assert {n_rows[name] for name in ("combined", "encoded", "selected", "normalized")} == {n_rows["complete"] + n_rows["imputed"]}
+    for name in ("combined", "encoded", "selected", "normalized"):
+        assert n_rows[name] == n_rows["complete"] + n_rows["imputed"]
     assert list(report.pop("metrics").values()) == ["metrics", 3, None, read_pandas(output, "metrics").mae.min()]
     assert len(report) == 9 and all(row["best_mae"] is None for row in report.values())
 

@@ -40,7 +40,8 @@ def _normalized(values):
     ordered = sorted(values.dropna())
     steps = min(1000, len(ordered)) - 1
     positions = [Fraction(j * (len(ordered) - 1), steps) for j in range(steps + 1)]
-    marks = np.array([np.interp(float(p % 1), [0, 1], [ordered[math.floor(p)], ordered[math.ceil(p)]]) for p in positions])
+    neighbours = [(ordered[math.floor(at)], ordered[math.ceil(at)], float(at % 1)) for at in positions]
+    marks = np.array([below + (above - below) * part for below, above, part in neighbours])
 
     def score(x):
         equal = np.flatnonzero(marks == x)
@@ -139,7 +140,8 @@ def test_density_curves_sum_every_value(spark, folder):
         values = scaled[name].dropna().to_numpy()
         bandwidth = values.std(ddof=1) * len(values) ** -0.2
         x = np.linspace(values.min() - 3 * bandwidth, values.max() + 3 * bandwidth, 200)
-        density = np.exp(-0.5 * ((x[:, None] - values) / bandwidth) ** 2).mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
+        kernels = np.exp(-0.5 * ((x[:, None] - values) / bandwidth) ** 2)
+        density = kernels.mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
         expected = np.column_stack(np.broadcast_arrays(range(200), len(values), bandwidth, x, density))
         np.testing.assert_allclose(curve.drop(columns="column_name"), expected, atol=1e-7)
 
@@ -199,7 +201,8 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark, folder, tmp_path
     assert len(report) == 19
     for name, row in report.items():
         cells = _cells(folder, name)
-        n_values, n_tokens = (pytest.approx(len(found), rel=0.05, abs=2) for found in (set(cells), _token_counts(cells)))
+        n_values = pytest.approx(len(set(cells)), rel=0.05, abs=2)
+        n_tokens = pytest.approx(len(_token_counts(cells)), rel=0.05, abs=2)
         assert row.pop("n_present") == len(cells)
         assert (row["approx_values"], row["approx_tokens"]) == (n_values, n_tokens if name in LIST_COLUMNS else None)
 
@@ -219,7 +222,9 @@ def test_sketched_vocabulary_is_exact_while_the_counters_suffice(spark, folder):
 
 def test_a_full_sketch_bounds_its_error_and_a_flat_column_is_counted_exactly(spark):
     rows = [(f"star{n % 5}|extra{n}", f"name{n:04d}") for n in range(5000)]
-    top = approximate_top_tokens(small_frame(spark, rows, "skewed string, flat string"), ["skewed", "flat"], 5, 96).collect()
+    table = small_frame(spark, rows, "skewed string, flat string")
+    top = approximate_top_tokens(table, table.columns, k=5, counters=96).collect()
     stars = {row.token: row.n for row in top if row.column_name == "skewed"}
     assert stars == {f"star{n}": pytest.approx(1000, abs=3.5 * 10_000 / 128) for n in range(5)}
-    assert sorted(row[1:4] for row in top if row.column_name == "flat") == [(n + 1, f"name{n:04d}", 1) for n in range(5)]
+    flat = sorted(row[1:4] for row in top if row.column_name == "flat")
+    assert flat == [(n + 1, f"name{n:04d}", 1) for n in range(5)]

@@ -5,7 +5,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from filmframe.operators.forest_imputation import ForestSettings, impute_categories, impute_numbers, with_forest_estimate
+from filmframe.operators.forest_imputation import (
+    ForestSettings,
+    impute_categories,
+    impute_numbers,
+    with_forest_estimate,
+)
 from filmframe.operators.imputation import FillValues, fill_by_batch
 from filmframe.plans.cleaning import AUDITED_NUMBERS, AUDITED_TEXTS, audit_filling, clean_columns
 from filmframe.queries import cleaning, cleaning_sql
@@ -59,7 +64,9 @@ def test_fill_values_apply_to_another_table_after_saving(spark, tmp_path):
 
 
 def test_batches_are_filled_from_their_own_rows_alone(spark, many_partitions):
-    rows = [(1, 1, "b"), (4, None, "a"), (5, 2, None), (9, None, "z"), (20, None, None), (21, None, None), (30, 7, None)]
+    rows = [
+        (1, 1, "b"), (4, None, "a"), (5, 2, None), (9, None, "z"), (20, None, None), (21, None, None), (30, 7, None),
+    ]
     filled = fill_by_batch(small_frame(spark, rows, "id int, number int, text string"), "id", ["number"], ["text"], 3)
     assert [row[1:] for row in sorted(filled.collect())] == [
         (1, "b", 0), (1.5, "a", 0), (2, "a", 0), (None, "z", 1), (None, "z", 1), (None, "z", 1), (7, None, 2),
@@ -105,7 +112,8 @@ def test_the_metascore_forest_learns_from_the_other_columns(spark, data_dir, rec
     observed, imputed = records.metascore, result[result.was_imputed]
     np.testing.assert_array_equal(result.observed, observed)
     np.testing.assert_array_equal(result.metascore, observed.fillna(result.estimate))
-    assert (result.was_imputed == observed.isna()).all() and result.estimate.between(observed.min(), observed.max()).all()
+    assert (result.was_imputed == observed.isna()).all()
+    assert result.estimate.between(observed.min(), observed.max()).all()
     assert ((result.estimate - observed) ** 2).mean() < 0.9 * observed.var(ddof=0)
     assert imputed.metascore.corr(records.rating) > 0.1
 
@@ -126,7 +134,8 @@ def test_every_text_gap_gets_an_observed_value(spark, data_dir, records, tmp_pat
     assert sorted(zip(cells.row_id, cells.column_name, strict=True)) == sorted(_gaps(records, TEXT_COLUMNS))
     for name, own in cells.groupby("column_name"):
         shares = records[name].value_counts(normalize=True)
-        assert set(own.method) == {"forest" if 2 <= len(shares) <= 100 else "mode"} and set(own.value) <= set(shares.index)
+        assert set(own.method) == {"forest" if 2 <= len(shares) <= 100 else "mode"}
+        assert set(own.value) <= set(shares.index)
         np.testing.assert_allclose(own.mode_share, shares.max())
         if len(shares) > 100:
             assert set(own.value) == {min(records[name].mode())} and (own.train_accuracy == own.mode_share).all()
@@ -144,7 +153,8 @@ def test_the_cleaning_job_fills_screens_and_replaces_its_tables(spark, awkward_d
         )
         outlier = typed.index.isin(sql_pandas(cleaning_sql.OUTLIERS_SQL, folder).row_id)
         assert outlier.any()
-        assert list(result.outcome) == list(np.select([~typed.is_complete, outlier], ["imputed", "outlier"], "complete"))
+        outcomes = np.select([~typed.is_complete, outlier], ["imputed", "outlier"], "complete")
+        assert list(result.outcome) == list(outcomes)
         numbers, observed = [name for name in NUMBER_COLUMNS if name != "metascore"], typed.metascore.dropna()
         pd.testing.assert_frame_equal(result[numbers], means[numbers], rtol=1e-9)
         pd.testing.assert_frame_equal(result[list(TEXT_COLUMNS)], modes[list(TEXT_COLUMNS)])

@@ -16,10 +16,6 @@ def _read_columns(plan):
     return {name for schema in re.findall("ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
 
-def _by_name(query):
-    return getattr(query, "__name__", "")
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -34,7 +30,6 @@ def _by_name(query):
         features.minmax_scale,
         features.robust_scale,
     ],
-    ids=_by_name,
 )
 def test_row_wise_queries_neither_shuffle_nor_leave_the_jvm(spark, tiny_dir, query):
     assert not re.search("Exchange|Python|Arrow", physical_plan(query(spark, tiny_dir)))
@@ -49,13 +44,12 @@ def test_row_wise_queries_neither_shuffle_nor_leave_the_jvm(spark, tiny_dir, que
         (exploration.titles_per_year, {"title_id", "year"}),
         (exploration.filming_country_counts, {"filming_locations"}),
     ],
-    ids=_by_name,
 )
 def test_scans_read_only_the_needed_columns(spark, tiny_dir, query, columns):
     assert _read_columns(physical_plan(query(spark, tiny_dir))) == columns
 
 
-@pytest.mark.parametrize("query", [collection.extract_parental_guide, collection.extract_listing_ids], ids=_by_name)
+@pytest.mark.parametrize("query", [collection.extract_parental_guide, collection.extract_listing_ids])
 def test_a_page_is_parsed_once(spark, tiny_dir, query):
     plan = physical_plan(query(spark, tiny_dir))
     assert (_nodes(plan, "ArrowEvalPython"), _nodes(plan, "BatchEvalPython")) == (1, 0)

@@ -39,6 +39,14 @@ def test_an_absent_column_is_named(spark, tmp_path, pairs):
         read_table(spark, f"{tmp_path}/t", pairs)
 
 
+def test_numbers_are_converted_but_never_taken_for_text(spark, tmp_path, pairs):
+    spark.range(1).selectExpr("'x' AS text", "id", "1 AS extra").write.parquet(f"{tmp_path}/wider")
+    assert read_table(spark, f"{tmp_path}/wider", pairs).dtypes == [("id", "int"), ("text", "string")]
+    spark.range(1).selectExpr("id", "id AS text").write.parquet(f"{tmp_path}/wrong")
+    with pytest.raises(SchemaError, match="text as long, not as string"):
+        read_table(spark, f"{tmp_path}/wrong", pairs)
+
+
 def test_a_table_is_seeded_once_even_after_a_failed_write(spark, tmp_path, pairs):
     small_frame(spark, [(1, "seed")], pairs).write.parquet(f"{tmp_path}/seed")
     (tmp_path / "table" / "_temporary").mkdir(parents=True)
@@ -73,7 +81,8 @@ def test_delivered_fields_come_back_exactly(spark):
 
 def test_broken_lines_are_quarantined_with_their_bytes(spark, awkward_dir, tmp_path):
     quarantine = jobs.load_exports(read_input(spark, awkward_dir, "export_lines"), str(tmp_path))["quarantine"]
-    reasons = {bytes(row.line_bytes).rstrip(b","): row.reason for row in quarantine.collect() if row.file_name == "a.csv"}
+    lines = quarantine.where("file_name = 'a.csv'").collect()
+    reasons = {bytes(line.line_bytes).rstrip(b","): line.reason for line in lines}
     assert reasons == {
         b"": "empty",
         b"tt1,short": "wrong_width",

@@ -16,7 +16,7 @@ from filmframe.streaming.monitoring import LatestRatingsStream, ProgressStream
 from filmframe.streaming.scoring import ScoringStream
 from tests import page_model
 from tests.awkward_tables import RAW_VALUES
-from tests.support import by_key, frame, page, read_rows
+from tests.support import by_key, frame, page, read_rows, title_ids
 
 
 @pytest.fixture
@@ -68,7 +68,7 @@ def test_titles_are_assembled_from_their_first_answers_across_restarts(spark, ti
         page(-2, "tt1", "credits"),
     ]
     late += [page(10**6, "tt1", "main", page_model.rating_page("2.0")), page(10**6 + 1, "tt1", "technical")]
-    frontier, done = ([row["title_id"] for row in read_rows(tiny_dir, table)] for table in ("title_frontier", "titles_raw"))
+    frontier, done = title_ids(tiny_dir, "title_frontier"), title_ids(tiny_dir, "titles_raw")
     job = TitleStream(spark, output, *_known(spark, [*frontier, "tt1"], done))
     deliver(job, "title_pages", early)
     deliver(job, "title_pages", late)
@@ -89,7 +89,8 @@ def test_a_late_older_page_never_overwrites_a_newer_rating(spark, output, delive
 
     job = LatestRatingsStream(spark, output)
     deliver(job, "title_pages", [rated(1, "tt1", "5.0", 50), rated(2, "tt2", "6.0", 10), rated(3, "tt3", "7.0", 10)])
-    late = [rated(4, "tt1", "1.0", 5), rated(5, "tt2", "6.5", 10), rated(6, "tt3", "tbd", 90), rated(7, "tt4", "8", 1, 500)]
+    late = [rated(4, "tt1", "1.0", 5), rated(5, "tt2", "6.5", 10)]
+    late += [rated(6, "tt3", "tbd", 90), rated(7, "tt4", "8", 1, status=500)]
     deliver(job, "title_pages", late * 2)
     deliver(job, "title_pages", [rated(0, "tt5", "9", 0)])
     assert [row[:4] for row in sorted(job.ratings.read().collect())] == [
@@ -105,7 +106,8 @@ def test_progress_is_published_after_each_batch(spark, output, deliver):
     first = [page(1, "tt1", "main"), page(2, "tt2", "main", status=404), page(3, "tt3", "main", status=None)]
     deliver(job, "title_pages", [*first, page(4, "tt4", "quotes"), page(5, "tt8", "main")])
     assert dict(job.counts.read().collect()) == {"done": 1, "ready": 0, "partial": 1, "waiting": 2}
-    deliver(job, "title_pages", first + [page(6 + n, "tt2", kind) for n, kind in enumerate(("guide", "credits", "technical"))])
+    rest = [page(6, "tt2", "guide"), page(7, "tt2", "credits"), page(8, "tt2", "technical")]
+    deliver(job, "title_pages", first + rest)
     assert dict(job.counts.read().collect()) == {"done": 1, "ready": 1, "partial": 0, "waiting": 2}
 
 
@@ -116,7 +118,8 @@ def test_a_record_is_cleaned_once_under_its_first_row_id(spark, output, deliver)
     job = CleaningStream(spark, output, FillValues(dict.fromkeys(NUMBER_COLUMNS) | {"year": 1990.5, "genre": "Noir"}))
     deliver(job, "titles_raw", rows[2::-1])
     deliver(job, "titles_raw", rows[3:])
-    complete, imputed = (sorted(table.read().select("row_id", "year", "genre", "votes").collect()) for table in (job.complete, job.imputed))
+    shown = ("row_id", "year", "genre", "votes")
+    complete, imputed = (sorted(table.read().select(*shown).collect()) for table in (job.complete, job.imputed))
     assert complete == [(0, 1998.0, "Drama", 7.0)]
     assert imputed == [(2, 1998.0, "Noir", 7.0), (4, 1990.5, "Noir", None)]
 
@@ -128,5 +131,6 @@ def test_a_stream_is_scored_like_a_table(spark, awkward_dir, tmp_path, output, d
     job = ScoringStream(spark, output, f"{tmp_path}/model")
     deliver(job, "title_features", rows[:50])
     deliver(job, "title_features", rows[50:])
-    streamed, batch = (sorted(df.select("row_id", "prediction").collect()) for df in (job.predictions(), model.transform(table)))
+    streamed = sorted(job.predictions().select("row_id", "prediction").collect())
+    batch = sorted(model.transform(table).select("row_id", "prediction").collect())
     assert streamed == batch and all(math.isfinite(prediction) for _, prediction in streamed)
