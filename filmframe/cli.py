@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmframe.plans.cleaning import read_combined, write_clean_tables
 from filmframe.plans.collection import FRONTIER, RAW, collect_titles
-from filmframe.plans.deliveries import load_exports
+from filmframe.plans.deliveries import import_raw_csv, load_exports
 from filmframe.plans.end_to_end import run_all_stages, stage_report
 from filmframe.plans.exploration import write_exploration_tables
 from filmframe.plans.features import VIF_THRESHOLD, read_selected, write_feature_tables
@@ -20,7 +20,8 @@ from filmframe.plans.training import FULL_SEARCH, QUICK_SEARCH, model_path, trai
 from filmframe.runtime import build_session
 from filmframe.schemas import FEATURE_COLUMNS, INPUT_TABLES, SchemaError
 from filmframe.sources.catalog import read_catalog, read_features
-from filmframe.sources.tables import read_input
+from filmframe.sources.csv_folder import CsvFolder
+from filmframe.sources.tables import read_input, table_path
 from filmframe.streaming.batches import arriving_files
 from filmframe.streaming.cleaning import CleaningStream
 from filmframe.streaming.collection import FrontierStream, TitleStream
@@ -49,6 +50,17 @@ def _exports(spark: SparkSession, args: Namespace) -> None:
     tables["quarantine"].groupBy("reason").count().show()
 
 
+def _from_csv(spark: SparkSession, args: Namespace) -> None:
+    """Start the raw table from a CSV file or folder of raw records, named by --input."""
+    print(f"{RAW}: {import_raw_csv(spark, args.input, args.output, args.encoding).count()} rows")
+
+
+def _to_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write a table as a folder of headed CSV files, replacing an older one."""
+    table = spark.read.parquet(table_path(args.input, args.table))
+    CsvFolder(spark, f"{args.output}/{args.table}.csv", table.schema).replace(table)
+
+
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Deduplicate, type, screen and fill the raw records."""
     for name, table in write_clean_tables(read_input(spark, args.input, RAW), args.output).items():
@@ -123,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("collect", _collect).add_argument("--quota", type=int, help="try at most this many titles")
     command("exports", _exports)
+    command("from-csv", _from_csv).add_argument("--encoding", default="UTF-8", help="such as ISO-8859-1")
+    command("to-csv", _to_csv).add_argument("table", help="such as combined or selected")
     command("clean", _clean)
     features = command("features", _features)
     features.add_argument("--vif-threshold", type=float, default=VIF_THRESHOLD, help="factor at which a feature goes")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmframe.runtime import materialize
@@ -12,7 +13,8 @@ from filmframe.runtime import materialize
 MAX_BROADCAST_BYTES = 64 << 20
 # What a hash table spends on a row besides its content.
 ROW_OVERHEAD_BYTES = 64
-SALTS = 1024
+# Several slices per task even out the chance of which ones land together.
+_SLICES_PER_TASK = 8
 
 
 def _fits(stored: DataFrame, max_bytes: int) -> bool:
@@ -39,9 +41,20 @@ def lookup(
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_key: str) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that is unique in ``on`` and too large to broadcast.
 
-    The rows of each key are dealt over up to :data:`SALTS` tasks by ``row_key``. A row of the table
-    is copied only for the salts that occur with its key, so rare keys are not multiplied.
+    Keys are counted first, by their hash. A key with more rows than fit one slice of a task is dealt
+    over as many slices as it needs, by ``row_key``, and only its row of the table is copied. There
+    are fewer such keys than slices, which bounds their broadcast.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_key), F.lit(SALTS)))
-    needed = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(needed, [*on, "_salt"], "left").drop("_salt")
+    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(math.ceil(rows.count() / slices), 1)
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on)).alias("_key")
+    needed = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    hot = F.broadcast(materialize(needed.where(F.col("_slices") > 1)))
+    n_salts = F.coalesce("_slices", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.select("*", key).join(hot, "_key", "left").select(*df.columns, salt.alias("_salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(row_key), n_salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*on, "_salt"], "left").drop("_salt")

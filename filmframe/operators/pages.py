@@ -60,10 +60,10 @@ def title_fetch_state(pages: DataFrame) -> DataFrame:
     )
 
 
-def with_fetch_state(titles: DataFrame, pages: DataFrame) -> DataFrame:
+def with_fetch_state(titles: DataFrame, fetch_state: DataFrame) -> DataFrame:
     """Add the current page ids, ``reason`` and ``lacking_kinds`` to distinct titles, fetched or not."""
     never_fetched = F.col("n_fetches").isNull()
-    return titles.join(title_fetch_state(pages), "title_id", "left").select(
+    return titles.join(fetch_state, "title_id", "left").select(
         *titles.columns,
         *CURRENT_PAGE_COLUMNS,
         F.when(never_fetched, NOT_REQUESTED).otherwise(F.col("reason")).alias("reason"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmframe.operators.columns import null_missing
@@ -12,7 +12,7 @@ from filmframe.schemas import RAW_COLUMNS, RAW_RECORD
 from filmframe.sources.csv_folder import CsvFolder
 from filmframe.sources.exports import bad_lines, classify_lines, export_records
 from filmframe.sources.keyed_table import KeyedTable
-from filmframe.sources.tables import write_tables
+from filmframe.sources.tables import read_input, table_path, write_tables
 
 
 def load_exports(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
@@ -21,6 +21,18 @@ def load_exports(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     return write_tables(output_dir, records=export_records(classified), quarantine=bad_lines(classified))
 
 
+def import_raw_csv(spark: SparkSession, path: str, output_dir: str, encoding: str = "UTF-8") -> DataFrame:
+    """Write an existing CSV file or folder of raw records as a new ``titles_raw`` table.
+
+    The 27 columns are taken by position, and each file's rows keep their order in ``row_id``. An
+    existing table is an error, because collected records must never be overwritten.
+    """
+    records = CsvFolder(spark, path, RAW_RECORD, encoding, line_ending=None, check_header=False).read()
+    numbered = records.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    numbered.write.parquet(table_path(output_dir, "titles_raw"))
+    return read_input(spark, output_dir, "titles_raw")
+
+
 def open_raw_csv(raw: DataFrame, path: str) -> CsvFolder:
     """Open the raw CSV folder. A new or still empty one is filled with the rows of ``raw``."""
     folder = CsvFolder(raw.sparkSession, path, RAW_RECORD)

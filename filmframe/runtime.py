@@ -19,7 +19,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 10
+# How many independent actions, such as the fits of a grid search, may run side by side.
+CONCURRENCY_SETTING, DEFAULT_CONCURRENCY = "spark.filmframe.concurrentJobs", "10"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -29,8 +30,6 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM never compiles a larger method, so wide stages run faster as several small ones.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -91,7 +90,7 @@ def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run independent Spark actions side by side, under the caller's job group and tags."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, DEFAULT_CONCURRENCY))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 

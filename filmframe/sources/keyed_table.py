@@ -3,8 +3,7 @@
 Parquet files cannot be updated in place, and rewriting a large table for every delivery is too
 slow. So an upsert writes only its own rows, as a numbered version, and reading lays the versions
 over the latest full snapshot. Every so often an upsert writes a new snapshot instead, which bounds
-the cost of reading. Versions older than the latest snapshot are no longer read; the library leaves
-them for the storage's retention rules.
+the cost of reading.
 """
 
 from __future__ import annotations
@@ -18,9 +17,14 @@ from pyspark.sql.types import StructType
 
 from filmframe.operators.ranking import latest_per_key
 from filmframe.runtime import small_frame
-from filmframe.sources.files import child_names, touch
+from filmframe.sources.files import child_names, exists, touch
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_COMMIT_MARKER = "_COMMITTED"
+
+
+def _number_after(versions: list[str]) -> int:
+    return int(versions[-1].partition("-")[0]) + 1 if versions else 0
 
 
 @dataclass(frozen=True)
@@ -35,45 +39,51 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number that the next upsert gets by default; 0 for a new table."""
-        committed = self._committed()
-        return int(committed[-1].partition("-")[0]) + 1 if committed else 0
+        return _number_after(self._live_versions())
 
     def read(self) -> DataFrame:
         """The current row of every key. Later upserts do not show in the returned DataFrame."""
         return self._merged(self._live_versions())
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert ``rows``, which must be unique in the key, or replace the rows with their keys.
 
         A version becomes visible only once it is written completely. A stream passes its batch id
-        as ``version``, so that a replayed batch is skipped.
+        as ``version``; a replayed batch is then skipped, and the result is False.
         """
-        next_version = self.next_version()
-        version = next_version if version is None else version
-        if version < next_version:
-            return
-        rows, live = rows.select(*self.schema.names), self._live_versions()
+        live = self._live_versions()
+        version = _number_after(live) if version is None else version
+        if version < _number_after(live):
+            return False
         as_snapshot = not live or len(live) >= self.snapshot_every
-        name = f"{version:012d}-{_SNAPSHOT if as_snapshot else _CHANGES}"
-        content = self._merged([*live, rows]) if as_snapshot else rows
-        content.write.mode("overwrite").parquet(f"{self.path}/{name}")
-        touch(self.spark, f"{self.path}/_commits/{name}")
-
-    def _committed(self) -> list[str]:
-        return sorted(child_names(self.spark, f"{self.path}/_commits"))
-
-    def _live_versions(self) -> list[DataFrame]:
-        """The latest snapshot and the changes after it."""
-        names = self._committed()
-        start = max((place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0)
-        return [self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in names[start:]]
-
-    def _merged(self, versions: list[DataFrame]) -> DataFrame:
+        folder = f"{self.path}/{version:012d}-{_SNAPSHOT if as_snapshot else _CHANGES}"
+        rows = rows.select(*self.schema.names)
+        (self._merged(live, rows) if as_snapshot else rows).write.mode("overwrite").parquet(folder)
+        touch(self.spark, f"{folder}/{_COMMIT_MARKER}")
+        return True
+
+    def obsolete_folders(self) -> list[str]:
+        """The versions before the latest snapshot. They can be deleted once no reader is using them."""
+        oldest_live = min(self._live_versions(), default="")
+        return [f"{self.path}/{name}" for name in sorted(child_names(self.spark, self.path)) if name < oldest_live]
+
+    def _live_versions(self) -> list[str]:
+        """The latest committed snapshot and the committed changes after it, oldest first."""
+        live = []
+        for name in sorted(child_names(self.spark, self.path), reverse=True):
+            if exists(self.spark, f"{self.path}/{name}/{_COMMIT_MARKER}"):
+                live.insert(0, name)
+                if name.endswith(_SNAPSHOT):
+                    break
+        return live
+
+    def _merged(self, names: list[str], *unwritten: DataFrame) -> DataFrame:
+        versions = [*(self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in names), *unwritten]
         if not versions:
             return small_frame(self.spark, [], self.schema)
         snapshot, *changes = versions
         if not changes:
             return snapshot
-        stacked = reduce(DataFrame.union, (df.withColumn("_age", F.lit(age)) for age, df in enumerate(changes)))
-        newest = latest_per_key(stacked, [self.key], ["_age"]).drop("_age")
+        stacked = reduce(DataFrame.union, (df.withColumn("_order", F.lit(n)) for n, df in enumerate(changes)))
+        newest = latest_per_key(stacked, [self.key], ["_order"]).drop("_order")
         return snapshot.join(stacked, self.key, "left_anti").unionByName(newest).select(*self.schema.names)

@@ -24,10 +24,8 @@ _RATINGS = "title_id string, page_id bigint, rating double, votes bigint, popula
 
 def _upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
     """Upsert a batch once. Spark needs a replayed batch to run too, to bring its own state up to date."""
-    if batch_id < table.next_version():
+    if not table.upsert(rows, batch_id):
         rows.write.format("noop").mode("overwrite").save()
-    else:
-        table.upsert(rows, batch_id)
 
 
 class LatestRatingsStream:

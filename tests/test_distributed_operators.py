@@ -1,6 +1,8 @@
 """The operators that split work across tasks, on skewed rows and with the large-table code paths forced."""
 
 import random
+import re
+import tempfile
 from collections import Counter
 from types import SimpleNamespace
 
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmframe.operators.dictionary import LabelDictionary
-from filmframe.operators.joins import broadcast_if_small, lookup
+from filmframe.operators.joins import broadcast_if_small, lookup, salted_lookup
 from filmframe.operators.partitions import MatrixPartitions
 from filmframe.operators.quantiles import exact_quantiles
 from filmframe.operators.ranking import first_rows_per_group, number_rows
@@ -74,10 +76,19 @@ def test_lookup_keeps_every_row_and_broadcasts_only_below_the_bound(spark, skewe
     joined = lookup(skewed, table, ["key"], "row_id", max_bytes)
     expected = [(row_id, {"hot": 1, "a": 2}.get(key)) for row_id, key, _ in rows]
     assert sorted(joined.select("row_id", "code").collect()) == sorted(expected)
-    assert ("Broadcast" in physical_plan(joined)) == bool(max_bytes)
+    broadcast_columns = "".join(re.findall(r"BroadcastExchange\nInput.*", physical_plan(joined)))
+    assert ("code#" in broadcast_columns) == bool(max_bytes)
     assert ("Broadcast" in physical_plan(skewed.join(broadcast_if_small(table, max_bytes), "key"))) == bool(max_bytes)
 
 
+def test_salting_spreads_a_hot_key_even_if_the_key_types_differ(spark):
+    rows = spark.range(6000).withColumn("key", F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).cast("int"))
+    joined = salted_lookup(rows, spark.range(6000).selectExpr("id AS key", "-id AS negated"), ["key"], "id")
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 6000 and all(row.negated == -row.key for row in found)
+    assert max(Counter(row.task for row in found).values()) < 6000 / 4
+
+
 @pytest.mark.parametrize("max_bytes", [0, 200, 1 << 20])
 def test_codes_do_not_depend_on_how_they_are_joined(spark, max_bytes):
     schema = "row_id int, few string, many string"
@@ -117,3 +128,10 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert [shared_folder(configured)] == chosen == ["hdfs:///shared"]
+
+
+def test_a_local_session_without_the_setting_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen == [*map(str, tmp_path.iterdir())]

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from filmframe.plans import deliveries as jobs
@@ -71,6 +72,17 @@ def test_a_latin_1_file_with_windows_line_endings(spark, tmp_path, pairs):
     assert folder.read().collect() == [(1, 'Rhône, "sud"'), (2, None)]
 
 
+@pytest.mark.parametrize("ending", [b"\n", b"\r\n"])
+def test_a_foreign_csv_file_is_imported_by_position_and_only_once(spark, tmp_path, ending):
+    header = {name: name.upper().replace("_", " ") for name in RAW_COLUMNS}
+    records = [dict.fromkeys(RAW_COLUMNS, "N/A") | {"title_id": f"tt{n}", "writer": 'Zoë "Q",\nJr.'} for n in (2, 1)]
+    (tmp_path / "raw.csv").write_bytes(b"".join(csv_line(row, "ISO-8859-1") + ending for row in [header, *records]))
+    imported = jobs.import_raw_csv(spark, f"{tmp_path}/raw.csv", str(tmp_path), "ISO-8859-1")
+    assert [row.asDict() for row in imported.orderBy("row_id").drop("row_id").collect()] == records
+    with pytest.raises(AnalysisException, match="already exists"):
+        jobs.import_raw_csv(spark, f"{tmp_path}/raw.csv", str(tmp_path))
+
+
 def test_delivered_fields_come_back_exactly(spark):
     draw = random.Random(2)
     records = [{name: _random_text(draw) for name in RAW_COLUMNS} | {"title_id": f"#{n}"} for n in range(200)]
@@ -124,7 +136,7 @@ def test_upserts_follow_a_dict_across_snapshots(spark, tmp_path, pairs):
         table.upsert(small_frame(spark, changes.items(), pairs))
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert [int(Path(folder).name[:12]) for folder in table.obsolete_folders()] == [0, 1, 2]
 
 
 def test_a_replayed_version_is_skipped_and_an_unfinished_one_is_invisible(spark, tmp_path, pairs):
