@@ -21,7 +21,7 @@ from filmframe.runtime import build_session
 from filmframe.schemas import FEATURE_COLUMNS, INPUT_TABLES, SchemaError
 from filmframe.sources.catalog import read_catalog, read_features
 from filmframe.sources.csv_folder import CsvFolder
-from filmframe.sources.tables import read_input, table_path
+from filmframe.sources.tables import read_input, read_table, table_path
 from filmframe.streaming.batches import arriving_files
 from filmframe.streaming.cleaning import CleaningStream
 from filmframe.streaming.collection import FrontierStream, TitleStream
@@ -57,7 +57,7 @@ def _from_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _to_csv(spark: SparkSession, args: Namespace) -> None:
     """Write a table as a folder of headed CSV files, replacing an older one."""
-    table = spark.read.parquet(table_path(args.input, args.table))
+    table = read_table(spark, table_path(args.input, args.table))
     CsvFolder(spark, f"{args.output}/{args.table}.csv", table.schema).replace(table)
 
 
@@ -170,5 +170,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("filmframe").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except SchemaError as error:
+    except (FileNotFoundError, SchemaError) as error:
         raise SystemExit(f"filmframe: {error}") from error

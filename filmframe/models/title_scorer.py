@@ -15,7 +15,7 @@ from filmframe.operators.encoding import encode_titles, fit_dictionary
 from filmframe.operators.imputation import column_means
 from filmframe.runtime import concurrently, materialize
 from filmframe.schemas import CODED_COLUMNS, FEATURE_COLUMNS, LABEL
-from filmframe.sources.tables import table_path, write_table
+from filmframe.sources.tables import read_table, table_path, write_table
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class TitleScorer:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TitleScorer:
         """Read what :meth:`save` wrote."""
-        dictionary = LabelDictionary(spark.read.parquet(table_path(folder, "dictionary")), CODED_COLUMNS)
+        dictionary = LabelDictionary(read_table(spark, table_path(folder, "dictionary")), CODED_COLUMNS)
         return cls(dictionary, PipelineModel.load(f"{folder}/model"))
 
     def save(self, folder: str) -> None:

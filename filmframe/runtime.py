@@ -80,10 +80,13 @@ def spread(scan: DataFrame, max_tasks: float = math.inf) -> DataFrame:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few computed rows. Passing them as Arrow avoids starting Python workers."""
+    """A DataFrame of a few computed rows, such as one per column.
+
+    Passing them as Arrow starts no Python worker, and one partition writes them as one ordered file.
+    """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def map_concurrently(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmframe.functions.missing import MISSING_FLAGS
+from filmframe.functions.sql import quoted
 from filmframe.schemas import RAW_RECORD
 
 RECORD, HEADER = "record", "header"
@@ -22,6 +23,8 @@ LINE_CLASSES = ("empty", "undecodable", "bad_quotes", "wrong_width", HEADER, "no
 # A field is wholly in quotes, with inner ones doubled, or free of commas and quotes. Possessive
 # quantifiers keep the match linear and off the stack, however long the field.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+# In a line of such fields: one field and the comma after it, capturing what is inside its quotes.
+_FIELD_CONTENT = '"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
 
 def _decoded() -> Column:
@@ -55,9 +58,10 @@ def classify_lines(lines: DataFrame, schema: StructType = RAW_RECORD) -> DataFra
 
 def export_records(classified: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     """The record lines, split into the declared columns, with missing values as null."""
-    records = classified.where(F.col("line_class") == RECORD)
-    split = records.withColumn("row", F.from_csv("text", F.lit(schema.toDDL()), {"escape": '"'}))
-    return split.select("line_id", "file_name", "row.*").replace(list(MISSING_FLAGS), None, subset=schema.names)
+    contents = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    split = classified.where(F.col("line_class") == RECORD).withColumn("contents", contents)
+    fields = (f"""replace(contents[{n}], '""', '"') AS {quoted(name)}""" for n, name in enumerate(schema.names))
+    return split.selectExpr("line_id", "file_name", *fields).replace(list(MISSING_FLAGS), None, subset=schema.names)
 
 
 def bad_lines(classified: DataFrame) -> DataFrame:

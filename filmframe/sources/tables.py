@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from filmframe.runtime import map_concurrently, small_frame
 from filmframe.schemas import INPUT_TABLES, conformed
-from filmframe.sources.files import holds_data
+from filmframe.sources.files import exists, holds_data
 
 
 def table_path(folder: str, name: str) -> str:
@@ -15,9 +15,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table and check it against its declared schema."""
-    return conformed(spark.read.parquet(path), schema, path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a table, and check it against its declared schema if it has one."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is no table at {path}")
+    stored = spark.read.parquet(path)
+    return stored if schema is None else conformed(stored, schema, path)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

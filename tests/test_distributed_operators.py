@@ -38,7 +38,7 @@ def rows():
 
 @pytest.fixture
 def skewed(spark, rows):
-    return small_frame(spark, rows, "row_id bigint, key string, value double")
+    return small_frame(spark, rows, "row_id bigint, key string, value double").repartition(5)
 
 
 def test_rows_are_numbered_without_gaps_across_ranges(skewed, rows):

@@ -42,3 +42,8 @@ def test_the_command_line_names_an_absent_column(spark, awkward_dir, tmp_path):
     read_pandas(awkward_dir, "titles_raw").drop(columns="genre").to_parquet(tmp_path / "titles_raw.parquet")
     with pytest.raises(SystemExit, match="lacks the column.* genre"):
         cli.main(["clean", "--input", str(tmp_path), "--output", str(tmp_path)])
+
+
+def test_the_command_line_names_an_absent_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no table at .*title_catalog"):
+        cli.main(["explore", "--input", str(tmp_path), "--output", str(tmp_path)])

@@ -222,7 +222,7 @@ def test_sketched_vocabulary_is_exact_while_the_counters_suffice(spark, folder):
 
 def test_a_full_sketch_bounds_its_error_and_a_flat_column_is_counted_exactly(spark):
     rows = [(f"star{n % 5}|extra{n}", f"name{n:04d}") for n in range(5000)]
-    table = small_frame(spark, rows, "skewed string, flat string")
+    table = small_frame(spark, rows, "skewed string, flat string").repartition(4)
     top = approximate_top_tokens(table, table.columns, k=5, counters=96).collect()
     stars = {row.token: row.n for row in top if row.column_name == "skewed"}
     assert stars == {f"star{n}": pytest.approx(1000, abs=3.5 * 10_000 / 128) for n in range(5)}

@@ -62,7 +62,7 @@ def test_any_text_survives_csv_and_a_snapshot_replaces_the_last(spark, tmp_path)
     rows += [(None, -1, None), ("first", -2, "x" * 300_000), ("N/A", -3, "None")]
     folder = CsvFolder(spark, f"{tmp_path}/t", schema)
     folder.replace(small_frame(spark, [("old", 0, "old")], schema))
-    folder.replace(small_frame(spark, rows, schema))
+    folder.replace(small_frame(spark, rows, schema).repartition(4))
     assert sorted(map(tuple, folder.read().collect()), key=lambda row: row[1]) == sorted(rows, key=lambda row: row[1])
 
 

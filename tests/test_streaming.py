@@ -30,7 +30,7 @@ def deliver(spark, tmp_path):
 
     def run(job, table, rows, crash=True):
         landing = str(tmp_path / "landing")
-        frame(spark, table, rows).coalesce(2).write.mode("append").parquet(landing)
+        frame(spark, table, rows).repartition(2).write.mode("append").parquet(landing)
         job.start(arriving_files(spark, landing, INPUT_TABLES[table])).awaitTermination()
         if crash:
             commit = max(tmp_path.glob("output/_checkpoints/*/commits/[0-9]*"))
