@@ -52,6 +52,26 @@ def test_rows_are_numbered_without_gaps_across_ranges(skewed, rows):
     assert largest < len(rows) / 4
 
 
+def test_stored_results_outlive_their_executor_and_their_input(spark, skewed, rows, tmp_path):
+    skewed.write.parquet(f"{tmp_path}/rows")
+    table = spark.read.parquet(f"{tmp_path}/rows")
+    numbered = number_rows(table, ["row_id"], "number")
+    with MatrixPartitions(table.select("row_id")) as matrix:
+
+        def total():
+            return matrix.aggregate(lambda blocks, _: sum(block.sum() for block in blocks), np.add)
+
+        before = total()
+        # Lose what an executor holds, and change the input so that recomputing it would show.
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        skewed.limit(1).write.mode("overwrite").parquet(f"{tmp_path}/rows")
+        assert total() == before == sum(row[0] for row in rows)
+    assert sorted(numbered.select("number", "row_id").collect()) == list(enumerate(sorted(row[0] for row in rows), 1))
+
+
 @pytest.mark.parametrize("n", [5, 1001])
 def test_first_rows_per_group_on_both_sides_of_the_optimizer_limit(spark, n):
     df = spark.range(2500).withColumn("group", (F.col("id") >= 2400).cast("int"))
