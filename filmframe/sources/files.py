@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +44,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file, and the folders above it. Returns its URI."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(hadoop_path).toUri().toString()
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When a file was last written, in milliseconds; None if it does not exist."""
     file_system, hadoop_path = _resolve(spark, path)

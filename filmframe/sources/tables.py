@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from filmframe.runtime import map_concurrently, small_frame
+from filmframe.runtime import map_concurrently, new_folder, small_frame
 from filmframe.schemas import INPUT_TABLES, conformed
 from filmframe.sources.files import exists, holds_data
 
@@ -35,6 +35,11 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a new table in the shared folder. Unlike a checkpoint, its readers prune columns."""
+    return write_table(df, new_folder(df.sparkSession, label), label)
+
+
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write independent tables side by side with :func:`write_table`."""
     spark = next(iter(tables.values())).sparkSession
