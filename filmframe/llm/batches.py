@@ -84,6 +84,11 @@ def concatenated(parts: pa.ListArray, rows: pa.ListArray) -> pa.ListArray:
     return lists(list_offsets(parts)[list_offsets(rows)], parts.flatten())
 
 
+def interleaved(mask: np.ndarray, chosen: pa.Array, others: pa.Array) -> pa.Array:
+    """Undo a split: the rows of ``chosen`` where the mask is set, and those of ``others`` elsewhere."""
+    return pa.concat_arrays([chosen, others]).take(np.where(mask, np.cumsum(mask), len(chosen) + np.cumsum(~mask)) - 1)
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Rows with the given fields."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmframe.functions.sql import array_literal
-from filmframe.llm.batches import as_bytes, concatenated, map_texts, offsets_of, text_runs
+from filmframe.llm.batches import as_bytes, concatenated, interleaved, map_texts, offsets_of, text_runs
 from filmframe.llm.merges import SHORT_WORD_BYTES, Vocabulary
 from filmframe.llm.transducer import END_OF_WORD, Transducer
 from filmframe.llm.wordwise import SLICE_BYTES, WordwiseEncoder
@@ -55,8 +55,7 @@ class BpeCodec:
         text, offsets = _laid_out(coded.dictionary)
         known, known_ids = Transducer.map_file(SparkFiles.get(self.lexicon_name)).translate(text, offsets)
         merged = self.vocabulary.merge(text, offsets[:-1][~known], np.diff(offsets)[~known] - 1)
-        places = np.where(known, np.cumsum(known), len(known_ids) + np.cumsum(~known)) - 1
-        return concatenated(pa.concat_arrays([known_ids, merged]).take(places[coded.indices.to_numpy()]), words)
+        return concatenated(interleaved(known, known_ids, merged).take(coded.indices), words)
 
 
 def build_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> BpeCodec:

@@ -69,6 +69,7 @@ def write_token_store(
             row = {"part": TaskContext.get().partitionId(), "offset": offset} | _compressed(shard, min_uses)
             offset += row["n_tokens"]
             yield pa.RecordBatch.from_pylist([row], _SHARD)
+        pa.default_memory_pool().release_unused()
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)

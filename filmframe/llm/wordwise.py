@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from filmframe.llm.batches import as_strings, concatenated, lists, offsets_of, text_runs
+from filmframe.llm.batches import as_bytes, as_strings, concatenated, interleaved, lists, offsets_of
 
 Encode = Callable[[pa.Array], pa.ListArray]
 
 # Slices this large repeat most of their words.
-SLICE_BYTES = 8 << 20
-_MEMO_BYTES = 64 << 20
-_CALL_BYTES = 64 << 10
-_PROBE = "It's 12,5 ÉTÉs  (中文)\n\tend ."
+SLICE_BYTES = 6 << 20
+_MEMO_BYTES = 32 << 20
+_WORDS_PER_CALL = 100
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PROBE = "It's 12,5 ÉTÉs  (中文)\n\tThe Endlessness, or not... ."
 
 
 class WordwiseEncoder:
@@ -26,8 +27,8 @@ class WordwiseEncoder:
 
     def __init__(self, encode_words: Encode):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.ListArray] = []
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -35,34 +36,67 @@ class WordwiseEncoder:
         return concatenated(self._recall(coded.dictionary).take(coded.indices), words)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_words(new)]) if len(new) else self._ids
-        if ids.nbytes + self._words.nbytes + new.nbytes <= _MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
+        """The remembered words are looked up in those at hand, whose hash table is the smaller one."""
+        places = pc.index_in(pa.chunked_array(self._words, pa.string()), words)
+        known_ids = pa.chunked_array(self._ids, pa.list_(pa.int32())).filter(places.is_valid()).combine_chunks()
+        sources = np.full(len(words), -1)
+        sources[places.drop_null().to_numpy()] = np.arange(len(known_ids))
+        new = words.filter(sources < 0)
+        sources[sources < 0] = len(known_ids) + np.arange(len(new))
+        new_ids = self._encode_words(new)
+        if sum(part.nbytes for part in [*self._words, *self._ids, new, new_ids]) <= _MEMO_BYTES:
+            self._words.append(new)
+            self._ids.append(new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(sources)
 
 
 def library_encoder(definition: str, special_tokens_as_text: bool = False) -> Encode:
-    """Encode texts with the ``tokenizers`` library, given the JSON of a tokenizer. No special token is added."""
+    """Encode texts with the ``tokenizers`` library, given the JSON of a tokenizer. No special token is added.
+
+    A tokenizer that lower-cases and marks word ends is given each different word once. Any other, as
+    shown by a probe text, is given whole texts.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_tokens_as_text
 
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def encode_whole(texts: pa.Array) -> pa.ListArray:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in as_strings(texts)]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return pa.array(map(encode, as_strings(texts)), pa.list_(pa.int32()))
+
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix:
+        return encode_whole
+    word_ends = np.array([number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)])
 
     def encode_words(words: pa.Array) -> pa.ListArray:
-        strings, sizes, ids = as_strings(words), np.zeros(len(words), np.int64), []
-        for run in text_runs(words, _CALL_BYTES):
-            encoding = tokenizer.encode(strings[run], is_pretokenized=True, add_special_tokens=False)
-            sizes[run] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=run.stop - run.start)
-            ids.append(encoding.ids)
-        return lists(offsets_of(sizes), np.fromiter(chain.from_iterable(ids), np.int32))
+        """Runs of letters share a call, and are told apart again by their last tokens."""
+        is_latin = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        lines = map(" ".join, batched(as_strings(words.filter(is_latin)), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(encode, lines)), np.int32)
+        latin_ids = lists(np.append(0, np.flatnonzero(np.isin(ids, word_ends)) + 1), ids)
+        if len(latin_ids) != is_latin.sum():
+            return encode_whole(words)
+        return interleaved(is_latin, latin_ids, encode_whole(words.filter(~is_latin)))
 
     wordwise, probe = WordwiseEncoder(encode_words), pa.array([_PROBE])
-    return wordwise if wordwise(probe).equals(encode_whole(probe)) else encode_whole
+
+    def encode_wordwise(texts: pa.Array) -> pa.ListArray:
+        return wordwise(_with_fewer_spellings(texts))
+
+    return encode_wordwise if encode_wordwise(probe).equals(encode_whole(probe)) else encode_whole
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Write "Word," as "word ,", which has the same tokens. Only changes between ASCII characters are made."""
+    text = np.frombuffer(bytearray(b" ").join([b"", *as_bytes(texts)]), np.uint8)
+    offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+    is_small = text - ord("a") < 26
+    capitals = np.flatnonzero((text[:-2] <= ord(" ")) & (text[1:-1] - ord("A") < 26) & is_small[2:]) + 1
+    text[capitals] += ord("a") - ord("A")
+    marks = np.flatnonzero(is_small[:-1] & ((text[1:] == ord(".")) | (text[1:] == ord(",")))) + 1
+    cuts = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(cuts), pa.py_buffer(np.insert(text, marks, ord(" "))))
