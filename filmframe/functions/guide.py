@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,16 @@ _SEVERITY, _VOTES, _TOTAL, _OLD_TOTAL = "Severity", "Number of vote:", "Total vo
 _CATEGORY = T.StructType([T.StructField(key, T.StringType()) for key in (_SEVERITY, _VOTES, _TOTAL, _OLD_TOTAL)])
 _GUIDE = T.StructType([T.StructField(heading, _CATEGORY) for heading in GUIDE_HEADINGS.values()])
 _ENVELOPE = T.StructType([T.StructField("guide", _GUIDE), T.StructField("whole", T.BooleanType())])
+_LENIENCIES = (
+    "allowSingleQuotes", "allowUnquotedControlChars", "allowUnquotedFieldNames", "allowBackslashEscapingAnyCharacter",
+)
+
+_CONSTANTS = ("None", "True", "False", "nan", "inf", "-inf")
+_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+_BRACKET = r"[()]|,\s*+[\])}]"
+# A run that is JSON as it stands, quoted strings included; or else one bracket, bare word or other character.
+_PIECE = rf"(?s)(?:{_QUOTED}|[\s\d.:{{}}\[\]]++|,(?!\s*+[\])}}]))++|{_BRACKET}|-?[A-Za-z]++|."
+_ESCAPE_OR_TEXT = r"(?s)\\x\p{XDigit}{2}|\\U00(?:0[1-9a-fA-F]|10)\p{XDigit}{4}|\\.?|[^\\]++"
 
 
 def parsed_guide(text: Column) -> Column:
@@ -24,9 +36,31 @@ def parsed_guide(text: Column) -> Column:
     The text is followed by a marker that the JSON reader reaches only if the dictionary is
     complete and nothing trails it, so a cut-off guide yields no partial values.
     """
-    as_json = F.regexp_replace(text, ": (?:None|True|False)(?=[,}])", f": '{NO_VALUE}'")
-    wrapped = F.concat(F.lit("{'guide': "), as_json, F.lit(", 'whole': true}"))
-    return F.from_json(wrapped, _ENVELOPE, {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"})
+    wrapped = F.concat(F.lit("{'guide': "), _rewritten(text, _PIECE, _piece_as_json), F.lit(", 'whole': true}"))
+    return F.from_json(wrapped, _ENVELOPE, dict.fromkeys(_LENIENCIES, "true"))
+
+
+def _rewritten(text: Column, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), rewrite), "")
+
+
+def _piece_as_json(piece: Column) -> Column:
+    """Respell what Python has and JSON lacks: its constants, tuples, trailing commas and some escapes."""
+    return (
+        F.when(piece.isin(*_CONSTANTS), f"'{NO_VALUE}'")
+        .when(piece.rlike(rf"^(?:{_BRACKET})\z"), F.translate(F.right(piece, F.lit(1)), "()", "[]"))
+        .when(piece.contains("\\"), _rewritten(piece, _ESCAPE_OR_TEXT, _escape_as_json))
+        .otherwise(piece)
+    )
+
+
+def _escape_as_json(piece: Column) -> Column:
+    digits = F.substring(piece, 3, 8)
+    return (
+        F.when(piece.startswith(r"\x") & (digits != ""), F.concat(F.lit(r"\u00"), digits))
+        .when(piece.startswith(r"\U") & (digits != ""), F.decode(F.unhex(digits), "UTF-32"))
+        .otherwise(piece)
+    )
 
 
 def guide_columns(parsed: Column) -> dict[str, Column]:

@@ -8,6 +8,7 @@ pages as ``html.parser`` does, which the tests check, but about three times as f
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from html import unescape
@@ -113,7 +114,7 @@ def element_tree(html: str, known_tags: dict[str, Tag]) -> Element:
     Pages of one site repeat the same tags, so each spelling is read once and kept in ``known_tags``.
     """
     tokens = _MARKUP.split(html)
-    open_elements = [Element("")]
+    open_elements, n_open = [Element("")], defaultdict(int)
     for markup, text in zip(tokens[1::2], tokens[2::2], strict=True):
         effect, name, attributes = known_tags.get(markup) or known_tags.setdefault(markup, _read_tag(markup))
         text = text and unescape(text)
@@ -121,11 +122,13 @@ def element_tree(html: str, known_tags: dict[str, Tag]) -> Element:
             element = SubElement(open_elements[-1], name, attributes)
             element.text = text
             open_elements.append(element)
+            n_open[name] += 1
         elif effect == _STANDS_ALONE:
             SubElement(open_elements[-1], name, attributes).tail = text
-        elif open_elements[-1].tag == name or any(element.tag == name for element in reversed(open_elements)):
+        elif n_open[name]:
             while (element := open_elements.pop()).tag != name:
-                pass
+                n_open[element.tag] -= 1
+            n_open[name] -= 1
             element.tail = text
         else:
             SubElement(open_elements[-1], "").tail = text

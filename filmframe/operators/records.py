@@ -51,7 +51,7 @@ def typed_rows(raw: DataFrame, *extra: str) -> DataFrame:
     """
     columns = {name: parse(F.col(name)) for name, parse in _PARSERS.items()}
     columns["release_date"], columns["place"] = release_parts(F.col("release_date"))
-    parsed = with_guide_columns(with_dollars(null_missing(raw.withColumns(columns), keep=extra)))
+    parsed = with_guide_columns(with_dollars(null_missing(raw.withColumns(columns), keep=["place", *extra])))
     return parsed.select("row_id", *CLEAN_COLUMNS, *extra)
 
 

@@ -82,7 +82,7 @@ def _typed_expressions() -> dict[str, str]:
         "gross_worldwide": dollars("gross_worldwide"),
         "profit_margin": f"{dollars('gross_worldwide')} - {dollars('budget')}",
         "release_date": present(f"regexp_extract(release_date, '{RELEASE_PATTERN}', 1)"),
-        "place": present(f"regexp_extract(release_date, '{RELEASE_PATTERN}', 2)"),
+        "place": f"nullif(regexp_extract(release_date, '{RELEASE_PATTERN}', 2), '')",
     }
     for prefix, heading in GUIDE_HEADINGS.items():
         severity, votes, total, old_total = (
