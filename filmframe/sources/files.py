@@ -52,9 +52,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toString()
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file was last written, in milliseconds; None if it does not exist."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if it does not exist."""
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return None
-    return file_system.getFileStatus(hadoop_path).getModificationTime()
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def listing_digest(spark: SparkSession, path: str) -> int | None:
+    """A number that changes when a file at ``path`` is added, removed or rewritten. No file is read."""
+    if not exists(spark, path):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

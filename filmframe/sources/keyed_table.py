@@ -41,9 +41,10 @@ class KeyedTable:
         """The number that the next upsert gets by default; 0 for a new table."""
         return _number_after(self._live_versions())
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Later upserts do not show in the returned DataFrame."""
-        return self._merged(self._live_versions())
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of ``keys`` alone. Later upserts do not show in the returned DataFrame."""
+        versions = self._load(self._live_versions())
+        return self._merged(versions if keys is None else [rows.join(keys, self.key, "left_semi") for rows in versions])
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert ``rows``, which must be unique in the key, or replace the rows with their keys.
@@ -58,7 +59,7 @@ class KeyedTable:
         as_snapshot = not live or len(live) >= self.snapshot_every
         folder = f"{self.path}/{version:012d}-{_SNAPSHOT if as_snapshot else _CHANGES}"
         rows = rows.select(*self.schema.names)
-        (self._merged(live, rows) if as_snapshot else rows).write.mode("overwrite").parquet(folder)
+        (self._merged([*self._load(live), rows]) if as_snapshot else rows).write.mode("overwrite").parquet(folder)
         touch(self.spark, f"{folder}/{_COMMIT_MARKER}")
         return True
 
@@ -77,8 +78,10 @@ class KeyedTable:
                     break
         return live
 
-    def _merged(self, names: list[str], *unwritten: DataFrame) -> DataFrame:
-        versions = [*(self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in names), *unwritten]
+    def _load(self, names: list[str]) -> list[DataFrame]:
+        return [self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in names]
+
+    def _merged(self, versions: list[DataFrame]) -> DataFrame:
         if not versions:
             return small_frame(self.spark, [], self.schema)
         snapshot, *changes = versions

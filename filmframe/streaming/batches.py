@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from filmframe.runtime import small_frame
-from filmframe.sources.files import holds_data
+from filmframe.sources.files import holds_data, read_text, write_bytes
+
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arriving_files(
@@ -21,14 +31,40 @@ def arriving_files(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def start(writer: DataStreamWriter, output_dir: str, job: str, interval: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, job: str, interval: str | None
+) -> StreamingQuery:
     """Start or resume a job from its checkpoint in ``output_dir``.
 
     With an ``interval`` such as "1 minute" it keeps running. Without, it works off what has arrived
-    and stops.
+    and stops. State is kept in RocksDB, off the heap, unless the session names another store.
+
+    A new checkpoint numbers its batches from 0 again, which the tables would take for replays. So the
+    query's id is kept beside them, and starting without that query's checkpoint is an error.
     """
+    checkpoint, owner_file = f"{output_dir}/_checkpoints/{job}", f"{output_dir}/_query_ids/{job}"
+    owner, metadata = read_text(spark, owner_file), read_text(spark, f"{checkpoint}/metadata")
+    if owner and owner != json.loads(metadata or "{}").get("id"):
+        raise RuntimeError(f"{checkpoint} did not write these tables; restore the old one or use a new folder")
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", f"{output_dir}/_checkpoints/{job}").start()
+    with _session_defaults(spark, _STATE_SETTINGS):
+        query = triggered.option("checkpointLocation", checkpoint).start()
+    if not owner:
+        write_bytes(spark, owner_file, str(query.id).encode())
+    return query
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query copies them as it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)

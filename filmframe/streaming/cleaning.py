@@ -43,7 +43,8 @@ class CleaningStream:
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw rows."""
-        return start(raw.writeStream.foreachBatch(self.write_batch), self._output_dir, "cleaning", interval)
+        writer = raw.writeStream.foreachBatch(self.write_batch)
+        return start(raw.sparkSession, writer, self._output_dir, "cleaning", interval)
 
     def write_batch(self, raw: DataFrame, batch_id: int) -> None:
         """Process one micro-batch. Doing so twice changes nothing."""

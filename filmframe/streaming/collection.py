@@ -34,7 +34,8 @@ class FrontierStream:
 
     def start(self, listings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of listing pages."""
-        return start(listings.writeStream.foreachBatch(self.write_batch), self._output_dir, "frontier", interval)
+        writer = listings.writeStream.foreachBatch(self.write_batch)
+        return start(listings.sparkSession, writer, self._output_dir, "frontier", interval)
 
     def write_batch(self, listings: DataFrame, batch_id: int) -> None:
         """Process one micro-batch. Doing so twice changes nothing."""
@@ -61,7 +62,8 @@ class TitleStream:
 
     def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of title pages."""
-        return start(pages.writeStream.foreachBatch(self.write_batch), self._output_dir, "titles", interval)
+        writer = pages.writeStream.foreachBatch(self.write_batch)
+        return start(pages.sparkSession, writer, self._output_dir, "titles", interval)
 
     def write_batch(self, pages: DataFrame, batch_id: int) -> None:
         """Process one micro-batch. Doing so twice changes nothing."""

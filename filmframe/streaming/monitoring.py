@@ -1,18 +1,21 @@
 """Per-title state that follows the arriving pages: latest ratings and collection progress.
 
 Both jobs are streaming aggregates whose result does not depend on order or repeats. They set no
-watermark, because no page is ever too late; their state is one small row per title.
+watermark, because no page is ever too late; their state is one small row per title, in RocksDB.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from filmframe.operators.extraction import RATING, extract_fields
 from filmframe.operators.frontier import title_states
+from filmframe.operators.joins import broadcast_if_small
 from filmframe.operators.pages import PAGE_KINDS, is_answered, is_good, of_kinds
 from filmframe.runtime import materialize, small_frame
 from filmframe.sources.keyed_table import KeyedTable
@@ -22,12 +25,6 @@ PROGRESS_STATES = ("done", "ready", "partial", "waiting")
 _RATINGS = "title_id string, page_id bigint, rating double, votes bigint, popularity bigint, popularity_delta bigint"
 
 
-def _upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
-    """Upsert a batch once. Spark needs a replayed batch to run too, to bring its own state up to date."""
-    if not table.upsert(rows, batch_id):
-        rows.write.format("noop").mode("overwrite").save()
-
-
 class LatestRatingsStream:
     """Keeps each title's newest rating, votes and popularity in the table ``latest_ratings``."""
 
@@ -41,10 +38,12 @@ class LatestRatingsStream:
         newest = F.max(F.struct("fetched_at", *self.ratings.schema.names[1:])).alias("newest")
         changes = rated.groupBy("title_id").agg(newest).select("title_id", "newest.*")
         writer = changes.writeStream.outputMode("update").foreachBatch(self._write_batch)
-        return start(writer, self._output_dir, "latest_ratings", interval)
+        return start(pages.sparkSession, writer, self._output_dir, "latest_ratings", interval)
 
     def _write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        _upsert_batch(self.ratings, changes, batch_id)
+        """Spark needs a replayed batch to run too, to bring its own state up to date."""
+        if not self.ratings.upsert(changes, batch_id):
+            changes.write.format("noop").mode("overwrite").save()
 
 
 class ProgressStream:
@@ -56,21 +55,40 @@ class ProgressStream:
         self._titles = materialize(title_states(frontier, raw).dropna(subset="first_seq").drop("first_seq"))
         kinds, counts = map(StructType.fromDDL, ("title_id string, n_kinds int", "state string, n_titles bigint"))
         self._answered = KeyedTable(spark, f"{output_dir}/answered_kinds", kinds, "title_id")
-        self.counts = KeyedTable(spark, f"{output_dir}/progress_counts", counts, "state")
+        self.counts = KeyedTable(spark, f"{output_dir}/progress_counts", counts, "state", snapshot_every=1)
 
     def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of title pages."""
         n_kinds = sum(F.max((F.col("kind") == kind).cast("int")) for kind in PAGE_KINDS)
         changes = of_kinds(pages).where(is_answered()).groupBy("title_id").agg(n_kinds.alias("n_kinds"))
         writer = changes.writeStream.outputMode("update").foreachBatch(self._write_batch)
-        return start(writer, self._output_dir, "progress", interval)
+        return start(pages.sparkSession, writer, self._output_dir, "progress", interval)
 
     def _write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        _upsert_batch(self._answered, changes, batch_id)
-        done, ready, partial, waiting = PROGRESS_STATES
-        n_kinds = F.col("n_kinds")
-        state = F.when(F.col("done"), done).when(n_kinds == len(PAGE_KINDS), ready).when(n_kinds > 0, partial)
-        titles = self._titles.join(self._answered.read(), "title_id", "left")
-        found = dict(titles.groupBy(state.otherwise(waiting)).count().collect())
-        rows = [(name, found.get(name, 0)) for name in PROGRESS_STATES]
-        self.counts.upsert(small_frame(self.counts.spark, rows, self.counts.schema), batch_id)
+        """The counts are written first, so whenever they are worked out the kinds are still those before the batch."""
+        changes = materialize(changes)
+        if self.counts.next_version() <= batch_id:
+            counts = Counter(dict(self.counts.read().collect()) or self._counts_before_any_page())
+            for old_state, new_state, n_titles in self._moves(changes).collect():
+                counts[old_state] -= n_titles
+                counts[new_state] += n_titles
+            rows = [(name, counts[name]) for name in PROGRESS_STATES]
+            self.counts.upsert(small_frame(self.counts.spark, rows, self.counts.schema), batch_id)
+        self._answered.upsert(changes, batch_id)
+
+    def _counts_before_any_page(self) -> dict[str, int]:
+        return dict(self._titles.groupBy(_state(F.lit(0))).count().collect())
+
+    def _moves(self, changes: DataFrame) -> DataFrame:
+        """How many of the batch's titles go from each state to each other. The large tables are only scanned."""
+        touched = broadcast_if_small(changes.select("title_id"))
+        before = self._answered.read(touched).withColumnRenamed("n_kinds", "n_before")
+        titles = self._titles.join(touched, "title_id", "left_semi").join(changes, "title_id")
+        states = _state(F.col("n_before")).alias("old_state"), _state(F.col("n_kinds")).alias("new_state")
+        return titles.join(before, "title_id", "left").groupBy(*states).count()
+
+
+def _state(n_kinds: Column) -> Column:
+    done, ready, partial, waiting = PROGRESS_STATES
+    unfinished = F.when(n_kinds == len(PAGE_KINDS), ready).when(n_kinds > 0, partial).otherwise(waiting)
+    return F.when(F.col("done"), done).otherwise(unfinished)

@@ -24,8 +24,8 @@ class ScoringStream:
     def start(self, features: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of feature rows. Spark's file sink commits each batch once."""
         scored = self._model.transform(with_split(null_missing(features, keep=["title_id"])))
-        writer = scored.select("row_id", "title_id", LABEL, "split", "prediction").writeStream
-        return start(writer.format("parquet").option("path", self._path), self._output_dir, "scoring", interval)
+        writer = scored.select("row_id", "title_id", LABEL, "split", "prediction").writeStream.format("parquet")
+        return start(self._spark, writer.option("path", self._path), self._output_dir, "scoring", interval)
 
     def predictions(self) -> DataFrame:
         """The rows scored so far. ``split`` tells the titles that training may have seen from the others."""

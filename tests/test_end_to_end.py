@@ -3,10 +3,12 @@
 import pytest
 
 from filmframe import cli
+from filmframe.operators.pages import PAGE_KINDS
 from filmframe.plans import end_to_end
 from filmframe.queries import modelling
 from filmframe.schemas import RAW_COLUMNS
-from tests.support import SMALL_SEARCH, by_key, read_pandas
+from filmframe.sources.tables import read_input, write_table
+from tests.support import SMALL_SEARCH, by_key, frame, page, read_pandas
 
 
 def test_a_restart_skips_finished_stages_and_redoes_the_interrupted_one(spark, tiny_dir, tmp_path, monkeypatch):
@@ -22,7 +24,12 @@ def test_a_restart_skips_finished_stages_and_redoes_the_interrupted_one(spark, t
     assert end_to_end.run_all_stages(spark, tiny_dir, output, SMALL_SEARCH) == ["features", "training"]
     assert end_to_end.run_all_stages(spark, tiny_dir, output, SMALL_SEARCH) == []
 
-    report = by_key(modelling.pages_to_rating_models(spark, tiny_dir, output), "table_name")
+
+def test_all_stages_run_from_an_empty_folder_and_again_after_new_pages_or_settings(spark, tiny_dir, tmp_path):
+    inputs, output = tmp_path / "input", str(tmp_path / "output")
+    for name in ("title_pages", "listing_pages", "title_frontier", "titles_raw"):
+        write_table(read_input(spark, tiny_dir, name), str(inputs), name)
+    report = by_key(modelling.pages_to_rating_models(spark, str(inputs), output, SMALL_SEARCH), "table_name")
     n_rows, raw = {name: row["n_rows"] for name, row in report.items()}, read_pandas(output, "titles_raw")
     assert n_rows["raw"] == len(raw) > len(read_pandas(tiny_dir, "titles_raw"))
     assert report["raw"]["n_titles"] == raw.title_id.nunique()
@@ -32,6 +39,13 @@ def test_a_restart_skips_finished_stages_and_redoes_the_interrupted_one(spark, t
     assert list(report.pop("metrics").values()) == ["metrics", 3, None, read_pandas(output, "metrics").mae.min()]
     assert len(report) == 9 and all(row["best_mae"] is None for row in report.values())
 
+    assert end_to_end.run_all_stages(spark, str(inputs), output, SMALL_SEARCH[:1]) == ["training"]
+    title = read_pandas(output, "set_aside").title_id.min()
+    arrivals = [page(10**9 + number, title, kind, minute=0) for number, kind in enumerate(PAGE_KINDS)]
+    frame(spark, "title_pages", arrivals).write.mode("append").parquet(f"{inputs}/title_pages.parquet")
+    assert len(end_to_end.run_all_stages(spark, str(inputs), output, SMALL_SEARCH[:1])) == 4
+    assert title in set(read_pandas(output, "selected").title_id)
+
 
 def test_the_command_line_runs_a_job(spark, awkward_dir, tmp_path, capsys):
     cli.main(["exports", "--input", awkward_dir, "--output", str(tmp_path)])

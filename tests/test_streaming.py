@@ -1,6 +1,7 @@
 """The streaming jobs, restarted after every delivery and with each batch replayed. All pages are made up."""
 
 import math
+import shutil
 
 import pytest
 
@@ -109,6 +110,17 @@ def test_progress_is_published_after_each_batch(spark, output, deliver):
     rest = [page(6, "tt2", "guide"), page(7, "tt2", "credits"), page(8, "tt2", "technical")]
     deliver(job, "title_pages", first + rest)
     assert dict(job.counts.read().collect()) == {"done": 1, "ready": 1, "partial": 0, "waiting": 2}
+    deliver(job, "title_pages", [*rest, page(9, "tt3", "guide")])
+    assert dict(job.counts.read().collect()) == {"done": 1, "ready": 1, "partial": 1, "waiting": 1}
+
+
+def test_state_is_kept_in_rocksdb_and_a_reset_checkpoint_is_refused(spark, tmp_path, output, deliver):
+    job, checkpoint = LatestRatingsStream(spark, output), tmp_path / "output/_checkpoints/latest_ratings"
+    deliver(job, "title_pages", [page(1, "tt1", "main", page_model.rating_page("5.0"))], crash=False)
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets/0").read_text()
+    shutil.rmtree(checkpoint)
+    with pytest.raises(RuntimeError, match="did not write these tables"):
+        deliver(job, "title_pages", [page(2, "tt2", "main", page_model.rating_page("6.0"))])
 
 
 def test_a_record_is_cleaned_once_under_its_first_row_id(spark, output, deliver):
