@@ -26,7 +26,7 @@ _PLAIN_STEPS = 8
 
 
 def cluster_token_sets(rows: DataFrame, eps_values: Sequence[float], min_samples_values: Sequence[int]) -> DataFrame:
-    """Cluster rows of ``row_id`` and sorted, distinct ``tokens`` for every combination of settings.
+    """Cluster rows of ``row_id`` and one or more sorted, distinct ``tokens`` for every combination of settings.
 
     Returns ``(eps, min_samples, tokens, n_rows, role, cluster)`` per setting and distinct set.
     Clusters are numbered from 0 by their lowest core ``row_id``, and a border set takes the lowest
@@ -77,7 +77,7 @@ def label_rows(rows: DataFrame, clustered_sets: DataFrame) -> DataFrame:
 
 def _links(sets: DataFrame) -> DataFrame:
     """``(node, neighbour, neighbour_rows)`` in both directions for sets that differ by one token."""
-    shortened = sets.select("*", F.explode("tokens").alias("left_out")).select(
+    shortened = sets.where(F.size("tokens") > 1).select("*", F.explode("tokens").alias("left_out")).select(
         F.array_remove("tokens", F.col("left_out")).alias("tokens"),
         F.col("node").alias("larger"),
         F.col("n_rows").alias("larger_rows"),

@@ -6,15 +6,16 @@ every scan serves all fits that are still moving. Tasks send back only per-clust
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from filmframe.operators.partitions import MatrixPartitions
-from filmframe.runtime import spread
+from filmframe.operators.partitions import MatrixBlocks
+from filmframe.runtime import materialize, small_frame, spread
 
 # The distances of this many points to all centres fit in a processor's cache.
 _CHUNK_ROWS = 512
@@ -42,7 +43,7 @@ def elbow_curve(
     ``points`` must hold numbers and no nulls. A fit stops once moving its centres to their
     clusters' means would lower its inertia by no more than the share ``tolerance``.
     """
-    with MatrixPartitions(spread(points)) as matrix:
+    with MatrixBlocks.of(spread(points)) as matrix:
         seeds = _seed_centres(matrix, len(points.columns), max_k, starts, seed)
         initial = [start[:k] for k in range(1, seeds.shape[1] + 1) for start in seeds]
         fits = _refine(matrix, initial, tolerance, max_scans)
@@ -56,11 +57,18 @@ def elbow_curve(
     return curve
 
 
+def elbow_table(df: DataFrame, max_k: int = 10) -> DataFrame:
+    """The :func:`elbow_curve` of the rows without a null, as ``k``, ``n_rows``, ``inertia`` and JSON ``centres``."""
+    fits = elbow_curve(materialize(df.dropna()), max_k)
+    rows = [(len(fit.centres), fit.n_rows, fit.inertia, json.dumps(fit.centres.tolist())) for fit in fits]
+    return small_frame(df.sparkSession, rows, "k int, n_rows bigint, inertia double, centres string")
+
+
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _seed_centres(matrix: MatrixPartitions, width: int, max_k: int, starts: int, seed: int) -> np.ndarray:
+def _seed_centres(matrix: MatrixBlocks, width: int, max_k: int, starts: int, seed: int) -> np.ndarray:
     """K-means++ seeding (Arthur and Vassilvitskii, 2007). A start's first k centres seed its fit for k."""
     chosen = np.empty((starts, 0, width))
     while chosen.shape[1] < max_k and (drawn := _draw_centres(matrix, chosen, seed)) is not None:
@@ -68,33 +76,27 @@ def _seed_centres(matrix: MatrixPartitions, width: int, max_k: int, starts: int,
     return chosen
 
 
-def _draw_centres(matrix: MatrixPartitions, chosen: np.ndarray, seed: int) -> np.ndarray | None:
+def _draw_centres(matrix: MatrixBlocks, chosen: np.ndarray, seed: int) -> np.ndarray | None:
     """Draw each start's next centre, or None once every point is a centre.
 
     A point bids its squared distance to the start's centres, divided by an exponential random
     number. The highest bid is then a draw in proportion to that distance.
     """
 
-    def higher_bids(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.where(a[:, :1] >= b[:, :1], a, b)
-
-    def best_bids(blocks: Iterator[np.ndarray], partition: int) -> np.ndarray:
-        random = np.random.default_rng([seed, partition, chosen.shape[1]])
-        best = np.zeros((len(chosen), 1 + chosen.shape[2]))
-        for block in blocks:
-            for start, centres in enumerate(chosen):
-                weights = np.min([_squared_lengths(block - centre) for centre in centres] or [1.0], axis=0)
-                bids = weights / random.exponential(size=len(block))
-                if bids.max() > best[start, 0]:
-                    best[start] = bids.max(), *block[bids.argmax()]
+    def best_bids(block: np.ndarray, number: int) -> list[np.ndarray]:
+        random, best = np.random.default_rng([seed, number, chosen.shape[1]]), []
+        for centres in chosen:
+            weights = np.min([_squared_lengths(block - centre) for centre in centres] or [1.0], axis=0)
+            bids = weights / random.exponential(size=len(block))
+            best.append(np.append(bids.max(), block[bids.argmax()]))
         return best
 
-    winners = matrix.aggregate(best_bids, higher_bids)
-    return winners[:, 1:] if winners is not None and winners[:, 0].all() else None
+    winners = np.array(matrix.maxima(best_bids))
+    return winners[:, 1:] if len(winners) and winners[:, 0].all() else None
 
 
 def _refine(
-    matrix: MatrixPartitions, initial: Sequence[np.ndarray], tolerance: float, max_scans: int
+    matrix: MatrixBlocks, initial: Sequence[np.ndarray], tolerance: float, max_scans: int
 ) -> list[Clustering]:
     """Lloyd's iterations for all fits together. A fit's inertia always belongs to its returned centres."""
     moving, fits = dict(enumerate(initial)), {}
@@ -105,23 +107,24 @@ def _refine(
         for (number, centres), sums in zip(current.items(), _cluster_sums(matrix, [*current.values()]), strict=True):
             sizes, inertia = sums[:, 0], float(sums[:, 1].sum())
             shifts = sums[:, 2:] / np.maximum(sizes, 1)[:, np.newaxis]
-            fits[number] = Clustering(centres, inertia, int(sizes.sum()))
+            fits[number] = Clustering(centres, inertia, round(sizes.sum()))
             # Seeds are single points, so they move to their clusters' means at least once.
             if inertia and (scan == 0 or sizes @ _squared_lengths(shifts) > tolerance * inertia):
                 moving[number] = centres + shifts
     return [fits[number] for number in range(len(initial))]
 
 
-def _cluster_sums(matrix: MatrixPartitions, fits: Sequence[np.ndarray]) -> list[np.ndarray]:
+def _cluster_sums(matrix: MatrixBlocks, fits: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Per fit and cluster: its number of points, their squared distances, and their offsets from the centre."""
     centres, bounds = np.vstack(fits), np.cumsum([0, *map(len, fits)])
 
-    def summarize(blocks: Iterator[np.ndarray], partition: int) -> np.ndarray:
-        chunks = (block[at : at + _CHUNK_ROWS] for block in blocks for at in range(0, len(block), _CHUNK_ROWS))
+    def summarize(block: np.ndarray, number: int) -> list[np.ndarray]:
+        chunks = (block[at : at + _CHUNK_ROWS] for at in range(0, len(block), _CHUNK_ROWS))
         # Measured from one of the points, so that large coordinates do not swamp the distances.
-        return sum(_chunk_sums(chunk - chunk[0], centres - chunk[0], bounds) for chunk in chunks)
+        sums = sum(_chunk_sums(chunk - chunk[0], centres - chunk[0], bounds) for chunk in chunks)
+        return [of_fit.ravel() for of_fit in np.split(sums, bounds[1:-1])]
 
-    return np.split(matrix.aggregate(summarize, np.add), bounds[1:-1])
+    return [sums.reshape(len(fit), -1) for fit, sums in zip(fits, matrix.sums(summarize), strict=True)]
 
 
 def _chunk_sums(points: np.ndarray, centres: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +16,14 @@ from filmframe.operators.dictionary import LabelDictionary
 from filmframe.operators.fitted import FittedTransformer
 from filmframe.operators.joins import salted_lookup
 from filmframe.operators.multi_hot import as_indicator_vectors, set_positions
+from filmframe.operators.partitions import KEYED_VECTORS, keyed_vectors, vector_sums
 from filmframe.operators.vocabulary import MAX_INLINE_TOKENS
 from filmframe.runtime import concurrently, materialize, small_frame
 
-# The covariance matrix has one row and column per token and must fit in memory.
-MAX_PCA_TOKENS = 4_096
+# A pass multiplies as many directions as fit into this many numbers. A small vocabulary is done in one.
+_NUMBERS_PER_PASS = 1 << 18
+_MIN_DIRECTIONS_PER_COMPONENT = 6
+_MAX_PASSES, _RESIDUAL_TOLERANCE = 1_000, 1e-11
 _NO_VARIANCE = 1e-12
 _TIE_TOLERANCE = 1e-9
 
@@ -71,14 +74,30 @@ class TokenComponents(FittedTransformer):
 
     @classmethod
     def fit(cls, sets: DataFrame, n_components: int = 2) -> TokenComponents:
-        """Find the components of the centred, unscaled 0/1 vectors."""
-        vocabulary, shares, covariance = _token_covariance(sets)
-        variances, directions = np.linalg.eigh(covariance)
+        """Find the components of the centred, unscaled 0/1 vectors.
+
+        Equal sets are counted first. The covariance matrix is never formed, only multiplied with, so
+        memory grows in proportion to the vocabulary, as the result does.
+        """
+        weighted = materialize(sets.groupBy("tokens").agg(F.count("*").alias("weight")))
+        counts, n_rows = concurrently(
+            sets.sparkSession,
+            lambda: sorted(weighted.select(F.explode("tokens"), "weight").groupBy("col").sum("weight").collect()),
+            lambda: weighted.agg(F.sum("weight")).first()[0] or 1,
+        )
+        vocabulary, shares = [token for token, _ in counts], np.array([n for _, n in counts]) / n_rows
+        coded = materialize(_with_positions(weighted, vocabulary).select("positions", "weight"))
+
+        def covariance_times(basis: np.ndarray) -> np.ndarray:
+            centred = _co_occurrences_times(coded, basis) - n_rows * np.outer(shares, shares @ basis)
+            return centred / max(n_rows - 1, 1)
+
+        variances, directions = _leading_directions(covariance_times, len(vocabulary), n_components)
         components = [
-            {"loadings": _signed(directions[:, -place]), "variance": float(variances[-place])}
-            if place <= len(vocabulary) and variances[-place] > _NO_VARIANCE
+            {"loadings": _signed(directions[:, place]), "variance": float(variances[place])}
+            if place < len(vocabulary) and variances[place] > _NO_VARIANCE
             else None
-            for place in range(1, n_components + 1)
+            for place in range(n_components)
         ]
         return cls({"tokens": vocabulary, "shares": shares.tolist(), "components": components})
 
@@ -110,31 +129,41 @@ class TokenComponents(FittedTransformer):
         return F.aggregate("positions", F.lit(origin), lambda score, position: score + F.get(loadings, position))
 
 
-def _token_covariance(sets: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The sorted vocabulary, each token's share of the rows, and the sample covariance of the 0/1 vectors.
+def _co_occurrences_times(coded: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """One pass: every set adds its weighted scores on ``basis`` to the row of each of its tokens."""
 
-    MLlib's PCA takes no weights and would visit every row. Here equal sets are counted first; the
-    weighted sum of the vectors that have a token is then that token's row of co-occurrences.
+    def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions, owners = (part.to_numpy() for part in (batch[0].flatten(), batch[0].value_parent_indices()))
+            tokens, places = np.unique(positions, return_inverse=True)
+            weights = batch["weight"].to_numpy()
+            scores = (weights * np.bincount(owners, direction[positions], len(weights)) for direction in basis.T)
+            yield keyed_vectors(tokens, np.column_stack([np.bincount(places, score[owners]) for score in scores]))
+
+    return np.array(vector_sums(coded.mapInArrow(add_scores, KEYED_VECTORS)))
+
+
+def _leading_directions(
+    matrix_times: Callable[[np.ndarray], np.ndarray], size: int, n_wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues and their vectors, by locally optimal subspace iteration (Knyazev, 2001).
+
+    Each pass searches the span of the best directions so far, their residuals and those of the pass before.
     """
-    weighted = materialize(sets.groupBy("tokens").agg(F.count("*").alias("weight")))
-    found, n_rows = concurrently(
-        sets.sparkSession,
-        lambda: weighted.select(F.explode("tokens")).distinct().take(MAX_PCA_TOKENS + 1),
-        lambda: weighted.agg(F.sum("weight")).first()[0] or 1,
-    )
-    if len(found) > MAX_PCA_TOKENS:
-        raise ValueError(f"principal components need a vocabulary of at most {MAX_PCA_TOKENS} tokens")
-    vocabulary = sorted(token for (token,) in found)
-    sums = dict(
-        _with_vector(weighted, vocabulary)
-        .select("vector", "weight", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(Summarizer.sum(F.col("vector"), F.col("weight").cast("double")))
-        .collect()
-    )
-    together = np.rint([sums[token].toArray() for token in vocabulary]).reshape(len(vocabulary), len(vocabulary))
-    shares = np.diag(together) / n_rows
-    return vocabulary, shares, (together - n_rows * np.outer(shares, shares)) / max(n_rows - 1, 1)
+    if not size:
+        return np.empty(0), np.empty((0, 0))
+    width = max(_NUMBERS_PER_PASS // size, _MIN_DIRECTIONS_PER_COMPONENT * n_wanted)
+    span, previous = np.random.default_rng(0).standard_normal((size, min(width, size))), np.empty((size, 0))
+    for _ in range(_MAX_PASSES):
+        basis = np.linalg.qr(span).Q
+        image = matrix_times(basis)
+        values, mixes = (part[..., ::-1][..., : width // 3] for part in np.linalg.eigh(basis.T @ image))
+        directions = basis @ mixes
+        residuals = image @ mixes - directions * values
+        if np.linalg.norm(residuals[:, :n_wanted]) <= max(_RESIDUAL_TOLERANCE * values[0], _NO_VARIANCE):
+            return values, directions
+        span, previous = np.hstack([directions, residuals, previous]), directions
+    raise ArithmeticError(f"the principal components did not settle in {_MAX_PASSES} passes")
 
 
 def _signed(loadings: np.ndarray) -> list[float]:

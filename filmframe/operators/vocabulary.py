@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmframe.functions.sql import array_literal
@@ -47,7 +47,8 @@ def approximate_top_tokens(
     """Like :func:`top_tokens`, but shuffling fixed-size frequent-item sketches instead of every token.
 
     Adds the exact ``n_tokens`` of each column. A sketch names only tokens that stand out from its
-    error, so a column too flat to yield ``k`` of them is counted exactly instead.
+    error. Where those are fewer than ``k``, all others are about as rare, and the first of them by
+    code point fill the list. Each task forwards only its own first ``k``.
     """
     partial = (
         tokens(df, lists)
@@ -69,9 +70,14 @@ def approximate_top_tokens(
         .select(*columns)
     )
     flat = [row.column_name for row in sketched.where(~suffices).select("column_name").collect()]
-    if flat:
-        result = result.union(top_tokens(df, flat, k=k).join(sketched, "column_name").select(*columns))
-    return result
+    if not flat:
+        return result
+    key = ["column_name", "token"]
+    unlisted = tokens(df, flat).select(*key).join(F.broadcast(result), key, "left_anti")
+    placed = unlisted.withColumn("place", F.dense_rank().over(Window.partitionBy("column_name").orderBy("token")))
+    fillers = placed.where(F.col("place") <= k).groupBy(*key).agg(F.count("*").alias("n"))
+    candidates = fillers.join(F.broadcast(sketched.drop("top")), "column_name").unionByName(result.drop("rank_no"))
+    return first_rows_per_group(candidates, "column_name", _by_frequency(), k, "rank_no").select(*columns)
 
 
 @dataclass(frozen=True)

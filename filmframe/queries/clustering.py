@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmframe.functions.text import LIST_SEPARATOR
 from filmframe.operators.encoding import encode_titles
-from filmframe.operators.kmeans import elbow_curve
+from filmframe.operators.kmeans import elbow_table
 from filmframe.operators.token_sets import TokenComponents, binarize
 from filmframe.plans.genres import genre_sets, write_density_clusters, write_genre_clusters
-from filmframe.runtime import materialize, new_folder, small_frame
+from filmframe.runtime import new_folder
 from filmframe.schemas import ENCODED_COLUMNS
 from filmframe.sources.catalog import read_catalog
 from filmframe.sources.tables import write_tables
@@ -50,9 +48,4 @@ def genre_dbscan_grid(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFrame:
     """The k-means inertia and centres of the complete, unscaled encoded rows, for each number of clusters."""
-    points = materialize(encode_titles(read_catalog(spark, data_dir)).select(*ENCODED_COLUMNS).dropna())
-    rows = [
-        (len(fit.centres), fit.n_rows, fit.inertia, json.dumps(fit.centres.tolist()))
-        for fit in elbow_curve(points, max_k)
-    ]
-    return small_frame(spark, rows, "k int, n_rows bigint, inertia double, centres string")
+    return elbow_table(encode_titles(read_catalog(spark, data_dir)).select(*ENCODED_COLUMNS), max_k)

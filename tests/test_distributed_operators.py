@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmframe.operators.dictionary import LabelDictionary
-from filmframe.operators.joins import broadcast_if_small, lookup, salted_lookup
-from filmframe.operators.partitions import MatrixPartitions
+from filmframe.operators.joins import broadcast_if_small, lookup, probably_among, salted_lookup
+from filmframe.operators.partitions import MatrixBlocks
 from filmframe.operators.quantiles import exact_quantiles
 from filmframe.operators.ranking import first_rows_per_group, number_rows
 from filmframe.operators.token_sets import binarize
@@ -56,10 +56,10 @@ def test_stored_results_outlive_their_executor_and_their_input(spark, skewed, ro
     skewed.write.parquet(f"{tmp_path}/rows")
     table = spark.read.parquet(f"{tmp_path}/rows")
     numbered = number_rows(table, ["row_id"], "number")
-    with MatrixPartitions(table.select("row_id")) as matrix:
+    with MatrixBlocks.of(table.select("row_id")) as matrix:
 
         def total():
-            return matrix.aggregate(lambda blocks, _: sum(block.sum() for block in blocks), np.add)
+            return round(matrix.sums(lambda block, _: [block.sum(axis=0)])[0][0])
 
         before = total()
         # Lose what an executor holds, and change the input so that recomputing it would show.
@@ -127,11 +127,22 @@ def test_large_vocabularies_give_the_same_rows_and_vectors(spark, awkward_dir):
     assert inline.size == joined.size and by_key(inline.rows, "row_id") == by_key(joined.rows, "row_id")
 
 
-@pytest.mark.parametrize("fan_in", [2, 32])
-def test_partition_summaries_merge_in_order(spark, fan_in):
-    with MatrixPartitions(spark.range(0, 70, 1, 7).where("id NOT BETWEEN 20 AND 29"), fan_in) as matrix:
-        values = matrix.aggregate(lambda blocks, _: np.vstack(list(blocks))[:, 0], np.append)
-    assert values.tolist() == [*range(20), *range(30, 70)]
+def test_spark_adds_up_the_summaries_of_blocks_and_picks_the_highest(spark):
+    def summarize(block, number):
+        return [np.array([block.max(), len(block)]), block.sum(axis=0)]
+
+    with MatrixBlocks.of(spark.range(0, 35, 1, 7).where("id NOT BETWEEN 10 AND 14 AND id != 33")) as matrix:
+        sums, maxima = matrix.sums(summarize), matrix.maxima(summarize)
+    assert np.concatenate(sums) == pytest.approx([4 + 9 + 19 + 24 + 29 + 34, 29, 502])
+    assert [vector.tolist() for vector in maxima] == [[34, 4], [135]]
+
+
+@pytest.mark.parametrize(("max_bytes", "most_others"), [(0, 10_000), (1 << 20, 10)])
+def test_a_bitmap_filter_keeps_every_wanted_row(spark, max_bytes, most_others):
+    wanted = range(0, 10_000, 100)
+    filtered = probably_among(spark.range(10_000), spark.range(0, 10_000, 100), "id", max_bytes)
+    kept = {row.id for row in filtered.collect()}
+    assert kept >= set(wanted) and len(kept) - len(wanted) <= most_others
 
 
 def test_only_scans_with_few_splits_are_spread(spark):
