@@ -9,13 +9,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmframe.plans.audit import audit_cleaning_run
 from filmframe.plans.cleaning import read_combined, write_clean_tables
 from filmframe.plans.collection import FRONTIER, RAW, collect_titles
 from filmframe.plans.deliveries import import_raw_csv, load_exports
 from filmframe.plans.end_to_end import run_all_stages, stage_report
 from filmframe.plans.exploration import write_exploration_tables
+from filmframe.plans.feature_report import write_feature_report
 from filmframe.plans.features import VIF_THRESHOLD, read_selected, write_feature_tables
 from filmframe.plans.genres import write_density_clusters, write_genre_clusters
+from filmframe.plans.handoffs import read_clean_csv, read_selected_csv
 from filmframe.plans.training import FULL_SEARCH, QUICK_SEARCH, model_path, train_models
 from filmframe.runtime import build_session
 from filmframe.schemas import FEATURE_COLUMNS, INPUT_TABLES, SchemaError
@@ -41,7 +44,7 @@ _STREAMED_TABLES = {
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Append raw records for the pending titles whose pages are stored."""
-    collect_titles(spark, args.input, args.output, args.quota).progress.show()
+    collect_titles(spark, args.input, args.output, args.quota, count_ready_only=True).progress.show()
 
 
 def _exports(spark: SparkSession, args: Namespace) -> None:
@@ -67,7 +70,14 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
         print(f"{name}: {table.count()} rows")
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Compare the raw records in --input with what 'clean' wrote to --output."""
+    audit_cleaning_run(read_input(spark, args.input, RAW), args.output, args.output)["summary"].show()
+
+
 def _titles(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.csv:
+        return read_clean_csv(spark, args.input, ranks_as_text=not args.cleaned)
     return (read_combined if args.cleaned else read_catalog)(spark, args.input)
 
 
@@ -82,6 +92,11 @@ def _features(spark: SparkSession, args: Namespace) -> None:
     tables["inflation_factors"].show()
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Write histograms, densities and the k-means elbow of the output of 'features'."""
+    write_feature_report(spark, args.input, args.output)["elbow"].drop("centres").show()
+
+
 def _cluster(spark: SparkSession, args: Namespace) -> None:
     """Cluster the catalogue by genre, with k-means and with DBSCAN."""
     catalog = _titles(spark, args)
@@ -91,7 +106,9 @@ def _cluster(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Tune, compare and save the rating models."""
-    if args.selected:
+    if args.csv:
+        table, features = read_selected_csv(spark, args.input)
+    elif args.selected:
         table, features = read_selected(spark, args.input)
     else:
         table, features = read_features(spark, args.input), FEATURE_COLUMNS
@@ -99,7 +116,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 
 def _all(spark: SparkSession, args: Namespace) -> None:
-    """Collect, clean, build features and train, skipping the stages that are finished."""
+    """Collect, clean, build features and train, skipping the stages that are up to date."""
     run_all_stages(spark, args.input, args.output, args.families)
     stage_report(spark, args.output).show()
 
@@ -133,17 +150,21 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    command("collect", _collect).add_argument("--quota", type=int, help="try at most this many titles")
+    command("collect", _collect).add_argument("--quota", type=int, help="append at most this many titles")
     command("exports", _exports)
     command("from-csv", _from_csv).add_argument("--encoding", default="UTF-8", help="such as ISO-8859-1")
     command("to-csv", _to_csv).add_argument("table", help="such as combined or selected")
     command("clean", _clean)
+    command("audit", _audit)
     features = command("features", _features)
     features.add_argument("--vif-threshold", type=float, default=VIF_THRESHOLD, help="factor at which a feature goes")
     features.add_argument("--approximate", action="store_true", help="scale by sketched quantiles")
     for analysis in (features, command("explore", _explore), command("cluster", _cluster)):
         analysis.add_argument("--cleaned", action="store_true", help="read the output of 'clean', not title_catalog")
+        analysis.add_argument("--csv", action="store_true", help="--input is that table as a CSV file or folder")
+    command("report", _report)
     train = command("train", _train)
+    train.add_argument("--csv", action="store_true", help="--input is a CSV file or folder of features and ratings")
     train.add_argument("--selected", action="store_true", help="read the output of 'features', not title_features")
     for training in (train, command("all", _all)):
         training.add_argument(

@@ -27,6 +27,13 @@ from filmframe.models.tuning import Point, Tuning, best_index
 from filmframe.runtime import map_concurrently, shared_folder
 from filmframe.schemas import LABEL
 
+# MLlib grows its trees in the submitting process. Fits run side by side only while they stay below so many nodes.
+MAX_NODES_AT_ONCE = 10_000_000
+# Beyond this depth, remembering each row's node costs less than sending the trees out for every level.
+_DEEP_TREE = 10
+# Room for the split statistics of one pass; more nodes per pass mean fewer passes.
+_STATISTICS_MB = 512
+
 
 def fit_with_means(
     regressor: Estimator, rows: DataFrame, features: Sequence[str], means: Mapping[str, float]
@@ -51,6 +58,15 @@ def _grid(size_name: str, sizes: Sequence[int], depths: Sequence[int]) -> list[P
     return [{size_name: size, "max_depth": depth} for depth, size in product(sorted(depths), sorted(sizes))]
 
 
+def _fits_at_once(n_trees: Sequence[int], depths: Sequence[int], n_rows: int) -> float:
+    return MAX_NODES_AT_ONCE / (max(n_trees) * 2 * min(2 ** max(depths), n_rows))
+
+
+def tree_shape(max_depth: int) -> dict:
+    """The MLlib parameters for trees of this depth."""
+    return {"maxDepth": max_depth, "cacheNodeIds": max_depth > _DEEP_TREE, "maxMemoryInMB": _STATISTICS_MB}
+
+
 def _fit(regressor: Estimator, data: TrainingSet, held_out: int | None = None) -> PipelineModel:
     return fit_with_means(regressor, data.fit_rows(held_out), data.features, data.moments[held_out].mean)
 
@@ -75,13 +91,14 @@ class Forest:
 
         # The largest fits start first, so that none is left to run alone at the end.
         tasks = list(product(reversed(range(len(grid))), data.usable_folds))
-        found = dict(zip(tasks, map_concurrently(data.rows.sparkSession, fold_error, tasks), strict=True))
+        at_most = _fits_at_once(self.n_trees, self.max_depth, data.n_train)
+        found = dict(zip(tasks, map_concurrently(data.rows.sparkSession, fold_error, tasks, at_most), strict=True))
         errors = [{fold: found[index, fold] for fold in data.usable_folds} for index in range(len(grid))]
         return Tuning(grid, errors, _fit(self._regressor(**grid[best_index(errors)]), data))
 
     def _regressor(self, n_trees: int, max_depth: int) -> RandomForestRegressor:
         return RandomForestRegressor(
-            labelCol=LABEL, numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="all", seed=self.seed
+            labelCol=LABEL, numTrees=n_trees, featureSubsetStrategy="all", seed=self.seed, **tree_shape(max_depth)
         )
 
 
@@ -95,14 +112,14 @@ class Booster:
     seed: int = SEED
 
     def regressor(self) -> GBTRegressor:
-        """The MLlib estimator."""
+        """The MLlib estimator. Its gradient is twice the residual, and its first tree always has full weight."""
         return GBTRegressor(
             labelCol=LABEL,
             lossType="squared",
             maxIter=self.n_rounds,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
+            stepSize=self.learning_rate / 2,
             seed=self.seed,
+            **tree_shape(self.max_depth),
         )
 
     def fit(self, data: TrainingSet, held_out: int | None = None) -> PipelineModel:
@@ -124,11 +141,11 @@ def rmse_per_round(model: PipelineModel, rows: DataFrame) -> list[float]:
 class BoostedTrees:
     """Gradient-boosted trees over a grid of sizes."""
 
-    name: ClassVar[str] = "boosted_trees"
     n_rounds: Sequence[int] = (500, 800, 1200)
     max_depth: Sequence[int] = (10, 15, 20)
     learning_rate: float = 0.1
     seed: int = SEED
+    name: str = "boosted_trees"
 
     def tune(self, data: TrainingSet) -> Tuning:
         """A shorter model is the start of a longer one, so one fit per depth and fold scores all lengths."""
@@ -140,7 +157,8 @@ class BoostedTrees:
             return _loss_per_round(longest, data.fold_rows(fold), "absolute")
 
         tasks = list(product(sorted(self.max_depth, reverse=True), data.usable_folds))
-        curves = dict(zip(tasks, map_concurrently(data.rows.sparkSession, error_curve, tasks), strict=True))
+        at_most = _fits_at_once(self.n_rounds, self.max_depth, data.n_train)
+        curves = dict(zip(tasks, map_concurrently(data.rows.sparkSession, error_curve, tasks, at_most), strict=True))
         errors = [
             {fold: curves[point["max_depth"], fold][point["n_rounds"] - 1] for fold in data.usable_folds}
             for point in grid

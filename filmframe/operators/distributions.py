@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmframe.operators.columns import as_doubles, cells
@@ -58,13 +58,18 @@ def histograms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def density_curves(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), points: int = GRID_POINTS
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    points: int = GRID_POINTS,
+    grid_of: Column | None = None,
 ) -> DataFrame:
     """The Gaussian kernel density of each column at ``points`` grid points, with Scott's bandwidth.
 
     ``by`` names columns with a handful of values, such as a stage, each of which gets its own
-    curves. A curve needs two different values. Equal values are counted first, and each distinct
-    value then adds its weight to the grid points within its kernel's reach.
+    curves. With ``grid_of``, a condition on those, all curves of a column share the grid of the one
+    that meets it. A curve needs two different values. Equal values are counted first, and each
+    distinct value then adds its weight to the grid points within its kernel's reach.
     """
     curve = ["column_name", *by]
     values = cells(as_doubles(df, columns), columns, by)
@@ -82,6 +87,10 @@ def density_curves(
         .withColumn("start", F.col("low") - GRID_MARGIN * bandwidth)
         .withColumn("step", (F.col("high") + GRID_MARGIN * bandwidth - start) / (points - 1))
     )
+    if grid_of is not None:
+        same_column = Window.partitionBy("column_name")
+        shared = {name: F.max(F.when(grid_of, F.col(name))).over(same_column) for name in ("start", "step")}
+        grids = grids.withColumns({name: F.coalesce(common, name) for name, common in shared.items()})
     grids = F.broadcast(materialize(grids.withColumn("curve_no", F.monotonically_increasing_id())))
 
     first = F.greatest(F.floor((value - _KERNEL_REACH * bandwidth - start) / step), F.lit(0))
@@ -91,6 +100,7 @@ def density_curves(
     sums = (
         spread(counts)
         .join(grids, curve)
+        .where(first <= last)
         .withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
         .groupBy("curve_no", "point_no")
         .agg(F.sum(weight * F.exp(-0.5 * distance * distance)).alias("kernels"))

@@ -11,20 +11,23 @@ from filmframe.functions.numbers import coerced_number
 from filmframe.operators.columns import null_missing, split_by_null, tokens
 from filmframe.operators.forest_imputation import (
     ForestSettings,
+    holdout_errors,
     impute_categories,
     impute_numbers,
     with_forest_estimate,
 )
 from filmframe.operators.imputation import FillValues, fill_by_batch
+from filmframe.operators.joins import lookup
 from filmframe.operators.outliers import SCREENED_COLUMNS, SigmaRule
 from filmframe.operators.profiling import infer_types, new_values
+from filmframe.operators.ranking import number_rows
 from filmframe.operators.records import distinct_records, with_completeness, with_dollars, with_guide_columns
 from filmframe.operators.vocabulary import FrequencyRule
-from filmframe.plans import cleaning
+from filmframe.plans import audit, cleaning
 from filmframe.runtime import materialize, new_folder
 from filmframe.schemas import CLEAN_COLUMNS, LIST_COLUMNS, NUMBER_COLUMNS, RAW_COLUMNS, TEXT_COLUMNS
 from filmframe.sources.catalog import read_catalog, read_records
-from filmframe.sources.tables import read_input, write_table, write_tables
+from filmframe.sources.tables import read_input, store, write_table, write_tables
 
 COERCED_COLUMNS = ("year", "rating", "votes", "critic_reviews", "budget", "gross_worldwide")
 
@@ -33,6 +36,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "titles_raw")
 
 
+def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store(read_records(spark, data_dir), "typed_records")
+
+
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide from all values of each raw column whether it is numeric or categorical."""
     return infer_types(null_missing(_raw(spark, data_dir)), RAW_COLUMNS)
@@ -84,7 +91,7 @@ def unpack_title_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_raw_titles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the distinct records without filling anything, and write the complete and incomplete ones."""
-    records = materialize(with_completeness(read_records(spark, data_dir)))
+    records = store(with_completeness(read_records(spark, data_dir)), "typed_records")
     complete, incomplete = split_by_null(records, CLEAN_COLUMNS)
     tables = write_tables(output_dir or new_folder(spark, "typed"), complete=complete, incomplete=incomplete)
     return tables["complete"].union(tables["incomplete"])
@@ -117,14 +124,14 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_by_batch(spark: SparkSession, data_dir: str, batch_size: int = 1000) -> DataFrame:
     """The incomplete records in consecutive batches, each filled from its own means and commonest values."""
-    _, incomplete = split_by_null(materialize(read_records(spark, data_dir)), CLEAN_COLUMNS)
+    _, incomplete = split_by_null(_stored_records(spark, data_dir), CLEAN_COLUMNS)
     filled = fill_by_batch(incomplete, "row_id", NUMBER_COLUMNS, TEXT_COLUMNS, batch_size)
     return filled.select("row_id", "batch_no", *CLEAN_COLUMNS)
 
 
 def impute_metascore_forest(spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()) -> DataFrame:
     """Each record's observed critics' score, a forest's estimate of it, and the one that is used."""
-    records = with_forest_estimate(materialize(read_records(spark, data_dir)), "metascore", settings=forest)
+    records = with_forest_estimate(_stored_records(spark, data_dir), "metascore", settings=forest)
     return records.select(
         "row_id",
         F.col("metascore").cast("double").alias("observed"),
@@ -139,7 +146,7 @@ def impute_numeric_forests(
 ) -> DataFrame:
     """Fill each number column with its own forest, write the ``filled`` table and list the filled cells."""
     targets = ["metascore", *(name for name in NUMBER_COLUMNS if name != "metascore")]
-    imputation = impute_numbers(materialize(read_records(spark, data_dir)), targets, settings=forest)
+    imputation = impute_numbers(_stored_records(spark, data_dir), targets, settings=forest)
     write_table(imputation.filled, output_dir or new_folder(spark, "imputation"), "filled")
     return imputation.cells.select("row_id", "column_name", "value", "column_sd", "train_rmse")
 
@@ -148,7 +155,7 @@ def impute_category_forests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Fill each text column by classifier or commonest value, write the ``filled`` table and list the filled cells."""
-    imputation = impute_categories(materialize(read_records(spark, data_dir)), TEXT_COLUMNS, settings=forest)
+    imputation = impute_categories(_stored_records(spark, data_dir), TEXT_COLUMNS, settings=forest)
     write_table(imputation.filled, output_dir or new_folder(spark, "imputation"), "filled")
     return imputation.cells.select("row_id", "column_name", "method", "value", "mode_share", "train_accuracy")
 
@@ -180,5 +187,25 @@ def clean_genre_counts(spark: SparkSession, data_dir: str, rule: FrequencyRule =
 def imputation_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit the filling by means and commonest values, and return the density curves before and after."""
     raw = _raw(spark, data_dir)
-    cleaned = cleaning.clean_columns(raw, [*cleaning.AUDITED_NUMBERS, *cleaning.AUDITED_TEXTS])
-    return cleaning.audit_filling(raw, cleaned, output_dir or new_folder(spark, "audit"))["density"]
+    cleaned = cleaning.clean_columns(raw, [*audit.AUDITED_NUMBERS, *audit.AUDITED_TEXTS])
+    return audit.audit_filling(raw, cleaned, output_dir or new_folder(spark, "audit"))["density"]
+
+
+def audit_clean_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Run the cleaning job, and compare the combined table that it wrote with the raw one, column by column."""
+    raw, output_dir = _raw(spark, data_dir), output_dir or new_folder(spark, "audit")
+    cleaning.write_clean_tables(raw, output_dir, forest)
+    return audit.audit_cleaning_run(raw, output_dir, output_dir)["summary"]
+
+
+def imputation_holdout_error(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings(), every: int = 5
+) -> DataFrame:
+    """Hide every fifth title's values, and show per column whether a forest recovers them better than a constant."""
+    records = _stored_records(spark, data_dir)
+    titles = number_rows(records.select("title_id").dropna().distinct(), ["title_id"], "title_no")
+    marked = lookup(records, titles.where(F.col("title_no") % every == 0), ["title_id"], "row_id")
+    targets = [name for name in CLEAN_COLUMNS if name != "title_id"]
+    return holdout_errors(marked.withColumn("held_out", F.isnotnull("title_no")), targets, settings=forest)

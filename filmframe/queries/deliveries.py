@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from filmframe.functions.missing import count_nulls
 from filmframe.operators.columns import null_missing
 from filmframe.plans import deliveries
+from filmframe.plans.handoffs import write_catalog_csv
 from filmframe.runtime import new_folder
-from filmframe.schemas import RAW_COLUMNS, TITLE_CATALOG
-from filmframe.sources.csv_folder import CsvFolder
+from filmframe.schemas import RAW_COLUMNS
 from filmframe.sources.exports import classify_lines, file_report
 from filmframe.sources.tables import read_input
 
@@ -49,6 +49,5 @@ def upsert_current_titles(spark: SparkSession, data_dir: str, output_dir: str |
 
 def snapshot_catalog_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the catalogue's CSV snapshot and return it as read back."""
-    snapshot = CsvFolder(spark, f"{output_dir or new_folder(spark, 'snapshot')}/title_catalog.csv", TITLE_CATALOG)
-    snapshot.replace(null_missing(read_input(spark, data_dir, "title_catalog")))
-    return snapshot.read()
+    catalog = read_input(spark, data_dir, "title_catalog")
+    return write_catalog_csv(catalog, output_dir or new_folder(spark, "snapshot")).read()

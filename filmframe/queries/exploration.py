@@ -12,7 +12,8 @@ from filmframe.operators.distributions import density_curves, histograms
 from filmframe.operators.profiling import estimate_cardinality, titles_per_value
 from filmframe.operators.vocabulary import FrequencyRule, ranked_tokens, rows_with_frequent_token
 from filmframe.plans.exploration import code_correlations, write_exploration_tables
-from filmframe.plans.features import fit_scalers
+from filmframe.plans.feature_report import write_feature_report
+from filmframe.plans.features import fit_scalers, write_feature_tables
 from filmframe.runtime import new_folder
 from filmframe.schemas import FEATURE_COLUMNS, LABEL, LIST_COLUMNS, MEASURE_COLUMNS, TEXT_COLUMNS
 from filmframe.sources.catalog import read_catalog, read_features
@@ -78,3 +79,19 @@ def critic_rating_gap(spark: SparkSession, data_dir: str, scale: float = 0.1) ->
     """The mean distance between the rating and the count of critic reviews, scaled to end at ``scale``."""
     gap = scaled_gap(read_features(spark, data_dir), "critic_reviews", LABEL, scale)
     return gap.withColumnRenamed("maximum", "max_reviews")
+
+
+def report_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the feature job, report on what it wrote, and stack the points of its histograms, densities and elbow."""
+    output_dir = output_dir or new_folder(spark, "features")
+    write_feature_tables(read_catalog(spark, data_dir), output_dir)
+    report = write_feature_report(spark, output_dir, output_dir)
+    totals = F.broadcast(report["histograms"].groupBy("column_name").agg(F.sum("n_values").alias("n")))
+    bars = report["histograms"].join(totals, "column_name").selectExpr(
+        "'histogram' AS chart", "column_name", "bin_no AS point_no", "n", "bin_start AS x", "double(n_values) AS y"
+    )
+    curves = report["scaled_density"].selectExpr("'density'", "column_name", "point_no", "n", "x", "density")
+    elbow = report["elbow"].selectExpr(
+        "'elbow' AS chart", "'all' AS column_name", "k AS point_no", "n_rows AS n", "inertia", "centres"
+    )
+    return bars.union(curves).unionByName(elbow, allowMissingColumns=True)

@@ -21,6 +21,7 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # How many independent actions, such as the fits of a grid search, may run side by side.
 CONCURRENCY_SETTING, DEFAULT_CONCURRENCY = "spark.filmframe.concurrentJobs", "10"
+_MAX_ROWS_PER_FIT_TASK = 500_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -66,17 +67,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(scan: DataFrame, max_tasks: float = math.inf) -> DataFrame:
-    """Give every core, up to ``max_tasks``, a share of a scan with few splits, ahead of costly work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan with few splits, ahead of costly work.
 
     A large table already has enough splits and is returned as it is, without a shuffle.
     """
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, max_tasks)
+    tasks = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.rdd.getNumPartitions()
     if splits <= 2 * tasks:
         # A small Parquet file is often one row group, which only one of its splits gets to read.
         splits = min(splits, len(scan.inputFiles()) or splits)
-    return scan if splits >= tasks else scan.repartition(math.ceil(tasks))
+    return scan if splits >= tasks else scan.repartition(tasks)
+
+
+def fixed_layout(df: DataFrame, n_rows: int, min_rows_per_task: int) -> DataFrame:
+    """Deal and order the rows by ``row_id`` alone, so that a seeded fit is the same on any cluster.
+
+    Training runs hundreds of short jobs, so tasks grow along with their number until they are full.
+    """
+    tasks = max(math.sqrt(n_rows / min_rows_per_task), n_rows / _MAX_ROWS_PER_FIT_TASK, 1)
+    return df.repartition(math.ceil(tasks), "row_id").sortWithinPartitions("row_id")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
@@ -90,10 +100,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_most: float = math.inf
 ) -> list[Result]:
     """Run independent Spark actions side by side, under the caller's job group and tags."""
-    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, DEFAULT_CONCURRENCY))) as pool:
+    threads = min(int(spark.conf.get(CONCURRENCY_SETTING, DEFAULT_CONCURRENCY)), at_most)
+    with ThreadPoolExecutor(max(int(threads), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from filmframe.operators.forest_imputation import (
     ForestSettings,
+    holdout_errors,
     impute_categories,
     impute_numbers,
     with_forest_estimate,
 )
 from filmframe.operators.imputation import FillValues, fill_by_batch
-from filmframe.plans.cleaning import AUDITED_NUMBERS, AUDITED_TEXTS, audit_filling, clean_columns
+from filmframe.plans.audit import AUDITED_NUMBERS, AUDITED_TEXTS, audit_filling
+from filmframe.plans.cleaning import clean_columns
 from filmframe.queries import cleaning, cleaning_sql
 from filmframe.runtime import small_frame
 from filmframe.schemas import NUMBER_COLUMNS, TEXT_COLUMNS, SchemaError
 from filmframe.sources.tables import read_input
-from tests.support import by_row_id, read_pandas, sql_pandas
+from tests.support import by_key, by_row_id, read_pandas, sql_pandas
 
 SMALL_FOREST = ForestSettings(n_trees=8, max_depth=4)
 
@@ -171,3 +173,29 @@ def test_the_audit_reports_invented_categories_and_changed_columns(spark, awkwar
     assert reports["new_values"].collect() == [("color", "Invented", cleaned.count())]
     changes = dict(reports["column_changes"].collect())
     assert (len(changes), changes["runtime"], changes["profit_margin"]) == (21, "raw", "cleaned")
+
+
+def test_hidden_titles_are_recovered_better_by_a_forest_than_by_a_constant(spark, data_dir, records):
+    errors = by_key(cleaning.imputation_holdout_error(spark, data_dir, ForestSettings(20, 5)), "column_name")
+    is_hidden = records.title_id.isin(sorted(set(records.title_id.dropna()))[4::5])
+    assert set(errors) == {*NUMBER_COLUMNS, *TEXT_COLUMNS}
+    for name, row in errors.items():
+        shown, hidden = records[name][~is_hidden].dropna(), records[name][is_hidden].dropna()
+        is_number = name in NUMBER_COLUMNS
+        simple = ((hidden - shown.mean()) ** 2).mean() ** 0.5 if is_number else (hidden != min(shown.mode())).mean()
+        assert (row["n_fit"], row["n_hidden"], row["simple_error"]) == pytest.approx((len(shown), len(hidden), simple))
+        assert (row["forest_error"] is not None) == (is_number or 2 <= shown.nunique() <= 100)
+        if name in ("year", "critic_reviews", "certificate"):
+            assert row["forest_error"] < row["simple_error"]
+
+
+def test_nothing_is_learned_from_held_out_records(planted):
+    held_out = F.col("row_id") >= 300
+    unseen = {"size": F.when(held_out, "unseen").otherwise(F.col("size")), "no_number": F.when(held_out, 1.0)}
+    table = planted.withColumns(unseen | {"held_out": held_out})
+    assert holdout_errors(table, ["size", "no_number", "constant", "only"], ["x"], SMALL_FOREST).collect() == [
+        ("size", 240, 100, 1.0, 1.0),
+        ("no_number", 0, 100, None, None),
+        ("constant", 240, 80, pytest.approx(0), 0.0),
+        ("only", 240, 80, 0.0, None),
+    ]

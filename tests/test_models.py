@@ -1,5 +1,6 @@
 """Splitting, tuning, saving and scoring. Models are judged by their error on held-out rows."""
 
+import inspect
 import json
 import math
 from itertools import pairwise
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from filmframe.models import network
 from filmframe.models.metrics import compare_predictions
+from filmframe.models.mlp import Mlp
 from filmframe.models.split import TrainingSet, with_split
 from filmframe.models.title_scorer import TitleScorer
-from filmframe.models.trees import BoostedTrees, Booster, Forest
-from filmframe.plans.training import model_path, train_models
+from filmframe.models.trees import BoostedTrees, Booster, Forest, fit_with_means
+from filmframe.plans.training import QUICK_BOOSTED_TREES, QUICK_FOREST, model_path, train_models
 from filmframe.queries import cleaning_sql, features_sql, modelling
 from filmframe.runtime import small_frame
 from filmframe.schemas import FEATURE_COLUMNS, SchemaError
@@ -106,9 +108,11 @@ def test_scoring_the_start_of_a_long_booster_equals_fitting_a_short_one(spark, t
     assert tuning.errors[0][1] == pytest.approx(compare_predictions(scored, ["prediction"]).first().mae)
 
 
-@pytest.mark.parametrize("query", [modelling.train_forest, modelling.train_boosted_trees])
-def test_tree_models_beat_the_mean_on_held_out_rows(spark, data_dir, query):
-    result = by_row_id(query(spark, data_dir))
+@pytest.mark.parametrize(
+    ("query", "sizes"), [(modelling.train_forest, QUICK_FOREST), (modelling.train_boosted_trees, QUICK_BOOSTED_TREES)]
+)
+def test_tree_models_beat_the_mean_on_held_out_rows(spark, data_dir, query, sizes):
+    result = by_row_id(query(spark, data_dir, None, sizes))
     assert result.rating.equals(_rated(data_dir).rating)
     _assert_beats_the_mean(result)
 
@@ -179,3 +183,48 @@ def test_raw_titles_are_scored_with_the_catalogues_encoding(spark, data_dir, tmp
     baseline = (result.rating - read_pandas(data_dir, "title_catalog").rating.mean()).abs().mean()
     assert np.isfinite(result.prediction).all() and (result.prediction - result.rating).abs().mean() <= 0.9 * baseline
     assert by_row_id(TitleScorer.load(spark, str(tmp_path)).score(read_records(spark, data_dir))).equals(result)
+
+
+def test_the_queries_default_to_the_full_sizes():
+    def default(query, name):
+        return inspect.signature(query).parameters[name].default
+
+    forest, trees = Forest((500, 800), (10, 15), seed=42), BoostedTrees((500, 800, 1200), (10, 15, 20), 0.1, seed=42)
+    for query in (modelling.cross_validate_grid, modelling.train_forest, modelling.compare_four_models):
+        assert default(query, "forest") == forest
+    assert default(modelling.train_boosted_trees, "trees") == default(modelling.compare_four_models, "trees") == trees
+    assert default(modelling.boosting_curve, "booster") == Booster(800, 10, 0.1, seed=29)
+    for query in (modelling.train_rating_models, modelling.pages_to_rating_models, modelling.csv_to_rating_models):
+        assert default(query, "families") == (forest, Mlp(), trees)
+
+
+def test_a_boosting_round_removes_a_tenth_of_the_residual_that_it_explains(spark):
+    # The rating is 4a + b, so the first stump explains a and leaves the second a residual of ±0.5.
+    rows = spark.range(400).selectExpr("id % 2 AS a", "id div 2 % 2 AS b", "double(4 * a + b) AS rating")
+    model = fit_with_means(Booster(n_rounds=2, max_depth=1).regressor(), rows, ["a", "b"], {"a": 0, "b": 0})
+    predictions = sorted(row.prediction for row in model.transform(rows.distinct()).collect())
+    assert predictions == pytest.approx([0.45, 0.55, 4.45, 4.55])
+
+
+@pytest.mark.parametrize("family", [Mlp(((8,),), max_epochs=5, shard_rows=500), Forest((3,), (3,))], ids=type)
+def test_a_model_does_not_depend_on_how_the_work_is_divided(spark, data_dir, family, many_partitions):
+    table, predictions = read_features(spark, data_dir), []
+    for partitions in (3, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        model = family.tune(TrainingSet.of(table.repartition(partitions), n_folds=2)).model
+        predictions.append(by_row_id(model.transform(table).select("row_id", "prediction")))
+    np.testing.assert_allclose(*predictions, atol=1e-6)
+
+
+def test_four_models_are_compared_on_one_split_and_both_boosters_are_saved(spark, tiny_dir, tmp_path):
+    result = modelling.compare_four_models(spark, tiny_dir, str(tmp_path), *SMALL_SEARCH).toArrow().to_pandas()
+    names = {"forest", "mlp", "boosted_42", "boosted_29"}
+    assert set(result.model) == set(read_pandas(tmp_path, "metrics").model) == names
+    assert (result.groupby("row_id").split.nunique() == 1).all()
+    for _, own in result.groupby("model"):
+        test, best = own[own.split == "test"], min(json.loads(own.grid.iloc[0]), key=lambda point: point["cv_mae"])
+        assert by_row_id(own).rating.equals(_rated(tiny_dir).rating)
+        assert set(own.cv_mae) == {best.pop("cv_mae")} and json.loads(own.params.iloc[0]) == best
+        np.testing.assert_allclose(own.mae, (test.prediction - test.rating).abs().mean())
+    for seed in (42, 29):
+        assert PipelineModel.load(model_path(str(tmp_path), f"boosted_{seed}")).stages[-1].getSeed() == seed
