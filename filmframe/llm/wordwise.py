@@ -19,7 +19,7 @@ SLICE_BYTES = 6 << 20
 _MEMO_BYTES = 32 << 20
 _WORDS_PER_CALL = 100
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_PROBE = "It's 12,5 ÉTÉs  (中文)\n\tThe Endlessness, or not... ."
+_PROBE = "It's 12,5 ÉTÉs  (中文)\n\tThe Endlessness, or not... né?! x2 ."
 
 
 class WordwiseEncoder:
@@ -82,7 +82,8 @@ def library_encoder(definition: str, special_tokens_as_text: bool = False) -> En
             return encode_whole(words)
         return interleaved(is_latin, latin_ids, encode_whole(words.filter(~is_latin)))
 
-    wordwise, probe = WordwiseEncoder(encode_words), pa.array([_PROBE])
+    wordwise = WordwiseEncoder(encode_words)
+    probe = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
 
     def encode_wordwise(texts: pa.Array) -> pa.ListArray:
         return wordwise(_with_fewer_spellings(texts))
@@ -91,12 +92,14 @@ def library_encoder(definition: str, special_tokens_as_text: bool = False) -> En
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
-    """Write "Word," as "word ,", which has the same tokens. Only changes between ASCII characters are made."""
+    """Write "Word," as "word ,", which has the same tokens. An apostrophe stays, since it may start a word."""
     text = np.frombuffer(bytearray(b" ").join([b"", *as_bytes(texts)]), np.uint8)
     offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)
     is_small = text - ord("a") < 26
     capitals = np.flatnonzero((text[:-2] <= ord(" ")) & (text[1:-1] - ord("A") < 26) & is_small[2:]) + 1
     text[capitals] += ord("a") - ord("A")
-    marks = np.flatnonzero(is_small[:-1] & ((text[1:] == ord(".")) | (text[1:] == ord(",")))) + 1
+    marks = np.flatnonzero((text - ord("!") <= ord("@") - ord("!")) & (text != ord("'")))
+    # In UTF-8, the letters from ß to ö are 0xC3 followed by 0x9F to 0xB6.
+    marks = marks[is_small[marks - 1] | ((text[marks - 2] == 0xC3) & (text[marks - 1] - 0x9F <= 0xB6 - 0x9F))]
     cuts = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
     return pa.StringArray.from_buffers(len(texts), pa.py_buffer(cuts), pa.py_buffer(np.insert(text, marks, ord(" "))))

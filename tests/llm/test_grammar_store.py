@@ -1,11 +1,15 @@
 """Grammar compression gives back every token, from any position."""
 
 import os
+import random
+import string
 import zlib
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +19,7 @@ from tokenizers import Tokenizer
 from filmframe.llm.grammar import compress, pack_bits, unpack_bits
 from filmframe.llm.grammar_store import read_token_store, write_token_store
 from filmframe.llm.queries import compressed_tokens, default_tokenizer
+from filmframe.llm.wordwise import library_encoder
 from tests.llm.support import documents, odd_documents
 from tests.support import read_rows
 
@@ -60,6 +65,15 @@ def test_packed_bits_round_trip(values):
     assert unpack_bits(pack_bits(np.array(values, np.int64))).tolist() == values
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts(library_ids):
+    draw, encode = random.Random(1), library_encoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
+    parts = [*string.printable, *"ßéö÷ÉÃ×\xa0\u0301\u030c\u0338中"]
+    parts += [" The", " Jo", "'s", "'Re", "<|endoftext|>", "<|Endoftext|>"]
+    for _ in range(3):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(4_000)]
+        assert encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_the_store_matches_the_library_and_is_smaller_than_its_ids(spark, data_dir, tmp_path, library_ids):
     rows = sorted(read_rows(data_dir, "documents"), key=lambda row: row["doc_id"])
     ids = [np.array([*library_ids(row["text"]), 1], "<u4") for row in rows]
