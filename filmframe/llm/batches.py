@@ -7,11 +7,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+Batches = Iterator[pa.RecordBatch]
 
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 10 << 20
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -28,14 +32,33 @@ def text_runs(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, max_bytes)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """An executor holds each batch several times over, so lower their size unless the session has chosen one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for large rows: in small batches, and with the worker's buffers given back after each task."""
+    _limit_batches(df.sparkSession)
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run_task, schema)
+
+
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int) -> Column:
     """Apply ``function`` to a text column, about ``max_bytes`` at a time. It gets null as the empty text."""
+    _limit_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for run in text_runs(texts, max_bytes):
                 yield function(texts[run].fill_null(""))
+        pa.default_memory_pool().release_unused()
 
     return by_slice((F.col(text) if isinstance(text, str) else text).cast("string"))
 

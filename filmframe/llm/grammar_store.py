@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from filmframe.llm.batches import bounded_runs, list_offsets, lists, offsets_of, text_runs
+from filmframe.llm.batches import bounded_runs, list_offsets, lists, map_batches, offsets_of, text_runs
 from filmframe.llm.frames import exclusive_scan
 from filmframe.llm.grammar import MIN_USES, Grammar, compress, pack_bits, unpack_bits
 from filmframe.llm.wordwise import SLICE_BYTES, Encode, library_encoder
@@ -69,12 +69,11 @@ def write_token_store(
             row = {"part": TaskContext.get().partitionId(), "offset": offset} | _compressed(shard, min_uses)
             offset += row["n_tokens"]
             yield pa.RecordBatch.from_pylist([row], _SHARD)
-        pa.default_memory_pool().release_unused()
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     path = table_path(folder, "shards")
-    ordered.mapInArrow(write_part, from_arrow_schema(_SHARD)).write.options(**_WRITE_OPTIONS).parquet(path)
+    map_batches(ordered, write_part, from_arrow_schema(_SHARD)).write.options(**_WRITE_OPTIONS).parquet(path)
     parts = read_table(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
     exclusive_scan(parts, ["part"], {"part_start": "part_tokens"}).write.parquet(table_path(folder, "parts"))
 
@@ -101,7 +100,7 @@ def read_token_store(spark: SparkSession, folder: str, start: int = 0, stop: int
             for row in range(batch.num_rows):
                 yield _expanded(batch.slice(row, 1).to_pylist()[0], start, stop)
 
-    return shards.mapInArrow(read_shards, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_batches(shards, read_shards, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch], encode: Encode, end_id: int) -> Iterator[pa.RecordBatch]:

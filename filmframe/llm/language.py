@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmframe.llm.batches import lists, map_texts, structs, text_runs
+from filmframe.llm.batches import lists, map_batches, map_texts, structs, text_runs
 from filmframe.llm.words import coded_characters
 
 UNDETERMINED = "und"
@@ -143,7 +143,7 @@ def fit_languages(
         for language, profile in sums.items():
             yield pa.record_batch({"lang": [language], "profile": lists([0, len(profile)], profile)})
 
-    partial = labelled.where("text IS NOT NULL").mapInArrow(bundle_task, "lang string, profile array<bigint>")
+    partial = map_batches(labelled.where("text IS NOT NULL"), bundle_task, "lang string, profile array<bigint>")
     components = partial.select("lang", F.posexplode("profile")).groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
     table = components.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
     prototypes = table["sum"].to_numpy().reshape(-1, encoder.dimensions).astype(np.float64)
