@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmframe.functions.sql import array_literal
-from filmframe.llm.batches import as_bytes, concatenated, interleaved, map_texts, offsets_of, text_runs
+from filmframe.llm.batches import as_bytes, concatenated, interleaved, map_batches, map_texts, offsets_of, text_runs
 from filmframe.llm.merges import SHORT_WORD_BYTES, Vocabulary
 from filmframe.llm.transducer import END_OF_WORD, Transducer
 from filmframe.llm.wordwise import SLICE_BYTES, WordwiseEncoder
 from filmframe.runtime import new_folder
 from filmframe.sources.files import write_bytes
+from filmframe.sources.tables import store
 
 LEXICON_WORDS = 100_000
+_CONTENDERS_PER_PLACE = 30
 
 
 @dataclass(frozen=True)
@@ -59,15 +61,18 @@ class BpeCodec:
 
 
 def build_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> BpeCodec:
-    """Count the words of all documents, and compile the ``lexicon_words`` most frequent that repeat.
+    """Count the words of all documents, and compile up to ``lexicon_words`` of the most frequent.
 
     Ties go to the lower word. The file is written to the shared folder, from where an executor that
     joins later gets it too. An empty table gives a codec that merges every word.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer_file)
-    counts = docs.select(F.col("text").cast("string")).mapInArrow(_count_chunks, "chunk string, n bigint")
-    repeated = counts.groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1")
-    frequent = repeated.orderBy(F.desc("n"), "chunk").limit(lexicon_words).toArrow()["chunk"].combine_chunks()
+    counts = map_batches(docs.select(F.col("text").cast("string")), _count_chunks, "chunk string, n bigint")
+    repeated = store(counts.groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1"), "word_counts")
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    # Only so many words can hold this share each, which bounds the ranking at any corpus size.
+    contenders = repeated.where(F.col("n") >= total / (_CONTENDERS_PER_PLACE * max(lexicon_words, 1)))
+    frequent = contenders.orderBy(F.desc("n"), "chunk").limit(lexicon_words).toArrow()["chunk"].combine_chunks()
 
     words = vocabulary.cut(frequent).flatten().unique()
     text, offsets = _laid_out(words)
