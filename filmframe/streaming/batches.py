@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from filmframe.runtime import small_frame
+from filmframe.runtime import session_defaults, small_frame
 from filmframe.sources.files import holds_data, read_text, write_bytes
 
 _STATE_SETTINGS = {
@@ -47,26 +45,13 @@ def start(
     if owner and owner != json.loads(metadata or "{}").get("id"):
         raise RuntimeError(f"{checkpoint} did not write these tables; restore the old one or use a new folder")
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _session_defaults(spark, _STATE_SETTINGS):
+    with session_defaults(spark, _STATE_SETTINGS):
         query = triggered.option("checkpointLocation", checkpoint).start()
     if not owner:
         write_bytes(spark, owner_file, str(query.id).encode())
     return query
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """An append-only table with one partition per micro-batch.
