@@ -21,7 +21,7 @@ from filmframe.schemas import NUMBER_COLUMNS, TEXT_COLUMNS, SchemaError
 from filmframe.sources.tables import read_input
 from tests.support import by_key, by_row_id, read_pandas, sql_pandas
 
-SMALL_FOREST = ForestSettings(n_trees=8, max_depth=4)
+SMALL_FOREST = ForestSettings(n_trees=8, max_depth=4, max_class_depth=4)
 
 
 @pytest.fixture(scope="module")
@@ -176,7 +176,7 @@ def test_the_audit_reports_invented_categories_and_changed_columns(spark, awkwar
 
 
 def test_hidden_titles_are_recovered_better_by_a_forest_than_by_a_constant(spark, data_dir, records):
-    errors = by_key(cleaning.imputation_holdout_error(spark, data_dir, ForestSettings(20, 5)), "column_name")
+    errors = by_key(cleaning.imputation_holdout_error(spark, data_dir, ForestSettings(20, 5, 5)), "column_name")
     is_hidden = records.title_id.isin(sorted(set(records.title_id.dropna()))[4::5])
     assert set(errors) == {*NUMBER_COLUMNS, *TEXT_COLUMNS}
     for name, row in errors.items():
