@@ -3,6 +3,10 @@
 Every letter has a random vector of +1 and -1. An n-gram's vector is the product of its letters'
 vectors, each rotated by its distance from the n-gram's end. A text's profile is the sum of its
 n-grams' vectors, and a language's prototype is the sum of its texts' profiles.
+
+A cosine grows with the square root of a text's *variety*, its effective number of different n-grams, so a
+long foreign text outscores a short native one. Divided by that root it becomes the text's *affinity*, which
+does not depend on its length and tells whether it is in the language at all.
 """
 
 from __future__ import annotations
@@ -10,8 +14,9 @@ from __future__ import annotations
 import hashlib
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,10 @@ UNDETERMINED = "und"
 # Unrelated profiles of the default size have a cosine of 0 give or take 0.02.
 MIN_SCORE = 0.05
 MAX_LANGUAGES = 2_000
+# A language's usual affinity is the one that all but this share of its texts reach, if it has enough texts to tell.
+_UNUSUAL_SHARE, _MIN_CALIBRATION_TEXTS = 0.05, 20
+# A text is foreign below this share of the usual affinity, less an allowance that falls with the root of its variety.
+_FOREIGN_SHARE, _CHANCE_ALLOWANCE = 0.5, 2.0
 _SCORING_BYTES, _TRAINING_BYTES = 1 << 19, 1 << 21
 _GRAMS_PER_BLOCK = 2_048
 
@@ -45,10 +54,20 @@ class ProfileEncoder:
     def bundle(self, texts: pa.Array, groups: np.ndarray, n_groups: int) -> np.ndarray:
         """One profile for each group of texts: its n-gram counts times the vectors of those n-grams."""
         spellings, grams, text_of_gram = self._grams(texts)
+        return self._summed(spellings, grams, groups[text_of_gram], n_groups)
+
+    def profiles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's profile and variety. The vectors of n different n-grams add up to the root of n times one."""
+        spellings, grams, text_of_gram = self._grams(texts)
+        profiles = self._summed(spellings, grams, text_of_gram, len(texts))
+        squares = np.einsum("td,td->t", profiles, profiles).clip(min=1)
+        return profiles, np.bincount(text_of_gram, minlength=len(texts)) ** 2.0 * self.dimensions / squares
+
+    def _summed(self, spellings: np.ndarray, grams: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
         alphabet, letters = np.unique(spellings, return_inverse=True)
         vectors = self.letter_vectors(alphabet)
         rotated = [np.roll(vectors, turns, axis=1) for turns in reversed(range(self.gram_letters))]
-        profiles, rows = np.zeros((n_groups, self.dimensions)), groups[text_of_gram]
+        profiles = np.zeros((n_groups, self.dimensions))
         for first in range(0, len(spellings), _GRAMS_PER_BLOCK):
             block = letters[first : first + _GRAMS_PER_BLOCK]
             bound = rotated[0][block[:, 0]]
@@ -87,38 +106,67 @@ class ProfileEncoder:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages and their prototypes, of length 1."""
+    """The sorted languages, their prototypes of length 1, and after :meth:`calibrated` their usual affinities."""
 
     encoder: ProfileEncoder
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    usual_affinity: Mapping[str, float] = field(default_factory=dict)
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of ``lang_pred`` and ``score``, the cosine with its prototype, or 0 if that is negative.
+        """A struct of ``lang_pred``, ``score`` (the cosine with its prototype, 0 if negative) and ``variety``.
 
         Texts count whole, and ties go to the first language in sorted order. A null text, one without
         a letter, and any text if no language was learned, is ``und`` with score 0.
         """
-        return map_texts(text, self._predict_slice, "lang_pred string, score double", _SCORING_BYTES)
+        return map_texts(text, self._predict_slice, "lang_pred string, score double, variety double", _SCORING_BYTES)
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id`` and the fields of :meth:`predict`."""
-        return docs.select("doc_id", self.predict("text").alias("found")).select("doc_id", "found.*")
+        """Per row: ``doc_id``, and ``lang_pred`` and ``score`` as in :meth:`predict`."""
+        found = docs.select("doc_id", self.predict("text").alias("found"))
+        return found.select("doc_id", "found.lang_pred", "found.score")
+
+    def calibrated(self, docs: DataFrame) -> LanguageModel:
+        """The model with each language's usual affinity, measured in one scan of all rows that have a ``lang``.
+
+        It is a low quantile, so a large group of copies cannot raise it above the ordinary texts. Null
+        texts and those without a letter do not count, and a language that few texts are assigned to gets none.
+        """
+        found = docs.where("lang IS NOT NULL").select(F.inline(F.array(self.predict("text"))))
+        affinity = F.when(F.col("score") > 0, F.col("score") / F.sqrt("variety"))
+        measured = found.groupBy("lang_pred").agg(F.percentile_approx(affinity, _UNUSUAL_SHARE), F.count(affinity))
+        usual = {language: value for language, value, n in measured.collect() if n >= _MIN_CALIBRATION_TEXTS}
+        return replace(self, usual_affinity=usual)
 
     def keep_recognized(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows whose text resembles a learned language; if none was learned, those that have a letter."""
+        """The rows whose text resembles a learned language; if none was learned, those that have a letter.
+
+        A text needs a cosine above ``min_score``, which drops null texts and other scripts. A calibrated
+        model also drops texts far below the usual affinity: other languages in a known script, and gibberish.
+        """
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\p{L}"))
-        return docs.where(self.predict("text")["score"] > min_score)
+        return docs.where(map_texts("text", partial(self._recognize_slice, min_score), "boolean", _SCORING_BYTES))
 
     def _predict_slice(self, texts: pa.Array) -> pa.Array:
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        best, scores, variety = self._nearest(texts)
+        return structs(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores, variety=variety)
+
+    def _recognize_slice(self, min_score: float, texts: pa.Array) -> pa.Array:
+        best, scores, variety = self._nearest(texts)
+        usual = np.array([self.usual_affinity.get(language, 0.0) for language in (*self.languages, UNDETERMINED)])
+        needed = usual[best] * (_FOREIGN_SHARE * np.sqrt(variety) - _CHANCE_ALLOWANCE)
+        return pa.array(scores > needed.clip(min=min_score))
+
+    def _nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text, the number of its language (one past the last if it has none), the cosine and the variety."""
+        best, (scores, variety) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if self.languages:
             lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False))
-            profiles = self.encoder.bundle(texts, np.arange(len(texts)), len(texts))[lettered]
-            cosines = np.einsum("td,ld->tl", _unit_length(profiles), self.prototypes)
+            profiles, variety = self.encoder.profiles(texts)
+            cosines = np.einsum("td,ld->tl", _unit_length(profiles[lettered]), self.prototypes)
             best[lettered], scores[lettered] = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
-        return structs(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores)
+        return best, scores, variety
 
 
 def fit_languages(
