@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -45,7 +46,7 @@ def scan_documents(
 
     def find_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
-            file_system, name = FileSystem.from_uri(quote(block["path"], safe=":/@"))
+            file_system, name = FileSystem.from_uri(arrow_uri(block["path"]))
             with file_system.open_input_file(name) as file:
                 content = file.read_at(min(block_bytes, block["length"] - block["offset"]), block["offset"])
             tokens = np.frombuffer(content, dtype)
@@ -66,6 +67,11 @@ def scan_documents(
     return _stitched(found)
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark lists it, spelled for PyArrow, which knows S3 by one name only."""
+    return quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")
+
+
 def _stitched(blocks: DataFrame) -> DataFrame:
     summaries = blocks.select("block", F.size("ends").alias("n_ends"), F.array_max("ends").alias("last_end"))
     before = exclusive_scan(summaries, ["block"], {"docs_before": "n_ends"}, {"end_before": "last_end"})

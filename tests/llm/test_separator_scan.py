@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from filmframe.llm.separator_scan import scan_documents
+from filmframe.llm.separator_scan import arrow_uri, scan_documents
 
 END = 257
 
@@ -40,6 +40,11 @@ def test_empty_unended_and_repeated_files(spark, tmp_path, pieces):
     assert sorted(map(tuple, found.collect())) == one_by_one(sum(pieces, []))
 
 
+def test_paths_of_spark_are_spelled_for_pyarrow():
+    assert arrow_uri("s3a://example/my tokens/1.bin") == "s3://example/my%20tokens/1.bin"
+    assert arrow_uri("hdfs://example:8020/s3a:/1.bin") == "hdfs://example:8020/s3a:/1.bin"
+
+
 def test_a_file_that_stops_within_an_id_is_named(spark, tmp_path):
     (tmp_path / "cut.bin").write_bytes(b"abc")
     with pytest.raises(ValueError, match="cut.bin"):
