@@ -52,7 +52,7 @@ class CleaningStream:
         fingerprint = F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS)), 256))
         records = materialize(distinct_records(raw).withColumn("fingerprint", fingerprint))
         arrived = broadcast_if_small(records.select("fingerprint"))
-        repeats = self._seen.read(before=batch_id).join(arrived, "fingerprint", "left_semi")
+        repeats = self._seen.history(batch_id).join(arrived, "fingerprint", "left_semi")
         unseen = records.join(repeats, "fingerprint", "left_anti")
         cleaned = self._fills.transform(materialize(with_completeness(typed_rows(unseen, "fingerprint"))))
         concurrently(

@@ -39,7 +39,7 @@ class FrontierStream:
 
     def write_batch(self, listings: DataFrame, batch_id: int) -> None:
         """Process one micro-batch. Doing so twice changes nothing."""
-        known = self._frontier.unionByName(self.discovered.read(before=batch_id), allowMissingColumns=True)
+        known = self._frontier.unionByName(self.discovered.history(batch_id), allowMissingColumns=True)
         new, last_seq = concurrently(
             listings.sparkSession, lambda: discover_titles(listings, known), lambda: highest(known, "seq")
         )
@@ -72,7 +72,7 @@ class TitleStream:
         titles = broadcast_if_small(firsts.select("title_id"))
         frontier, raw, earlier = (
             table.join(titles, "title_id", "left_semi")
-            for table in (self._frontier, self._raw, self._parts.read(before=batch_id))
+            for table in (self._frontier, self._raw, self._parts.history(batch_id))
         )
         counted = firsts.join(remaining_titles(frontier, raw), "title_id", "left_semi").join(
             earlier, ["title_id", "kind"], "left_anti"

@@ -10,7 +10,7 @@ from filmframe.models.trees import Booster
 from filmframe.operators.imputation import FillValues
 from filmframe.schemas import INPUT_TABLES, NUMBER_COLUMNS
 from filmframe.sources.tables import read_input
-from filmframe.streaming.batches import arriving_files
+from filmframe.streaming.batches import BatchTable, arriving_files
 from filmframe.streaming.cleaning import CleaningStream
 from filmframe.streaming.collection import FrontierStream, TitleStream
 from filmframe.streaming.monitoring import LatestRatingsStream, ProgressStream
@@ -52,6 +52,25 @@ def _listing(page_id, *titles, status=200):
     return page(page_id, None, "", "".join(f'<a href="/title/{title}/"></a>' for title in titles), status)
 
 
+def test_a_batch_reads_its_history_from_few_merged_files(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), spark.range(0).schema, merge_every=3)
+
+    def ids(rows):
+        return sorted(row.id for row in rows.collect())
+
+    for batch_id in range(13):
+        assert ids(table.history(batch_id)) == list(range(2 * batch_id))
+        table.write(spark.range(2 * batch_id, 2 * batch_id + 2, numPartitions=2), batch_id)
+    folders = sorted(path.split("/")[-2] for path in table.history(13).inputFiles())
+    assert folders == ["0-8", "9-11", "batch_id=12", "batch_id=12"]
+    assert ids(table.read()) == ids(spark.read.parquet(table.path)) == list(range(26))
+
+    # A merge that broke off is passed over by later batches, and done again if its own batch is replayed.
+    spark.range(1).write.mode("overwrite").parquet(f"{tmp_path}/_merged/9-11")
+    assert ids(table.history(13)) == list(range(26))
+    assert ids(table.history(12)) == list(range(24)) and len(table.history(12).inputFiles()) == 2
+
+
 def test_each_new_title_joins_the_frontier_once(spark, output, deliver):
     job = FrontierStream(spark, output, _known(spark, ["tt1", "tt1"], [])[0])
     deliver(job, "listing_pages", [_listing(2, "tt3", "tt2"), _listing(1, "tt1", "tt2", "tt2")] * 2)
