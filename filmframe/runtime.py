@@ -81,17 +81,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with few splits, ahead of costly work.
-
-    A large table already has enough splits and is returned as it is, without a shuffle.
-    """
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether reading ``scan`` leaves some cores idle."""
     tasks = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.rdd.getNumPartitions()
     if splits <= 2 * tasks:
         # A small Parquet file is often one row group, which only one of its splits gets to read.
         splits = min(splits, len(scan.inputFiles()) or splits)
-    return scan if splits >= tasks else scan.repartition(tasks)
+    return splits < tasks
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan with few splits, ahead of costly work.
+
+    A large table already has enough splits and is returned as it is, without a shuffle.
+    """
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if has_few_splits(scan) else scan
 
 
 def fixed_layout(df: DataFrame, n_rows: int, min_rows_per_task: int) -> DataFrame:
