@@ -16,7 +16,6 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmframe.functions.sql import array_literal
 from filmframe.llm.batches import lists, map_batches, map_texts, structs, text_runs
+from filmframe.llm.frames import filter_listed, identity
 from filmframe.llm.words import coded_characters
+from filmframe.sources.tables import store
 
 UNDETERMINED = "und"
 # Unrelated profiles of the default size have a cosine of 0 give or take 0.02.
@@ -132,11 +134,7 @@ class LanguageModel:
         It is a low quantile, so a large group of copies cannot raise it above the ordinary texts. Null
         texts and those without a letter do not count, and a language that few texts are assigned to gets none.
         """
-        found = docs.where("lang IS NOT NULL").select(F.inline(F.array(self.predict("text"))))
-        affinity = F.when(F.col("score") > 0, F.col("score") / F.sqrt("variety"))
-        measured = found.groupBy("lang_pred").agg(F.percentile_approx(affinity, _UNUSUAL_SHARE), F.count(affinity))
-        usual = {language: value for language, value, n in measured.collect() if n >= _MIN_CALIBRATION_TEXTS}
-        return replace(self, usual_affinity=usual)
+        return self._calibrated_on(docs.where("lang IS NOT NULL").select(self.predict("text").alias("found")))
 
     def keep_recognized(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """The rows whose text resembles a learned language; if none was learned, those that have a letter.
@@ -146,18 +144,38 @@ class LanguageModel:
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\p{L}"))
-        return docs.where(map_texts("text", partial(self._recognize_slice, min_score), "boolean", _SCORING_BYTES))
+        return docs.where(self._recognizes(self.predict("text"), min_score))
+
+    def calibrate_and_keep(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+        """The rows of ``calibrated(docs).keep_recognized(docs)``, with each text scored once instead of twice.
+
+        The scores are stored without their texts, and serve both steps. Null texts go, null ids do not
+        matter, and repeated rows stay or go together.
+        """
+        if not self.languages:
+            return self.keep_recognized(docs, min_score)
+        scored = docs.select(*identity(), F.isnotnull("lang").alias("labelled"), self.predict("text").alias("found"))
+        scored = store(scored, "language_scores")
+        recognized = self._calibrated_on(scored.where("labelled"))._recognizes(F.col("found"), min_score)
+        return filter_listed(docs, scored.where(~recognized), "anti")
+
+    def _calibrated_on(self, scored: DataFrame) -> LanguageModel:
+        found = scored.select("found.*")
+        affinity = F.when(F.col("score") > 0, F.col("score") / F.sqrt("variety"))
+        measured = found.groupBy("lang_pred").agg(F.percentile_approx(affinity, _UNUSUAL_SHARE), F.count(affinity))
+        usual = {language: value for language, value, n in measured.collect() if n >= _MIN_CALIBRATION_TEXTS}
+        return replace(self, usual_affinity=usual)
+
+    def _recognizes(self, found: Column, min_score: float) -> Column:
+        affinities = [self.usual_affinity.get(language, 0.0) for language in self.languages]
+        usual = F.map_from_arrays(array_literal(self.languages, "string"), array_literal(affinities, "double"))
+        needed = F.try_element_at(usual, found.lang_pred) * (_FOREIGN_SHARE * F.sqrt(found.variety) - _CHANCE_ALLOWANCE)
+        return found.score > F.greatest(needed, F.lit(min_score))
 
     def _predict_slice(self, texts: pa.Array) -> pa.Array:
         best, scores, variety = self._nearest(texts)
         return structs(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores, variety=variety)
 
-    def _recognize_slice(self, min_score: float, texts: pa.Array) -> pa.Array:
-        best, scores, variety = self._nearest(texts)
-        usual = np.array([self.usual_affinity.get(language, 0.0) for language in (*self.languages, UNDETERMINED)])
-        needed = usual[best] * (_FOREIGN_SHARE * np.sqrt(variety) - _CHANCE_ALLOWANCE)
-        return pa.array(scores > needed.clip(min=min_score))
-
     def _nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text, the number of its language (one past the last if it has none), the cosine and the variety."""
         best, (scores, variety) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
