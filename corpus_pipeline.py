@@ -18,7 +18,7 @@ from filmframe.sources.tables import store
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the texts that resemble none, such as null ones."""
     docs = spread(docs)
-    return fit_languages(docs).calibrated(docs).keep_recognized(docs)
+    return fit_languages(docs).calibrate_and_keep(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
