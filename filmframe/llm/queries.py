@@ -11,9 +11,12 @@ from filmframe.llm.bpe import build_codec
 from filmframe.llm.decontamination import Decontamination
 from filmframe.llm.grammar_store import read_token_store, write_token_store
 from filmframe.llm.language import fit_languages
+from filmframe.llm.lexical_search import LexicalSearch
+from filmframe.llm.mixing import SourceMix, cyclic_weights
 from filmframe.llm.neighbours import NeighbourSearch
 from filmframe.llm.secret_scan import PATTERN_RULES, SecretScanner
 from filmframe.llm.simhash import near_duplicate_groups
+from filmframe.llm.spelling import SpellingVariants
 from filmframe.llm.toxicity import fit_toxicity
 from filmframe.runtime import new_folder, spread
 from filmframe.sources.tables import read_table, table_path
@@ -111,3 +114,22 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent long words of the corpus, each with the commoner spelling that it is a variant of, if any."""
+    variants = SpellingVariants()
+    return variants.group(variants.occurrences(_documents(spark, data_dir)))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words ``taken`` from each document for a mix of the corpus's size, with sources weighted 1, 2, 3 in turn."""
+    weights = cyclic_weights(read_corpus_table(spark, data_dir, "documents"))
+    plan = SourceMix().plan(_documents(spark, data_dir), weights)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best."""
+    return LexicalSearch().run(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))

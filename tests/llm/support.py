@@ -2,7 +2,10 @@
 
 import random
 
+import duckdb
+
 from filmframe.runtime import small_frame
+from tests.support import assert_same_rows
 
 # Columns that a table might bring along, named like those that the operators make or use.
 CLASHING = "score ids start fingerprint text_hash toxic secrets row keeper found scan count _key _salt".split()
@@ -42,3 +45,19 @@ def made_up_words(n, seed):
     """Random words that are unlikely to repeat."""
     draw = random.Random(seed)
     return ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=draw.randint(5, 9))) for _ in range(n)]
+
+
+def benchmark_items(spark, rows):
+    """A table of items from pairs of id and text, with all the clashing columns."""
+    ids, texts = [item_id for item_id, _ in rows], [text for _, text in rows]
+    return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
+
+
+def assert_matches_corpus_sql(df, sql, folder):
+    """Compare names and rows with what DuckDB returns for ``sql`` over the corpus tables in ``folder``."""
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        expected = database.sql(sql)
+        assert df.columns == expected.columns
+        assert_same_rows([tuple(row) for row in df.collect()], expected.fetchall())
