@@ -48,7 +48,7 @@ def approximate_top_tokens(
 
     Adds the exact ``n_tokens`` of each column. A sketch names only tokens that stand out from its
     error. Where those are fewer than ``k``, all others are about as rare, and the first of them by
-    code point fill the list. Each task forwards only its own first ``k``.
+    code point are added to the named ones. Each task forwards only its own first ``k``.
     """
     partial = (
         tokens(df, lists)
@@ -60,16 +60,13 @@ def approximate_top_tokens(
     sketched = materialize(
         partial.groupBy("column_name").agg(F.slice(F.expr(ranked), 1, k).alias("top"), F.sum("n").alias("n_tokens"))
     )
-    listed_count = F.aggregate("top", F.lit(0).cast("bigint"), lambda total, top: total - top["fewer"])
-    suffices = (F.size("top") == k) | (listed_count == F.col("n_tokens"))
     columns = ("column_name", "rank_no", "token", "n", "n_tokens")
     result = (
-        sketched.where(suffices)
-        .select("column_name", "n_tokens", F.posexplode("top"))
+        sketched.select("column_name", "n_tokens", F.posexplode("top"))
         .withColumns({"rank_no": F.col("pos") + 1, "token": F.col("col.token"), "n": -F.col("col.fewer")})
         .select(*columns)
     )
-    flat = [row.column_name for row in sketched.where(~suffices).select("column_name").collect()]
+    flat = [row.column_name for row in sketched.where(F.size("top") < k).select("column_name").collect()]
     if not flat:
         return result
     key = ["column_name", "token"]

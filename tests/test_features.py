@@ -228,3 +228,16 @@ def test_a_full_sketch_bounds_its_error_and_a_flat_column_is_filled_up(spark):
     assert stars == {f"star{n}": pytest.approx(1000, abs=3.5 * 10_000 / 128) for n in range(5)}
     flat = sorted(row[1:4] for row in top if row.column_name == "flat")
     assert flat == [(n + 1, f"name{n:04d}", 1) for n in range(5)]
+
+
+@pytest.mark.parametrize("n_frequent", [1, 199])
+def test_a_full_sketch_keeps_frequent_tokens_that_sort_last(spark, n_frequent):
+    n_rows, allowed = 200_000, 20
+    names = [f"Zz {n // 4 % n_frequent}" if n % 4 == 0 else f"Name {n % 140_000}" for n in range(n_rows)]
+    table = small_frame(spark, [(name,) for name in names], "director string").repartition(2)
+    top, counts = sorted(approximate_top_tokens(table, ["director"]).collect()), _token_counts(names)
+    listed = {row.token for row in top}
+    assert [(row.rank_no, row.n_tokens) for row in top] == [(rank, n_rows) for rank in range(1, 201)]
+    assert len(listed) == 200 and top == sorted(top, key=lambda row: (-row.n, row.token))
+    assert all(counts[row.token] and abs(row.n - counts[row.token]) <= allowed for row in top)
+    assert max(n for token, n in counts.items() if token not in listed) <= min(map(counts.get, listed)) + 2 * allowed
