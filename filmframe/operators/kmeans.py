@@ -2,6 +2,9 @@
 
 An elbow curve needs a hundred fits. MLlib would scan the table for each of them separately; here
 every scan serves all fits that are still moving. Tasks send back only per-cluster sums.
+
+Equal rows are one weighted point, and a point's random numbers come from a hash of its coordinates. The
+centres therefore follow from the rows and the seed alone, up to rounding in their last bits.
 """
 
 from __future__ import annotations
@@ -13,7 +16,9 @@ from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from filmframe.operators.columns import as_doubles
 from filmframe.operators.partitions import MatrixBlocks
 from filmframe.runtime import materialize, small_frame, spread
 
@@ -43,8 +48,8 @@ def elbow_curve(
     ``points`` must hold numbers and no nulls. A fit stops once moving its centres to their
     clusters' means would lower its inertia by no more than the share ``tolerance``.
     """
-    with MatrixBlocks.of(spread(points)) as matrix:
-        seeds = _seed_centres(matrix, len(points.columns), max_k, starts, seed)
+    with MatrixBlocks.of(spread(materialize(_weighted(points, seed)))) as matrix:
+        seeds = _seed_centres(matrix, len(points.columns), max_k, starts)
         initial = [start[:k] for k in range(1, seeds.shape[1] + 1) for start in seeds]
         fits = _refine(matrix, initial, tolerance, max_scans)
         curve: list[Clustering] = []
@@ -59,36 +64,52 @@ def elbow_curve(
 
 def elbow_table(df: DataFrame, max_k: int = 10) -> DataFrame:
     """The :func:`elbow_curve` of the rows without a null, as ``k``, ``n_rows``, ``inertia`` and JSON ``centres``."""
-    fits = elbow_curve(materialize(df.dropna()), max_k)
+    fits = elbow_curve(df.dropna(), max_k)
     rows = [(len(fit.centres), fit.n_rows, fit.inertia, json.dumps(fit.centres.tolist())) for fit in fits]
     return small_frame(df.sparkSession, rows, "k int, n_rows bigint, inertia double, centres string")
 
 
+def _weighted(points: DataFrame, seed: int) -> DataFrame:
+    """The columns of the blocks: each distinct point's hash, its number of rows, and its coordinates."""
+    counted = as_doubles(points, points.columns).groupBy(*points.columns).agg(F.count("*").alias("_weight"))
+    # A double holds 53 bits exactly.
+    digest = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *points.columns), 11).alias("_digest")
+    return counted.select(digest, "_weight", *points.columns)
+
+
+def _exponentials(digests: np.ndarray, draw: int) -> np.ndarray:
+    """Number ``draw`` of each point's own sequence of exponential random numbers, by SplitMix64."""
+    bits = digests.astype(np.uint64) + np.uint64((draw + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ (bits >> shift)) * np.uint64(factor)
+    return -np.log(((bits >> 12) + 0.5) / (1 << 52))
+
+
 def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _seed_centres(matrix: MatrixBlocks, width: int, max_k: int, starts: int, seed: int) -> np.ndarray:
+def _seed_centres(matrix: MatrixBlocks, width: int, max_k: int, starts: int) -> np.ndarray:
     """K-means++ seeding (Arthur and Vassilvitskii, 2007). A start's first k centres seed its fit for k."""
     chosen = np.empty((starts, 0, width))
-    while chosen.shape[1] < max_k and (drawn := _draw_centres(matrix, chosen, seed)) is not None:
+    while chosen.shape[1] < max_k and (drawn := _draw_centres(matrix, chosen)) is not None:
         chosen = np.concatenate([chosen, drawn[:, np.newaxis]], axis=1)
     return chosen
 
 
-def _draw_centres(matrix: MatrixBlocks, chosen: np.ndarray, seed: int) -> np.ndarray | None:
+def _draw_centres(matrix: MatrixBlocks, chosen: np.ndarray) -> np.ndarray | None:
     """Draw each start's next centre, or None once every point is a centre.
 
-    A point bids its squared distance to the start's centres, divided by an exponential random
-    number. The highest bid is then a draw in proportion to that distance.
+    A point bids its weight times its squared distance to the start's centres, divided by an exponential
+    random number. The highest bid is then a draw in proportion to that product, wherever the points lie.
     """
 
     def best_bids(block: np.ndarray, number: int) -> list[np.ndarray]:
-        random, best = np.random.default_rng([seed, number, chosen.shape[1]]), []
-        for centres in chosen:
-            weights = np.min([_squared_lengths(block - centre) for centre in centres] or [1.0], axis=0)
-            bids = weights / random.exponential(size=len(block))
-            best.append(np.append(bids.max(), block[bids.argmax()]))
+        digests, weights, points, best = block[:, 0], block[:, 1], block[:, 2:], []
+        for draw, centres in enumerate(chosen, len(chosen) * chosen.shape[1]):
+            distances = np.min([_squared_lengths(points - centre) for centre in centres] or [1.0], axis=0)
+            bids = weights * distances / _exponentials(digests, draw)
+            best.append(np.append(bids.max(), points[bids.argmax()]))
         return best
 
     winners = np.array(matrix.maxima(best_bids))
@@ -121,19 +142,19 @@ def _cluster_sums(matrix: MatrixBlocks, fits: Sequence[np.ndarray]) -> list[np.n
     def summarize(block: np.ndarray, number: int) -> list[np.ndarray]:
         chunks = (block[at : at + _CHUNK_ROWS] for at in range(0, len(block), _CHUNK_ROWS))
         # Measured from one of the points, so that large coordinates do not swamp the distances.
-        sums = sum(_chunk_sums(chunk - chunk[0], centres - chunk[0], bounds) for chunk in chunks)
+        sums = sum(_chunk_sums(rows[:, 2:] - rows[0, 2:], rows[:, 1], centres - rows[0, 2:], bounds) for rows in chunks)
         return [of_fit.ravel() for of_fit in np.split(sums, bounds[1:-1])]
 
     return [sums.reshape(len(fit), -1) for fit, sums in zip(fits, matrix.sums(summarize), strict=True)]
 
 
-def _chunk_sums(points: np.ndarray, centres: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _chunk_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Two matrix products serve all fits: one finds the nearest centres, the other sums their members."""
     lengths = _squared_lengths(centres)
     distances = lengths - 2 * (points @ centres.T)
     members = np.zeros_like(distances)
     for first, end in pairwise(bounds):
-        members[np.arange(len(points)), first + distances[:, first:end].argmin(axis=1)] = 1
+        members[np.arange(len(points)), first + distances[:, first:end].argmin(axis=1)] = weights
     totals = members.T @ np.column_stack([np.ones(len(points)), _squared_lengths(points), points])
     sizes, squares, coordinates = totals[:, 0], totals[:, 1], totals[:, 2:]
     spread_out = squares - 2 * np.einsum("ij,ij->i", coordinates, centres) + sizes * lengths
