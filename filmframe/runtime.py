@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filmframe.sources.files import remove
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -23,6 +26,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # How many independent actions, such as the fits of a grid search, may run side by side.
 CONCURRENCY_SETTING, DEFAULT_CONCURRENCY = "spark.filmframe.concurrentJobs", "10"
 _MAX_ROWS_PER_FIT_TASK = 500_000
+# By thread, the folders of its innermost scratch space. Unlike thread-local storage, this can travel with a task.
+_scratch_folders: dict[int, list[str]] = {}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -42,16 +47,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of the block, apply those settings that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block, and then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """For the length of the block, apply those settings that the session leaves open."""
+    return session_settings(spark, {name: settings[name] for name in settings if spark.conf.get(name, None) is None})
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,7 +85,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _scratch_folders.get(threading.get_ident(), []).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the folders that this thread took from :func:`new_folder` inside it.
+
+    Whatever is to outlive the block must be written within it to a folder that was named outside.
+    """
+    thread = threading.get_ident()
+    outer, _scratch_folders[thread] = _scratch_folders.get(thread), []
+    try:
+        yield
+    finally:
+        made = _scratch_folders.pop(thread)
+        if outer is not None:
+            _scratch_folders[thread] = outer
+        for folder in made:
+            remove(spark, folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:

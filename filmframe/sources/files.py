@@ -38,6 +38,18 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that is in it, if it exists."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     file_system, hadoop_path = _resolve(spark, path)
