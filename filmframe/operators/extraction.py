@@ -84,6 +84,10 @@ class Extractor:
     zero_is_missing: tuple[str, ...] = ()
     """Vote counts, which a page shows as zero when nobody has voted."""
 
+    def field_names(self) -> list[str]:
+        """The columns that it gives."""
+        return list(self.to_texts({name: F.col(name) for name in self.selectors}))
+
 
 _GUIDE_COUNTS = {
     f"{prefix}_{count}": parse
@@ -112,6 +116,7 @@ RATING = replace(
         "popularity_delta": whole_number,
     },
 )
+ALL_EXTRACTORS = (CREW, TECHNICAL, GUIDE, BASIC, DETAILS, BOX_OFFICE, SCORES, RATING)
 
 
 def extract_fields(pages: DataFrame, *extractors: Extractor) -> DataFrame:

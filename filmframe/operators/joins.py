@@ -28,18 +28,6 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(stored) if _fits(stored, max_bytes) else stored
 
 
-def probably_among(rows: DataFrame, ids: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Filter ``rows`` where they are, keeping all whose ``key`` is in ``ids`` and perhaps some others.
-
-    The ids are hashed into a bitmap whose broadcast never exceeds ``max_bytes``. The fuller it gets,
-    the more other rows pass.
-    """
-    slot = F.pmod(F.xxhash64(key), F.lit(64 * max(max_bytes // (16 + ROW_OVERHEAD_BYTES), 1)))
-    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
-    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], row_key: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from filmframe.operators.bloom import FilterShape, filtered_ranges, probably_among
 from filmframe.operators.dictionary import LabelDictionary
-from filmframe.operators.joins import broadcast_if_small, lookup, probably_among, salted_lookup
+from filmframe.operators.joins import broadcast_if_small, lookup, salted_lookup
 from filmframe.operators.partitions import MatrixBlocks
 from filmframe.operators.quantiles import exact_quantiles
 from filmframe.operators.ranking import first_rows_per_group, number_rows
@@ -145,6 +146,23 @@ def test_a_bitmap_filter_keeps_every_wanted_row(spark, max_bytes, most_others):
     assert kept >= set(wanted) and len(kept) - len(wanted) <= most_others
 
 
+@pytest.mark.parametrize("n_ids", [2_000, 500_000])
+def test_a_bloom_filter_grows_with_its_ids_and_keeps_its_false_positive_rate(spark, n_ids):
+    passed = probably_among(spark.range(n_ids + 400_000), spark.range(n_ids), "id")
+    wanted, others = passed.agg(F.count_if(F.col("id") < n_ids), F.count_if(F.col("id") >= n_ids)).first()
+    assert wanted == n_ids and others / 400_000 < 0.006
+    assert 8 * FilterShape.for_ids(n_ids).n_words == pytest.approx(2 * n_ids, rel=0.05)
+    assert 8 * FilterShape.for_ids(10**12, max_bytes=1 << 20).n_words <= 1 << 20
+
+
+def test_ids_beyond_one_filter_are_taken_range_by_range_at_the_same_rate(spark, tmp_path):
+    spark.range(400_000).write.parquet(f"{tmp_path}/rows")
+    ranges = filtered_ranges(spark.read.parquet(f"{tmp_path}/rows"), spark.range(0, 400_000, 4), "id", 60_000)
+    passed = np.concatenate([part.toArrow()["id"].to_numpy() for part in ranges])
+    assert len(ranges) == 4 and all("GreaterThanOrEqual(id," in physical_plan(part) for part in ranges)
+    assert sorted(passed[passed % 4 == 0]) == list(range(0, 400_000, 4)) and np.sum(passed % 4 > 0) / 300_000 < 0.006
+
+
 def test_only_scans_with_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     large = spark.range(0, 100, 1, 3 * cores)
