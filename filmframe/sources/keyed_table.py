@@ -41,10 +41,9 @@ class KeyedTable:
         """The number that the next upsert gets by default; 0 for a new table."""
         return _number_after(self._live_versions())
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of ``keys`` alone. Later upserts do not show in the returned DataFrame."""
-        versions = self._load(self._live_versions())
-        return self._merged(versions if keys is None else [rows.join(keys, self.key, "left_semi") for rows in versions])
+    def read(self) -> DataFrame:
+        """The current row of every key. Later upserts do not show in the returned DataFrame."""
+        return self._merged(self._load(self._live_versions()))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert ``rows``, which must be unique in the key, or replace the rows with their keys.

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from filmframe.runtime import session_defaults, small_frame
-from filmframe.sources.files import exists, holds_data, read_text, touch, write_bytes
+from filmframe.sources.files import holds_data, read_text, write_bytes
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -18,7 +18,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_COMMIT_MARKER = "_COMMITTED"
 
 
 def arriving_files(
@@ -29,6 +28,11 @@ def arriving_files(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def seed_folder(output_dir: str, job: str) -> str:
+    """Where a job keeps its copy of the static rows that its state starts from."""
+    return f"{output_dir}/_seeds/{job}"
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, output_dir: str, job: str, interval: str | None
 ) -> StreamingQuery:
@@ -56,66 +60,23 @@ def start(
 class BatchTable:
     """An append-only table with one partition per micro-batch.
 
-    Spark may replay a batch after a failure. The replay replaces that batch's own partition and
-    looks only at the ones before it, so its rows end up in the table exactly once.
+    Spark may replay a batch after a failure. The replay replaces that batch's own partition, so its rows
+    end up in the table exactly once.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
-    merge_every: int = 16
-
-    def __post_init__(self) -> None:
-        if self.merge_every < 2:
-            raise ValueError("merge_every must be at least 2")
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._load([self.path] if holds_data(self.spark, self.path) else [])
-
-    def history(self, batch_id: int) -> DataFrame:
-        """The rows of the batches before the running one, from a number of folders that grows as their logarithm.
-
-        Those batches are final. Every ``merge_every`` of them are copied into one folder of large files
-        under ``_merged``, as many such folders into one in turn, and so on. The partitions stay in place.
-        """
-        if batch_id and batch_id % self.merge_every == 0 and not self._is_merged(batch_id):
-            rows = self._load(self._folders(self._merge_start(batch_id), batch_id))
-            rows.hint("rebalance").write.mode("overwrite").parquet(self._merged_folder(batch_id))
-            touch(self.spark, f"{self._merged_folder(batch_id)}/{_COMMIT_MARKER}")
-        return self._load(self._folders(0, batch_id))
+        return self._load(self.path) if holds_data(self.spark, self.path) else small_frame(self.spark, [], self.schema)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write one batch's rows and return them as read back."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._partition(batch_id))
-        return self._load([self._partition(batch_id)])
-
-    def _folders(self, first: int, stop: int) -> list[str]:
-        """Folders that hold each batch from ``first`` to just before ``stop`` once."""
-        folders = []
-        while stop > first:
-            merged = stop % self.merge_every == 0 and self._is_merged(stop)
-            folders.append(self._merged_folder(stop) if merged else self._partition(stop - 1))
-            stop = self._merge_start(stop) if merged else stop - 1
-        return [folder for folder in folders if exists(self.spark, folder)]
-
-    def _merge_start(self, stop: int) -> int:
-        """A merge spans the highest power of ``merge_every`` that divides its end."""
-        span = self.merge_every
-        while stop % (span * self.merge_every) == 0:
-            span *= self.merge_every
-        return stop - span
-
-    def _is_merged(self, stop: int) -> bool:
-        return exists(self.spark, f"{self._merged_folder(stop)}/{_COMMIT_MARKER}")
-
-    def _merged_folder(self, stop: int) -> str:
-        return f"{self.path}/_merged/{self._merge_start(stop)}-{stop - 1}"
-
-    def _partition(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*folders)
+        partition = f"{self.path}/batch_id={batch_id}"
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(partition)
+        return self._load(partition)
+
+    def _load(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(folder)

@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from filmframe.operators.imputation import FillValues
-from filmframe.operators.joins import broadcast_if_small
 from filmframe.operators.records import distinct_records, typed_rows, with_completeness
 from filmframe.plans.cleaning import COMPLETE, IMPUTED, with_outcomes
 from filmframe.runtime import concurrently, materialize
 from filmframe.schemas import NUMBER_COLUMNS, RAW_COLUMNS, TEXT_COLUMNS, TITLES_CLEAN
 from filmframe.sources.tables import table_path
 from filmframe.streaming.batches import BatchTable, start
+from filmframe.streaming.memory import remember
 
 
 class CleaningStream:
     """Appends each new raw record, typed and filled, to the table ``complete`` or ``imputed``.
 
     Rows are expected in the order of their ``row_id``. A record seen in any earlier batch is
-    dropped; it is recognized by a SHA-256 fingerprint, so the job remembers 32 bytes per record.
+    dropped; the state store holds only the SHA-256 fingerprint of each record.
     Spark's streaming ``dropDuplicates`` would keep an arbitrary copy within a batch, not the first.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, fills: FillValues):
         """``fills`` is fitted beforehand, so batch boundaries cannot affect it."""
         self._output_dir, self._fills = output_dir, fills
-        self._seen = BatchTable(spark, table_path(output_dir, "fingerprints"), StructType.fromDDL("fingerprint binary"))
         self.complete = BatchTable(spark, table_path(output_dir, "complete"), TITLES_CLEAN)
         self.imputed = BatchTable(spark, table_path(output_dir, "imputed"), TITLES_CLEAN)
 
@@ -43,21 +41,24 @@ class CleaningStream:
 
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw rows."""
-        writer = raw.writeStream.foreachBatch(self.write_batch)
-        return start(raw.sparkSession, writer, self._output_dir, "cleaning", interval)
-
-    def write_batch(self, raw: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch. Doing so twice changes nothing."""
-        # As JSON, the columns' boundaries and nulls are unambiguous.
-        fingerprint = F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS)), 256))
-        records = materialize(distinct_records(raw).withColumn("fingerprint", fingerprint))
-        arrived = broadcast_if_small(records.select("fingerprint"))
-        repeats = self._seen.history(batch_id).join(arrived, "fingerprint", "left_semi")
-        unseen = records.join(repeats, "fingerprint", "left_anti")
-        cleaned = self._fills.transform(materialize(with_completeness(typed_rows(unseen, "fingerprint"))))
+        seen = remember(raw.select(_fingerprint()), "fingerprint", {"seen": F.lit(True)})
+        unseen = seen.where(~F.col("before.seen")).select("fingerprint")
+        writer = raw.unionByName(unseen, allowMissingColumns=True).writeStream.outputMode("update")
+        return start(raw.sparkSession, writer.foreachBatch(self._write_batch), self._output_dir, "cleaning", interval)
+
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """``batch`` holds the arrived rows, and beside them the fingerprints that no earlier batch had."""
+        batch = materialize(batch)
+        records = distinct_records(batch.where(F.isnull("fingerprint"))).select("*", _fingerprint())
+        unseen = records.join(batch.select("fingerprint").dropna(), "fingerprint")
+        cleaned = self._fills.transform(materialize(with_completeness(typed_rows(unseen))))
         concurrently(
-            raw.sparkSession,
-            lambda: self._seen.write(cleaned, batch_id),
+            batch.sparkSession,
             lambda: self.complete.write(cleaned.where(F.col("is_complete")), batch_id),
             lambda: self.imputed.write(cleaned.where(~F.col("is_complete")), batch_id),
         )
+
+
+def _fingerprint() -> Column:
+    """As JSON, the columns' boundaries and nulls are unambiguous."""
+    return F.unhex(F.sha2(F.to_json(F.array(*RAW_COLUMNS)), 256)).alias("fingerprint")

@@ -1,26 +1,42 @@
 """Growing the frontier and the raw records as pages arrive.
 
-Both jobs expect pages in the order of their ``page_id``. Their memory is the tables they write, so
-it never expires: a title is completed however far apart its pages arrive. Each batch narrows the
-large tables to its own titles before joining them.
+Both jobs expect pages in the order of their ``page_id``. What they know of each title is keyed state that
+never expires, so a title is completed however far apart its pages arrive, and a batch reads only its own files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from filmframe.operators.assembly import PART_FIELDS, as_raw_records, merge_parts, record_parts
-from filmframe.operators.frontier import discover_titles, remaining_titles
-from filmframe.operators.joins import broadcast_if_small
-from filmframe.operators.pages import PAGE_KINDS, is_answered, of_kinds
-from filmframe.operators.ranking import highest
-from filmframe.runtime import concurrently, materialize
+from filmframe.operators.assembly import as_raw_records, parsed_parts, part_fields
+from filmframe.operators.frontier import linked_ids
+from filmframe.operators.pages import PAGE_KINDS, is_answered, is_good, of_kinds
+from filmframe.operators.ranking import highest, number_rows
+from filmframe.runtime import materialize
 from filmframe.schemas import RAW_RECORD
+from filmframe.sources.files import read_text, write_bytes
 from filmframe.sources.tables import table_path
-from filmframe.streaming.batches import BatchTable, start
+from filmframe.streaming.batches import BatchTable, seed_folder, start
+from filmframe.streaming.memory import remember, with_seeds
+
+
+def remember_titles(
+    answers: DataFrame, frontier: DataFrame, raw: DataFrame, folder: str, *aggregates: Column
+) -> DataFrame:
+    """Per title: whether it is ``listed`` in ``frontier``, is ``done`` in ``raw``, and has an answer of each kind."""
+    seeds = frontier.select("title_id", F.lit("listed").alias("kind")).union(raw.select("title_id", F.lit("done")))
+    facts = {name: F.col("kind") == name for name in ("listed", "done", *PAGE_KINDS)}
+    return remember(with_seeds(answers, seeds, folder), "title_id", facts, *aggregates)
+
+
+def collection_state(facts: Column) -> Column:
+    """From the facts of :func:`remember_titles`: done, ready, partial or waiting, and null if not listed."""
+    answered = [facts[kind] for kind in PAGE_KINDS]
+    pending = F.when(F.least(*answered), "ready").when(F.greatest(*answered), "partial").otherwise("waiting")
+    return F.when(facts["listed"], F.when(facts["done"], "done").otherwise(pending))
 
 
 class FrontierStream:
@@ -34,51 +50,57 @@ class FrontierStream:
 
     def start(self, listings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of listing pages."""
-        writer = listings.writeStream.foreachBatch(self.write_batch)
+        links = listings.where(is_good()).select("page_id", F.posexplode(linked_ids()).alias("place", "title_id"))
+        titles = remember(
+            with_seeds(links, self._frontier.select("title_id", "seq"), seed_folder(self._output_dir, "frontier")),
+            "title_id",
+            {"listed": F.isnull("place"), "linked": F.isnotnull("place")},
+            F.min(F.struct("page_id", (F.col("place") + 1).alias("link_no"))).alias("first_link"),
+            F.max("seq").alias("seq"),
+        )
+        relevant = titles.where(F.col("after.listed") | ~F.col("before.linked"))
+        changes = relevant.select("title_id", "after.listed", "seq", "first_link.*")
+        writer = changes.writeStream.outputMode("update").foreachBatch(self._write_batch)
         return start(listings.sparkSession, writer, self._output_dir, "frontier", interval)
 
-    def write_batch(self, listings: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch. Doing so twice changes nothing."""
-        known = self._frontier.unionByName(self.discovered.history(batch_id), allowMissingColumns=True)
-        new, last_seq = concurrently(
-            listings.sparkSession, lambda: discover_titles(listings, known), lambda: highest(known, "seq")
-        )
-        self.discovered.write(new.withColumn("seq", F.col("discovery_no") + last_seq), batch_id)
+    def _write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Each batch notes where its numbers end, and a replay continues from the same note as the first try."""
+        spark, changes, notes = changes.sparkSession, materialize(changes), f"{self._output_dir}/_last_seq"
+        last_seq = max(int(read_text(spark, f"{notes}/{batch_id - 1}")) if batch_id else 0, highest(changes, "seq"))
+        new = changes.where(~F.col("listed")).drop("seq")
+        numbered = number_rows(new, ["page_id", "link_no"], "seq", start=last_seq + 1)
+        last_seq += self.discovered.write(numbered, batch_id).count()
+        write_bytes(spark, f"{notes}/{batch_id}", str(last_seq).encode())
 
 
 class TitleStream:
     """Appends a pending title's raw record to ``streamed_titles`` once its four kinds of page are answered.
 
-    Of each kind the first answered fetch counts. It is parsed on arrival and kept in ``title_parts``.
+    Of each kind the first answered fetch counts. Pages are parsed where they are read, so the state holds
+    fields and no HTML is shuffled.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, frontier: DataFrame, raw: DataFrame):
         """A title is pending if ``frontier`` has it and ``raw`` does not."""
         self._output_dir, self._frontier, self._raw = output_dir, frontier, raw
-        part = ", ".join(["page_id bigint", *(f"{name} string" for name in ("title_id", "kind", *PART_FIELDS))])
         record = T.StructType([*RAW_RECORD.fields, T.StructField("completed_page_id", T.LongType())])
-        self._parts = BatchTable(spark, table_path(output_dir, "title_parts"), T.StructType.fromDDL(part))
         self.records = BatchTable(spark, table_path(output_dir, "streamed_titles"), record)
 
     def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of title pages."""
-        writer = pages.writeStream.foreachBatch(self.write_batch)
-        return start(pages.sparkSession, writer, self._output_dir, "titles", interval)
-
-    def write_batch(self, pages: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch. Doing so twice changes nothing."""
-        answered = of_kinds(pages).where(is_answered())
-        firsts = materialize(answered.groupBy("title_id", "kind").agg(F.min("page_id").alias("page_id")))
-        titles = broadcast_if_small(firsts.select("title_id"))
-        frontier, raw, earlier = (
-            table.join(titles, "title_id", "left_semi")
-            for table in (self._frontier, self._raw, self._parts.history(batch_id))
-        )
-        counted = firsts.join(remaining_titles(frontier, raw), "title_id", "left_semi").join(
-            earlier, ["title_id", "kind"], "left_anti"
-        )
-        fresh = self._parts.write(record_parts(pages, counted.select("page_id")), batch_id)
 
-        merged = merge_parts(earlier.join(fresh, "title_id", "left_semi").unionByName(fresh))
-        finished = merged.where(F.col("n_parts") == len(PAGE_KINDS))
-        self.records.write(as_raw_records(finished, "completed_page_id"), batch_id)
+        def first_part(kind: str) -> Column:
+            # The seed of a done title has no page id and so comes first, which keeps its fields out of the state.
+            part = F.when(F.col("kind").isin(kind, "done"), F.struct("page_id", *part_fields(kind)))
+            return F.min(part).alias(kind)
+
+        parts, folder = parsed_parts(of_kinds(pages).where(is_answered())), seed_folder(self._output_dir, "titles")
+        titles = remember_titles(parts, self._frontier, self._raw, folder, *map(first_part, PAGE_KINDS))
+        was_ready, is_ready = (collection_state(F.col(facts)).eqNullSafe("ready") for facts in ("before", "after"))
+        finished = titles.where(is_ready & ~was_ready).select(
+            "title_id",
+            *(f"{kind}.{name}" for kind in PAGE_KINDS for name in part_fields(kind)),
+            F.greatest(*(f"{kind}.page_id" for kind in PAGE_KINDS)).alias("completed_page_id"),
+        )
+        writer = as_raw_records(finished, "completed_page_id").writeStream.outputMode("update")
+        return start(pages.sparkSession, writer.foreachBatch(self.records.write), self._output_dir, "titles", interval)

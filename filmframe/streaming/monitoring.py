@@ -8,18 +8,17 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from filmframe.operators.extraction import RATING, extract_fields
-from filmframe.operators.frontier import title_states
-from filmframe.operators.joins import broadcast_if_small
-from filmframe.operators.pages import PAGE_KINDS, is_answered, is_good, of_kinds
-from filmframe.runtime import materialize, small_frame
+from filmframe.operators.pages import is_answered, is_good, of_kinds
+from filmframe.runtime import small_frame
 from filmframe.sources.keyed_table import KeyedTable
-from filmframe.streaming.batches import start
+from filmframe.streaming.batches import seed_folder, start
+from filmframe.streaming.collection import collection_state, remember_titles
 
 PROGRESS_STATES = ("done", "ready", "partial", "waiting")
 _RATINGS = "title_id string, page_id bigint, rating double, votes bigint, popularity bigint, popularity_delta bigint"
@@ -51,44 +50,23 @@ class ProgressStream:
 
     def __init__(self, spark: SparkSession, output_dir: str, frontier: DataFrame, raw: DataFrame):
         """A title in ``raw`` is done. Any other is ready, partial or waiting by its answered page kinds."""
-        self._output_dir = output_dir
-        self._titles = materialize(title_states(frontier, raw).dropna(subset="first_seq").drop("first_seq"))
-        kinds, counts = map(StructType.fromDDL, ("title_id string, n_kinds int", "state string, n_titles bigint"))
-        self._answered = KeyedTable(spark, f"{output_dir}/answered_kinds", kinds, "title_id")
-        self.counts = KeyedTable(spark, f"{output_dir}/progress_counts", counts, "state", snapshot_every=1)
+        self._output_dir, self._frontier, self._raw = output_dir, frontier, raw
+        schema = StructType.fromDDL("state string, n_titles bigint")
+        self.counts = KeyedTable(spark, f"{output_dir}/progress_counts", schema, "state", snapshot_every=1)
 
     def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of title pages."""
-        n_kinds = sum(F.max((F.col("kind") == kind).cast("int")) for kind in PAGE_KINDS)
-        changes = of_kinds(pages).where(is_answered()).groupBy("title_id").agg(n_kinds.alias("n_kinds"))
-        writer = changes.writeStream.outputMode("update").foreachBatch(self._write_batch)
+        answers = of_kinds(pages).where(is_answered()).select("title_id", "kind")
+        titles = remember_titles(answers, self._frontier, self._raw, seed_folder(self._output_dir, "progress"))
+        moves = titles.select(*(collection_state(F.col(facts)).alias(facts) for facts in ("before", "after")))
+        writer = moves.writeStream.outputMode("update").foreachBatch(self._write_batch)
         return start(pages.sparkSession, writer, self._output_dir, "progress", interval)
 
-    def _write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """The counts are written first, so whenever they are worked out the kinds are still those before the batch."""
-        changes = materialize(changes)
-        if self.counts.next_version() <= batch_id:
-            counts = Counter(dict(self.counts.read().collect()) or self._counts_before_any_page())
-            for old_state, new_state, n_titles in self._moves(changes).collect():
-                counts[old_state] -= n_titles
-                counts[new_state] += n_titles
-            rows = [(name, counts[name]) for name in PROGRESS_STATES]
-            self.counts.upsert(small_frame(self.counts.spark, rows, self.counts.schema), batch_id)
-        self._answered.upsert(changes, batch_id)
-
-    def _counts_before_any_page(self) -> dict[str, int]:
-        return dict(self._titles.groupBy(_state(F.lit(0))).count().collect())
-
-    def _moves(self, changes: DataFrame) -> DataFrame:
-        """How many of the batch's titles go from each state to each other. The large tables are only scanned."""
-        touched = broadcast_if_small(changes.select("title_id"))
-        before = self._answered.read(touched).withColumnRenamed("n_kinds", "n_before")
-        titles = self._titles.join(touched, "title_id", "left_semi").join(changes, "title_id")
-        states = _state(F.col("n_before")).alias("old_state"), _state(F.col("n_kinds")).alias("new_state")
-        return titles.join(before, "title_id", "left").groupBy(*states).count()
-
-
-def _state(n_kinds: Column) -> Column:
-    done, ready, partial, waiting = PROGRESS_STATES
-    unfinished = F.when(n_kinds == len(PAGE_KINDS), ready).when(n_kinds > 0, partial).otherwise(waiting)
-    return F.when(F.col("done"), done).otherwise(unfinished)
+    def _write_batch(self, moves: DataFrame, batch_id: int) -> None:
+        """The counts move by the batch's own titles. A seeded title comes from no state, and a replay is not added."""
+        counts = Counter(dict(self.counts.read().collect()))
+        for old_state, new_state, n_titles in moves.groupBy("before", "after").count().collect():
+            counts[old_state] -= n_titles
+            counts[new_state] += n_titles
+        rows = [(name, counts[name]) for name in PROGRESS_STATES]
+        self.counts.upsert(small_frame(self.counts.spark, rows, self.counts.schema), batch_id)

@@ -52,23 +52,61 @@ def _listing(page_id, *titles, status=200):
     return page(page_id, None, "", "".join(f'<a href="/title/{title}/"></a>' for title in titles), status)
 
 
-def test_a_batch_reads_its_history_from_few_merged_files(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), spark.range(0).schema, merge_every=3)
-
-    def ids(rows):
-        return sorted(row.id for row in rows.collect())
-
-    for batch_id in range(13):
-        assert ids(table.history(batch_id)) == list(range(2 * batch_id))
-        table.write(spark.range(2 * batch_id, 2 * batch_id + 2, numPartitions=2), batch_id)
-    folders = sorted(path.split("/")[-2] for path in table.history(13).inputFiles())
-    assert folders == ["0-8", "9-11", "batch_id=12", "batch_id=12"]
-    assert ids(table.read()) == ids(spark.read.parquet(table.path)) == list(range(26))
-
-    # A merge that broke off is passed over by later batches, and done again if its own batch is replayed.
-    spark.range(1).write.mode("overwrite").parquet(f"{tmp_path}/_merged/9-11")
-    assert ids(table.history(13)) == list(range(26))
-    assert ids(table.history(12)) == list(range(24)) and len(table.history(12).inputFiles()) == 2
+def test_a_replayed_batch_replaces_its_own_rows(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), spark.range(0).schema)
+    assert table.read().isEmpty()
+    for batch_id in (0, 1, 1):
+        assert table.write(spark.range(2 * batch_id, 2 * batch_id + 2), batch_id).count() == 2
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
+
+
+def _spoil_tables(*folders):
+    """Overwrite the Parquet files with made-up bytes, so that any later scan of them fails."""
+    for file in (file for folder in folders for file in folder.rglob("part-*.parquet")):
+        file.write_bytes(bytes(file.stat().st_size))
+
+
+@pytest.mark.parametrize("job_name", ["frontier", "titles", "progress", "cleaning"])
+def test_a_batch_reads_neither_the_static_tables_nor_earlier_batches(spark, tmp_path, output, job_name):
+    n_titles, landing = 3_000, str(tmp_path / "landing")
+    spark.range(n_titles).selectExpr("id AS seq", "concat('tt', id) AS title_id").write.parquet(f"{tmp_path}/static")
+    frontier = spark.read.parquet(f"{tmp_path}/static")
+    history = [page(n, f"tt{n // 3}", kind) for n, kind in enumerate(["main", "credits", "guide"] * n_titles)]
+    table, news = "title_pages", [page(10**6 + n, f"tt{n}", "technical") for n in (9, 10)]
+    if job_name == "frontier":
+        job, table = FrontierStream(spark, output, frontier), "listing_pages"
+        history, news = [_listing(n, f"ttx{n}") for n in range(n_titles)], [_listing(10**6, "ttx5", "new", "ttnew")]
+    elif job_name == "cleaning":
+        job, table = CleaningStream(spark, output, FillValues(dict.fromkeys(NUMBER_COLUMNS))), "titles_raw"
+        history = [{"row_id": n, "title_id": f"tt{n}"} for n in range(n_titles)]
+        news = [{"row_id": 10**6, "title_id": "tt5"}, {"row_id": 10**6 + 1, "title_id": "ttnew"}]
+    else:
+        job_type = TitleStream if job_name == "titles" else ProgressStream
+        job = job_type(spark, output, frontier, frontier.where("seq < 10"))
+
+    for rows in (history, news):
+        if rows is news:
+            own_tables = [path for path in (tmp_path / "output").iterdir() if path.name != "progress_counts"]
+            _spoil_tables(tmp_path / "static", tmp_path / "landing", *own_tables)
+        frame(spark, table, rows).write.mode("append").parquet(landing)
+        query = job.start(arriving_files(spark, landing, INPUT_TABLES[table]))
+        query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 2 and state.numRowsTotal >= n_titles
+    if job_name == "progress":
+        assert dict(job.counts.read().collect()) == {"done": 10, "ready": 1, "partial": n_titles - 11, "waiting": 0}
+    else:
+        written = spark.read.parquet(*map(str, (tmp_path / "output").glob("*/batch_id=1/*.parquet")))
+        assert [row.title_id for row in written.collect()] == ["tt10" if job_name == "titles" else "ttnew"]
+
+
+def test_a_restart_with_newer_static_tables_takes_them_in(spark, output, deliver):
+    pages = [page(n, f"tt{n // 4}", kind) for n, kind in enumerate(["main", "credits", "guide", "technical"] * 3)]
+    deliver(TitleStream(spark, output, *_known(spark, ["tt0", "tt2"], [])), "title_pages", pages[:-1])
+    job = TitleStream(spark, output, *_known(spark, ["tt0", "tt1", "tt2"], ["tt2"]))
+    deliver(job, "title_pages", pages[-1:])
+    assert sorted(row.title_id for row in job.records.read().collect()) == ["tt0", "tt1"]
 
 
 def test_each_new_title_joins_the_frontier_once(spark, output, deliver):
