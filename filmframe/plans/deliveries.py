@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +10,10 @@ from filmframe.operators.columns import null_missing
 from filmframe.operators.ranking import earliest_per_key, latest_per_key
 from filmframe.runtime import materialize
 from filmframe.schemas import RAW_COLUMNS, RAW_RECORD
+from filmframe.sources.csv_file import CsvFile
 from filmframe.sources.csv_folder import CsvFolder
 from filmframe.sources.exports import bad_lines, classify_lines, export_records
+from filmframe.sources.files import exists
 from filmframe.sources.keyed_table import KeyedTable
 from filmframe.sources.tables import read_input, table_path, write_tables
 
@@ -24,12 +27,15 @@ def load_exports(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 def import_raw_csv(spark: SparkSession, path: str, output_dir: str, encoding: str = "UTF-8") -> DataFrame:
     """Write an existing CSV file or folder of raw records as a new ``titles_raw`` table.
 
-    The 27 columns are taken by position, and each file's rows keep their order in ``row_id``. An
+    The 27 columns are taken by position, and ``row_id`` is a record's place in the files. An
     existing table is an error, because collected records must never be overwritten.
     """
-    records = CsvFolder(spark, path, RAW_RECORD, encoding, line_ending=None, check_header=False).read()
-    numbered = records.select(F.monotonically_increasing_id().alias("row_id"), "*")
-    numbered.write.parquet(table_path(output_dir, "titles_raw"))
+    target = table_path(output_dir, "titles_raw")
+    # The write would refuse too, but only after the whole file has been read.
+    if exists(spark, target):
+        raise AnalysisException(f"{target} already exists")
+    records = CsvFile(spark, path, encoding, null_flags=[""]).load(RAW_RECORD, by_position=True)
+    records.select(F.col("record_no").alias("row_id"), *RAW_COLUMNS).write.parquet(target)
     return read_input(spark, output_dir, "titles_raw")
 
 

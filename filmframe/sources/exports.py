@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filmframe.functions.csv_text import decoded, field_contents, is_record
 from filmframe.functions.missing import MISSING_FLAGS
 from filmframe.functions.sql import quoted
 from filmframe.schemas import RAW_RECORD
@@ -20,18 +21,10 @@ from filmframe.schemas import RAW_RECORD
 RECORD, HEADER = "record", "header"
 LINE_CLASSES = ("empty", "undecodable", "bad_quotes", "wrong_width", HEADER, "no_id", RECORD)
 
-# A field is wholly in quotes, with inner ones doubled, or free of commas and quotes. Possessive
-# quantifiers keep the match linear and off the stack, however long the field.
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-# In a line of such fields: one field and the comma after it, capturing what is inside its quotes.
-_FIELD_CONTENT = '"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
-
 
 def _decoded() -> Column:
-    charset, as_utf8 = F.col("charset"), F.col("line_bytes").cast("string")
-    return F.when((charset == "UTF-8") & F.is_valid_utf8(as_utf8), as_utf8).when(
-        charset == "ISO-8859-1", F.decode("line_bytes", "ISO-8859-1")
-    )
+    charset, content = F.col("charset"), F.col("line_bytes")
+    return F.coalesce(*(F.when(charset == name, decoded(content, name)) for name in ("UTF-8", "ISO-8859-1")))
 
 
 def _starts_with_field(text: Column, values: Sequence[str]) -> Column:
@@ -49,8 +42,8 @@ def classify_lines(lines: DataFrame, schema: StructType = RAW_RECORD) -> DataFra
     line_class = (
         F.when(F.length("line_bytes") == 0, "empty")
         .when(text.isNull(), "undecodable")
-        .when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}+\z"), full_width)
-        .when(text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "wrong_width")
+        .when(is_record(text, len(schema)), full_width)
+        .when(is_record(text), "wrong_width")
         .otherwise("bad_quotes")
     )
     return lines.withColumn("text", _decoded()).withColumn("line_class", line_class)
@@ -58,8 +51,7 @@ def classify_lines(lines: DataFrame, schema: StructType = RAW_RECORD) -> DataFra
 
 def export_records(classified: DataFrame, schema: StructType = RAW_RECORD) -> DataFrame:
     """The record lines, split into the declared columns, with missing values as null."""
-    contents = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_FIELD_CONTENT), 1)
-    split = classified.where(F.col("line_class") == RECORD).withColumn("contents", contents)
+    split = classified.where(F.col("line_class") == RECORD).withColumn("contents", field_contents(F.col("text")))
     fields = (f"""replace(contents[{n}], '""', '"') AS {quoted(name)}""" for n, name in enumerate(schema.names))
     return split.selectExpr("line_id", "file_name", *fields).replace(list(MISSING_FLAGS), None, subset=schema.names)
 
