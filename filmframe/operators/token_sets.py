@@ -1,31 +1,18 @@
-"""Rows as sets of tokens: their 0/1 vectors over the full vocabulary, and its principal components."""
+"""Rows as sets of tokens, and their 0/1 vectors over the full vocabulary."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmframe.functions.sql import array_literal
 from filmframe.functions.text import list_tokens
 from filmframe.operators.dictionary import LabelDictionary
-from filmframe.operators.fitted import FittedTransformer
 from filmframe.operators.joins import salted_lookup
 from filmframe.operators.multi_hot import as_indicator_vectors, set_positions
-from filmframe.operators.partitions import KEYED_VECTORS, keyed_vectors, vector_sums
 from filmframe.operators.vocabulary import MAX_INLINE_TOKENS
-from filmframe.runtime import concurrently, materialize, small_frame
-
-# A pass multiplies as many directions as fit into this many numbers. A small vocabulary is done in one.
-_NUMBERS_PER_PASS = 1 << 18
-_MIN_DIRECTIONS_PER_COMPONENT = 6
-_MAX_PASSES, _RESIDUAL_TOLERANCE = 1_000, 1e-11
-_NO_VARIANCE = 1e-12
-_TIE_TOLERANCE = 1e-9
 
 
 def token_set(text: Column) -> Column:
@@ -37,7 +24,8 @@ def _with_vector(sets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     return as_indicator_vectors(sets.withColumn("vector", F.col("tokens")), {"vector": vocabulary})
 
 
-def _with_positions(sets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+def with_positions(sets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Add the rising ``positions`` of the ``tokens`` in a small vocabulary. Other tokens are left out."""
     return _with_vector(sets, vocabulary).withColumn("positions", set_positions(F.col("vector"))).drop("vector")
 
 
@@ -59,114 +47,7 @@ def binarize(sets: DataFrame, key: str = "row_id", max_inline: int = MAX_INLINE_
     vocabulary = dictionary.table.selectExpr("int(code) AS position", "value AS token", "n AS n_rows")
     inline = sorted(vocabulary.take(max_inline + 1))
     if len(inline) <= max_inline:
-        return Binarized(_with_positions(sets, [row.token for row in inline]), vocabulary, len(inline))
+        return Binarized(with_positions(sets, [row.token for row in inline]), vocabulary, len(inline))
     found = salted_lookup(members, vocabulary, ["token"], key)
     positions = found.groupBy(key).agg(F.sort_array(F.collect_list("position")).alias("positions"))
     return Binarized(sets.join(positions, key), vocabulary, vocabulary.count())
-
-
-class TokenComponents(FittedTransformer):
-    """Adds ``pc1``, ``pc2``, …: the centred scores of the ``tokens`` set on its principal components.
-
-    Each component is signed so that its largest loading is positive, which makes fits repeatable.
-    A component without variance has no loadings, and every score on it is 0.
-    """
-
-    @classmethod
-    def fit(cls, sets: DataFrame, n_components: int = 2) -> TokenComponents:
-        """Find the components of the centred, unscaled 0/1 vectors.
-
-        Equal sets are counted first. The covariance matrix is never formed, only multiplied with, so
-        memory grows in proportion to the vocabulary, as the result does.
-        """
-        weighted = materialize(sets.groupBy("tokens").agg(F.count("*").alias("weight")))
-        counts, n_rows = concurrently(
-            sets.sparkSession,
-            lambda: sorted(weighted.select(F.explode("tokens"), "weight").groupBy("col").sum("weight").collect()),
-            lambda: weighted.agg(F.sum("weight")).first()[0] or 1,
-        )
-        vocabulary, shares = [token for token, _ in counts], np.array([n for _, n in counts]) / n_rows
-        coded = materialize(_with_positions(weighted, vocabulary).select("positions", "weight"))
-
-        def covariance_times(basis: np.ndarray) -> np.ndarray:
-            centred = _co_occurrences_times(coded, basis) - n_rows * np.outer(shares, shares @ basis)
-            return centred / max(n_rows - 1, 1)
-
-        variances, directions = _leading_directions(covariance_times, len(vocabulary), n_components)
-        components = [
-            {"loadings": _signed(directions[:, place]), "variance": float(variances[place])}
-            if place < len(vocabulary) and variances[place] > _NO_VARIANCE
-            else None
-            for place in range(n_components)
-        ]
-        return cls({"tokens": vocabulary, "shares": shares.tolist(), "components": components})
-
-    def loadings(self, spark: SparkSession) -> DataFrame:
-        """One row per token: its ``share`` of the rows, its loadings, and the components' variances."""
-        components = self.learned["components"]
-        numbers = range(1, len(components) + 1)
-        rows = [
-            (
-                token,
-                share,
-                *(component and component["loadings"][place] for component in components),
-                *(component and component["variance"] for component in components),
-            )
-            for place, (token, share) in enumerate(zip(self.learned["tokens"], self.learned["shares"], strict=True))
-        ]
-        measures = [f"{measure}_{number} double" for measure in ("loading", "variance") for number in numbers]
-        return small_frame(spark, rows, ", ".join(["token string", "share double", *measures]))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        scores = {f"pc{number}": self._score(part) for number, part in enumerate(self.learned["components"], 1)}
-        return _with_positions(dataset, self.learned["tokens"]).withColumns(scores).drop("positions")
-
-    def _score(self, component: dict | None) -> Column:
-        if component is None:
-            return F.lit(0.0)
-        loadings = array_literal(component["loadings"], "double")
-        origin = -float(np.dot(component["loadings"], self.learned["shares"]))
-        return F.aggregate("positions", F.lit(origin), lambda score, position: score + F.get(loadings, position))
-
-
-def _co_occurrences_times(coded: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """One pass: every set adds its weighted scores on ``basis`` to the row of each of its tokens."""
-
-    def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            positions, owners = (part.to_numpy() for part in (batch[0].flatten(), batch[0].value_parent_indices()))
-            tokens, places = np.unique(positions, return_inverse=True)
-            weights = batch["weight"].to_numpy()
-            scores = (weights * np.bincount(owners, direction[positions], len(weights)) for direction in basis.T)
-            yield keyed_vectors(tokens, np.column_stack([np.bincount(places, score[owners]) for score in scores]))
-
-    return np.array(vector_sums(coded.mapInArrow(add_scores, KEYED_VECTORS)))
-
-
-def _leading_directions(
-    matrix_times: Callable[[np.ndarray], np.ndarray], size: int, n_wanted: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues and their vectors, by locally optimal subspace iteration (Knyazev, 2001).
-
-    Each pass searches the span of the best directions so far, their residuals and those of the pass before.
-    """
-    if not size:
-        return np.empty(0), np.empty((0, 0))
-    width = max(_NUMBERS_PER_PASS // size, _MIN_DIRECTIONS_PER_COMPONENT * n_wanted)
-    span, previous = np.random.default_rng(0).standard_normal((size, min(width, size))), np.empty((size, 0))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(span).Q
-        image = matrix_times(basis)
-        values, mixes = (part[..., ::-1][..., : width // 3] for part in np.linalg.eigh(basis.T @ image))
-        directions = basis @ mixes
-        residuals = image @ mixes - directions * values
-        if np.linalg.norm(residuals[:, :n_wanted]) <= max(_RESIDUAL_TOLERANCE * values[0], _NO_VARIANCE):
-            return values, directions
-        span, previous = np.hstack([directions, residuals, previous]), directions
-    raise ArithmeticError(f"the principal components did not settle in {_MAX_PASSES} passes")
-
-
-def _signed(loadings: np.ndarray) -> list[float]:
-    magnitudes = np.abs(loadings)
-    leading = np.argmax(magnitudes >= magnitudes.max() - _TIE_TOLERANCE)
-    return (loadings * np.sign(loadings[leading])).tolist()

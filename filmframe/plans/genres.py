@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmframe.operators.dbscan import cluster_token_sets, label_rows
+from filmframe.operators.principal_components import TokenComponents
 from filmframe.operators.ranking import first_rows_per_group
-from filmframe.operators.token_sets import TokenComponents, token_set
+from filmframe.operators.token_sets import token_set
 from filmframe.operators.vocabulary import FrequencyRule, rows_with_frequent_token
 from filmframe.runtime import materialize
 from filmframe.sources.tables import write_table
 
 EPS_VALUES = (0.9, 0.95, 1.0, 1.05)
 MIN_SAMPLES_VALUES = (10, 15, 20)
+# Radii that let genre sets differ in two and in three genres, and densities that suit so wide a neighbourhood.
+WIDE_EPS_VALUES = (1.5, 1.75)
+WIDE_MIN_SAMPLES_VALUES = (50, 200)
 
 
 def genre_sets(catalog: DataFrame, rule: FrequencyRule = FrequencyRule()) -> DataFrame:

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from filmframe.functions.text import LIST_SEPARATOR
 from filmframe.operators.encoding import encode_titles
 from filmframe.operators.kmeans import elbow_table
-from filmframe.operators.token_sets import TokenComponents, binarize
-from filmframe.plans.genres import genre_sets, write_density_clusters, write_genre_clusters
+from filmframe.operators.principal_components import TokenComponents
+from filmframe.operators.token_sets import binarize, token_set
+from filmframe.plans.genres import (
+    WIDE_EPS_VALUES,
+    WIDE_MIN_SAMPLES_VALUES,
+    genre_sets,
+    write_density_clusters,
+    write_genre_clusters,
+)
 from filmframe.runtime import new_folder
 from filmframe.schemas import ENCODED_COLUMNS
 from filmframe.sources.catalog import read_catalog
@@ -28,7 +35,16 @@ def genre_binarize(spark: SparkSession, data_dir: str, output_dir: str | None =
 def genre_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's loadings on the two principal components of the genre vectors, and their variances."""
     components = TokenComponents.fit(genre_sets(read_catalog(spark, data_dir)))
-    return components.loadings(spark).withColumnRenamed("token", "genre")
+    return components.loadings().withColumnRenamed("token", "genre")
+
+
+def cast_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each performer's loadings on the two principal components of the casts, which show who shares films.
+
+    Unlike genres, the performers grow in number with the catalogue.
+    """
+    casts = read_catalog(spark, data_dir).select(token_set(F.col("cast_members")).alias("tokens"))
+    return TokenComponents.fit(casts.where(F.size("tokens") > 0)).loadings().withColumnRenamed("token", "performer")
 
 
 def genre_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,8 +58,19 @@ def genre_clusters(spark: SparkSession, data_dir: str, output_dir: str | None =
 def genre_dbscan_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The role and density cluster of every distinct genre set, for twelve DBSCAN settings."""
     tables = write_density_clusters(read_catalog(spark, data_dir), output_dir or new_folder(spark, "genres"))
+    return _labelled_genre_sets(tables["set_labels"])
+
+
+def genre_dbscan_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Like :func:`genre_dbscan_grid`, for radii within which one genre can be exchanged for another."""
+    catalog, output_dir = read_catalog(spark, data_dir), output_dir or new_folder(spark, "genres")
+    tables = write_density_clusters(catalog, output_dir, WIDE_EPS_VALUES, WIDE_MIN_SAMPLES_VALUES)
+    return _labelled_genre_sets(tables["set_labels"])
+
+
+def _labelled_genre_sets(set_labels: DataFrame) -> DataFrame:
     genre_set = F.array_join("tokens", LIST_SEPARATOR).alias("genre_set")
-    return tables["set_labels"].select("eps", "min_samples", genre_set, "n_rows", "role", "cluster")
+    return set_labels.select("eps", "min_samples", genre_set, "n_rows", "role", "cluster")
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, max_k: int = 10) -> DataFrame:
