@@ -1,9 +1,8 @@
 """DBSCAN (Ester et al., 1996) on token sets, without comparing all pairs.
 
 Between 0/1 vectors the distance is the square root of the number of tokens in which they differ.
-Below 1 only equal sets are neighbours; from 1 up to √2, so are sets that differ by one token.
-Equal rows therefore collapse into one weighted set, and a set finds its neighbours by an
-equi-join on itself with each token left out in turn.
+Below 1 only equal sets are neighbours; from 1 up to √2, so are sets that differ by one token, and
+so on. Equal rows therefore collapse into one weighted set, and sets meet under their common subsets.
 """
 
 from __future__ import annotations
@@ -18,9 +17,12 @@ from pyspark.sql import functions as F
 from filmframe.functions.sql import array_literal
 from filmframe.operators.joins import lookup, salted_lookup
 from filmframe.operators.ranking import number_rows
+from filmframe.operators.set_neighbours import lowest_nearby, neighbourhood_sizes, subset_listing
 from filmframe.runtime import materialize, small_frame
 
 NOISE = -1
+# What tells one clustering from another. ``reach`` is the number of tokens in which neighbours may differ.
+_PROBLEM = ("reach", "min_samples")
 # Graphs of token sets are shallow. Only after this many plain steps do shortcuts pay for their join.
 _PLAIN_STEPS = 8
 
@@ -32,35 +34,32 @@ def cluster_token_sets(rows: DataFrame, eps_values: Sequence[float], min_samples
     Clusters are numbered from 0 by their lowest core ``row_id``, and a border set takes the lowest
     cluster that it touches. All settings share one neighbour search and one component search.
     """
-    if not all(0 < eps < math.sqrt(2) for eps in eps_values):
-        raise ValueError("eps must lie above 0 and below the square root of 2")
+    if not all(0 < eps < math.inf for eps in eps_values):
+        raise ValueError("eps must be finite and above 0")
+    reach_by_eps = {eps: next(reach for reach in count() if math.sqrt(reach + 1) > eps) for eps in eps_values}
+    reaches = sorted(set(reach_by_eps.values()))
     sets = materialize(rows.groupBy("tokens").agg(F.min("row_id").alias("node"), F.count("*").alias("n_rows")))
-    links = materialize(_links(sets))
-    # ``reach`` is the number of tokens in which neighbours may differ; several eps can share one.
-    reach_by_eps = {eps: int(eps >= 1) for eps in eps_values}
-    nearby = links.groupBy("node").agg(F.sum("neighbour_rows").alias("nearby_rows"))
-    density = F.col("n_rows") + F.col("reach") * F.coalesce("nearby_rows", F.lit(0))
+    listing = subset_listing(sets, reaches[-1])
     points = materialize(
-        sets.join(nearby, "node", "left")
-        .withColumn("reach", F.explode(array_literal(sorted(set(reach_by_eps.values())), "int")))
+        neighbourhood_sizes(listing, reaches)
         .withColumn("min_samples", F.explode(array_literal(sorted(set(min_samples_values)), "int")))
-        .withColumn("is_core", density >= F.col("min_samples"))
+        .withColumn("is_core", F.col("density") >= F.col("min_samples"))
     )
 
-    problem = ["reach", "min_samples"]
-    cores = _with_roots(points.where("is_core").select(*problem, "node"), links)
-    touching = _offers(cores, links).groupBy(*problem, "node").agg(F.min("root").alias("nearest_root"))
+    def listed(nodes: DataFrame) -> DataFrame:
+        return nodes.where("reach > 0").join(listing, "node").where("excess <= reach")
+
+    cores = points.where("is_core").select(*_PROBLEM, "node")
+    cores = _with_roots(cores, materialize(_links(listed(cores))))
+    offered = lowest_nearby(listed(points.where("NOT is_core")), listed(cores), "root", _PROBLEM)
+    touching = offered.groupBy(*_PROBLEM, "node").agg(F.min("lowest").alias("root"))
     roots = cores.where(F.col("node") == F.col("root")).drop("node")
-    clusters = number_rows(roots, ["root"], "cluster", within=problem, start=0)
-    labelled = (
-        points.join(cores, [*problem, "node"], "left")
-        .join(touching, [*problem, "node"], "left")
-        .withColumn("root", F.coalesce("root", "nearest_root"))
-    )
+    clusters = number_rows(roots, ["root"], "cluster", within=_PROBLEM, start=0)
+    labelled = points.join(cores.unionByName(touching), [*_PROBLEM, "node"], "left").join(sets, "node")
     role = F.when(F.col("is_core"), "core").when(F.col("root").isNotNull(), "border").otherwise("noise")
     settings = small_frame(rows.sparkSession, reach_by_eps.items(), "eps double, reach int")
     return (
-        lookup(labelled, clusters, [*problem, "root"], "node")
+        lookup(labelled, clusters, [*_PROBLEM, "root"], "node")
         .join(F.broadcast(settings), "reach")
         .withColumns({"role": role, "cluster": F.coalesce("cluster", F.lit(NOISE))})
         .select("eps", "min_samples", "tokens", "n_rows", "role", "cluster")
@@ -75,22 +74,19 @@ def label_rows(rows: DataFrame, clustered_sets: DataFrame) -> DataFrame:
     return lookup(rows, labels, ["tokens"], "row_id").select("row_id", F.inline("per_setting"))
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """``(node, neighbour, neighbour_rows)`` in both directions for sets that differ by one token."""
-    shortened = sets.where(F.size("tokens") > 1).select("*", F.explode("tokens").alias("left_out")).select(
-        F.array_remove("tokens", F.col("left_out")).alias("tokens"),
-        F.col("node").alias("larger"),
-        F.col("n_rows").alias("larger_rows"),
-    )
-    return shortened.join(sets, "tokens").selectExpr(
-        "stack(2, node, larger, larger_rows, larger, node, n_rows) AS (node, neighbour, neighbour_rows)"
-    )
+def _links(cores: DataFrame) -> DataFrame:
+    """Enough ``(node, neighbour)`` links, in both directions, to connect what all pairs of listed cores would.
+
+    Two neighbours under a subset each link to the lowest node with the other's excess, and those two to each other.
+    """
+    links = lowest_nearby(cores, cores, "node", _PROBLEM).where("node != lowest")
+    return links.selectExpr(*_PROBLEM, "stack(2, node, lowest, lowest, node) AS (node, neighbour)").distinct()
 
 
 def _offers(cores: DataFrame, links: DataFrame) -> DataFrame:
-    """The root of each core set, addressed to every neighbour within reach."""
-    reaching = cores.where(F.col("reach") == 1).join(links, "node")
-    return reaching.select("reach", "min_samples", F.col("neighbour").alias("node"), "root")
+    """The root of each core set, addressed to every set that it is linked to. One set can have very many links."""
+    reaching = lookup(links, cores, [*_PROBLEM, "node"], "neighbour").dropna(subset="root")
+    return reaching.select(*_PROBLEM, F.col("neighbour").alias("node"), "root")
 
 
 def _with_roots(cores: DataFrame, links: DataFrame) -> DataFrame:

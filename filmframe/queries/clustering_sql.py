@@ -13,17 +13,17 @@ SELECT row_id, (SELECT max(place) + 1 FROM members)::INT AS vector_size,
 FROM members GROUP BY row_id
 """
 
-DENSITY_CLUSTERS_SQL = f"""
-WITH RECURSIVE {GENRES},
+# DBSCAN by comparing all pairs of the distinct genre sets.
+_DBSCAN = """
 sets AS (SELECT tokens, min(row_id) AS node, count(*) AS n_rows FROM genre_sets GROUP BY tokens),
 near AS (
     SELECT eps, a.node, b.node AS other, b.n_rows AS other_rows
-    FROM sets AS a, sets AS b, unnest([0.9, 0.95, 1, 1.05]::DOUBLE[]) AS radii(eps)
+    FROM sets AS a, sets AS b, unnest({radii}::DOUBLE[]) AS radii(eps)
     WHERE sqrt(len(a.tokens) + len(b.tokens) - 2 * len(list_intersect(a.tokens, b.tokens))) <= eps
 ),
 points AS (
     SELECT eps, min_samples, node, sum(other_rows) >= min_samples AS is_core
-    FROM near, unnest([10, 15, 20]) AS sizes(min_samples) GROUP BY eps, min_samples, node
+    FROM near, unnest({sizes}) AS sizes(min_samples) GROUP BY eps, min_samples, node
 ),
 reached AS (
     SELECT eps, min_samples, node, is_core, node AS source FROM points WHERE is_core
@@ -42,3 +42,5 @@ SELECT eps, min_samples, array_to_string(tokens, '|') AS genre_set, n_rows,
     coalesce(cluster, -1) AS cluster
 FROM points JOIN sets USING (node) LEFT JOIN clustered USING (eps, min_samples, node)
 """
+DENSITY_CLUSTERS_SQL = f"WITH RECURSIVE {GENRES}, {_DBSCAN.format(radii=[0.9, 0.95, 1, 1.05], sizes=[10, 15, 20])}"
+WIDE_DENSITY_CLUSTERS_SQL = f"WITH RECURSIVE {GENRES}, {_DBSCAN.format(radii=[1.5, 1.75], sizes=[50, 200])}"

@@ -67,6 +67,7 @@ CASES = [
     (features.robust_scale, features_sql.ROBUST_SCALED_SQL),
     (clustering.genre_binarize, clustering_sql.GENRE_VECTORS_SQL),
     (clustering.genre_dbscan_grid, clustering_sql.DENSITY_CLUSTERS_SQL),
+    (clustering.genre_dbscan_wide, clustering_sql.WIDE_DENSITY_CLUSTERS_SQL),
 ]
 each_case = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 
