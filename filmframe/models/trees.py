@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from filmframe.functions.sql import double_literal, quoted
 from filmframe.models.split import SEED, TrainingSet
-from filmframe.models.tuning import Point, Tuning, best_index
+from filmframe.models.tuning import ModelFamily, Point, Report, Trial
 from filmframe.runtime import map_concurrently, shared_folder
 from filmframe.schemas import LABEL
 
@@ -55,7 +55,7 @@ def fit_with_means(
 
 def _grid(size_name: str, sizes: Sequence[int], depths: Sequence[int]) -> list[Point]:
     """Shallow and small models come first, and so win ties."""
-    return [{size_name: size, "max_depth": depth} for depth, size in product(sorted(depths), sorted(sizes))]
+    return [{size_name: size, "max_depth": depth} for depth, size in sorted(set(product(depths, sizes)))]
 
 
 def _fits_at_once(n_trees: Sequence[int], depths: Sequence[int], n_rows: int) -> float:
@@ -72,29 +72,28 @@ def _fit(regressor: Estimator, data: TrainingSet, held_out: int | None = None) -
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(ModelFamily):
     """Random forests over a grid of sizes. Every split considers all features."""
 
     name: ClassVar[str] = "forest"
+    grid_fields: ClassVar[tuple[str, ...]] = ("n_trees", "max_depth")
     n_trees: Sequence[int] = (500, 800)
     max_depth: Sequence[int] = (10, 15)
     seed: int = SEED
 
-    def tune(self, data: TrainingSet) -> Tuning:
-        """Fit all points and folds side by side, then refit the best point."""
-        grid = _grid("n_trees", self.n_trees, self.max_depth)
+    def grid(self) -> list[Point]:
+        return _grid("n_trees", self.n_trees, self.max_depth)
 
-        def fold_error(task: tuple[int, int]) -> float:
-            index, fold = task
-            scored = _fit(self._regressor(**grid[index]), data, fold).transform(data.fold_rows(fold))
-            return scored.agg(F.avg(F.abs(F.col("prediction") - F.col(LABEL)))).first()[0]
+    def cross_validate(self, data: TrainingSet, trials: Sequence[Trial], report: Report) -> None:
+        def run(trial: Trial) -> None:
+            (point,), fold = trial
+            scored = _fit(self._regressor(**point), data, fold).transform(data.fold_rows(fold))
+            report(trial, scored.agg(F.avg(F.abs(F.col("prediction") - F.col(LABEL)))).first())
 
-        # The largest fits start first, so that none is left to run alone at the end.
-        tasks = list(product(reversed(range(len(grid))), data.usable_folds))
-        at_most = _fits_at_once(self.n_trees, self.max_depth, data.n_train)
-        found = dict(zip(tasks, map_concurrently(data.rows.sparkSession, fold_error, tasks, at_most), strict=True))
-        errors = [{fold: found[index, fold] for fold in data.usable_folds} for index in range(len(grid))]
-        return Tuning(grid, errors, _fit(self._regressor(**grid[best_index(errors)]), data))
+        map_concurrently(data.rows.sparkSession, run, trials, _fits_at_once(self.n_trees, self.max_depth, data.n_train))
+
+    def fit(self, data: TrainingSet, point: Point) -> PipelineModel:
+        return _fit(self._regressor(**point), data)
 
     def _regressor(self, n_trees: int, max_depth: int) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -138,32 +137,37 @@ def rmse_per_round(model: PipelineModel, rows: DataFrame) -> list[float]:
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
+class BoostedTrees(ModelFamily):
     """Gradient-boosted trees over a grid of sizes."""
 
+    grid_fields: ClassVar[tuple[str, ...]] = ("n_rounds", "max_depth")
     n_rounds: Sequence[int] = (500, 800, 1200)
     max_depth: Sequence[int] = (10, 15, 20)
     learning_rate: float = 0.1
     seed: int = SEED
     name: str = "boosted_trees"
 
-    def tune(self, data: TrainingSet) -> Tuning:
+    def grid(self) -> list[Point]:
+        return _grid("n_rounds", self.n_rounds, self.max_depth)
+
+    def trials(self, data: TrainingSet) -> list[Trial]:
         """A shorter model is the start of a longer one, so one fit per depth and fold scores all lengths."""
-        grid = _grid("n_rounds", self.n_rounds, self.max_depth)
+        return [
+            Trial([point for point in self.grid() if point["max_depth"] == depth], fold)
+            for depth, fold in product(sorted(set(self.max_depth), reverse=True), data.usable_folds)
+        ]
 
-        def error_curve(task: tuple[int, int]) -> list[float]:
-            depth, fold = task
-            longest = self._booster(max(self.n_rounds), depth).fit(data, fold)
-            return _loss_per_round(longest, data.fold_rows(fold), "absolute")
+    def cross_validate(self, data: TrainingSet, trials: Sequence[Trial], report: Report) -> None:
+        def run(trial: Trial) -> None:
+            longest = self._booster(**trial.points[-1]).fit(data, trial.fold)
+            curve = _loss_per_round(longest, data.fold_rows(trial.fold), "absolute")
+            report(trial, [curve[point["n_rounds"] - 1] for point in trial.points])
 
-        tasks = list(product(sorted(self.max_depth, reverse=True), data.usable_folds))
         at_most = _fits_at_once(self.n_rounds, self.max_depth, data.n_train)
-        curves = dict(zip(tasks, map_concurrently(data.rows.sparkSession, error_curve, tasks, at_most), strict=True))
-        errors = [
-            {fold: curves[point["max_depth"], fold][point["n_rounds"] - 1] for fold in data.usable_folds}
-            for point in grid
-        ]
-        return Tuning(grid, errors, self._booster(**grid[best_index(errors)]).fit(data))
+        map_concurrently(data.rows.sparkSession, run, trials, at_most)
+
+    def fit(self, data: TrainingSet, point: Point) -> PipelineModel:
+        return self._booster(**point).fit(data)
 
     def _booster(self, n_rounds: int, max_depth: int) -> Booster:
         return Booster(n_rounds, max_depth, self.learning_rate, self.seed)

@@ -16,7 +16,8 @@ from filmframe.models.mlp import Mlp
 from filmframe.models.split import TrainingSet, with_split
 from filmframe.models.title_scorer import TitleScorer
 from filmframe.models.trees import BoostedTrees, Booster, Forest, fit_with_means
-from filmframe.plans.training import QUICK_BOOSTED_TREES, QUICK_FOREST, model_path, train_models
+from filmframe.plans.search import model_path
+from filmframe.plans.training import QUICK_BOOSTED_TREES, QUICK_FOREST, train_models
 from filmframe.queries import cleaning_sql, features_sql, modelling
 from filmframe.runtime import small_frame
 from filmframe.schemas import FEATURE_COLUMNS, SchemaError
