@@ -11,6 +11,8 @@ from filmframe.operators.frontier import linked_titles, progress_counts, remaini
 from filmframe.operators.pages import CURRENT_PAGE_COLUMNS, title_fetch_state
 from filmframe.operators.ranking import first_rows
 from filmframe.plans.collection import FRONTIER, RAW, collect_titles, extend_frontier, open_state_table
+from filmframe.plans.page_audit import write_page_audit
+from filmframe.plans.repair import repair_records
 from filmframe.runtime import materialize, new_folder
 from filmframe.sources.tables import read_input, write_table
 
@@ -131,3 +133,16 @@ def resume_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .join(stored, "title_id", "left")
         .select("title_id", "first_seq", "run_no", F.coalesce("n_records", F.lit(0)).alias("n_records"), "rating")
     )
+
+
+def repair_raw_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill the gaps of the raw records from the stored pages, and return the new table with its counts of gaps."""
+    raw, pages = (read_input(spark, data_dir, name) for name in (RAW, "title_pages"))
+    tables = repair_records(raw, pages, output_dir or new_folder(spark, "repair"))
+    return tables[RAW].join(tables["repairs"], "row_id")
+
+
+def audit_page_extraction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For every day and field, how many fetches were made, succeeded and gave a value."""
+    pages = read_input(spark, data_dir, "title_pages")
+    return write_page_audit(pages, output_dir or new_folder(spark, "page_audit"))["extraction_report"]

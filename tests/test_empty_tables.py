@@ -26,9 +26,12 @@ def test_a_report_has_all_its_rows(spark, empty_dir, query, n_rows, last_values)
     "query",
     [
         collection.discover_title_ids,
+        collection.repair_raw_records,
+        collection.audit_page_extraction,
         cleaning.clean_titles,
         features.build_feature_tables,
         clustering.genre_clusters,
+        clustering.genre_dbscan_wide,
         clustering.kmeans_elbow,
     ],
 )
