@@ -8,6 +8,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from filmframe.plans.audit import audit_cleaning_run
 from filmframe.plans.cleaning import read_combined, write_clean_tables
@@ -15,11 +16,15 @@ from filmframe.plans.collection import FRONTIER, RAW, collect_titles
 from filmframe.plans.deliveries import import_raw_csv, load_exports
 from filmframe.plans.end_to_end import run_all_stages, stage_report
 from filmframe.plans.exploration import write_exploration_tables
+from filmframe.plans.feature_ranking import write_feature_ranking
 from filmframe.plans.feature_report import write_feature_report
 from filmframe.plans.features import VIF_THRESHOLD, read_selected, write_feature_tables
-from filmframe.plans.genres import write_density_clusters, write_genre_clusters
-from filmframe.plans.handoffs import read_clean_csv, read_selected_csv
-from filmframe.plans.training import FULL_SEARCH, QUICK_SEARCH, model_path, train_models
+from filmframe.plans.genres import EPS_VALUES, MIN_SAMPLES_VALUES, write_density_clusters, write_genre_clusters
+from filmframe.plans.handoffs import load_csv_table, read_clean_csv, read_selected_csv
+from filmframe.plans.page_audit import write_page_audit
+from filmframe.plans.repair import repair_records
+from filmframe.plans.search import SearchUnfinished, model_path
+from filmframe.plans.training import FULL_SEARCH, QUICK_SEARCH, four_models, train_models
 from filmframe.runtime import build_session
 from filmframe.schemas import FEATURE_COLUMNS, INPUT_TABLES, SchemaError
 from filmframe.sources.catalog import read_catalog, read_features
@@ -47,6 +52,18 @@ def _collect(spark: SparkSession, args: Namespace) -> None:
     collect_titles(spark, args.input, args.output, args.quota, count_ready_only=True).progress.show()
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Fill the gaps of the raw records from the stored pages."""
+    raw, pages = (read_input(spark, args.input, name) for name in (RAW, "title_pages"))
+    repair_records(raw, pages, args.output)["repairs"].groupBy().sum("n_gaps", "n_filled").show()
+
+
+def _audit_pages(spark: SparkSession, args: Namespace) -> None:
+    """Report by day and field how many fetches succeeded and gave a value."""
+    report = write_page_audit(read_input(spark, args.input, "title_pages"), args.output)["extraction_report"]
+    report.groupBy("kind", "field_name").min("share").orderBy("kind", "field_name").show(40, truncate=False)
+
+
 def _exports(spark: SparkSession, args: Namespace) -> None:
     """Load delivered CSV exports and quarantine their broken lines."""
     tables = load_exports(read_input(spark, args.input, "export_lines"), args.output)
@@ -58,6 +75,12 @@ def _from_csv(spark: SparkSession, args: Namespace) -> None:
     print(f"{RAW}: {import_raw_csv(spark, args.input, args.output, args.encoding).count()} rows")
 
 
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write any headed CSV file, named by --input, as a table keyed by the records' places."""
+    declared = StructType.fromDDL(args.columns) if args.columns else StructType()
+    load_csv_table(spark, args.input, args.output, args.table, declared, args.encoding).printSchema()
+
+
 def _to_csv(spark: SparkSession, args: Namespace) -> None:
     """Write a table as a folder of headed CSV files, replacing an older one."""
     table = read_table(spark, table_path(args.input, args.table))
@@ -92,6 +115,11 @@ def _features(spark: SparkSession, args: Namespace) -> None:
     tables["inflation_factors"].show()
 
 
+def _rank(spark: SparkSession, args: Namespace) -> None:
+    """Rank all candidate features by how much a rating model relies on them."""
+    write_feature_ranking(_titles(spark, args), args.output).show(40, truncate=False)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write histograms, densities and the k-means elbow of the output of 'features'."""
     write_feature_report(spark, args.input, args.output)["elbow"].drop("centres").show()
@@ -100,19 +128,24 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _cluster(spark: SparkSession, args: Namespace) -> None:
     """Cluster the catalogue by genre, with k-means and with DBSCAN."""
     catalog = _titles(spark, args)
-    write_density_clusters(catalog, args.output)
+    write_density_clusters(catalog, args.output, args.eps, args.min_samples)
     write_genre_clusters(catalog, args.output)["cluster_examples"].show(30, truncate=False)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Tune, compare and save the rating models."""
+    """Tune, compare and save the rating models. Run again, it repeats no finished fit."""
     if args.csv:
         table, features = read_selected_csv(spark, args.input)
     elif args.selected:
         table, features = read_selected(spark, args.input)
     else:
         table, features = read_features(spark, args.input), FEATURE_COLUMNS
-    train_models(table, args.output, args.families, features).metrics.show(truncate=False)
+    families = four_models(*args.families) if args.two_boosters else args.families
+    try:
+        train_models(table, args.output, families, features, args.max_fits).metrics.show(truncate=False)
+    except SearchUnfinished as stopped:
+        read_table(spark, table_path(args.output, "search_progress")).show()
+        print(stopped)
 
 
 def _all(spark: SparkSession, args: Namespace) -> None:
@@ -151,21 +184,32 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("collect", _collect).add_argument("--quota", type=int, help="append at most this many titles")
+    command("repair", _repair)
+    command("audit-pages", _audit_pages)
     command("exports", _exports)
-    command("from-csv", _from_csv).add_argument("--encoding", default="UTF-8", help="such as ISO-8859-1")
+    load = command("load-csv", _load_csv)
+    load.add_argument("table", help="name of the table to write")
+    load.add_argument("--columns", help='required columns, such as "title_id string, rating double"')
+    for loading in (load, command("from-csv", _from_csv)):
+        loading.add_argument("--encoding", default="UTF-8", help="such as ISO-8859-1")
     command("to-csv", _to_csv).add_argument("table", help="such as combined or selected")
     command("clean", _clean)
     command("audit", _audit)
     features = command("features", _features)
     features.add_argument("--vif-threshold", type=float, default=VIF_THRESHOLD, help="factor at which a feature goes")
     features.add_argument("--approximate", action="store_true", help="scale by sketched quantiles")
-    for analysis in (features, command("explore", _explore), command("cluster", _cluster)):
+    cluster = command("cluster", _cluster)
+    cluster.add_argument("--eps", type=float, nargs="+", default=EPS_VALUES, help="DBSCAN radii")
+    cluster.add_argument("--min-samples", type=int, nargs="+", default=MIN_SAMPLES_VALUES, help="DBSCAN densities")
+    for analysis in (features, cluster, command("explore", _explore), command("rank", _rank)):
         analysis.add_argument("--cleaned", action="store_true", help="read the output of 'clean', not title_catalog")
         analysis.add_argument("--csv", action="store_true", help="--input is that table as a CSV file or folder")
     command("report", _report)
     train = command("train", _train)
     train.add_argument("--csv", action="store_true", help="--input is a CSV file or folder of features and ratings")
     train.add_argument("--selected", action="store_true", help="read the output of 'features', not title_features")
+    train.add_argument("--two-boosters", action="store_true", help="search the boosted trees with two seeds")
+    train.add_argument("--max-fits", type=int, help="stop after this many fits; the next run goes on from there")
     for training in (train, command("all", _all)):
         training.add_argument(
             "--quick",
