@@ -49,18 +49,23 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: S
     return df.mapInArrow(run_task, schema)
 
 
-def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int) -> Column:
-    """Apply ``function`` to a text column, about ``max_bytes`` at a time. It gets null as the empty text."""
+def map_texts(
+    text: Column | str, function: Callable[..., pa.Array], result_type: str, max_bytes: int, *beside: Column | str
+) -> Column:
+    """Apply ``function`` to a text column and any ``beside`` it, about ``max_bytes`` of text at a time.
+
+    It gets a null text as the empty one.
+    """
     _limit_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
-    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+    def by_slice(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts, *others in batches if beside else zip(batches):
             for run in text_runs(texts, max_bytes):
-                yield function(texts[run].fill_null(""))
+                yield function(texts[run].fill_null(""), *(other[run] for other in others))
         pa.default_memory_pool().release_unused()
 
-    return by_slice((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return by_slice((F.col(text) if isinstance(text, str) else text).cast("string"), *beside)
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

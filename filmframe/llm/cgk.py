@@ -1,9 +1,9 @@
-"""Finding passages within an edit distance of given items, counted in words.
+"""Keys that passages within a small edit distance of an item, counted in words, are likely to share with it.
 
 The CGK embedding (Chakraborty, Goldenberg and Koucky, 2016) walks over a sequence: each step writes the
 current word, and a random bit of that word and step says whether to move on. Two walks that an edit has
 put out of step tend to meet again, so a small edit distance becomes a small Hamming distance. Keys of a
-few sampled coordinates find such pairs (Zhang and Zhang, 2017), and dynamic programming verifies them.
+few sampled coordinates find such pairs (Zhang and Zhang, 2017).
 
 Items are grouped by size, and each group slides a window of its own size over the text. The window moves
 by a stride and is shorter than the item by just that much, so that one window lies wholly inside any copy.
@@ -12,95 +12,31 @@ Items are indexed at every offset, so that window is met from its first word, an
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from filmframe.llm.batches import bounded_runs, lists, offsets_of, ranges, run_starts, structs
-from filmframe.llm.words import Words
+from filmframe.llm.batches import offsets_of, ranges
+from filmframe.llm.key_filters import KeyFilter
+from filmframe.llm.words import mixed
 
-# The fewest words of the items in each group. Longer items than these are covered by several windows.
-GROUP_SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64)
-KEYS_PER_WALK, COORDINATES_PER_KEY = 6, 4
+# A key samples its coordinates from one stretch of a walk. Walks over a long window are seldom in step throughout.
+STRETCH_STEPS, KEYS_PER_STRETCH, COORDINATES_PER_KEY = 100, 6, 4
 MAX_WALKS = 200
-_RECALL_TRIALS = 1_000
 _WINDOWS_PER_STEP = 1 << 13
-_CELLS_PER_STEP = 1 << 18
-_MAX_FILTER_BITS = 22
+# Recall is measured on copies with so many words in all, within these numbers of trials.
+_TRIAL_WORDS, _MIN_TRIALS, _MAX_TRIALS = 1 << 18, 40, 1_000
+_TRIAL_OFFSETS = 64
 
-
-@dataclass(frozen=True)
-class Walk:
-    """One random embedding of windows of ``width`` words, with the coordinates that each of its keys samples."""
-
-    width: int
-    multipliers: np.ndarray
-    coordinates: np.ndarray
-
-    @classmethod
-    def draw(cls, width: int, random: np.random.Generator) -> Walk:
-        """A walk needs two steps per word. Each key takes one coordinate from each of equal stretches of them."""
-        n_steps = 2 * width
-        places = np.arange(COORDINATES_PER_KEY) + random.random((KEYS_PER_WALK, COORDINATES_PER_KEY))
-        multipliers = random.integers(1 << 32, size=n_steps, dtype=np.uint32) | np.uint32(1)
-        return cls(width, multipliers, (places * n_steps / COORDINATES_PER_KEY).astype(np.int64))
-
-    def embed(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """By step and window, the word under the walk, hashed with the step. A walk rests on its window's last word."""
-        embedded = np.empty((len(self.multipliers), len(starts)), np.uint32)
-        places, last = starts.copy(), starts + (self.width - 1)
-        for step, (row, multiplier) in enumerate(zip(embedded, self.multipliers, strict=True), 1):
-            symbols.take(places, out=row, mode="clip")
-            row *= multiplier
-            places += row >> 31
-            if step >= self.width:
-                np.minimum(places, last, out=places)
-        return embedded
-
-    def keys(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """By key and window, a hash of the sampled coordinates."""
-        embedded = self.embed(symbols, starts)
-        keys = np.zeros((KEYS_PER_WALK, len(starts)), np.uint32)
-        for key, steps in zip(keys, self.coordinates.tolist(), strict=True):
-            for step in steps:
-                key += embedded[step]
-        return keys
-
-
-class _Table:
-    """The keys of the items' windows under one walk, sorted, behind a filter on their leading bits."""
-
-    def __init__(self, walk: Walk, symbols: np.ndarray, starts: np.ndarray):
-        keys = walk.keys(symbols, starts).ravel()
-        order = np.argsort(keys)
-        self._walk, self._keys, self._starts = walk, keys[order], starts[order % len(starts)].astype(np.int32)
-        self._shift = 32 - min(len(keys).bit_length() + 6, _MAX_FILTER_BITS)
-        self._filter = np.zeros(1 << (32 - self._shift), bool)
-        self._filter[keys >> self._shift] = True
-
-    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The starts of text windows and of item windows that have a key in common."""
-        keys = self._walk.keys(symbols, starts).ravel()
-        passed = np.flatnonzero(self._filter.take(keys >> self._shift))
-        low = np.searchsorted(self._keys, keys[passed])
-        sizes = np.searchsorted(self._keys, keys[passed], "right") - low
-        for run in bounded_runs(sizes, _CELLS_PER_STEP):
-            yield np.repeat(starts[passed[run] % len(starts)], sizes[run]), self._starts[ranges(low[run], sizes[run])]
-
-
-class _Group(NamedTuple):
-    width: int
-    stride: int
-    tables: list[_Table]
+Keys = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def window_shape(size: int) -> tuple[int, int]:
-    """Width and stride of the windows for the group of items from ``size`` words."""
-    stride = max(size // 4, 1)
-    return size - stride + 1, stride
+def group_size(n_words: np.ndarray | int) -> np.ndarray:
+    """The fewest words of the items in the same group: 1, 2, 3, 4, 6, 8, 12, 16 and so on without end."""
+    dropped_bits = np.maximum(np.frexp(n_words)[1] - 2, 0)
+    return np.asarray(n_words) >> dropped_bits << dropped_bits
 
 
 def allowed_edits(n_words: np.ndarray | int, max_edit_rate: float) -> np.ndarray:
@@ -108,35 +44,105 @@ def allowed_edits(n_words: np.ndarray | int, max_edit_rate: float) -> np.ndarray
     return np.floor(np.asarray(n_words) * max_edit_rate + 1e-9).astype(np.int64)
 
 
-def _window_starts(firsts: np.ndarray, sizes: np.ndarray, width: int, stride: int) -> np.ndarray:
-    return ranges(firsts, np.maximum((sizes - width) // stride + 1, 0), stride)
-
-
-def _padded(symbols: np.ndarray, offsets: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts with blanks after each, where a window can end if the copy at a text's end has lost words."""
-    return np.insert(symbols, np.repeat(offsets[1:], margin), 0), offsets + margin * np.arange(len(offsets))
+@dataclass(frozen=True)
+class Walk:
+    """One random embedding for the group of items from ``size`` words. Each stretch has multipliers and coordinates."""
 
+    size: int
+    stride: int
+    overhang: int
+    """By so many words a window may reach past its text, in case a copy at the very end has lost words."""
+    stretches: tuple[tuple[np.ndarray, np.ndarray], ...]
 
-def walks_for_recall(size: int, max_edit_rate: float, target_recall: float, seed: int) -> tuple[Walk, ...]:
-    """Draw walks until they find ``target_recall`` of random copies that have as many edits as are allowed."""
-    random, (width, stride) = np.random.default_rng([seed, size]), window_shape(size)
-    next_size = min((larger for larger in GROUP_SIZES if larger > size), default=size + 1)
-    sizes = random.integers(size, next_size, _RECALL_TRIALS)
+    @classmethod
+    def draw(cls, size: int, max_edit_rate: float, random: np.random.Generator) -> Walk:
+        """A walk needs two steps per word. A key takes one coordinate from each of equal parts of its stretch."""
+        stride, stretches = _stride(size), []
+        n_steps = 2 * (size - stride + 1)
+        multipliers = random.integers(1 << 32, size=n_steps, dtype=np.uint32) | np.uint32(1)
+        for own in np.array_split(multipliers, math.ceil(n_steps / STRETCH_STEPS)):
+            places = np.arange(COORDINATES_PER_KEY) + random.random((KEYS_PER_STRETCH, COORDINATES_PER_KEY))
+            stretches.append((own, (places * len(own) / COORDINATES_PER_KEY).astype(np.int64)))
+        return cls(size, stride, min(int(allowed_edits(2 * size, max_edit_rate)), size - stride), tuple(stretches))
+
+    @property
+    def width(self) -> int:
+        """The words of a window."""
+        return self.size - self.stride + 1
+
+    def item_keys(self, symbols: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> Keys:
+        """The keys of the items' windows at every offset, each with the place where its stretch began."""
+        starts = ranges(firsts, sizes - self.width + 1)
+        return self._keys(symbols, starts, starts + self.width - 1, None)
+
+    def text_keys(self, symbols: np.ndarray, offsets: np.ndarray, wanted: KeyFilter | None = None) -> Keys:
+        """The same for a window at every stride of the texts, as far as the keys pass the filter."""
+        counts = np.maximum((np.diff(offsets) + self.overhang - self.width) // self.stride + 1, 0)
+        starts = ranges(offsets[:-1], counts, self.stride)
+        return self._keys(symbols, starts, np.minimum(starts + self.width, np.repeat(offsets[1:], counts)) - 1, wanted)
+
+    def _keys(self, symbols: np.ndarray, starts: np.ndarray, lasts: np.ndarray, wanted: KeyFilter | None) -> Keys:
+        for run in (slice(first, first + _WINDOWS_PER_STEP) for first in range(0, len(starts), _WINDOWS_PER_STEP)):
+            for anchors, embedded, coordinates in self._embed(symbols, starts[run], lasts[run]):
+                sums = np.zeros((KEYS_PER_STRETCH, len(anchors)), np.uint32)
+                for total, steps in zip(sums, coordinates.tolist(), strict=True):
+                    for step in steps:
+                        total += embedded[step]
+                # The sum is a key's upper half. Its lower half is worked out only if that one may be wanted.
+                passed = np.arange(sums.size) if wanted is None else wanted.screen(sums.ravel())
+                if not len(passed):
+                    continue
+                numbers, windows = np.divmod(passed, len(anchors))
+                rest = mixed(embedded[coordinates[numbers], windows[:, None]].astype(np.uint64)).sum(axis=1) >> 32
+                keys, places = sums.ravel()[passed].astype(np.uint64) << 32 | rest, anchors[windows]
+                # Walks from neighbouring offsets merge, and give the same keys from then on.
+                kept = np.append(True, (keys[1:] != keys[:-1]) | (places[1:] != places[:-1]))
+                kept = kept if wanted is None else kept & wanted.holds(keys)
+                yield keys[kept].view(np.int64), places[kept]
+
+    def _embed(self, symbols: np.ndarray, starts: np.ndarray, lasts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per stretch: where the walks began it, the hashed word under them by step and window, and its coordinates."""
+        places, free_steps = starts.copy(), int((lasts - starts).min())
+        for multipliers, coordinates in self.stretches:
+            anchors, embedded = places.copy(), np.empty((len(multipliers), len(places)), np.uint32)
+            for row, multiplier in zip(embedded, multipliers, strict=True):
+                symbols.take(places, out=row, mode="clip")
+                row *= multiplier
+                places += row >> 31
+                # A walk rests on its window's last word.
+                if (free_steps := free_steps - 1) < 0:
+                    np.minimum(places, lasts, out=places)
+            yield anchors, embedded, coordinates
+
+
+def walks_for_recall(size: int, max_edit_rate: float, target_recall: float, seed: int) -> list[Walk]:
+    """Draw walks until they find ``target_recall`` of random copies that have as many edits as are allowed.
+
+    All offsets of a window in a long item are alike, so the trials use only the first ones.
+    """
+    random = np.random.default_rng([seed, size])
+    in_group = size + np.flatnonzero(group_size(np.arange(size, 2 * size)) == size)
+    sizes = random.choice(in_group, min(max(_TRIAL_WORDS // size, _MIN_TRIALS), _MAX_TRIALS))
     item_offsets = offsets_of(sizes)
     items = random.integers(1 << 32, size=item_offsets[-1], dtype=np.uint32)
-    copies = [_edited_copy(item, max_edit_rate, stride, random) for item in np.split(items, item_offsets[1:-1])]
+    copies = [_edited_copy(item, max_edit_rate, _stride(size), random) for item in np.split(items, item_offsets[1:-1])]
     texts, offsets = np.concatenate(copies), offsets_of([len(copy) for copy in copies])
-    item_starts = _window_starts(item_offsets[:-1], sizes, width, 1)
-    text_starts = _window_starts(offsets[:-1], np.diff(offsets), width, stride)
 
-    walks, found = [], np.zeros(_RECALL_TRIALS, bool)
-    while len(walks) < MAX_WALKS:
-        walks.append(Walk.draw(width, random))
-        for starts, _ in _Table(walks[-1], items, item_starts).collisions(texts, text_starts):
-            found[np.searchsorted(offsets, starts, "right") - 1] = True
-        if found.mean() >= target_recall:
-            return tuple(walks)
-    raise ValueError(f"{MAX_WALKS} walks do not reach a recall of {target_recall} at an edit rate of {max_edit_rate}")
+    walks, found = [], np.zeros(len(sizes), bool)
+    while found.mean() < target_recall or not walks:
+        if len(walks) == MAX_WALKS:
+            raise ValueError(f"{MAX_WALKS} walks miss a recall of {target_recall} at an edit rate of {max_edit_rate}")
+        walks.append(walk := Walk.draw(size, max_edit_rate, random))
+        indexed = walk.item_keys(items, item_offsets[:-1], np.minimum(sizes, walk.width + _TRIAL_OFFSETS))
+        known = np.sort(np.concatenate([keys for keys, _ in indexed]))
+        for keys, places in walk.text_keys(texts, offsets):
+            met = known[np.searchsorted(known[:-1], keys)] == keys
+            found[np.searchsorted(offsets, places[met], "right") - 1] = True
+    return walks
+
+
+def _stride(size: int) -> int:
+    return max(size // 4, 1)
 
 
 def _edited_copy(item: np.ndarray, max_edit_rate: float, stride: int, random: np.random.Generator) -> np.ndarray:
@@ -146,94 +152,5 @@ def _edited_copy(item: np.ndarray, max_edit_rate: float, stride: int, random: np
     for place in sorted(random.permutation(len(item))[:n_edits].tolist(), reverse=True):
         new = noise.pop()
         words[place : place + 1] = ([new], [], [new, words[place]])[new % 3]
-    before = noise[0] % stride
+    before = -(noise[0] % min(stride, _TRIAL_OFFSETS // 2)) % stride
     return np.array(noise[:before] + words + noise[before:], np.uint32)
-
-
-class ItemIndex:
-    """Some benchmark items, ready to be searched for in texts. Items without a word are never found."""
-
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, max_edit_rate: float, target_recall: float, seed: int):
-        words = Words(texts)
-        self._item_ids, self._hashes, self._offsets = item_ids, words.hashes(), words.offsets
-        self._sizes = np.diff(words.offsets)
-        self._edits = allowed_edits(self._sizes, max_edit_rate)
-        self._margin = int(allowed_edits(GROUP_SIZES[-1], max_edit_rate))
-        symbols, self._groups = self._hashes.astype(np.uint32), []
-        group_sizes = np.array([0, *GROUP_SIZES])[np.searchsorted(GROUP_SIZES, self._sizes, "right")]
-        for size in np.unique(group_sizes[group_sizes > 0]).tolist():
-            (width, stride), members = window_shape(size), np.flatnonzero(group_sizes == size)
-            starts = _window_starts(self._offsets[members], self._sizes[members], width, 1)
-            walks = walks_for_recall(size, max_edit_rate, target_recall, seed)
-            self._groups.append(_Group(width, stride, [_Table(walk, symbols, starts) for walk in walks]))
-
-    def search(self, texts: pa.Array) -> pa.ListArray:
-        """Per text, the closest and then earliest copy of each item: ``item_id``, ``distance``, ``start``, ``end``."""
-        words = Words(texts)
-        hashes, copies = words.hashes(), [np.empty((5, 0), np.int64)]
-        for text, item, start in self._candidates(hashes.astype(np.uint32), words.offsets):
-            bounds = words.offsets[text], words.offsets[text + 1]
-            distance, first, last = self._align(hashes, item, bounds[0] + start, *bounds)
-            copies.append(np.stack([text, item, distance, first, last])[:, distance <= self._edits[item]])
-        found = np.concatenate(copies, axis=1)
-        found = found[:, np.lexsort(found[::-1])]
-        text, item, distance, first, last = found[:, run_starts(found[0] * len(self._sizes) + found[1])]
-        fields = structs(item_id=self._item_ids.take(item), distance=distance, **words.spans(first, last))
-        return lists(np.searchsorted(text, np.arange(len(texts) + 1)), fields)
-
-    def _candidates(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """Texts, items and the words where those would start, in bounded lots of items of similar size."""
-        symbols, offsets = _padded(symbols, offsets, self._margin)
-        for width, stride, tables in self._groups:
-            starts = _window_starts(offsets[:-1], np.diff(offsets), width, stride)
-            collisions = (
-                np.stack(pair)
-                for first in range(0, len(starts), _WINDOWS_PER_STEP)
-                for table in tables
-                for pair in table.collisions(symbols, starts[first : first + _WINDOWS_PER_STEP])
-            )
-            for in_text, in_item in _gathered(collisions):
-                text = np.searchsorted(offsets, in_text, "right") - 1
-                item = np.searchsorted(self._offsets, in_item, "right") - 1
-                lot = np.stack([text, item, in_text - offsets[text] - (in_item - self._offsets[item])])
-                lot = lot[:, np.lexsort([*lot, self._sizes[item]])]
-                lot = lot[:, np.diff(lot, prepend=-1).any(axis=0)]
-                for similar in np.split(lot, run_starts(np.frexp(self._sizes[lot[1]])[1])[1:], axis=1):
-                    yield from (similar[:, run] for run in bounded_runs(self._sizes[similar[1]], _CELLS_PER_STEP))
-
-    def _align(
-        self, hashes: np.ndarray, items: np.ndarray, starts: np.ndarray, text_starts: np.ndarray, text_ends: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The least edit distance of each item to a passage around its start, and the passage's first and last word.
-
-        A cell holds its cost in the high digits and the column where its alignment began in the low ones.
-        """
-        sizes, edits = self._sizes[items], self._edits[items]
-        low, high = np.maximum(starts - edits, text_starts), np.minimum(starts + sizes + edits, text_ends)
-        columns = np.arange(max((high - low).max(), 1) + 1)
-        unit, passage = len(columns), hashes.take(low[:, None] + columns[:-1], mode="clip")
-        cells = np.tile(columns, (len(items), 1))
-        last_row = np.empty_like(cells)
-        for row in range(sizes.max()):
-            differs = passage != self._hashes.take(self._offsets[items] + row, mode="clip")[:, None]
-            diagonal = cells[:, :-1] + differs * unit
-            cells += unit
-            np.minimum(cells[:, 1:], diagonal, out=cells[:, 1:])
-            cells = np.minimum.accumulate(cells - columns * unit, axis=1) + columns * unit
-            last_row[sizes == row + 1] = cells[sizes == row + 1]
-        last_row[columns > np.maximum(high - low, 0)[:, None]] = np.iinfo(np.int64).max
-        distance, first = np.divmod(last_row.min(axis=1), unit)
-        return distance, low + first, low + last_row.argmin(axis=1) - 1
-
-
-def _gathered(pieces: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join small arrays side by side until they are worth a step."""
-    waiting, n_columns = [], 0
-    for piece in pieces:
-        waiting.append(piece)
-        n_columns += piece.shape[1]
-        if n_columns >= _CELLS_PER_STEP:
-            yield np.concatenate(waiting, axis=1)
-            waiting, n_columns = [], 0
-    if n_columns:
-        yield np.concatenate(waiting, axis=1)

@@ -1,22 +1,37 @@
-"""Finding and removing the documents that quote an item of an evaluation benchmark."""
+"""Finding and removing the documents that quote an item of an evaluation benchmark.
+
+The keys of the items' windows (see :mod:`.cgk`) are a table. The corpus is embedded behind a Bloom filter of
+that table, the keys that pass are joined to it, and every item that a text meets there is aligned with it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmframe.llm.batches import map_texts
-from filmframe.llm.cgk import ItemIndex
-from filmframe.llm.frames import exclusive_scan, filter_listed, identity
-from filmframe.runtime import new_folder
+from filmframe.llm.alignment import COPIES, verified_copies
+from filmframe.llm.batches import Batches, list_offsets, lists, map_batches, map_texts, structs, text_runs
+from filmframe.llm.cgk import Walk, allowed_edits, group_size, walks_for_recall
+from filmframe.llm.frames import filter_listed, identity
+from filmframe.llm.key_filters import KeyFilter, build_filters
+from filmframe.llm.words import Words
+from filmframe.operators.joins import lookup, salted_lookup
+from filmframe.runtime import new_folder, spread
 from filmframe.sources.tables import store
 
-_COPIES = "array<struct<item_id: bigint, distance: bigint, start: bigint, end: bigint>>"
+_ITEM = "words array<bigint>, size bigint, size_group bigint, edits bigint"
+_INDEX = "part int, key bigint, place bigint, item_no bigint, size bigint, edits bigint"
+_SUSPECTS = "doc_id bigint, text_hash bigint, text string, hits array<struct<key: bigint, anchor: bigint>>"
 _SLICE_BYTES = 1 << 21
+# A key with more entries than this, such as one from a prompt that all items share, does not name its items.
+_MAX_KEY_ENTRIES = 64
+_WORDS_PER_LOT = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -26,49 +41,150 @@ class Decontamination:
     Case, punctuation and white space do not count. Exact copies are always found, and copies with all
     the allowed edits with a probability of ``target_recall``. Every reported distance is verified.
 
-    Documents are never shuffled: the benchmark is sent to them in blocks of ``block_bytes`` of text,
-    one scan per block.
+    A task holds at most ``filter_bytes`` of filters. If the benchmark needs more, the walks are divided
+    among several scans, so that no embedding is repeated. Only texts with a key that passes are shuffled.
     """
 
     max_edit_rate: float = 0.2
     target_recall: float = 0.95
-    block_bytes: int = 2 << 20
+    min_item_words: int = 8
+    """Shorter items occur in text by chance. Their copies are reported, but no document is dropped for them."""
+    filter_bytes: int = 128 << 20
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_edit_rate < 1:
+            raise ValueError("max_edit_rate must be at least 0 and below 1")
+
     def find(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it quotes.
 
         The columns are ``doc_id``, ``item_id``, the ``distance`` in words, and ``start`` and ``end`` in
         code points of the closest copy, the earliest on ties. Texts are searched whole. Null and empty
-        texts and items match nothing, null ids are passed on, and repeated rows are each reported.
+        texts and items match nothing, null ids are passed on, and repeated rows are each reported. If
+        either table is empty, so is the result.
         """
-        return self._copies(docs, benchmark).drop("text_hash")
+        return self._copies(docs, benchmark, 1).drop("text_hash")
 
     def drop(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows in which :meth:`find` finds nothing."""
-        return filter_listed(docs, self._copies(docs, benchmark), "anti")
+        """The rows in which :meth:`find` finds no item of at least ``min_item_words``."""
+        return filter_listed(docs, store(self._copies(docs, benchmark, self.min_item_words), "leaks"), "anti")
 
-    def _copies(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        if not 0 <= self.max_edit_rate < 1:
-            raise ValueError("max_edit_rate must be at least 0 and below 1")
-        folder = new_folder(docs.sparkSession, "benchmark_copies")
-        for items in self._blocks(benchmark):
-            item_ids, texts = (column.combine_chunks() for column in items.columns)
-            index = ItemIndex(item_ids, texts, self.max_edit_rate, self.target_recall, self.seed)
-            copies = F.inline(map_texts("text", index.search, _COPIES, _SLICE_BYTES))
-            docs.select(*identity(), "text").select("doc_id", "text_hash", copies).write.mode("append").parquet(folder)
-        return docs.sparkSession.read.parquet(folder)
-
-    def _blocks(self, benchmark: DataFrame) -> Iterator[pa.Table]:
-        """The items, in at least one block. A block exceeds ``block_bytes`` by less than its last item."""
-        items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text != ''")
-        sized = items.withColumn("n_bytes", F.octet_length("text"))
-        n_bytes = sized.agg(F.sum("n_bytes")).first()[0] or 0
-        if n_bytes <= self.block_bytes:
-            yield items.toArrow()
-            return
-        # In order of size, a block holds few groups of items and so needs few kinds of window.
-        placed = store(exclusive_scan(sized, ["n_bytes", "item_id"], {"place": "n_bytes"}), "benchmark_items")
-        for first in range(0, n_bytes, self.block_bytes):
-            block = placed.where(F.col("place").between(first, first + self.block_bytes - 1))
-            yield block.select(*items.columns).toArrow()
+    def _copies(self, docs: DataFrame, benchmark: DataFrame, min_words: int) -> DataFrame:
+        item = map_texts("text", partial(_described, self.max_edit_rate), _ITEM, _SLICE_BYTES).alias("item")
+        items = spread(benchmark).select(F.col("item_id").cast("bigint"), item).select("item_id", "item.*")
+        items = store(items.withColumn("item_no", F.monotonically_increasing_id()), "items")
+        items = items.where(F.col("size") >= max(min_words, 1))
+        walks = [
+            walk
+            for (size,) in sorted(items.select("size_group").distinct().collect())
+            for walk in walks_for_recall(size, self.max_edit_rate, self.target_recall, self.seed)
+        ]
+        index = store(map_batches(items, partial(_index_entries, walks), _INDEX), "item_keys")
+
+        texts = docs.select(*identity(), F.col("text").cast("string"))
+        folder = new_folder(docs.sparkSession, "suspects")
+        for scan, filters in enumerate(build_filters(index, self.filter_bytes)):
+            found = map_batches(texts, partial(_suspects, walks, filters), _SUSPECTS)
+            found.withColumn("scan", F.lit(scan)).write.mode("append").parquet(folder)
+        suspects = docs.sparkSession.read.parquet(folder)
+        # Equal texts are examined once, and the outcome goes to all their rows in one of the scans.
+        copies = _verified(_candidates(suspects, index, items), suspects, items)
+        rows = salted_lookup(suspects.select("doc_id", "text_hash", "scan"), copies, ["text_hash", "scan"], "doc_id")
+        return rows.select("doc_id", "text_hash", F.inline("copies"))
+
+
+def _described(max_edit_rate: float, texts: pa.Array) -> pa.Array:
+    words = Words(texts)
+    hashes, sizes = lists(words.offsets, words.hashes().view(np.int64)), np.diff(words.offsets)
+    return structs(words=hashes, size=sizes, size_group=group_size(sizes), edits=allowed_edits(sizes, max_edit_rate))
+
+
+def _index_entries(walks: Sequence[Walk], batches: Batches) -> Batches:
+    """The keys of each item under the walks of its group, with the ``place`` in the item where they begin."""
+    for items in batches:
+        symbols, offsets = items["words"].flatten().to_numpy().astype(np.uint32), list_offsets(items["words"])
+        for part, walk in enumerate(walks):
+            members = np.flatnonzero(items["size_group"].to_numpy() == walk.size)
+            for keys, places in walk.item_keys(symbols, offsets[members], np.diff(offsets)[members]):
+                rows = np.searchsorted(offsets, places, "right") - 1
+                entries = {"part": np.full(len(keys), part, np.int32), "key": keys, "place": places - offsets[rows]}
+                yield pa.record_batch(entries | {name: items[name].take(rows) for name in ("item_no", "size", "edits")})
+
+
+def _suspects(walks: Sequence[Walk], filters: Mapping[int, KeyFilter], batches: Batches) -> Batches:
+    """The rows with keys that pass, each with the word where it begins as its ``anchor``."""
+    for rows in (batch[run] for batch in batches for run in text_runs(batch["text"], _SLICE_BYTES)):
+        words = Words(rows["text"].fill_null(""))
+        symbols, found = words.hashes().astype(np.uint32), [np.empty((2, 0), np.int64)]
+        for part, wanted in filters.items():
+            found += map(np.stack, walks[part].text_keys(symbols, words.offsets, wanted))
+        keys, places = np.concatenate(found, axis=1)
+        order = np.argsort(places)
+        keys, places = keys[order], places[order]
+        cuts = np.searchsorted(places, words.offsets)
+        hits = structs(key=keys, anchor=places - words.offsets[words.text_of(places)])
+        yield rows.append_column("hits", lists(cuts, hits)).filter(np.diff(cuts) > 0)
+
+
+def _candidates(suspects: DataFrame, index: DataFrame, items: DataFrame) -> DataFrame:
+    """For each ``text_hash``, every ``item_no`` that it may quote, with the word where that would ``start``."""
+    hits = suspects.select("text_hash", F.inline("hits")).distinct()
+    met = store(index.join(suspects.select(F.explode("hits.key").alias("key")).distinct(), "key"), "met_keys")
+    reach = F.col("size") + 2 * F.col("edits")
+    keys = met.groupBy("key").agg(F.count("*").alias("n_entries"), F.max(reach).alias("reach"))
+    crowded = store(keys.where(F.col("n_entries") > _MAX_KEY_ENTRIES).drop("n_entries"), "crowded_keys")
+    entries = F.collect_list(F.struct("item_no", "place", "edits")).alias("entries")
+    marked = lookup(met, crowded, ["key"], "item_no")
+    listed = marked.where(F.isnull("reach")).groupBy("key").agg(entries)
+    joined = salted_lookup(hits, listed.unionByName(crowded, allowMissingColumns=True), ["key"], "text_hash")
+    candidates = joined.select("text_hash", "anchor", F.inline("entries"))
+    if not crowded.isEmpty():
+        in_crowds = items.join(marked.dropna(subset="reach").select("item_no").distinct(), "item_no")
+        candidates = candidates.unionByName(_by_rare_words(joined.dropna(subset="reach"), suspects, in_crowds))
+    return candidates.select("text_hash", "item_no", "edits", (F.col("anchor") - F.col("place")).alias("start"))
+
+
+def _by_rare_words(hits: DataFrame, suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """Tell apart the items behind crowded keys, losing none: e edits leave one of an item's e + 1 rarest words."""
+    words = store(items.select("item_no", "edits", F.posexplode("words").alias("place", "word")), "item_words")
+    counted = salted_lookup(words, words.groupBy("word").count(), ["word"], "item_no")
+    rarity = F.row_number().over(Window.partitionBy("item_no").orderBy("count", "place"))
+    rare = counted.withColumn("rarity", rarity).where(F.col("rarity") <= F.col("edits") + 1)
+
+    low, high = F.greatest(F.col("anchor") - F.col("reach"), F.lit(0)), F.col("anchor") + F.col("reach")
+    spans = hits.groupBy("text_hash").agg(F.min(low).alias("low"), F.max(high).alias("high"))
+    all_words = map_texts("text", partial(_described, 0.0), _ITEM, _SLICE_BYTES)["words"]
+    nearby = F.slice(all_words, (F.col("low") + 1).cast("int"), (F.col("high") - F.col("low")).cast("int"))
+    passages = _with_text(spans, suspects).select("text_hash", "low", F.posexplode(nearby).alias("offset", "word"))
+    anchor = (F.col("low") + F.col("offset")).alias("anchor")
+    return passages.join(rare, "word").select("text_hash", anchor, "item_no", "place", "edits")
+
+
+def _verified(candidates: DataFrame, suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """Per text, its closest ``copies`` of the items. Starts that lie close together are aligned as one passage."""
+    start, edits = F.col("start"), F.col("edits")
+    merged = candidates.groupBy("text_hash", "item_no", F.floor(start / (2 * edits + 1))).agg(
+        F.min(start - edits).alias("low"), F.max(start + edits).alias("high")
+    )
+    words_so_far = F.sum("size").over(Window.partitionBy("text_hash").orderBy("item_no", "low"))
+    lots = (
+        merged.join(items, "item_no")
+        .withColumns({"high": F.col("high") + F.col("size"), "lot": F.floor(words_so_far / _WORDS_PER_LOT)})
+        .groupBy("text_hash", "lot")
+        .agg(F.collect_list(F.struct("item_no", "item_id", "words", "edits", "low", "high")).alias("suspicions"))
+    )
+    copies = map_texts("text", verified_copies, COPIES, _SLICE_BYTES, "suspicions")
+    return (
+        _with_text(lots, suspects)
+        .select("text_hash", "scan", F.inline(copies))
+        .groupBy("text_hash", "scan", "item_no")
+        .agg(F.min(F.struct("item_id", "distance", "start", "end")).alias("copy"))
+        .groupBy("text_hash", "scan")
+        .agg(F.collect_list("copy").alias("copies"))
+    )
+
+
+def _with_text(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    texts = suspects.groupBy("text_hash").agg(F.min("scan").alias("scan"), F.first("text").alias("text"))
+    return rows.join(texts, "text_hash")

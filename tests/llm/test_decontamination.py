@@ -4,14 +4,12 @@ import random
 import re
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 
-from filmframe.llm.cgk import ItemIndex
+from filmframe.llm import decontamination
 from filmframe.llm.decontamination import Decontamination
 from filmframe.llm.queries import benchmark_leaks
-from filmframe.runtime import small_frame
-from tests.llm.support import documents, made_up_words, odd_documents
+from tests.llm.support import benchmark_items, documents, made_up_words, odd_documents
 from tests.support import read_rows
 
 SETTINGS = Decontamination()
@@ -35,41 +33,39 @@ def edited(words, n_edits, draw):
     return words
 
 
-def search(items, texts):
-    item_ids = pa.array(range(len(items)))
-    index = ItemIndex(item_ids, pa.array(items), SETTINGS.max_edit_rate, SETTINGS.target_recall, SETTINGS.seed)
-    return index.search(pa.array(texts)).to_pylist()
+def search(spark, items, texts):
+    """Per text, the copies found in it."""
+    found = [[] for _ in texts]
+    for row in sorted(SETTINGS.find(documents(spark, texts), benchmark_items(spark, list(enumerate(items)))).collect()):
+        found[row.doc_id].append({name: row[name] for name in ("item_id", "distance", "start", "end")})
+    return found
 
 
-def benchmark(spark, rows):
-    return small_frame(spark, [(*row, 1) for row in rows], "item_id bigint, text string, n_bytes int")
-
-
-def test_an_exact_copy_of_any_size_is_found_at_any_offset():
+def test_an_exact_copy_of_any_size_is_found_at_any_offset(spark):
     items = [" ".join(made_up_words(size, seed=size)) for size in [*range(1, 70), 500]]
     cases = [(number, "é " * skip) for number in range(len(items)) for skip in range(17)]
-    found = search(items, [before + items[number].upper() for number, before in cases])
+    found = search(spark, items, [before + items[number].upper() for number, before in cases])
     spans = [(number, len(before), len(before) + len(items[number])) for number, before in cases]
     assert found == [[{"item_id": number, "distance": 0, "start": start, "end": end}] for number, start, end in spans]
 
 
 @pytest.mark.parametrize("context", [0, 20])
-def test_copies_with_all_allowed_edits_reach_the_target_recall_at_their_true_distance(context):
+def test_copies_with_all_allowed_edits_reach_the_target_recall_at_their_true_distance(spark, context):
     draw = random.Random(context)
     items = [made_up_words(draw.randint(8, 80), seed) for seed in range(500)]
     copies = [edited(item, int(len(item) * SETTINGS.max_edit_rate), draw) for item in items]
     texts = [["before"] * draw.randint(0, context) + copy + ["after"] * context for copy in copies]
-    found = search(list(map(" ".join, items)), list(map(" ".join, texts)))
+    found = search(spark, list(map(" ".join, items)), list(map(" ".join, texts)))
     assert sum(map(bool, found)) / len(items) >= SETTINGS.target_recall - 0.02
     for number, copies in enumerate(found):
         expected = [(number, closest_distance(items[number], texts[number]))]
         assert [(copy["item_id"], copy["distance"]) for copy in copies] in ([], expected)
 
 
-def test_passages_beyond_the_allowed_edits_and_halves_in_neighbouring_texts_are_left_alone():
+def test_passages_beyond_the_allowed_edits_and_halves_in_neighbouring_texts_are_left_alone(spark):
     item = made_up_words(40, seed=1)
     texts = [item[:31], item[31:], [*item[:31], *made_up_words(9, seed=2)], item[::-1]]
-    assert search([" ".join(item)], list(map(" ".join, texts))) == [[]] * 4
+    assert search(spark, [" ".join(item)], list(map(" ".join, texts))) == [[]] * 4
 
 
 def test_the_sample_documents_that_hold_an_item_are_reported(spark, data_dir):
@@ -85,12 +81,12 @@ def test_the_sample_documents_that_hold_an_item_are_reported(spark, data_dir):
         assert leak.distance == closest_distance(items[leak.item_id].split(), texts[leak.doc_id].split())
 
 
-@pytest.mark.parametrize("block_bytes", [30, 1 << 20])
-def test_odd_rows_and_items_in_one_block_or_several(spark, block_bytes):
+@pytest.mark.parametrize("filter_bytes", [64, 1 << 20])
+def test_odd_rows_and_items_in_one_scan_or_several(spark, filter_bytes):
     rows, docs = odd_documents(spark)
     quoted = [(1, "Same words; the same words, the same."), (2, "没有空格"), (3, "a"), (None, "NO ID")]
-    items = benchmark(spark, [*quoted, (5, None), (6, ""), (7, "?!")])
-    settings = Decontamination(block_bytes=block_bytes)
+    items = benchmark_items(spark, [*quoted, (5, None), (6, ""), (7, "?!")])
+    settings = Decontamination(min_item_words=1, filter_bytes=filter_bytes)
     expected = [(10, 1, 0, 4, 38), (7, 2, 0, 2, 6), (3, 3, 0, 0, 1), (3, 3, 0, 0, 1), (None, None, 0, 0, 5)]
     assert Counter(map(tuple, settings.find(docs, items).collect())) == Counter(expected)
     kept = settings.drop(docs, items)
@@ -98,6 +94,50 @@ def test_odd_rows_and_items_in_one_block_or_several(spark, block_bytes):
     assert kept.columns == docs.columns and Counter(row[:2] for row in kept.collect()) == Counter(clean)
 
 
+@pytest.mark.parametrize("n_words", [200, 1_000])
+def test_long_items_are_found_with_all_their_allowed_edits(spark, n_words):
+    draw, items = random.Random(n_words), [made_up_words(n_words, seed) for seed in range(50)]
+    texts = [made_up_words(draw.randrange(300), seed=99) + edited(item, n_words // 5, draw) for item in items]
+    found = search(spark, list(map(" ".join, items)), list(map(" ".join, texts)))
+    assert sum([copy["item_id"] for copy in copies] == [number] for number, copies in enumerate(found)) >= 45
+
+
+def test_on_sample_prose_the_result_is_that_of_a_full_edit_distance_search(spark, tiny_dir):
+    draw, prose = random.Random(5), " ".join(row["text"] for row in read_rows(tiny_dir, "documents"))
+    words = re.findall(r"[^\W_]+", prose.lower())
+    texts = [words[start : start + 150] for start in range(0, 6_000, 150)]
+    items = [edited(text[20 : draw.randint(35, 70)], draw.randint(0, 12), draw) for text in texts]
+    distances = {(t, i): closest_distance(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = {(t, i, distance) for (t, i), distance in distances.items() if distance <= len(items[i]) // 5}
+    found = search(spark, list(map(" ".join, items)), list(map(" ".join, texts)))
+    reported = {(t, copy["item_id"], copy["distance"]) for t, copies in enumerate(found) for copy in copies}
+    assert reported <= expected and len(reported) >= 0.9 * len(expected) and 15 < len(expected) < len(items)
+
+
+def test_a_prompt_that_all_items_share_does_not_pair_them_with_every_text_that_has_it(spark, monkeypatch):
+    draw, prompt, pairs = random.Random(6), made_up_words(24, seed=-1_000), set()
+    items = [prompt + made_up_words(12, seed) for seed in range(400)]
+    texts = [prompt + made_up_words(30, -seed) for seed in range(500, 520)]
+    # The second copy is edited all through its own words, so that only keys from the prompt can lead to it.
+    texts += [items[7], prompt + [word if place % 2 else "other" for place, word in enumerate(items[9][24:])]]
+    texts.append(edited(items[11], 3, draw))
+    verified = decontamination._verified
+
+    def watched(candidates, *tables):
+        pairs.update(candidates.select("text_hash", "item_no").collect())
+        return verified(candidates, *tables)
+
+    monkeypatch.setattr(decontamination, "_verified", watched)
+    found = search(spark, list(map(" ".join, items)), list(map(" ".join, texts)))
+    assert [[copy["item_id"] for copy in copies] for copies in found] == [[]] * 20 + [[7], [9], [11]]
+    assert len(pairs) == 3
+
+
+def test_a_short_item_is_reported_but_drops_no_document(spark):
+    docs, items = documents(spark, ["in the garden", "elsewhere"]), benchmark_items(spark, [(1, "the")])
+    assert (SETTINGS.find(docs, items).count(), SETTINGS.drop(docs, items).count()) == (1, 2)
+
+
 def test_empty_tables(spark):
-    assert SETTINGS.drop(documents(spark, ["some text", None]), benchmark(spark, [])).count() == 2
-    assert SETTINGS.find(documents(spark, []), benchmark(spark, [(1, "some text")])).count() == 0
+    assert SETTINGS.drop(documents(spark, ["some text", None]), benchmark_items(spark, [])).count() == 2
+    assert SETTINGS.find(documents(spark, []), benchmark_items(spark, [(1, "some text")])).count() == 0
