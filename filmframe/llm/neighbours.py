@@ -1,26 +1,32 @@
 """Approximate nearest neighbours by inner product.
 
-Rows are dealt by a hash of their id into shards of bounded size, so a crowd of similar vectors is spread
-like any other rows. Each shard is searched through a :class:`PrefixForest` by blocks of queries, and
-Spark merges the shards' best rows. How many candidates a search takes is not guessed: it is measured
-against brute force on a sample of the queries.
+Rows and queries meet in the ranges of their leading hash bits (see :mod:`.prefix_routing`). A large range,
+such as a crowd of similar vectors, is dealt into shards of bounded size. Each shard is searched through a
+:class:`PrefixForest`, and Spark merges the shards' best rows. Neither the number of leading bits nor that of
+the candidates is guessed: both are measured against brute force on a sample of the queries.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from filmframe.llm.batches import Batches
 from filmframe.llm.frames import bounded_sample
 from filmframe.llm.prefix_forest import PrefixForest
+from filmframe.llm.prefix_routing import ROWS_PER_VISIT, Routing
+from filmframe.operators.joins import lookup
 from filmframe.sources.tables import store
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_RANGE = ("length", "grove", "prefix")
 _QUERIES_PER_STEP = 256
 
 
@@ -31,6 +37,9 @@ class SearchResult:
     neighbours: DataFrame
     budget: int
     sample_recall: float
+    routing: Routing
+    work: int
+    """The rows indexed plus the shards searched, each of those counted as the rows that would cost as much."""
 
 
 @dataclass(frozen=True)
@@ -52,50 +61,92 @@ class NeighbourSearch:
         ``score``, with ties to the lower id. A query never finds its own id, and gets all rows if there
         are at most ``k``. Rows take no part if their id is null or their vector is null, empty, zero or
         has a null or non-finite component. Vectors meet only those of their own length. A repeated id
-        counts once, with its lowest vector.
+        counts once, with its lowest vector. If either table is empty, so is the result.
         """
         rows, asked = store(_usable(embeddings), "vectors"), store(_usable(queries), "query_vectors")
-        n_shards = max(math.ceil(rows.count() / self.shard_rows), 1)
-        n_blocks = max(math.ceil(asked.count() / self.block_queries), 1)
-        rows = rows.withColumn("shard", _dealt(n_shards))
-        budget, recall = self._calibrate(rows, bounded_sample(asked, "vec_id", self.sample_queries).toArrow())
-
-        def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-            if not shard.num_rows or not block.num_rows:
-                return _as_table([], np.empty(0, np.int64), [])
-            (ids, vectors), (query_ids, query_vectors) = _unpacked(shard), _unpacked(block)
+        sample = store(bounded_sample(asked, "vec_id", self.sample_queries), "sample_queries")
+        pairs = self._true_pairs(rows, sample)
+        routing = self._routing(rows, asked, pairs)
+        ranges = self._ranges(rows, asked, routing)
+        budget, recall = self._calibrate(ranges, sample, pairs)
+        found, work = self._searched(ranges, asked, budget), ranges.work()
+        while ranges.routing.bits:
+            found = store(found, "neighbours")
+            satisfied = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("vec_id"))
+            hungry = store(asked.join(satisfied, "vec_id", "left_anti"), "query_vectors")
+            if hungry.isEmpty():
+                break
+            ranges = self._ranges(rows, hungry, ranges.routing.ascended())
+            found = self._merged(found.union(self._searched(ranges, hungry, budget)).drop("rank").distinct())
+            work += ranges.work()
+        return SearchResult(found.select("query_id", "rank", "vec_id", "score"), budget, recall, routing, work)
+
+    def _true_pairs(self, rows: DataFrame, sample: DataFrame) -> pa.Table:
+        """The sample's neighbours by brute force, with both vectors as ``query`` and ``neighbour``."""
+        all_queries = sample.toArrow()
+
+        def search_exactly(batches: Batches) -> Batches:
+            for table in map(pa.table, batches):
+                for length in set(table["length"].unique()) & set(all_queries["length"].unique()):
+                    alike = (_unpacked(side.filter(pc.field("length") == length)) for side in (table, all_queries))
+                    (ids, vectors), (query_ids, queries) = alike
+                    found = [self._best(vectors, ids != own, query) for own, query in zip(query_ids, queries)]
+                    yield from _as_table(query_ids, ids, found).to_batches()
+
+        exact = self._merged(rows.mapInArrow(search_exactly, _FOUND))
+        asked = exact.join(sample.selectExpr("vec_id AS query_id", "embedding AS query"), "query_id")
+        pairs = rows.selectExpr("vec_id", "embedding AS neighbour").join(F.broadcast(asked), "vec_id")
+        return pairs.toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
+
+    def _routing(self, rows: DataFrame, asked: DataFrame, pairs: pa.Table) -> Routing:
+        """Routing may lose half of the neighbours that the target lets go."""
+        squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+        n_rows, longest = rows.agg(F.count("*"), F.sqrt(F.max(squared_length))).first()
+        unrouted = Routing(longest or 1.0, self.seed)
+        if n_rows <= self.shard_rows or not len(pairs):
+            return unrouted
+        others = bounded_sample(rows, "vec_id", len(pairs)).toArrow().sort_by("vec_id")["embedding"].combine_chunks()
+        return unrouted.fitted(pairs, others, asked.count() / self.shard_rows, (1 + self.target_recall) / 2)
+
+    def _ranges(self, rows: DataFrame, asked: DataFrame, routing: Routing) -> _Ranges:
+        n_rows, n_queries = (
+            routing.spread(vectors, are_queries).groupBy(*_RANGE).agg(F.count("*").alias(name))
+            for vectors, are_queries, name in ((rows, False, "n_rows"), (asked, True, "n_queries"))
+        )
+        sizes = n_rows.join(n_queries, list(_RANGE)).withColumns(
+            {
+                "n_shards": F.ceil(F.col("n_rows") / self.shard_rows),
+                "n_blocks": F.ceil(F.col("n_queries") / self.block_queries),
+            }
+        )
+        return _Ranges(rows, routing, store(sizes, "range_sizes"))
+
+    def _searched(self, ranges: _Ranges, asked: DataFrame, budget: int) -> DataFrame:
+        def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> pa.Table:
             forest, found = PrefixForest(vectors, self.n_trees, self.seed), []
             for first in range(0, len(query_ids), _QUERIES_PER_STEP):
-                masks = forest.candidates(query_vectors[first : first + _QUERIES_PER_STEP], budget)
+                masks = forest.candidates(queries[first : first + _QUERIES_PER_STEP], budget)
                 for query, mask in enumerate(masks, first):
-                    found.append(self._best(vectors, mask & (ids != query_ids[query]), query_vectors[query]))
+                    found.append(self._best(vectors, mask & (ids != query_ids[query]), queries[query]))
             return _as_table(query_ids, ids, found)
 
-        cell = ["length", "shard", "block"]
-        shards = rows.withColumn("block", _each_of(n_blocks)).groupBy(*cell)
-        blocks = asked.withColumn("block", _dealt(n_blocks)).withColumn("shard", _each_of(n_shards)).groupBy(*cell)
-        merged = self._merged(shards.cogroup(blocks).applyInArrow(search_cell, _FOUND))
-        return SearchResult(merged.select("query_id", "rank", "vec_id", "score"), budget, recall)
+        found = ranges.visit(asked, search_shard)
+        return self._merged(found.distinct() if ranges.routing.n_groves > 1 else found)
 
-    def _calibrate(self, rows: DataFrame, sample: pa.Table) -> tuple[int, float]:
+    def _calibrate(self, ranges: _Ranges, sample: DataFrame, pairs: pa.Table) -> tuple[int, float]:
         """The smallest budget that reaches the target share of the sample's true neighbours, and that share."""
+        askers, neighbours = pairs["query_id"].to_numpy(), pairs["vec_id"].to_numpy()
+
+        def measure(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> pa.Table:
+            wanted = [np.flatnonzero(np.isin(ids, neighbours[askers == own])) for own in query_ids]
+            budgets = PrefixForest(vectors, self.n_trees, self.seed).budgets_needed(queries, wanted)
+            return _as_table(query_ids, ids, list(zip(wanted, budgets, strict=True)))
 
-        def search_exactly(shard: pa.Table) -> pa.Table:
-            block = sample.filter(sample["length"].to_numpy() == shard["length"][0].as_py())
-            if not block.num_rows:
-                return _as_table([], np.empty(0, np.int64), []).append_column("budget", pa.array([], pa.int64()))
-            (ids, vectors), (query_ids, query_vectors) = _unpacked(shard), _unpacked(block)
-            found = [self._best(vectors, ids != own, query) for own, query in zip(query_ids, query_vectors)]
-            forest = PrefixForest(vectors, self.n_trees, self.seed)
-            budgets = forest.budgets_needed(query_vectors, [best for best, _ in found])
-            return _as_table(query_ids, ids, found).append_column("budget", pa.array(np.concatenate(budgets)))
-
-        exact = self._merged(rows.groupBy("length", "shard").applyInArrow(search_exactly, f"{_FOUND}, budget bigint"))
-        needed = exact.select("budget").toArrow()["budget"].to_numpy()
-        if not len(needed):
+        if not len(pairs):
             return self.k + 1, 1.0
-        budget = max(int(np.quantile(needed, self.target_recall, method="higher")), self.k + 1)
-        return budget, float(np.mean(needed <= budget))
+        needed = np.sort(ranges.visit(sample, measure).groupBy("query_id", "vec_id").min("score").toArrow()[2])
+        budget = max(int(needed[: math.ceil(self.target_recall * len(pairs))][-1]), self.k + 1)
+        return budget, float(np.sum(needed <= budget) / len(pairs))
 
     def _best(self, vectors: np.ndarray, mask: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best rows under the mask, and their scores. Unlike BLAS, ``einsum`` rounds equal rows equally."""
@@ -112,6 +163,36 @@ class NeighbourSearch:
         return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= self.k)
 
 
+@dataclass(frozen=True)
+class _Ranges:
+    """The rows under one routing, and the ``sizes`` of those ranges that have both rows and queries."""
+
+    rows: DataFrame
+    routing: Routing
+    sizes: DataFrame
+
+    def visit(self, asked: DataFrame, search: Callable[..., pa.Table]) -> DataFrame:
+        """Call ``search`` with the ids and vectors of each shard, and of each block of the queries of its range."""
+
+        def cells(vectors: DataFrame, are_queries: bool, shard: Column, block: Column) -> GroupedData:
+            sized = lookup(self.routing.spread(vectors, are_queries), self.sizes, _RANGE, "vec_id")
+            columns = ("vec_id", "embedding", *_RANGE, shard.alias("shard"), block.alias("block"))
+            return sized.dropna(subset="n_rows").select(*columns).groupBy(*_RANGE, "shard", "block")
+
+        def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not shard.num_rows or not block.num_rows:
+                return _as_table([], np.empty(0, np.int64), [])
+            return search(*_unpacked(shard), *_unpacked(block))
+
+        shards = cells(self.rows, False, _dealt("n_shards"), _each_of("n_blocks"))
+        blocks = cells(asked, True, _each_of("n_shards"), _dealt("n_blocks"))
+        return shards.cogroup(blocks).applyInArrow(search_cell, _FOUND)
+
+    def work(self) -> int:
+        visits = F.col("n_queries") * F.col("n_shards")
+        return self.sizes.agg(F.sum(F.col("n_rows") * F.col("n_blocks") + ROWS_PER_VISIT * visits)).first()[0] or 0
+
+
 def _usable(df: DataFrame) -> DataFrame:
     typed = df.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
@@ -119,12 +200,12 @@ def _usable(df: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("length", F.size("embedding"))
 
 
-def _dealt(n: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+def _dealt(count: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(count))
 
 
-def _each_of(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:

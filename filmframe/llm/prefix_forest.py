@@ -39,7 +39,7 @@ class PrefixForest:
         low = np.searchsorted(self._strings, strings)
         high = low.copy()
         beside = np.minimum(*(self._strings.take(place, mode="clip") ^ strings for place in (low - 1, low)))
-        deepest = _shared_bits(beside.min(axis=0))
+        deepest = shared_bits(beside.min(axis=0))
         seen = np.zeros((len(queries), self._n_rows), bool)
         hungry, shown = np.ones(len(queries), bool), np.zeros(len(queries), np.int64)
         for depth in range(deepest.max(), -1, -1):
@@ -60,7 +60,7 @@ class PrefixForest:
         np.put_along_axis(by_row, self._rows.reshape(by_row.shape), self._strings.reshape(by_row.shape), axis=1)
         budgets = []
         for strings, rows in zip(self._hash_queries(queries).T.astype(np.uint32), wanted_rows, strict=True):
-            depths = _shared_bits((by_row ^ strings[:, None]).min(axis=0))
+            depths = shared_bits((by_row ^ strings[:, None]).min(axis=0))
             rows_deeper = self._n_rows - np.cumsum(np.bincount(depths))
             budgets.append(rows_deeper[depths[rows]] + 1)
         return budgets
@@ -82,6 +82,6 @@ class PrefixForest:
             seen.ravel()[np.repeat(origins[run], sizes[run]) + self._rows[ranges(starts[run], sizes[run])]] = True
 
 
-def _shared_bits(differences: np.ndarray) -> np.ndarray:
+def shared_bits(differences: np.ndarray) -> np.ndarray:
     """The length of the common prefix of two hash strings, from their exclusive or."""
     return HASH_BITS - np.frexp(differences.astype(np.float64))[1]

@@ -71,3 +71,18 @@ def test_among_many_equal_vectors_the_lowest_ids_are_found(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_without_other_rows_nothing_is_found(spark, rows):
     assert NeighbourSearch().run(embeddings(spark, rows), embeddings(spark, rows)).neighbours.count() == 0
+
+
+def test_on_clustered_vectors_a_query_visits_only_the_ranges_of_its_prefixes(spark):
+    draw, work = np.random.default_rng(3), []
+    for n_rows in (4_000, 16_000):
+        centres = draw.standard_normal((n_rows // 40, 24))
+        vectors = (centres / np.linalg.norm(centres, axis=1, keepdims=True)).repeat(40, axis=0)
+        vectors += 0.01 * draw.standard_normal(vectors.shape)
+        # This query has no cluster, so its ranges are nearly empty and it has to ascend.
+        vectors[0] = -vectors[0]
+        table = embeddings(spark, enumerate(vectors.tolist()))
+        result = NeighbourSearch(n_trees=8, shard_rows=400).run(table, table.where("vec_id % 20 = 0"))
+        assert result.routing.bits > 0 and checked_recall(result.neighbours, vectors) >= 0.9
+        work.append(result.work)
+    assert work[1] < 8 * work[0]
