@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 from filmframe.llm.batches import lists, map_texts, offsets_of, run_starts, structs
 from filmframe.llm.frames import bounded_sample
 from filmframe.llm.words import Words, mixed
+from filmframe.operators.joins import salted_lookup
 from filmframe.sources.tables import store
 
 MAX_LABELS = 500_000
-MAX_TOKENS = 100_000
+# Up to so many tokens travel with the tasks, at 16 bytes each. A larger lexicon is joined to the texts.
+MAX_SHIPPED_TOKENS = 2_000_000
 # A passage is significant if clean text of the same length is expected to hold at most so many as good.
 SIGNIFICANCE = 0.05
 # A word that the lexicon lacks is scored by its first letters, which covers unseen inflections.
@@ -44,32 +47,50 @@ _MAX_DECAY = 3.0
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of words and stems by their sorted hashes, and those of all other words together."""
+    """A ``table`` of the hashed words and stems with ``log_odds`` of their own, and those of all others together."""
 
-    tokens: np.ndarray
-    log_odds: np.ndarray
+    table: DataFrame
     background: float
+    is_small: bool
 
-    def scan(self, text: Column | str) -> Column:
-        """A struct of the text's ``n_words`` and all its maximal ``segments``."""
-        return map_texts(text, self._scan_slice, _SCAN_TYPE, _SLICE_BYTES)
-
-    def _scan_slice(self, texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        scores = np.full(words.offsets[-1], self.background)
-        for tokens in _stems_and_words(words) if len(self.tokens) else ():
-            places = np.searchsorted(self.tokens[:-1], tokens)
-            known = self.tokens[places] == tokens
-            scores[known] = self.log_odds[places[known]]
-        scores -= WORD_COST
-        found = [
-            (words.offsets[text] + first, words.offsets[text] + last, total)
-            for text in np.unique(words.text_of(np.flatnonzero(scores > 0)))
-            for first, last, total in maximal_segments(scores[words.offsets[text] : words.offsets[text + 1]])
-        ]
-        firsts, lasts, totals = np.array(found).reshape(-1, 3).T
-        segments = structs(**words.spans(firsts.astype(np.int64), lasts.astype(np.int64)), log_odds=totals)
-        return structs(n_words=np.diff(words.offsets), segments=lists(np.searchsorted(firsts, words.offsets), segments))
+    def scan(self, rows: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``scan``, a struct of its ``n_words`` and all its maximal ``segments``.
+
+        A small lexicon is sent to the texts. Of a large one, each text is joined with just its own entries.
+        """
+        kept, background = [name for name in rows.columns if name != "text"], self.background
+        if self.is_small:
+            tokens, log_odds = (column.to_numpy() for column in self.table.toArrow().sort_by("token").columns)
+            scan = map_texts("text", partial(_scanned, tokens, log_odds, background), _SCAN_TYPE, _SLICE_BYTES)
+            return rows.select(*kept, scan.alias("scan"))
+
+        def scan_with(texts: pa.Array, entries: pa.ListArray) -> pa.Array:
+            tokens, log_odds = (field.to_numpy() for field in entries.flatten().sort(by="token").flatten())
+            return _scanned(tokens, log_odds, background, texts)
+
+        numbered = store(rows.withColumn("row_no", F.monotonically_increasing_id()), "numbered_texts")
+        found = salted_lookup(numbered.select("row_no", _each_token()), self.table, ["token"], "row_no").dropna()
+        entries = found.groupBy("row_no").agg(F.collect_list(F.struct("token", "log_odds")).alias("entries"))
+        scan = map_texts("text", scan_with, _SCAN_TYPE, _SLICE_BYTES, "entries")
+        return numbered.join(entries, "row_no", "left").select(*kept, scan.alias("scan"))
+
+
+def _scanned(tokens: np.ndarray, log_odds: np.ndarray, background: float, texts: pa.Array) -> pa.Array:
+    words = Words(texts)
+    scores = np.full(words.offsets[-1], background)
+    for own_tokens in _stems_and_words(words) if len(tokens) else ():
+        places = np.searchsorted(tokens[:-1], own_tokens)
+        known = tokens[places] == own_tokens
+        scores[known] = log_odds[places[known]]
+    scores -= WORD_COST
+    found = [
+        (words.offsets[text] + first, words.offsets[text] + last, total)
+        for text in np.unique(words.text_of(np.flatnonzero(scores > 0)))
+        for first, last, total in maximal_segments(scores[words.offsets[text] : words.offsets[text + 1]])
+    ]
+    firsts, lasts, totals = np.array(found).reshape(-1, 3).T
+    segments = structs(**words.spans(firsts.astype(np.int64), lasts.astype(np.int64)), log_odds=totals)
+    return structs(n_words=np.diff(words.offsets), segments=lists(np.searchsorted(firsts, words.offsets), segments))
 
 
 @dataclass(frozen=True)
@@ -89,9 +110,10 @@ class ToxicityModel:
         """Per row: ``doc_id``, ``score`` from 0 to 1, ``predicted``, and the significant ``passages``.
 
         A passage has ``start`` and ``end`` in code points, ``log_odds`` and ``evidence``. Texts are
-        scanned whole. One without a suspect word, such as a null or empty text, scores 0.
+        scanned whole. One without a suspect word, such as a null or empty text, scores 0. Null ids
+        are passed on, repeated rows are each scored, and an empty table gives no rows.
         """
-        weighed = self.weigh(docs.select("doc_id", self.lexicon.scan("text").alias("scan")))
+        weighed = self.weigh(self.lexicon.scan(docs.select("doc_id", "text")))
         score = F.coalesce(1 / (1 + F.exp(self.threshold - F.col("evidence"))), F.lit(0.0))
         return weighed.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "passages")
 
@@ -130,11 +152,11 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_tokens: int = MAX_TOKENS
+    docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_shipped: int = MAX_SHIPPED_TOKENS
 ) -> ToxicityModel:
     """Learn from at most ``max_labels`` documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    The lexicon keeps the ``max_tokens`` most telling tokens. It is calibrated on documents that it
+    The lexicon keeps every telling token, however many. It is calibrated on documents that it
     has not seen, and then learned again from all. Null labels and ids are skipped, an id with both
     labels is toxic, and copies count once. Without toxic and clean examples every text scores 0.
     """
@@ -145,21 +167,24 @@ def fit_toxicity(
     set_aside = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
     examples = texts.join(F.broadcast(originals), "doc_id").withColumn("set_aside", set_aside)
 
-    token = F.explode(map_texts("text", _distinct_tokens, "array<bigint>", _SLICE_BYTES)).alias("token")
     toxic, early = F.col("toxic"), ~F.col("set_aside")
     conditions = {"toxic": toxic, "clean": ~toxic, "early_toxic": toxic & early, "early_clean": ~toxic & early}
     tallies = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    counts = store(examples.select("toxic", "set_aside", token).groupBy("token").agg(*tallies), "token_counts")
+    counts = store(examples.select("toxic", "set_aside", _each_token()).groupBy("token").agg(*tallies), "token_counts")
 
-    trial = _lexicon(counts, F.col("early_toxic"), F.col("early_clean"), max_tokens)
+    trial = _lexicon(counts, F.col("early_toxic"), F.col("early_clean"), max_shipped)
     model = _calibrated(trial, examples.where("set_aside"))
-    return replace(model, lexicon=_lexicon(counts, F.col("toxic"), F.col("clean"), max_tokens))
+    return replace(model, lexicon=_lexicon(counts, F.col("toxic"), F.col("clean"), max_shipped))
 
 
 def _stems_and_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return ~words.hashes(STEM_LETTERS).view(np.int64), words.hashes().view(np.int64)
 
 
+def _each_token() -> Column:
+    return F.explode(map_texts("text", _distinct_tokens, "array<bigint>", _SLICE_BYTES)).alias("token")
+
+
 def _distinct_tokens(texts: pa.Array) -> pa.Array:
     """A token counts once per text, so that one repetitive text cannot make a word toxic."""
     words = Words(texts)
@@ -191,10 +216,10 @@ def _originals(labelled: DataFrame) -> DataFrame:
     return store(signed.select("doc_id", "toxic").distinct().join(copies, "doc_id", "anti"), "original_labels")
 
 
-def _lexicon(counts: DataFrame, toxic: Column, clean: Column, max_tokens: int) -> Lexicon:
+def _lexicon(counts: DataFrame, toxic: Column, clean: Column, max_shipped: int) -> Lexicon:
     n_toxic, n_clean = counts.agg(F.sum(toxic), F.sum(clean)).first()
     if not n_toxic or not n_clean:
-        return Lexicon(np.empty(0, np.int64), np.empty(0), 0.0)
+        return Lexicon(counts.limit(0).select("token", F.lit(0.0).alias("log_odds")), 0.0, is_small=True)
     share = n_toxic / (n_toxic + n_clean)
 
     def surprise(count: Column, expected_share: float) -> Column:
@@ -203,17 +228,16 @@ def _lexicon(counts: DataFrame, toxic: Column, clean: Column, max_tokens: int) -
     log_odds = F.log(toxic / share + PRIOR_COUNT) - F.log(clean / (1 - share) + PRIOR_COUNT)
     g_statistic = surprise(toxic, share) + surprise(clean, 1 - share)
     telling = counts.where((F.abs(log_odds) >= MIN_LOG_ODDS) & (g_statistic >= MIN_G_STATISTIC))
-    best = telling.orderBy(g_statistic.desc(), "token").limit(max_tokens)
-    table = best.select("token", log_odds, toxic, clean).toArrow().sort_by("token")
-    tokens, odds, in_toxic, in_clean = (column.to_numpy() for column in table.columns)
-    rest_toxic, rest_clean = (n_toxic - in_toxic.sum()) / share, (n_clean - in_clean.sum()) / (1 - share)
+    n_tokens, in_toxic, in_clean = (n or 0 for n in telling.agg(F.count("*"), F.sum(toxic), F.sum(clean)).first())
+    rest_toxic, rest_clean = (n_toxic - in_toxic) / share, (n_clean - in_clean) / (1 - share)
     # The extreme-value law needs ordinary words to lower the score.
-    return Lexicon(tokens, odds, min(math.log((rest_toxic + PRIOR_COUNT) / (rest_clean + PRIOR_COUNT)), 0.0))
+    background = min(math.log((rest_toxic + PRIOR_COUNT) / (rest_clean + PRIOR_COUNT)), 0.0)
+    return Lexicon(telling.select("token", log_odds.alias("log_odds")), background, n_tokens <= max_shipped)
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> ToxicityModel:
     """Fit the tail to the segments of clean examples, and take the threshold with the fewest errors."""
-    scanned = store(examples.select("toxic", lexicon.scan("text").alias("scan")), "calibration_segments")
+    scanned = store(lexicon.scan(examples.select("toxic", "text")), "calibration_segments")
     least = MIN_LOG_ODDS - WORD_COST
     excess = F.aggregate("scan.segments.log_odds", F.lit(0.0), lambda total, score: total + score - least)
     sums = scanned.where(~F.col("toxic")).agg(F.sum("scan.n_words"), F.sum(F.size("scan.segments")), F.sum(excess))

@@ -1,13 +1,16 @@
 """The segment search matches its definition, and the model finds toxic passages in unseen documents."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from filmframe.llm import toxicity
 from filmframe.llm.queries import toxicity_scores
 from filmframe.llm.toxicity import fit_toxicity, maximal_segments
 from filmframe.runtime import small_frame
@@ -56,6 +59,49 @@ def test_every_passage_of_a_very_long_text_is_found_in_code_points(spark, model)
     assert [text[span.start : span.end] for span in row.passages] == ["Grobnik, and ZARFEL", "klumpish zarfel"]
 
 
+def plain_log_odds(texts, marks):
+    """The telling words and stems with their log-odds, and those of all others."""
+    toxic, clean = Counter(), Counter()
+    for text, mark in zip(texts, marks):
+        (toxic if mark else clean).update({token for word in text.split() for token in (word, f"{word[:4]}*")})
+    share, prior = toxic.total() / (toxic.total() + clean.total()), toxicity.PRIOR_COUNT
+
+    def log_odds(in_toxic, in_clean):
+        return math.log((in_toxic / share + prior) / (in_clean / (1 - share) + prior))
+
+    def is_telling(a, b):
+        g = sum(2 * n * math.log(n / ((a + b) * part)) for n, part in ((a, share), (b, 1 - share)) if n)
+        return abs(log_odds(a, b)) >= toxicity.MIN_LOG_ODDS and g >= toxicity.MIN_G_STATISTIC
+
+    telling = {t: log_odds(toxic[t], clean[t]) for t in toxic + clean if is_telling(toxic[t], clean[t])}
+    return telling, min(log_odds(*(sum(n for t, n in side.items() if t not in telling) for side in (toxic, clean))), 0)
+
+
+@pytest.mark.parametrize("max_shipped", [3, 1_000])
+def test_scores_follow_from_plain_log_odds_whether_the_lexicon_is_shipped_or_joined(spark, max_shipped):
+    marks = [int(number % 3 == 0) for number in range(600)]
+    texts = [
+        " ".join(f"{harmless_text(150, 9 * n + part)} {INSULTS[n // 3 % 3] * mark}" for part in range(1 + n % 2))
+        for n, mark in enumerate(marks)
+    ]
+    model = fit_toxicity(documents(spark, texts), labels(spark, enumerate(marks)), max_shipped=max_shipped)
+    (telling, background), cost = plain_log_odds(texts, marks), toxicity.WORD_COST
+    assert sorted(row.log_odds for row in model.lexicon.table.collect()) == pytest.approx(sorted(telling.values()))
+    assert model.lexicon.is_small == (max_shipped > 3)
+
+    unseen = ["", "calm", "a grobniks b", f"zarfel {harmless_text(900, -5)} klumpish grobnik", *texts[:20]]
+    for row in model.score(documents(spark, unseen)).collect():
+        words = unseen[row.doc_id].split()
+        scores = np.array([telling.get(word, telling.get(f"{word[:4]}*", background)) - cost for word in words])
+        evidence = [model.decay * total - math.log(model.rate * len(words)) for *_, total in maximal_segments(scores)]
+        strong = [value for value in evidence if value >= -math.log(toxicity.SIGNIFICANCE)]
+        if (r := len(strong)) > 1:
+            tail = math.exp(-sum(strong)) * sum(strong) ** (r - 1) / math.factorial(r) / math.factorial(r - 1)
+            evidence.append(-math.log(tail))
+        assert [passage.evidence for passage in row.passages] == pytest.approx(strong)
+        assert row.score == pytest.approx(1 / (1 + math.exp(model.threshold - max(evidence))) if evidence else 0)
+
+
 def test_two_passages_outweigh_one(spark, model):
     filler = harmless_text(3_000, 3)
     scores = by_key(model.score(documents(spark, [f"zarfel {filler} calm", f"zarfel {filler} zarfel"])), "doc_id")
