@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmframe.functions.sql import array_literal
-from filmframe.llm.batches import lists, map_batches, map_texts, structs, text_runs
+from filmframe.llm.batches import lists, map_batches, map_texts, run_starts, structs, text_runs
 from filmframe.llm.frames import filter_listed, identity
 from filmframe.llm.words import coded_characters
 from filmframe.sources.tables import store
@@ -32,13 +32,14 @@ from filmframe.sources.tables import store
 UNDETERMINED = "und"
 # Unrelated profiles of the default size have a cosine of 0 give or take 0.02.
 MIN_SCORE = 0.05
-MAX_LANGUAGES = 2_000
-# A language's usual affinity is the one that all but this share of its texts reach, if it has enough texts to tell.
+# A language's usual affinity is the one that all but this share of its texts reach. Fewer texts cannot tell it.
 _UNUSUAL_SHARE, _MIN_CALIBRATION_TEXTS = 0.05, 20
 # A text is foreign below this share of the usual affinity, less an allowance that falls with the root of its variety.
 _FOREIGN_SHARE, _CHANCE_ALLOWANCE = 0.5, 2.0
 _SCORING_BYTES, _TRAINING_BYTES = 1 << 19, 1 << 21
-_GRAMS_PER_BLOCK = 2_048
+_GRAMS_PER_BLOCK, _LANGUAGES_PER_BLOCK = 512, 512
+# From about so many occurrences per text, a matrix product adds an n-gram faster than adding each occurrence.
+_COMMON_SHARE = 0.1
 
 
 def _letter_code(character: str) -> int:
@@ -66,18 +67,28 @@ class ProfileEncoder:
         return profiles, np.bincount(text_of_gram, minlength=len(texts)) ** 2.0 * self.dimensions / squares
 
     def _summed(self, spellings: np.ndarray, grams: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+        """Common n-grams are added by a product with their counts, and rare ones occurrence by occurrence."""
         alphabet, letters = np.unique(spellings, return_inverse=True)
-        vectors = self.letter_vectors(alphabet)
-        rotated = [np.roll(vectors, turns, axis=1) for turns in reversed(range(self.gram_letters))]
-        profiles = np.zeros((n_groups, self.dimensions))
-        for first in range(0, len(spellings), _GRAMS_PER_BLOCK):
-            block = letters[first : first + _GRAMS_PER_BLOCK]
-            bound = rotated[0][block[:, 0]]
+        vectors = np.pad(self.letter_vectors(alphabet), ((0, 0), (self.gram_letters - 1, 0)), "wrap")
+
+        def bound(chosen: np.ndarray) -> np.ndarray:
+            product = vectors[letters[chosen, 0], : self.dimensions]
             for place in range(1, self.gram_letters):
-                bound *= rotated[place][block[:, place]]
-            inside = np.flatnonzero((grams >= first) & (grams < first + len(block)))
-            counts = np.bincount(rows[inside] * len(block) + (grams[inside] - first), minlength=n_groups * len(block))
-            profiles += counts.reshape(n_groups, -1).astype(np.float32) @ bound.astype(np.float32)
+                product *= vectors[letters[chosen, place], place : place + self.dimensions]
+            return product
+
+        profiles = np.zeros((n_groups, self.dimensions))
+        is_common = np.bincount(grams) > 2 + n_groups * _COMMON_SHARE
+        common, counted = np.flatnonzero(is_common), is_common[grams]
+        cells = (np.cumsum(is_common) - 1)[grams[counted]] * n_groups + rows[counted]
+        counts = np.bincount(cells, minlength=len(common) * n_groups).reshape(-1, n_groups).astype(np.float32)
+        for block in _blocks(len(common)):
+            profiles += counts[block].T @ bound(common[block]).astype(np.float32)
+        rare_grams, rare_rows = grams[~counted], rows[~counted]
+        for block in _blocks(len(rare_grams)):
+            starts = run_starts(rare_rows[block])
+            for row, own in zip(rare_rows[block][starts], np.split(bound(rare_grams[block]), starts[1:]), strict=True):
+                profiles[row] += own.sum(axis=0, dtype=np.int16)
         return profiles
 
     def _grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +135,10 @@ class LanguageModel:
         return map_texts(text, self._predict_slice, "lang_pred string, score double, variety double", _SCORING_BYTES)
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, and ``lang_pred`` and ``score`` as in :meth:`predict`."""
+        """Per row: ``doc_id``, and ``lang_pred`` and ``score`` as in :meth:`predict`.
+
+        Null ids are passed on, repeated rows are each identified, and an empty table gives no rows.
+        """
         found = docs.select("doc_id", self.predict("text").alias("found"))
         return found.select("doc_id", "found.lang_pred", "found.score")
 
@@ -132,7 +146,8 @@ class LanguageModel:
         """The model with each language's usual affinity, measured in one scan of all rows that have a ``lang``.
 
         It is a low quantile, so a large group of copies cannot raise it above the ordinary texts. Null
-        texts and those without a letter do not count, and a language that few texts are assigned to gets none.
+        texts and those without a letter do not count. A language with few texts gets the affinity of all
+        languages pooled, unless its own texts fall below that. If even the pool is too small, none gets any.
         """
         return self._calibrated_on(docs.where("lang IS NOT NULL").select(self.predict("text").alias("found")))
 
@@ -162,9 +177,13 @@ class LanguageModel:
     def _calibrated_on(self, scored: DataFrame) -> LanguageModel:
         found = scored.select("found.*")
         affinity = F.when(F.col("score") > 0, F.col("score") / F.sqrt("variety"))
-        measured = found.groupBy("lang_pred").agg(F.percentile_approx(affinity, _UNUSUAL_SHARE), F.count(affinity))
-        usual = {language: value for language, value, n in measured.collect() if n >= _MIN_CALIBRATION_TEXTS}
-        return replace(self, usual_affinity=usual)
+        measured = found.rollup("lang_pred").agg(F.percentile_approx(affinity, _UNUSUAL_SHARE), F.count(affinity))
+        own = {language: (value, n) for language, value, n in measured.collect() if n}
+        pooled, n_pooled = own.pop(None, (None, 0))
+        if n_pooled < _MIN_CALIBRATION_TEXTS:
+            return replace(self, usual_affinity={})
+        usual = {name: value if n >= _MIN_CALIBRATION_TEXTS else min(value, pooled) for name, (value, n) in own.items()}
+        return replace(self, usual_affinity=dict.fromkeys(self.languages, pooled) | usual)
 
     def _recognizes(self, found: Column, min_score: float) -> Column:
         affinities = [self.usual_affinity.get(language, 0.0) for language in self.languages]
@@ -182,22 +201,22 @@ class LanguageModel:
         if self.languages:
             lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False))
             profiles, variety = self.encoder.profiles(texts)
-            cosines = np.einsum("td,ld->tl", _unit_length(profiles[lettered]), self.prototypes)
-            best[lettered], scores[lettered] = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
-        return best, scores, variety
+            profiles, scores[lettered] = _unit_length(profiles[lettered]), -np.inf
+            for block in _blocks(len(self.languages), _LANGUAGES_PER_BLOCK):
+                cosines = np.einsum("td,ld->tl", profiles, self.prototypes[block])
+                closer = cosines.max(axis=1) > scores[lettered]
+                best[lettered[closer]] = block.start + cosines[closer].argmax(axis=1)
+                scores[lettered[closer]] = cosines[closer].max(axis=1)
+        return best, scores.clip(0, 1), variety
 
 
-def fit_languages(
-    docs: DataFrame, encoder: ProfileEncoder = ProfileEncoder(), max_languages: int = MAX_LANGUAGES
-) -> LanguageModel:
+def fit_languages(docs: DataFrame, encoder: ProfileEncoder = ProfileEncoder()) -> LanguageModel:
     """Learn a prototype per value of ``lang`` from all rows where neither it nor ``text`` is null.
 
     Each task sends one sum per language, however many rows the language has. Repeated rows count each
-    time. More than ``max_languages`` different labels are a ``ValueError``.
+    time. A prototype takes 16 KB, so the model of all the world's languages would take about 100 MB.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang IS NOT NULL")
-    if labelled.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"lang has more than {max_languages} different values")
 
     def bundle_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: Counter[str] = Counter()
@@ -216,6 +235,10 @@ def fit_languages(
     return LanguageModel(encoder, tuple(table["lang"].unique().to_pylist()), _unit_length(prototypes))
 
 
+def _blocks(n: int, size: int = _GRAMS_PER_BLOCK) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, n, size))
+
+
 def _unit_length(profiles: np.ndarray) -> np.ndarray:
     """Profiles hold whole numbers, so only one of all zeros is shorter than 1; it stays as it is."""
     return profiles / np.linalg.norm(profiles, axis=1, keepdims=True).clip(min=1)
