@@ -98,13 +98,17 @@ ENTROPY_RULES = (
 ALLOWED = (
     r"^[+/_-]*+(?:(?:[A-Z]{0,2}[a-z]++(?:[A-Z][a-z]{2,}+)*+|[A-Z]++|[0-9]++)[0-9]{0,4}+(?:[+/_-]++|$))++$",
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"(?i)example|placeholder|changeme|abcdefghij|0123456789",
+    r"(?i)(?<![a-z0-9])[a-z0-9]*?(?:example|placeholder|changeme|abcdefghij|0123456789)[a-z0-9]*+",
 )
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """The rules of a scan. The ``allowed`` patterns excuse entropy candidates, never a pattern's match."""
+    """The rules of a scan.
+
+    The ``allowed`` patterns excuse just the stretches of an entropy candidate that they match, so a key beside a
+    placeholder is still found. They never excuse a known shape.
+    """
 
     pattern_rules: tuple[PatternRule, ...] = PATTERN_RULES
     entropy_rules: tuple[EntropyRule, ...] = ENTROPY_RULES
@@ -120,7 +124,10 @@ class SecretScanner:
         excused = "|".join(f"(?:{pattern})" for pattern in self.allowed) or "(?!)"
 
         def unless_excused(rule: EntropyRule) -> Callable[[Column], Column]:
-            return lambda match: F.when(match.rlike(excused), False).otherwise(rule.accepts(match))
+            def is_random(stretch: Column) -> Column:
+                return F.when(F.length(stretch) >= rule.window, ~stretch.rlike(excused) & rule.accepts(stretch))
+
+            return lambda match: F.exists(F.split(match, excused), is_random).eqNullSafe(True)
 
         tests = [(rule, rule.accepts) for rule in self.pattern_rules]
         tests += [(rule, unless_excused(rule)) for rule in self.entropy_rules]
@@ -132,11 +139,17 @@ class SecretScanner:
         )
 
     def scan(self, docs: DataFrame) -> DataFrame:
-        """Per row, repeated ones too: ``doc_id`` and the :meth:`spans` of its text as ``secrets``."""
+        """Per row, repeated ones too: ``doc_id`` and the :meth:`spans` of its text as ``secrets``.
+
+        Null ids are passed on, and an empty table gives no rows.
+        """
         return docs.select("doc_id", self.spans(F.col("text")).alias("secrets"))
 
     def redact(self, docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-        """All rows, with ``mask`` in place of each stretch of overlapping secrets. A null text stays null."""
+        """All rows, with ``mask`` in place of each stretch of overlapping secrets.
+
+        A null text stays null, and an empty table stays empty.
+        """
         text = F.col("text")
 
         def redacted(spans: Column) -> Column:
