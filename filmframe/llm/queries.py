@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+"""Ready-made queries over a folder with ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -18,11 +18,20 @@ from filmframe.llm.secret_scan import PATTERN_RULES, SecretScanner
 from filmframe.llm.simhash import near_duplicate_groups
 from filmframe.llm.spelling import SpellingVariants
 from filmframe.llm.toxicity import fit_toxicity
+from filmframe.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
+from filmframe.llm.url_labels import starter_labels
 from filmframe.runtime import new_folder, spread
 from filmframe.sources.tables import read_table, table_path
 
 END_ID = 1
 QUERY_INTERVAL = 20
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def default_tokenizer() -> str:
@@ -104,6 +113,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page by the rules, or else by a model of ``labelled`` URLs, by default the starter set.
+
+    Null and malformed URLs have an empty host and path, repeated rows are each judged, other columns are
+    ignored, and an empty table gives no rows.
+    """
+    model = fit_url_model(starter_labels(spark) if labelled is None else labelled)
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), model, URL_RULES)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of both results."""
     docs = _documents(spark, data_dir)

@@ -119,7 +119,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
 
     The longest rule that fits decides, the first listed on ties. Otherwise ``rule`` is null and the URL
     is blocked above a probability of 0.5. Null and malformed URLs are judged by their empty host and
-    path. Nothing is shuffled, so it does not matter how many rows a host has.
+    path, null ids are passed on, repeated rows are each judged, and an empty table gives no rows.
+    Nothing is shuffled, so it does not matter how many rows a host has.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [

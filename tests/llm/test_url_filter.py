@@ -2,13 +2,19 @@
 
 import random
 import re
+from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from filmframe.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
+from filmframe.llm.queries import URL_RULES, url_verdicts
+from filmframe.llm.url_filter import ALLOW, BLOCK, GRAM_SIZES, UrlRule, fit_url_model, judge_urls
+from filmframe.llm.url_labels import starter_labels
 from filmframe.runtime import small_frame
+from filmframe.sources.tables import write_table
 from tests.llm.support import made_up_words
-from tests.support import physical_plan
+from tests.support import physical_plan, read_rows
 
 RULES = [UrlRule(ALLOW, "com"), UrlRule(BLOCK, "example.com", "/en/"), UrlRule(ALLOW, "www.example.com", "/en/")]
 
@@ -77,3 +83,52 @@ def test_repeated_rows_tied_rules_and_empty_tables(spark, model):
 @pytest.mark.parametrize(("rows", "verdict"), [([], ALLOW), ([("x://a/", False)], ALLOW), ([("x://a/", True)], BLOCK)])
 def test_no_examples_allow_and_one_class_gives_that_class(spark, rows, verdict):
     assert judge_urls(pages(spark, ["https://b.org/"]), fit(spark, rows, steps=2)).first().verdict == verdict
+
+
+def test_features_and_weights_match_a_plain_regression(spark):
+    rows, n_features, steps = labelled_urls(40, seed=3), 256, 4
+    grams = [
+        (number, name, f"^{part}$"[start : start + size])
+        for number, (url, _) in enumerate(rows)
+        for name, part in zip(("host", "path"), urlsplit(url)[1:3])
+        for size in GRAM_SIZES
+        for start in range(len(part) + 3 - size)
+    ]
+    inputs = np.eye(1, n_features).repeat(len(rows), axis=0)
+    for number, code in small_frame(spark, grams, "n int, a string, b string").select("n", F.hash("a", "b")).collect():
+        inputs[number, code % (n_features - 1) + 1] += 1
+    inputs /= np.sqrt(inputs.sum(axis=1, keepdims=True))
+    blocked, weights, squares = np.array([mark for _, mark in rows]), np.zeros(n_features), 1e-6
+    for _ in range(steps):
+        errors = (1 / (1 + np.exp(-inputs @ weights)) - blocked) / (2 * np.bincount(blocked)[blocked.astype(int)])
+        gradient = inputs.T @ errors + 1e-4 * weights
+        squares += gradient**2
+        weights -= 0.5 * gradient / np.sqrt(squares)
+    model = fit(spark, rows, n_features=n_features, steps=steps)
+    np.testing.assert_allclose(model.weights, weights, atol=1e-4)
+    judged = sorted(judge_urls(pages(spark, [url for url, _ in rows]), model).collect())
+    expected = 1 / (1 + np.exp(-inputs @ weights))
+    np.testing.assert_allclose([row.block_probability for row in judged], expected, atol=1e-4)
+
+
+def test_the_query_follows_its_rules_and_judges_hosts_that_it_has_not_learned_from(spark, large_dir, tmp_path):
+    urls, odd = [row["url"] for row in read_rows(large_dir, "pages")], [None, "", "x://a/" + "é" * 100_000]
+    table = pages(spark, urls + odd)
+    write_table(table.union(table.where("page_id = 0")), str(tmp_path), "pages")
+    _, *judged = sorted(url_verdicts(spark, str(tmp_path)).collect())
+    assert [row.page_id for row in judged] == list(range(len(urls) + len(odd)))
+    assert not {row.host for row in judged} & {urlsplit(row.url).netloc for row in starter_labels(spark).collect()}
+    blocked = {True: [], False: []}
+    for url, row in zip(urls, judged):
+        _, host, path, *_ = urlsplit(url)
+        fits = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fits, key=lambda rule: len(rule.name), default=None)
+        learned = BLOCK if row.block_probability > 0.5 else ALLOW
+        assert row[1:5] == (host, path, *((rule.name, rule.verdict) if rule else (None, learned)))
+        blocked[bool(re.search("casino|bets|pills", host))].append(learned == BLOCK)
+    assert np.mean(blocked[True]) > 0.9 and np.mean(blocked[False]) < 0.05
+
+
+def test_the_query_takes_an_empty_table(spark, tmp_path):
+    write_table(pages(spark, []), str(tmp_path), "pages")
+    assert url_verdicts(spark, str(tmp_path), starter_labels(spark).limit(0)).count() == 0
