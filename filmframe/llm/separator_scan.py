@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from filmframe.llm.batches import lists
 from filmframe.llm.frames import exclusive_scan
+from filmframe.operators.ranking import number_rows
 from filmframe.sources.tables import store
 
 BLOCK_TOKENS = 1 << 22
@@ -22,7 +23,7 @@ _BLOCKS_PER_TASK = 16
 
 
 def scan_documents(
-    spark: SparkSession, path: str, end_id: int, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS
+    spark: SparkSession, path: str | list[str], end_id: int, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS
 ) -> DataFrame:
     """One row per document of the files at ``path``: ``doc_no`` from 0, ``start``, ``n_tokens`` and ``terminated``.
 
@@ -67,6 +68,22 @@ def scan_documents(
     return _stitched(found)
 
 
+def count_named_documents(names: DataFrame, end_id: int, dtype: str = "<u2") -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``terminated`` of documents that a stored table names by ``file`` and ``place``.
+
+    The places order the documents of a file and say nothing of their sizes. The result does not depend on how
+    the documents are divided among files. Null and repeated ids are passed on, and an empty table gives no
+    rows. If the files hold more or fewer documents than are named, that is a ``ValueError``.
+    """
+    files = [row.file for row in names.select("file").distinct().collect()]
+    counts = store(scan_documents(names.sparkSession, files, end_id, dtype), "token_counts")
+    order = [F.length("file"), "file", "place"]
+    numbered = number_rows(names.select("doc_id", "file", "place"), order, "doc_no", start=0)
+    if (n_found := counts.count()) != (n_named := names.count()):
+        raise ValueError(f"the files hold {n_found} documents, but {n_named} are named")
+    return counts.join(numbered, "doc_no").select("doc_id", "n_tokens", "terminated")
+
+
 def arrow_uri(path: str) -> str:
     """A path as Spark lists it, spelled for PyArrow, which knows S3 by one name only."""
     return quote(re.sub("^s3[an]:", "s3:", path), safe=":/@")

@@ -50,7 +50,7 @@ class WordwiseEncoder:
         return pa.concat_arrays([known_ids, new_ids]).take(sources)
 
 
-def library_encoder(definition: str, special_tokens_as_text: bool = False) -> Encode:
+def library_encoder(definition: str) -> Encode:
     """Encode texts with the ``tokenizers`` library, given the JSON of a tokenizer. No special token is added.
 
     A tokenizer that lower-cases and marks word ends is given each different word once. Any other, as
@@ -59,7 +59,6 @@ def library_encoder(definition: str, special_tokens_as_text: bool = False) -> En
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenizer.encode_special_tokens = special_tokens_as_text
 
     def encode(text: str) -> list[int]:
         return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from filmframe.llm.separator_scan import arrow_uri, scan_documents
+from filmframe.llm.separator_scan import arrow_uri, count_named_documents, scan_documents
+from filmframe.runtime import small_frame
 
 END = 257
 
@@ -49,3 +50,15 @@ def test_a_file_that_stops_within_an_id_is_named(spark, tmp_path):
     (tmp_path / "cut.bin").write_bytes(b"abc")
     with pytest.raises(ValueError, match="cut.bin"):
         scan_documents(spark, str(tmp_path), END)
+
+
+def test_counts_get_their_names_and_a_wrong_number_of_names_is_refused(spark, tmp_path):
+    write_files(tmp_path, [[5, END], [END, 1, 2, END], [7, 7, 7, END]])
+    rows = [(4, "10", 0), (None, "9", 7), (4, "9", 3), (6, "8", 0)]
+    named = [(doc_id, f"{tmp_path}/{name}.bin", place, "extra") for doc_id, name, place in rows]
+    names = small_frame(spark, named, "doc_id bigint, file string, place int, n_tokens string")
+    counts = count_named_documents(names, END).orderBy("n_tokens").collect()
+    assert counts == [(4, 1, True), (6, 2, True), (None, 3, True), (4, 4, True)]
+    assert count_named_documents(names.limit(0), END).collect() == []
+    with pytest.raises(ValueError, match="4 documents, but 3"):
+        count_named_documents(names.dropna(), END)
