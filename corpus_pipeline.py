@@ -1,4 +1,7 @@
-"""From raw documents to token ids for training: five stages, each working on what the one before it kept."""
+"""From raw documents to token ids for training: five stages, each working on what the one before it kept.
+
+Every stage turns an empty table into an empty one, and all but the last pass other columns on untouched.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +14,8 @@ from filmframe.llm.language import fit_languages
 from filmframe.llm.queries import default_tokenizer, read_corpus_table
 from filmframe.llm.secret_scan import SecretScanner
 from filmframe.llm.simhash import drop_near_duplicates
-from filmframe.runtime import spread
-from filmframe.sources.tables import store
+from filmframe.runtime import new_folder, scratch_space, spread
+from filmframe.sources.tables import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +30,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the table ``benchmark``. If that is empty, all stay."""
+    """Drop the documents that quote an item of ``benchmark`` with eight words or more. Without items, all stay."""
     return Decontamination().drop(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -51,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, writing each result to the shared folder and reading it back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    """Apply the stages to the table ``documents``, writing each result to the shared folder and reading it back.
+
+    A stage's intermediate tables go once its result is written, and in the end only the last result stays.
+    """
+    docs, result_folder = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    with scratch_space(spark):
+        folders = [*(new_folder(spark, name) for name, _ in STAGES[:-1]), result_folder]
+        for (name, stage), folder in zip(STAGES, folders, strict=True):
+            with scratch_space(spark):
+                docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
