@@ -93,7 +93,7 @@ class LexicalSearch:
         return hits.select("item_id", rank, "doc_id", "score").where(F.col("rank") <= self.k)
 
     def _blocks(self, weighted: DataFrame) -> Iterator[pa.Table]:
-        """The items with their ``terms``, shortest first, in one or more blocks. The last item may overhang its block."""
+        """The items with their ``terms``, shortest first, in at least one block. An item is never cut."""
         items = weighted.groupBy("item_id").agg(
             F.collect_list(F.struct("term", "df", "weight")).alias("terms"),
             F.sum(F.length("term") + 20).alias("n_bytes"),
@@ -122,7 +122,8 @@ class _ItemGroup:
         self._item_ids, rows = items["item_id"].combine_chunks(), items["terms"].combine_chunks()
         terms, frequencies, weights = rows.flatten().flatten()
         self.vocabulary = terms.take(np.argsort(-frequencies.to_numpy(), kind="stable")).unique()
-        self.queries = TermVectors(list_offsets(rows), pc.index_in(terms, self.vocabulary).to_numpy(), weights.to_numpy())
+        numbers = pc.index_in(terms, self.vocabulary).to_numpy()
+        self.queries = TermVectors(list_offsets(rows), numbers, weights.to_numpy())
         self.leaders = Leaders(len(items), k)
 
     def hits(self) -> pa.RecordBatch:

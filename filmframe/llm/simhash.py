@@ -40,7 +40,7 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits; no link is missed. Texts without
     words form a group like any other. Repeated rows stay repeated, and a null id names a group only
-    if the group has no other.
+    if the group has no other. An empty table gives no rows.
     """
     grouped = _with_keeper(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", F.coalesce("keeper.doc_id", "doc_id").alias("component_id"))

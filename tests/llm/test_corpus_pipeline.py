@@ -5,6 +5,7 @@ import random
 import pytest
 
 from corpus_pipeline import STAGES, run
+from filmframe import runtime
 from filmframe.runtime import small_frame
 from filmframe.sources.tables import store, write_table
 from tests.llm.support import documents, made_up_words, odd_documents
@@ -22,7 +23,7 @@ def write_corpus(folder, docs, items):
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path, library_ids):
+def test_every_stage_takes_effect_and_only_the_result_stays(spark, tmp_path, library_ids, monkeypatch):
     texts = [
         prose(3_000, 0),
         "12345 ?!",
@@ -33,14 +34,18 @@ def test_every_stage_takes_effect(spark, tmp_path, library_ids):
     ]
     folder = write_corpus(tmp_path, documents(spark, texts, langs=["xx"] * 6), [prose(30, -1)])
     expected = {0: library_ids(texts[0]), 4: library_ids(f"{prose(50, 5)} [SECRET]")}
+    runtime.shared_folder(spark)
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: f"{tmp_path}/shared")
     assert {row.doc_id: row.ids for row in run(spark, folder).collect()} == expected
+    assert [path.name.partition("-")[0] for path in (tmp_path / "shared").iterdir()] == ["corpus"]
 
 
 @pytest.mark.parametrize(("stage", "n_kept"), list(zip(STAGES, [11, 12, 14, 15, 15])), ids=dict(STAGES))
 def test_each_stage_takes_odd_rows(spark, tmp_path, stage, n_kept):
     _, docs = odd_documents(spark)
     name, function = stage
-    result = store(function(spark, docs, write_corpus(tmp_path, docs, ["another text", None])), name)
+    folder = write_corpus(tmp_path, docs, ["the same words " * 4, "another text", None])
+    result = store(function(spark, docs, folder), name)
     assert result.count() == n_kept
     assert result.dtypes == docs.dtypes or stage == STAGES[-1]
 
