@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmframe.functions.sql import array_literal
-from filmframe.operators.joins import lookup, salted_lookup
+from filmframe.operators.joins import lookup, suitable_lookup
 from filmframe.operators.ranking import number_rows
 from filmframe.operators.set_neighbours import lowest_nearby, neighbourhood_sizes, subset_listing
 from filmframe.runtime import materialize, small_frame
@@ -83,12 +83,6 @@ def _links(cores: DataFrame) -> DataFrame:
     return links.selectExpr(*_PROBLEM, "stack(2, node, lowest, lowest, node) AS (node, neighbour)").distinct()
 
 
-def _offers(cores: DataFrame, links: DataFrame) -> DataFrame:
-    """The root of each core set, addressed to every set that it is linked to. One set can have very many links."""
-    reaching = lookup(links, cores, [*_PROBLEM, "node"], "neighbour").dropna(subset="root")
-    return reaching.select(*_PROBLEM, F.col("neighbour").alias("node"), "root")
-
-
 def _with_roots(cores: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``root``, the lowest node that a core set is connected to through core sets.
 
@@ -97,11 +91,13 @@ def _with_roots(cores: DataFrame, links: DataFrame) -> DataFrame:
     """
     keys = cores.columns
     state = cores.withColumns({"root": F.col("node"), "fell": F.lit(True)})
+    look_up = suitable_lookup(state)
     for step in count():
-        offers = _offers(state.where("fell"), links)
+        reaching = look_up(links, state.where("fell"), keys, "neighbour").where("fell")
+        offers = reaching.select(*_PROBLEM, F.col("neighbour").alias("node"), "root")
         if step >= _PLAIN_STEPS:
             parents = state.selectExpr("reach", "min_samples", "node AS root", "root AS next_root")
-            shortcuts = salted_lookup(state, parents, ["reach", "min_samples", "root"], "node")
+            shortcuts = look_up(state, parents, ["reach", "min_samples", "root"], "node")
             offers = offers.unionByName(shortcuts.select(*keys, F.col("next_root").alias("root")))
         state = materialize(
             state.select(*keys, "root", F.col("root").alias("before"))

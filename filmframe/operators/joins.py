@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ ROW_OVERHEAD_BYTES = 64
 # Several slices per task even out the chance of which ones land together.
 _SLICES_PER_TASK = 8
 
+Lookup = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def _fits(stored: DataFrame, max_bytes: int) -> bool:
     """Measure the table. Spark has no usable estimate for a derived one until it has shuffled both sides."""
@@ -33,9 +35,14 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` that is unique in ``on``: by broadcast if it is small, else salted."""
     stored = materialize(table)
+    return suitable_lookup(stored, max_bytes)(rows, stored, on, row_key)
+
+
+def suitable_lookup(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Lookup:
+    """The :func:`lookup` for stored tables of this one's size. Repeated joins thus measure only once."""
     if _fits(stored, max_bytes):
-        return rows.join(F.broadcast(stored), list(on), "left")
-    return salted_lookup(rows, stored, on, row_key)
+        return lambda rows, table, on, row_key: rows.join(F.broadcast(table), list(on), "left")
+    return salted_lookup
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_key: str) -> DataFrame:
