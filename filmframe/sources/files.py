@@ -74,8 +74,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def listing_digest(spark: SparkSession, path: str) -> int | None:
-    """A number that changes when a file at ``path`` is added, removed or rewritten. No file is read."""
-    if not exists(spark, path):
-        return None
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    """The :func:`files_digest` of a file or folder; None if there is none."""
+    return files_digest(spark, [path]) if exists(spark, path) else None
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> int | None:
+    """A number that changes when a file at ``paths`` is added, removed or rewritten. No file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]

@@ -8,23 +8,23 @@ once, as *seeds* that stream in beside the arriving rows.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmframe.sources.files import exists, touch
+from filmframe.sources.files import exists, files_digest, touch
 
 
 def with_seeds(arriving: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
     """The stream ``arriving``, with the static rows ``seeds`` added to its next batch. Absent columns are null.
 
     The seeds are copied into ``folder``, which the checkpoint then tracks like any other source. A restart
-    copies them again only if they come from other files than before, or from none.
+    copies them again only if their files have changed, or if they come from no files.
     """
-    spark, files = seeds.sparkSession, sorted(seeds.inputFiles())
-    marker = f"{folder}/copied/{hashlib.sha256(repr(files).encode()).hexdigest()}"
+    spark, files = seeds.sparkSession, [unquote(uri) for uri in seeds.inputFiles()]
+    marker = f"{folder}/copied/{files_digest(spark, files)}"
     if not files or not exists(spark, marker):
         seeds.write.mode("append").parquet(f"{folder}/rows")
         touch(spark, marker)

@@ -1,6 +1,7 @@
 """The streaming jobs, restarted after every delivery and with each batch replayed. All pages are made up."""
 
 import math
+import os
 import shutil
 
 import pytest
@@ -61,9 +62,11 @@ def test_a_replayed_batch_replaces_its_own_rows(spark, tmp_path):
 
 
 def _spoil_tables(*folders):
-    """Overwrite the Parquet files with made-up bytes, so that any later scan of them fails."""
+    """Zero the Parquet files behind the listings' back, so that any later scan of them fails."""
     for file in (file for folder in folders for file in folder.rglob("part-*.parquet")):
-        file.write_bytes(bytes(file.stat().st_size))
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
 @pytest.mark.parametrize("job_name", ["frontier", "titles", "progress", "cleaning"])
