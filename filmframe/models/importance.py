@@ -33,12 +33,15 @@ def shuffled_errors(
 
     One permutation serves all features, which makes their errors easier to compare, and one pass scores them.
     """
-    shuffles = [*features, None]
-    each_shuffle = F.explode(F.sequence(F.lit(0), F.lit(len(features))))
-    copies = with_donors(rows, features, seed=seed).withColumn("_shuffled", each_shuffle)
+    miss = F.abs(F.col("prediction") - F.col(LABEL))
+    plain = model.transform(rows).select("row_id", LABEL, *features, miss.alias("_plain"))
+    each_feature = F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1)))
+    copies = with_donors(plain, features, seed=seed).withColumn("_shuffled", each_feature)
     inputs = (f"if(_shuffled = {n}, donor.{name}, {name}) AS {name}" for n, name in enumerate(map(quoted, features)))
-    scored = model.transform(copies.selectExpr("_shuffled", LABEL, *inputs))
-    # Decimals add up alike in any order, so a feature that changes no prediction has exactly the plain error.
-    miss = F.abs(F.col("prediction") - F.col(LABEL)).cast("decimal(28, 12)")
-    errors = dict(scored.groupBy("_shuffled").agg(F.avg(miss).cast("double")).collect())
-    return {name: errors.get(number) for number, name in enumerate(shuffles)}
+    scored = model.transform(copies.selectExpr("_shuffled", "_plain", LABEL, *inputs))
+    # Growth is taken row by row, so a feature that changes no prediction has exactly the plain error.
+    means = sorted(scored.groupBy("_shuffled").agg(F.avg("_plain"), F.avg(miss - F.col("_plain"))).collect())
+    if not means:
+        return dict.fromkeys([*features, None])
+    plain_error = means[0][1]
+    return {features[number]: plain_error + growth for number, _, growth in means} | {None: plain_error}
