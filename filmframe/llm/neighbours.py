@@ -22,7 +22,7 @@ from filmframe.llm.batches import Batches
 from filmframe.llm.frames import bounded_sample
 from filmframe.llm.prefix_forest import PrefixForest
 from filmframe.llm.prefix_routing import ROWS_PER_VISIT, Routing
-from filmframe.operators.joins import lookup
+from filmframe.operators.joins import Lookup, suitable_lookup
 from filmframe.sources.tables import store
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -119,7 +119,8 @@ class NeighbourSearch:
                 "n_blocks": F.ceil(F.col("n_queries") / self.block_queries),
             }
         )
-        return _Ranges(rows, routing, store(sizes, "range_sizes"))
+        sizes = store(sizes, "range_sizes")
+        return _Ranges(rows, routing, sizes, suitable_lookup(sizes))
 
     def _searched(self, ranges: _Ranges, asked: DataFrame, budget: int) -> DataFrame:
         def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> pa.Table:
@@ -170,12 +171,13 @@ class _Ranges:
     rows: DataFrame
     routing: Routing
     sizes: DataFrame
+    lookup: Lookup
 
     def visit(self, asked: DataFrame, search: Callable[..., pa.Table]) -> DataFrame:
         """Call ``search`` with the ids and vectors of each shard, and of each block of the queries of its range."""
 
         def cells(vectors: DataFrame, are_queries: bool, shard: Column, block: Column) -> GroupedData:
-            sized = lookup(self.routing.spread(vectors, are_queries), self.sizes, _RANGE, "vec_id")
+            sized = self.lookup(self.routing.spread(vectors, are_queries), self.sizes, _RANGE, "vec_id")
             columns = ("vec_id", "embedding", *_RANGE, shard.alias("shard"), block.alias("block"))
             return sized.dropna(subset="n_rows").select(*columns).groupBy(*_RANGE, "shard", "block")
 
