@@ -18,7 +18,7 @@ from filmframe.llm.batches import as_bytes, concatenated, interleaved, map_batch
 from filmframe.llm.merges import SHORT_WORD_BYTES, Vocabulary
 from filmframe.llm.transducer import END_OF_WORD, Transducer
 from filmframe.llm.wordwise import SLICE_BYTES, WordwiseEncoder
-from filmframe.runtime import new_folder
+from filmframe.runtime import shared_folder
 from filmframe.sources.files import write_bytes
 from filmframe.sources.tables import store
 
@@ -81,7 +81,8 @@ def build_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXIC
     lexicon = Transducer.compile(dict(zip(as_bytes(words), ids, strict=True)) | added)
 
     name = f"lexicon-{uuid.uuid4().hex}.bin"
-    spark.sparkContext.addFile(write_bytes(spark, f"{new_folder(spark, 'lexicon')}/{name}", lexicon.to_bytes()))
+    # Every new executor fetches the file for as long as the application runs, so it is no part of a scratch space.
+    spark.sparkContext.addFile(write_bytes(spark, f"{shared_folder(spark)}/lexicons/{name}", lexicon.to_bytes()))
     return BpeCodec(vocabulary, name)
 
 
