@@ -95,9 +95,7 @@ class Walk:
                 numbers, windows = np.divmod(passed, len(anchors))
                 rest = mixed(embedded[coordinates[numbers], windows[:, None]].astype(np.uint64)).sum(axis=1) >> 32
                 keys, places = sums.ravel()[passed].astype(np.uint64) << 32 | rest, anchors[windows]
-                # Walks from neighbouring offsets merge, and give the same keys from then on.
-                kept = np.append(True, (keys[1:] != keys[:-1]) | (places[1:] != places[:-1]))
-                kept = kept if wanted is None else kept & wanted.holds(keys)
+                kept = slice(None) if wanted is None else wanted.holds(keys)
                 yield keys[kept].view(np.int64), places[kept]
 
     def _embed(self, symbols: np.ndarray, starts: np.ndarray, lasts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -113,6 +111,9 @@ class Walk:
                 if (free_steps := free_steps - 1) < 0:
                     np.minimum(places, lasts, out=places)
             yield anchors, embedded, coordinates
+            # Walks from neighbouring offsets that have met stay together, so one of them is enough.
+            apart = np.append(places[:-1] != places[1:], True)
+            places, lasts = places[apart], lasts[apart]
 
 
 def walks_for_recall(size: int, max_edit_rate: float, target_recall: float, seed: int) -> list[Walk]:
