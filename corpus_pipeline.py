@@ -56,7 +56,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, writing each result to the shared folder and reading it back.
 
-    A stage's intermediate tables go once its result is written, and in the end only the last result stays.
+    A stage's intermediate tables go once its result is written. In the end only the last result stays, and the
+    codec's small lexicon file.
     """
     docs, result_folder = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
     with scratch_space(spark):
