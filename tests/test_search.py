@@ -118,7 +118,7 @@ def test_shuffled_errors_are_those_of_one_permutation_across_all_partitions(spar
     rows = spark.range(0, 3_000, 1, 6).selectExpr(*columns)
     donors = by_row_id(with_donors(rows.repartition(3), ["row_id"]).selectExpr("row_id", "donor.row_id AS donor")).donor
     assert sorted(donors) == list(range(3_000)) and abs(np.corrcoef(donors, donors.index)[0, 1]) < 0.1
-    model = SQLTransformer(statement="SELECT *, a + c - 1 AS prediction FROM __THIS__")
+    model = SQLTransformer(statement="SELECT *, a * c AS prediction FROM __THIS__")
     expected = {"a": pytest.approx(np.abs(donors - donors.index).mean() / 300), "b": 0, "c": 0, None: 0}
     assert shuffled_errors(model, rows, ["a", "b", "c"]) == expected
     assert shuffled_errors(model, rows.limit(0), ["a", "c"]) == {"a": None, "c": None, None: None}
