@@ -6,7 +6,7 @@ import math
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmframe.llm.trie_frontier import MAX_LEVELS, one_edit_pairs
@@ -76,7 +76,7 @@ class SpellingVariants:
         pairs = one_edit_pairs(words, self.max_levels)
         for key, name in (("word_id", "one"), ("near_id", "other")):
             pairs = pairs.join(words.select(F.col("word_id").alias(key), F.struct("word", "n").alias(name)), key)
-        confirmed = pairs.where(F.levenshtein("one.word", "other.word", 1) == 1)
+        confirmed = pairs.where(_one_edit_apart(F.col("one.word"), F.col("other.word")))
         return confirmed.selectExpr("stack(2, one.word, other, other.word, one) AS (word, near)")
 
     def _roots(self, linked: DataFrame) -> DataFrame:
@@ -92,3 +92,20 @@ class SpellingVariants:
             roots = store(onward.select("word", F.coalesce("next_root", "root").alias("root")), "word_roots")
             n_followed *= 2
         return roots
+
+
+def _one_edit_apart(word: Column, other: Column) -> Column:
+    """Whether deleting or replacing one code point of ``word`` gives ``other``.
+
+    The common prefix is found by bisection, since ``levenshtein`` takes quadratic time even with a threshold.
+    """
+
+    def extend(same: Column, power: Column) -> Column:
+        longer = same + F.pow(2, power).cast("int")
+        return F.when(F.left(word, longer) == F.left(other, longer), longer).otherwise(same)
+
+    def agree_after(same: Column) -> Column:
+        rests = (F.substr(other, same + skipped) for skipped in (1, 2))
+        return (word != other) & F.substr(word, same + 2).isin(*rests)
+
+    return F.aggregate(F.sequence(F.floor(F.log2(F.length(word))), F.lit(0)), F.lit(0), extend, agree_after)
