@@ -97,8 +97,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segment_entries: i
 
 def _close_segments(segments: DataFrame, max_distance: int) -> DataFrame:
     """Descend the upper levels to the segments ``a`` < ``b`` that share a bucket and may hold a close pair."""
-    highest = segments.agg(F.max("node")).first()[0] or 0
-    shifts = [0, *range(_RANGE_SHIFT, highest.bit_length(), _TABLE_FANOUT_BITS), 63]
+    used_bits = segments.agg(F.bit_or("node")).first()[0] or 0
+    within_ranges = range(_TABLE_FANOUT_BITS, (used_bits % (1 << _RANGE_SHIFT)).bit_length(), _TABLE_FANOUT_BITS)
+    shifts = [0, *within_ranges, *range(_RANGE_SHIFT, used_bits.bit_length(), _TABLE_FANOUT_BITS), 63]
     pairs = segments.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("a"), F.col("id").alias("b"))
     may_link = (
         "x.node <= y.node AND x.last >= y.first"

@@ -49,7 +49,9 @@ def test_gray_ranks_count_through_the_reflected_code(spark):
     assert evaluate(spark, gray_rank, codes, "bigint") == [rank - 2**63 for rank in ranks]
 
 
-@pytest.mark.parametrize(("max_distance", "segment_entries", "partitions"), [(4, 60, 70), (4, 10**4, 8), (7, 500, 8)])
+@pytest.mark.parametrize(
+    ("max_distance", "segment_entries", "partitions"), [(4, 60, 70), (4, 60, 2), (4, 10**4, 8), (7, 500, 8)]
+)
 def test_no_link_is_lost_in_chains_or_crowds(spark, many_partitions, max_distance, segment_entries, partitions):
     draw = random.Random(max_distance)
     loners = [draw.getrandbits(64) for _ in range(300)]
