@@ -25,8 +25,12 @@ _LENIENCIES = (
 _CONSTANTS = ("None", "True", "False", "nan", "inf", "-inf")
 _QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _BRACKET = r"[()]|,\s*+[\])}]"
-# A run that is JSON as it stands, quoted strings included; or else one bracket, bare word or other character.
-_PIECE = rf"(?s)(?:{_QUOTED}|[\s\d.:{{}}\[\]]++|,(?!\s*+[\])}}]))++|{_BRACKET}|-?[A-Za-z]++|."
+# Unlike a dictionary, a set has no colon outside its quoted strings.
+_SET = rf"""\{{\s*+(?:{_QUOTED}|[^{{}}:'"]++)++\}}"""
+_SET_OR_BYTES = rf"{_SET}|set\(\)|b(?:{_QUOTED})"
+_JSON_RUN = rf"(?:{_QUOTED}|[\s\d.:}}\[\]]++|(?!{_SET})\{{|,(?!\s*+[\])}}]))++"
+# A run that is JSON as it stands; or else one set, bytes literal, bracket, bare word or other character.
+_PIECE = rf"(?s){_JSON_RUN}|{_SET_OR_BYTES}|{_BRACKET}|-?[A-Za-z]++|."
 _ESCAPE_OR_TEXT = r"(?s)\\x\p{XDigit}{2}|\\U00(?:0[1-9a-fA-F]|10)\p{XDigit}{4}|\\.?|[^\\]++"
 
 
@@ -45,9 +49,9 @@ def _rewritten(text: Column, pattern: str, rewrite: Callable[[Column], Column])
 
 
 def _piece_as_json(piece: Column) -> Column:
-    """Respell what Python has and JSON lacks: its constants, tuples, trailing commas and some escapes."""
+    """Respell what Python has and JSON lacks: its constants, sets, bytes, tuples, trailing commas and escapes."""
     return (
-        F.when(piece.isin(*_CONSTANTS), f"'{NO_VALUE}'")
+        F.when(piece.isin(*_CONSTANTS) | piece.rlike(rf"(?s)^(?:{_SET_OR_BYTES})\z"), f"'{NO_VALUE}'")
         .when(piece.rlike(rf"^(?:{_BRACKET})\z"), F.translate(F.right(piece, F.lit(1)), "()", "[]"))
         .when(piece.contains("\\"), _rewritten(piece, _ESCAPE_OR_TEXT, _escape_as_json))
         .otherwise(piece)
