@@ -35,6 +35,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Let Spark drop a checkpoint of this session once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An executor holds each Arrow batch several times over, and pages and texts make large rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "10m",
     # Recording a Python call site for each expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
