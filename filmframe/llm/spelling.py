@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmframe.llm.trie_frontier import MAX_LEVELS, one_edit_pairs
-from filmframe.operators.joins import salted_lookup
+from filmframe.llm.trie_frontier import MAX_LEVELS, STATES_PER_TASK, one_edit_pairs
+from filmframe.operators.joins import suitable_lookup
 from filmframe.sources.tables import store
 
 LATIN_LETTERS = "A-Za-zÀ-ÿ"
@@ -29,6 +29,8 @@ class SpellingVariants:
     letters: str = LATIN_LETTERS
     max_levels: int = MAX_LEVELS
     """The height of the tries. It shapes the work and never the result."""
+    states_per_task: int = STATES_PER_TASK
+    """Above so many states at one node the joins are salted, again with the same result."""
 
     def __post_init__(self) -> None:
         if self.dominance <= 1 or min(self.min_length, self.max_levels) < 1:
@@ -73,7 +75,7 @@ class SpellingVariants:
 
     def _neighbours(self, words: DataFrame) -> DataFrame:
         """Each ``word`` with each of its ``near`` words, as a struct of ``word`` and ``n``."""
-        pairs = one_edit_pairs(words, self.max_levels)
+        pairs = one_edit_pairs(words, self.max_levels, self.states_per_task)
         for key, name in (("word_id", "one"), ("near_id", "other")):
             pairs = pairs.join(words.select(F.col("word_id").alias(key), F.struct("word", "n").alias(name)), key)
         confirmed = pairs.where(_one_edit_apart(F.col("one.word"), F.col("other.word")))
@@ -87,8 +89,10 @@ class SpellingVariants:
         variants = linked.where(F.isnotnull("form"))
         rise = variants.agg(F.max("form_n") / F.min("n")).first()[0] or 1
         roots, n_followed = variants.select("word", F.col("form").alias("root")), 1
+        # Each link changes a root's length by at most one, so the table keeps about the size that is measured here.
+        lookup = suitable_lookup(roots)
         while n_followed < math.log(rise, self.dominance):
-            onward = salted_lookup(roots, roots.toDF("root", "next_root"), ["root"], "word")
+            onward = lookup(roots, roots.toDF("root", "next_root"), ["root"], "word")
             roots = store(onward.select("word", F.coalesce("next_root", "root").alias("root")), "word_roots")
             n_followed *= 2
         return roots

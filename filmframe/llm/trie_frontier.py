@@ -19,23 +19,33 @@ from filmframe.operators.joins import salted_lookup
 from filmframe.sources.tables import store
 
 MAX_LEVELS = 6
+STATES_PER_TASK = 100_000
 
 
-def one_edit_pairs(words: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
+def one_edit_pairs(words: DataFrame, max_levels: int = MAX_LEVELS, states_per_task: int = STATES_PER_TASK) -> DataFrame:
     """``(word_id, near_id)``, once for each pair of words that differ by an inserted, deleted or replaced code point.
 
     ``words`` is a stored table of a unique ``word_id`` and a distinct, non-empty ``word``. No pair is missed.
     Nodes are named by 64-bit hashes, so a caller that must rule out a collision compares the two words.
+
+    A stretch reaches a node in at most one way, so no node has more states than its root. Unless some root has
+    more than ``states_per_task``, all levels are therefore plain joins in one plan. Otherwise each level's
+    frontier is stored and counted, and its crowded nodes are dealt over several tasks.
     """
     stretches = store(_stretches(words, max_levels), "word_stretches")
+    is_crowded = not stretches.groupBy("root").count().where(F.col("count") > states_per_task).isEmpty()
     # Levels count down to the leaves. A short stretch joins the frontier late, and all states arrive together.
     height = F.length("letters") - F.col("surplus")
     state = ("word_id", "letters", "surplus", "position", "node", "edits")
     starts = stretches.withColumns({"position": F.lit(1), "node": F.col("root"), "edits": F.lit(0)})
     frontier = starts.where(F.lit(False))
     for level in range(max_levels, 0, -1):
-        frontier = store(frontier.select(*state).union(starts.where(height == level).select(*state)), "frontier")
-        frontier = _descended(frontier, _edges(stretches, level))
+        states = frontier.select(*state).union(starts.where(height == level).select(*state))
+        edges = _edges(stretches, level)
+        if is_crowded:
+            frontier = _descended(salted_lookup(store(states, "frontier"), edges, ["node"], "word_id"))
+        else:
+            frontier = _descended(states.join(edges.hint("merge"), "node"))
     # A letter that is left over at the leaf is deleted.
     n_edits = F.col("edits") + F.length("letters") + 1 - F.col("position")
     return frontier.where(n_edits == 1).select("word_id", F.col("node").alias("near_id")).distinct()
@@ -83,15 +93,15 @@ def _edges(stretches: DataFrame, level: int) -> DataFrame:
     return paths.groupBy(node_at(depth).alias("node")).agg(F.collect_set(edge).alias("edges"))
 
 
-def _descended(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states one level further down. A crowded node is dealt over several tasks.
+def _descended(states: DataFrame) -> DataFrame:
+    """From states with the ``edges`` out of their nodes, those one level further down.
 
     Each pair is sought from one side only: a letter is replaced by a later one, or deleted but never inserted.
     """
     letter, position = F.col("letter"), F.col("position")
     own, following = (F.substring("letters", position + ahead, 1) for ahead in (0, 1))
     editable = F.when(F.col("surplus") == 0, letter > own).otherwise(letter == following)
-    moves = salted_lookup(frontier, edges, ["node"], "word_id").select(*frontier.columns, F.inline("edges"))
+    moves = states.select("word_id", "letters", "surplus", "position", "edits", F.inline("edges"))
     edit = (letter != own).cast("int")
     return moves.where((letter == own) | ((F.col("edits") == 0) & editable)).withColumns(
         {"position": position + 1 + edit * F.col("surplus"), "node": F.col("child"), "edits": F.col("edits") + edit}
