@@ -46,7 +46,12 @@ def suitable_lookup(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_key: str) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that is unique in ``on`` and too large to broadcast.
+    """Left-join ``rows`` to a ``table`` that is unique in ``on`` and too large to broadcast."""
+    return salted_joiner(rows, on, row_key)(table)
+
+
+def salted_joiner(rows: DataFrame, on: Sequence[str], row_key: str) -> Callable[[DataFrame], DataFrame]:
+    """The :func:`salted_lookup` of the same ``rows`` in one table after another, with their keys counted only once.
 
     Keys are counted first, by their hash. A key with more rows than fit one slice of a task is dealt
     over as many slices as it needs, by ``row_key``, and only its row of the table is copied. There
@@ -62,6 +67,5 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_key:
     def salted(df: DataFrame, salt: Column) -> DataFrame:
         return df.select("*", key).join(hot, "_key", "left").select(*df.columns, salt.alias("_salt"))
 
-    dealt = salted(rows, F.pmod(F.xxhash64(row_key), n_salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied, [*on, "_salt"], "left").drop("_salt")
+    dealt, every_salt = salted(rows, F.pmod(F.xxhash64(row_key), n_salts)), F.sequence(F.lit(0), n_salts - 1)
+    return lambda table: dealt.join(salted(table, F.explode(every_salt)), [*on, "_salt"], "left").drop("_salt")

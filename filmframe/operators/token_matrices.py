@@ -7,7 +7,7 @@ that is joined to the sets, and only products of its columns with each other eve
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmframe.operators.joins import salted_lookup
+from filmframe.operators.joins import salted_joiner
 from filmframe.operators.partitions import KEYED_VECTORS, keyed_vectors, vector_sums
 from filmframe.operators.token_sets import with_positions
 from filmframe.runtime import materialize
@@ -68,6 +68,8 @@ class TableMatrix:
     """A matrix as a table of ``token``, ``share`` and numbers, times a small ``mix`` that is applied when needed."""
 
     members: DataFrame
+    join_members: Callable[[DataFrame], DataFrame]
+    """Gives each member its token's row of a table. The members never change, so their hot tokens are found once."""
     rows: DataFrame
     mix: np.ndarray
 
@@ -77,7 +79,8 @@ class TableMatrix:
         numbered = sets.withColumn("set_id", F.monotonically_increasing_id())
         members = materialize(numbered.select("set_id", "weight", F.explode("tokens").alias("token")))
         draws = ((F.xxhash64("token", F.lit(name)) / 2.0**63).alias(name) for name in _names(width))
-        return cls(members, vocabulary.select("token", "share", *draws), np.eye(width))
+        join_members = salted_joiner(members, ["token"], "set_id")
+        return cls(members, join_members, vocabulary.select("token", "share", *draws), np.eye(width))
 
     def gram(self) -> np.ndarray:
         """The inner products of all its columns."""
@@ -99,7 +102,7 @@ class TableMatrix:
         A token in very many sets is dealt over several tasks, and its sums are reduced before the shuffle.
         """
         own, names = self.table(), _names(self.mix.shape[1])
-        looked_up = salted_lookup(self.members, own.drop("share"), ["token"], "set_id")
+        looked_up = self.join_members(own.drop("share"))
         scores = looked_up.groupBy("set_id").agg(*(F.sum(F.col(name) * F.col("weight")).alias(name) for name in names))
         handed_back = self.members.join(scores, "set_id")
         products = handed_back.groupBy("token").agg(*(F.sum(name).alias(f"product_{name}") for name in names))

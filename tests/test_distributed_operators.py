@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmframe.operators.bloom import FilterShape, filtered_ranges, probably_among
 from filmframe.operators.dictionary import LabelDictionary
-from filmframe.operators.joins import broadcast_if_small, lookup, salted_lookup
+from filmframe.operators.joins import broadcast_if_small, lookup, salted_joiner, salted_lookup
 from filmframe.operators.partitions import MatrixBlocks
 from filmframe.operators.quantiles import exact_quantiles
 from filmframe.operators.ranking import first_rows_per_group, number_rows
@@ -110,6 +110,13 @@ def test_salting_spreads_a_hot_key_even_if_the_key_types_differ(spark):
     assert max(Counter(row.task for row in found).values()) < 6000 / 4
 
 
+def test_a_joiner_serves_one_table_after_another(spark, skewed, rows):
+    join = salted_joiner(skewed, ["key"], "row_id")
+    for codes in ({"hot": 1, "a": 2}, {"hot": 3}):
+        joined = join(small_frame(spark, codes.items(), "key string, code int")).select("row_id", "code")
+        assert sorted(joined.collect()) == sorted((row_id, codes.get(key)) for row_id, key, _ in rows)
+
+
 @pytest.mark.parametrize("max_bytes", [0, 200, 1 << 20])
 def test_codes_do_not_depend_on_how_they_are_joined(spark, max_bytes):
     schema = "row_id int, few string, many string"
