@@ -1,10 +1,13 @@
 """The forest imputers and the cleaning job."""
 
+import threading
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from filmframe.operators import forest_imputation
 from filmframe.operators.forest_imputation import (
     ForestSettings,
     holdout_errors,
@@ -199,3 +202,23 @@ def test_nothing_is_learned_from_held_out_records(planted):
         ("constant", 240, 80, pytest.approx(0), 0.0),
         ("only", 240, 80, 0.0, None),
     ]
+
+
+@pytest.fixture
+def threads_without_memory(monkeypatch):
+    """Leaves no room for a second forest's rows, and collects the threads that fit classifiers."""
+    threads, fit = set(), forest_imputation._fit_classifier
+
+    def noted_fit(*arguments):
+        threads.add(threading.get_ident())
+        return fit(*arguments)
+
+    monkeypatch.setattr("filmframe.models.trees._CACHED_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(forest_imputation, "_fit_classifier", noted_fit)
+    return threads
+
+
+def test_held_out_forests_take_turns_when_their_rows_do_not_fit_together(planted, threads_without_memory):
+    table = planted.withColumns({"again": F.col("size"), "held_out": F.col("row_id") >= 300})
+    size, again = holdout_errors(table, ["size", "again"], ["x"], SMALL_FOREST).collect()
+    assert len(threads_without_memory) == 1 and size.forest_error == again.forest_error < size.simple_error
