@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from filmframe.models import network
@@ -229,3 +230,22 @@ def test_four_models_are_compared_on_one_split_and_both_boosters_are_saved(spark
         np.testing.assert_allclose(own.mae, (test.prediction - test.rating).abs().mean())
     for seed in (42, 29):
         assert PipelineModel.load(model_path(str(tmp_path), f"boosted_{seed}")).stages[-1].getSeed() == seed
+
+
+def test_scoring_the_top_of_a_deep_forest_equals_fitting_a_shallow_one(spark, monkeypatch):
+    columns = ("id AS row_id", "string(id) AS title_id", "sin(id) AS a", "id % 7 AS b")
+    rows = spark.range(3_000).selectExpr(*columns, "if(b = 0, 9, a * b + cos(id * id)) AS rating")
+    data, forest = TrainingSet.of(rows, ["a", "b"], n_folds=2), Forest((5,), (1, 4, 6))
+    trials, fit = [trial for trial in forest.trials(data) if trial.fold == 0], RandomForestRegressor.fit
+    grown, together, alone = [], {}, {}
+
+    def noted_fit(regressor, table):
+        grown.append(regressor.getMaxDepth())
+        return fit(regressor, table)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", noted_fit)
+    forest.cross_validate(data, trials, lambda done, errors: together.update({str(done): errors[0]}))
+    assert grown == [6]
+    for trial in trials:
+        forest.cross_validate(data, [trial], lambda done, errors: alone.update({str(done): errors[0]}))
+    assert len(set(alone.values())) == 3 and together == pytest.approx(alone, rel=1e-12)
