@@ -1,5 +1,6 @@
 """Stopping and resuming parameter searches, and ranking features by permutation."""
 
+import threading
 from collections import Counter
 from dataclasses import replace
 
@@ -134,3 +135,11 @@ def test_the_critics_score_matters_most(spark, data_dir, tmp_path):
     assert set(ranking.n_rated) == {len(ratings)} and ranking.mae[0] < 0.9 * (ratings - ratings.mean()).abs().mean()
     dropped = {row.feature for row in features.vif_select(spark, data_dir).collect() if not row.kept}
     assert set(ranking.feature[ranking.is_selected]) == set(SELECTABLE_FEATURES) - dropped
+
+
+@pytest.mark.parametrize("family", [Forest((2,), (2,)), BoostedTrees((1,), (2,))], ids=type)
+def test_fits_take_turns_when_their_rows_do_not_fit_in_memory_together(data, family, monkeypatch):
+    threads = []
+    monkeypatch.setattr("filmframe.models.trees._CACHED_BYTES_PER_CORE", 1)
+    family.cross_validate(data, family.trials(data), lambda trial, errors: threads.append(threading.get_ident()))
+    assert len(threads) == 2 and len(set(threads)) == 1
