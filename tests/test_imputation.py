@@ -222,3 +222,9 @@ def test_held_out_forests_take_turns_when_their_rows_do_not_fit_together(planted
     table = planted.withColumns({"again": F.col("size"), "held_out": F.col("row_id") >= 300})
     size, again = holdout_errors(table, ["size", "again"], ["x"], SMALL_FOREST).collect()
     assert len(threads_without_memory) == 1 and size.forest_error == again.forest_error < size.simple_error
+
+
+def test_classifiers_take_turns_when_their_rows_do_not_fit_together(planted, threads_without_memory):
+    table = planted.withColumn("again", F.col("size"))
+    filled = by_row_id(impute_categories(table, ["size", "again"], ["x"], SMALL_FOREST).filled)
+    assert len(threads_without_memory) == 1 and (filled["size"] == filled.again).all()
