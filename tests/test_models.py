@@ -249,3 +249,13 @@ def test_scoring_the_top_of_a_deep_forest_equals_fitting_a_shallow_one(spark, mo
     for trial in trials:
         forest.cross_validate(data, [trial], lambda done, errors: alone.update({str(done): errors[0]}))
     assert len(set(alone.values())) == 3 and together == pytest.approx(alone, rel=1e-12)
+
+
+def test_a_search_fills_its_tasks_before_it_adds_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("filmframe.models.split._MIN_ROWS_PER_TASK", 10)
+    rows = spark.range(2_000).selectExpr("id AS row_id", "string(id) AS title_id", "sin(id) AS a", "a + 5 AS rating")
+    searched = train_models(rows, str(tmp_path), [Forest((2,), (1,))], ["a"]).data
+    assert (searched.n_rated, searched.rows.rdd.getNumPartitions()) == (2_000, 5)
+    assert TrainingSet.of(rows, ["a"]).rows.rdd.getNumPartitions() == 15
+    monkeypatch.setattr("filmframe.runtime._MAX_ROWS_PER_SEARCH_TASK", 250)
+    assert TrainingSet.of(rows, ["a"], for_search=True).rows.rdd.getNumPartitions() == 8
