@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from filmframe.runtime import build_session
 from tests.awkward_tables import write_awkward_tables
@@ -61,3 +62,16 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def pass_megabytes(monkeypatch):
+    """For each regression forest that gets fitted, its room for the split statistics of one pass."""
+    noted, fit = [], RandomForestRegressor.fit
+
+    def noted_fit(regressor, rows):
+        noted.append(regressor.getMaxMemoryInMB())
+        return fit(regressor, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", noted_fit)
+    return noted

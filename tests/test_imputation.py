@@ -228,3 +228,21 @@ def test_classifiers_take_turns_when_their_rows_do_not_fit_together(planted, thr
     table = planted.withColumn("again", F.col("size"))
     filled = by_row_id(impute_categories(table, ["size", "again"], ["x"], SMALL_FOREST).filled)
     assert len(threads_without_memory) == 1 and (filled["size"] == filled.again).all()
+
+
+@pytest.fixture
+def wide(spark):
+    """So many predictors that the lowest level of twelve trees does not fit into one small pass."""
+    predictors = (f"sin(id * {number + 1}) AS x{number}" for number in range(30))
+    target = "if(id % 5 = 0, NULL, round(50 * sin(id) + 50 * sin(7 * id))) AS y"
+    return spark.range(1_500).selectExpr("id AS row_id", target, *predictors)
+
+
+def test_a_large_table_is_filled_in_small_passes_with_the_same_values(wide, pass_megabytes, monkeypatch):
+    def filled_cells():
+        return by_row_id(impute_numbers(wide, ["y"], wide.columns[2:], ForestSettings(n_trees=12)).cells)
+
+    in_large_passes = filled_cells()
+    monkeypatch.setattr("filmframe.models.trees._MIN_ROWS_FOR_SMALL_PASSES", 1_000)
+    pd.testing.assert_frame_equal(filled_cells(), in_large_passes, rtol=1e-12)
+    assert len(in_large_passes) == 300 and pass_megabytes == [512, 4]
