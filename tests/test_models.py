@@ -16,7 +16,7 @@ from filmframe.models.metrics import compare_predictions
 from filmframe.models.mlp import Mlp
 from filmframe.models.split import TrainingSet, with_split
 from filmframe.models.title_scorer import TitleScorer
-from filmframe.models.trees import BoostedTrees, Booster, Forest, fit_with_means
+from filmframe.models.trees import BoostedTrees, Booster, Forest, fit_with_means, regression_forest_shape
 from filmframe.plans.search import model_path
 from filmframe.plans.training import QUICK_BOOSTED_TREES, QUICK_FOREST, train_models
 from filmframe.queries import cleaning_sql, features_sql, modelling
@@ -259,3 +259,21 @@ def test_a_search_fills_its_tasks_before_it_adds_more(spark, tmp_path, monkeypat
     assert TrainingSet.of(rows, ["a"]).rows.rdd.getNumPartitions() == 15
     monkeypatch.setattr("filmframe.runtime._MAX_ROWS_PER_SEARCH_TASK", 250)
     assert TrainingSet.of(rows, ["a"], for_search=True).rows.rdd.getNumPartitions() == 8
+
+
+def test_a_search_on_many_rows_grows_the_same_forests_in_small_passes(spark, pass_megabytes, monkeypatch):
+    features = [f"x{number}" for number in range(30)]
+    columns = (f"sin(id * {number}) AS {name}" for number, name in enumerate(features, 1))
+    rows = spark.range(2_000).selectExpr("id AS row_id", "string(id) AS title_id", *columns, "x0 + x6 AS rating")
+    data, forest = TrainingSet.of(rows, features, n_folds=2), Forest((12,), (6,))
+    large = forest.tune(data)
+    monkeypatch.setattr("filmframe.models.trees._MIN_ROWS_FOR_SMALL_PASSES", 1_000)
+    small = forest.tune(data)
+    assert pass_megabytes == [512] * 3 + [4] * 3 and small.errors == large.errors
+    before, after = (by_row_id(t.model.transform(rows).select("row_id", "prediction")) for t in (large, small))
+    assert before.equals(after)
+
+
+@pytest.mark.parametrize(("depth", "n_features", "room"), [(6, 38, 4), (10, 16, 8), (10, 9_000, 512), (15, 2, 512)])
+def test_a_pass_has_room_for_a_whole_level_of_one_tree(depth, n_features, room):
+    assert regression_forest_shape(depth, 10_000_000, n_features)["maxMemoryInMB"] == room
