@@ -26,7 +26,7 @@ from filmframe.functions.text import joined_list
 from filmframe.operators import layout
 from filmframe.operators.markup import Selector, select_texts
 from filmframe.operators.pages import is_good, of_kinds
-from filmframe.runtime import spread
+from filmframe.runtime import limit_arrow_batches, spread
 from filmframe.schemas import GUIDE_HEADINGS
 
 Columns = dict[str, Column]
@@ -125,6 +125,7 @@ def extract_fields(pages: DataFrame, *extractors: Extractor) -> DataFrame:
     ``pages`` must have a ``kind`` that one of the extractors reads. The body of a failed fetch
     never reaches Python, and all its fields are null.
     """
+    limit_arrow_batches(pages.sparkSession)
     selectors: dict[str, dict[str, Selector]] = defaultdict(dict)
     texts, numbers, counts = {}, {}, []
     for extractor in extractors:
