@@ -246,3 +246,11 @@ def test_a_large_table_is_filled_in_small_passes_with_the_same_values(wide, pass
     monkeypatch.setattr("filmframe.models.trees._MIN_ROWS_FOR_SMALL_PASSES", 1_000)
     pd.testing.assert_frame_equal(filled_cells(), in_large_passes, rtol=1e-12)
     assert len(in_large_passes) == 300 and pass_megabytes == [512, 4]
+
+
+def test_the_passes_of_one_estimate_follow_the_rows_that_it_learns_from(wide, pass_megabytes, monkeypatch):
+    def estimates(min_rows):
+        monkeypatch.setattr("filmframe.models.trees._MIN_ROWS_FOR_SMALL_PASSES", min_rows)
+        return by_row_id(with_forest_estimate(wide, "y", wide.columns[2:], ForestSettings(n_trees=12), gaps_only=True))
+
+    assert estimates(1_201).equals(estimates(1_200)) and pass_megabytes == [512, 4]
