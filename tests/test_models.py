@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -277,3 +278,18 @@ def test_a_search_on_many_rows_grows_the_same_forests_in_small_passes(spark, pas
 @pytest.mark.parametrize(("depth", "n_features", "room"), [(6, 38, 4), (10, 16, 8), (10, 9_000, 512), (15, 2, 512)])
 def test_a_pass_has_room_for_a_whole_level_of_one_tree(depth, n_features, room):
     assert regression_forest_shape(depth, 10_000_000, n_features)["maxMemoryInMB"] == room
+
+
+def test_a_fit_skips_the_assembler_and_grows_the_trees_that_it_would_give(spark, monkeypatch):
+    # Most rows are nearly all zeros, which the assembler stores sparsely.
+    columns = {f"x{step}": f"if(id % {step} = 0, sin(id), 0)" for step in range(2, 8)} | {"gaps": "nullif(id % 3, 2)"}
+    values = (f"{value} AS {name}" for name, value in columns.items())
+    rows = spark.range(0, 600, 1, 2).selectExpr("id AS row_id", *values, "x2 + x3 + id % 3 AS rating")
+    regressor = RandomForestRegressor(labelCol="rating", numTrees=3, maxDepth=4, seed=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(VectorAssembler, "transform", lambda *_: pytest.fail("the fit ran the assembler"))
+        model = fit_with_means(regressor, rows, list(columns), dict.fromkeys(columns, 0.5))
+    assembled = PipelineModel(model.stages[:-1]).transform(rows)
+    both = (model.transform(rows), regressor.fit(assembled).transform(assembled))
+    found, expected = (by_row_id(scored.select("row_id", "prediction")) for scored in both)
+    assert found.equals(expected) and found.prediction.nunique() > 10
