@@ -19,7 +19,7 @@ from filmframe.operators.ranking import first_rows_per_group, number_rows
 from filmframe.operators.token_sets import binarize
 from filmframe.operators.vocabulary import rows_with_frequent_token
 from filmframe.plans.genres import genre_sets
-from filmframe.runtime import shared_folder, small_frame, spread
+from filmframe.runtime import materialize, shared_folder, small_frame, spread
 from filmframe.sources.catalog import read_catalog
 from tests.support import by_key, physical_plan
 
@@ -126,6 +126,14 @@ def test_codes_do_not_depend_on_how_they_are_joined(spark, max_bytes):
     assert sorted(encoded.collect()) == [(1, 0, 6), (2, 1, -1), (3, -1, None), (4, None, 0)]
 
 
+def test_rows_are_shuffled_to_their_codes_without_their_texts(spark, many_partitions):
+    table = materialize(spark.range(20).selectExpr("id AS row_id", "string(id % 2) AS few", "string(id % 7) AS many"))
+    encoded = LabelDictionary.fit(table, ["few", "many"]).encode(table, max_broadcast_bytes=200)
+    shuffled = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\(row_id", physical_plan(encoded))
+    assert shuffled and not re.search(r"\b(few|many)#", " ".join(shuffled))
+    assert sorted(encoded.collect()) == [(n, n % 2, n % 7) for n in range(20)]
+
+
 def test_large_vocabularies_give_the_same_rows_and_vectors(spark, awkward_dir):
     catalog = read_catalog(spark, awkward_dir)
     genres = catalog.select("row_id", "genre")

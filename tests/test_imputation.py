@@ -17,11 +17,11 @@ from filmframe.operators.forest_imputation import (
 )
 from filmframe.operators.imputation import FillValues, fill_by_batch
 from filmframe.plans.audit import AUDITED_NUMBERS, AUDITED_TEXTS, audit_filling
-from filmframe.plans.cleaning import clean_columns
+from filmframe.plans.cleaning import clean_columns, clean_records
 from filmframe.queries import cleaning, cleaning_sql
-from filmframe.runtime import small_frame
+from filmframe.runtime import METHOD_LIMIT_SETTING, small_frame
 from filmframe.schemas import NUMBER_COLUMNS, TEXT_COLUMNS, SchemaError
-from filmframe.sources.tables import read_input
+from filmframe.sources.tables import read_input, store
 from tests.support import by_key, by_row_id, read_pandas, sql_pandas
 
 SMALL_FOREST = ForestSettings(n_trees=8, max_depth=4, max_class_depth=4)
@@ -169,6 +169,18 @@ def test_the_cleaning_job_fills_screens_and_replaces_its_tables(spark, awkward_d
         pd.testing.assert_frame_equal(combined, result[~outlier].drop(columns="outcome"))
 
 
+def test_the_cleaning_job_types_its_records_in_methods_that_get_compiled(spark, awkward_dir, monkeypatch):
+    limits = []
+
+    def noted_store(records, label):
+        limits.append(spark.conf.get(METHOD_LIMIT_SETTING))
+        return store(records, label)
+
+    monkeypatch.setattr("filmframe.plans.cleaning.store", noted_store)
+    clean_records(read_input(spark, awkward_dir, "titles_raw"), SMALL_FOREST)
+    assert limits == ["8000"] and spark.conf.get(METHOD_LIMIT_SETTING, None) is None
+
+
 def test_the_audit_reports_invented_categories_and_changed_columns(spark, awkward_dir, tmp_path):
     raw = read_input(spark, awkward_dir, "titles_raw")
     cleaned = clean_columns(raw, [*AUDITED_NUMBERS, *AUDITED_TEXTS]).withColumn("color", F.lit("Invented"))
@@ -254,3 +266,12 @@ def test_the_passes_of_one_estimate_follow_the_rows_that_it_learns_from(wide, pa
         return by_row_id(with_forest_estimate(wide, "y", wide.columns[2:], ForestSettings(n_trees=12), gaps_only=True))
 
     assert estimates(1_201).equals(estimates(1_200)) and pass_megabytes == [512, 4]
+
+
+def test_a_very_large_table_is_estimated_in_half_passes_with_the_same_values(wide, pass_megabytes, monkeypatch):
+    def estimates(min_rows):
+        monkeypatch.setattr(forest_imputation, "_MIN_ROWS_FOR_HALF_PASSES", min_rows)
+        return by_row_id(with_forest_estimate(wide, "y", wide.columns[2:], ForestSettings(n_trees=12), gaps_only=True))
+
+    monkeypatch.setattr("filmframe.models.trees._MIN_ROWS_FOR_SMALL_PASSES", 1_000)
+    assert estimates(1_201).equals(estimates(1_200)) and pass_megabytes == [4, 2]
